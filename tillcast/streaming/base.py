@@ -59,6 +59,11 @@ class StreamJob(ABC):
         """Process the files that have arrived since the last run, then stop."""
         self.start().awaitTermination()
 
+    def run(self, interval: str | None = None) -> DataFrame:
+        """Start the job, wait until it ends and return its result."""
+        self.start(interval).awaitTermination()
+        return self.result()
+
 
 class BatchTable:
     """An append-only Parquet table with a folder per batch. A replayed batch takes the place of its first try."""
