@@ -1,10 +1,18 @@
 import os
+from uuid import uuid4
 
+import hypothesis
 import pytest
 
-from tests.helpers import session_settings, write_snapshot
+from tests import tiny_chain
+from tests.helpers import retail_data, session_settings, write_snapshot
 from tests.odd_chain import odd_tables
 from tillcast.session import build_session
+from tillcast.sources.database import Database
+
+# Every example is a Spark job, which is too slow for deadlines and for shrinking.
+hypothesis.settings.register_profile("spark", deadline=None, derandomize=True, phases=[hypothesis.Phase.generate])
+hypothesis.settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -22,11 +30,26 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def no_broadcasts(spark):
     """Treat every table as too large to broadcast, and keep several tasks per stage, as on a cluster."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "4",
+    }
     with session_settings(spark, settings):
         yield
 
 
+@pytest.fixture
+def tiny(spark):
+    return retail_data(spark, **tiny_chain.TABLES)
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    """An empty database, in a folder whose name needs escaping."""
+    return Database(spark, f"test_{uuid4().hex}", f"{tmp_path}/the chain's data")
+
+
 @pytest.fixture(scope="session")
 def small_snapshot():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

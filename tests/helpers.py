@@ -7,11 +7,15 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tillcast.schemas import SNAPSHOT_SCHEMAS
 from tillcast.session import local_frame
 from tillcast.sources.retail_data import RetailData
 
+SPARK_FAILURE = (PySparkException, Py4JJavaError)
 ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 
 # Results that are rounded may fall on either side of the last digit.
@@ -64,6 +68,26 @@ def session_settings(spark, settings):
             spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner, method, after_calls=0):
+    """Expect the block to be cut short when it reaches a method, after that has run so many times."""
+    original, calls = getattr(owner, method), []
+
+    def stop_or_run(*arguments, **keywords):
+        if len(calls) >= after_calls:
+            raise Stopped
+        calls.append(method)
+        return original(*arguments, **keywords)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, method, stop_or_run)
+        yield
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.evaluation import computed_once
 from tillcast.schemas import MONTH
-from tillcast.sources.scratch import materialize
 
 TARGET = "item_cnt_day"
 ID_COLUMNS = ("shop_id", "item_id")
@@ -16,19 +16,10 @@ ID_COLUMNS = ("shop_id", "item_id")
 
 def model_rows(clean: DataFrame) -> DataFrame:
     """Clean sales with a shop, a month number and a date; of the date only the calendar ``month`` is kept."""
-    return _model_columns(clean).dropna()
-
-
-def stored_model_rows(clean: DataFrame) -> DataFrame:
-    """``model_rows`` computed once, for fitting, which reads them several times."""
-    # Filtering before the write would make Spark parse each date twice.
-    return materialize(_model_columns(clean)).dropna()
+    month = computed_once(F.month("sale_date")).alias("month")
+    return clean.select("row_no", MONTH, *ID_COLUMNS, month, TARGET).dropna()
 
 
 def stack_ids(rows: DataFrame, keep: Sequence[str], columns: Sequence[str] = ID_COLUMNS) -> DataFrame:
     """One row per input row and id column, so that one pass and one shuffle serve all of them."""
     return rows.unpivot(list(keep), list(columns), "column_name", "id_value")
-
-
-def _model_columns(clean: DataFrame) -> DataFrame:
-    return clean.select("row_no", MONTH, *ID_COLUMNS, F.month("sale_date").alias("month"), TARGET)

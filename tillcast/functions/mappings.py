@@ -12,7 +12,9 @@ def label_ids(ids: Column, labels: Mapping[str, Sequence[int]], default: Column
     """The label whose list holds the id, the last one if several do, else ``default`` or null."""
     result = F.lit(None).cast("string") if default is None else default
     for label, members in labels.items():
-        result = F.when(ids.isin(list(members)), label).otherwise(result)
+        is_span = isinstance(members, range) and members.step == 1
+        listed = ids.between(members.start, members.stop - 1) if is_span else ids.isin(list(members))
+        result = F.when(listed, label).otherwise(result)
     return result
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import date_to_block
+from tillcast.functions.evaluation import computed_once
 from tillcast.functions.numbers import finite_or_null, round_money, sum_or_zero
 from tillcast.operators.catalog import category_group
 from tillcast.operators.cleaning import line_revenue, merge_shops, with_sale_date
@@ -92,11 +93,9 @@ def audit_dates(sales: DataFrame, rules: RetailRules) -> DataFrame:
 def repeated_postings(sales: DataFrame, rules: RetailRules) -> DataFrame:
     """Days on which a merged shop posted an item more than once. ``n_versions`` is 1 for plain copies."""
     day = ["sale_date", "shop_id", "item_id"]
-    postings = with_sale_date(sales.dropna(subset=["shop_id", "item_id"]))
+    postings = with_sale_date(sales).withColumn("sale_date", computed_once(F.col("sale_date"))).dropna(subset=day)
     versions = postings.groupBy(*day, MONTH, finite_or_null(F.col("item_price")), "item_cnt_day").agg(
-        # Counting dates leaves undated postings at zero rows; a filter would parse every date twice.
-        F.count("sale_date").alias("n_rows"),
-        F.min("row_no").alias("first_row_no"),
+        F.count("*").alias("n_rows"), F.min("row_no").alias("first_row_no")
     )
     totals = (F.sum("n_rows").alias("n_rows"), F.min("first_row_no").alias("first_row_no"))
     per_source = versions.groupBy(*day).agg(*totals, F.count("*").alias("n_versions"))

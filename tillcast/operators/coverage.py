@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import block_to_month_end
 from tillcast.operators.cleaning import merge_shops, reporting_shops
-from tillcast.operators.joins import flag_matches, join_lookup
+from tillcast.operators.joins import flag_matches, join_lookup, stack
 from tillcast.operators.rollups import monthly_sums
 from tillcast.rules import RetailRules
 from tillcast.schemas import MONTH
+from tillcast.session import local_frame
 from tillcast.sources.retail_data import RetailData
 from tillcast.sources.scratch import materialize
 
@@ -94,4 +95,7 @@ def assortment_sizes(data: RetailData) -> DataFrame:
         F.sum("n_rows").alias("n_rows"),
         F.theta_sketch_estimate(F.theta_union_agg("items", SKETCH_BITS)).alias("approx_items"),
     )
-    return merged.select("grain", *cell, "n_rows", "approx_items")
+    # A cube of no rows has no grand total, so an empty one is added in.
+    nothing = local_frame(merged.sparkSession, [("all", 0, 0)], "grain string, n_rows bigint, approx_items bigint")
+    figures = [F.sum(name).alias(name) for name in ("n_rows", "approx_items")]
+    return stack([merged, nothing]).groupBy("grain", *cell).agg(*figures)

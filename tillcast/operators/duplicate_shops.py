@@ -1,115 +1,125 @@
 """Finding shop ids that are one real shop, to keep the merge list current.
 
-A second id carries the shop's name with a few words added, such as "(old hall)", or the very same name. Names
-alone are not proof, since one mall can house two shops. What gives a second id away is its history: it takes
-over from the other id, or it goes on receiving a trickle of stray postings while it is not in use.
+A second id carries the shop's name, often with a word added or changed, such as "kiosk" or a pavilion number.
+Names alone are not proof, since one mall can house two shops. What gives a second id away is its history: it
+takes over from the other id, or it receives stray postings long before or after its own trading period.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.mappings import replace_ids
 from tillcast.functions.text import word_set
-from tillcast.operators.joins import join_lookup
+from tillcast.operators.joins import join_lookup, stack
 from tillcast.schemas import MONTH
 from tillcast.sources.retail_data import RetailData
 from tillcast.sources.scratch import materialize
 
 # A city and a kind of venue do not identify a shop, so a name needs a third word to be found in another.
-MIN_NAME_WORDS = 3
+# Names that differ in a word need a fourth in common, or all shops on one street would match.
+MIN_CONTAINED_WORDS = 3
+MIN_COMMON_WORDS = 4
 
-# An id is in use in months with at least this share of the postings of its busiest month.
-IN_USE_SHARE = 0.1
+# An id's trading period runs from its first to its last month with this share of its busiest month's postings.
+# It is known only if a single posting is under that share; a thinner history is no evidence either way.
+TRADING_SHARE = 0.1
 
-# Chance that a pair is one shop on the evidence of its names alone, and of each stray month alone.
-NAME_EVIDENCE = {"extended": 0.4, "same": 0.25}
-STRAY_MONTH_EVIDENCE = 0.1
+# A posting this close to the trading period may just have been booked late or early.
+BOOKING_SLACK_MONTHS = 1
+
+# Hand-set weights of evidence, combined like chances of independent causes. They rank pairs; they are not
+# calibrated probabilities.
+NAME_EVIDENCE = {"extended": 0.4, "same": 0.25, "variant": 0.25}
+STRAY_MONTH_EVIDENCE = 0.25
 MERGE_SCORE = 0.5
 
 
 def name_matches(shops: DataFrame) -> DataFrame:
-    """Pairs ``left_id``, ``right_id`` whose names have the ``same`` words, or one name ``extended`` by more.
+    """Pairs ``left_id``, ``right_id`` with their ``name_match``, going by the set of words in each name.
 
-    Ids that share a name are each paired with the least of them, not with each other. A name is looked for
-    only among the names that have its rarest word, which misses none that contain it.
+    Names are the ``same``, one is the other ``extended`` by more words, or they are ``variant`` in one word.
+    Ids that are the same or variant in one way are each paired with the least of them, not with each other.
     """
     named = shops.select("shop_id", word_set(F.col("shop_name")).alias("words")).where(F.size("words") > 0)
-    names = materialize(named.groupBy("words").agg(F.min("shop_id").alias("left_id")))
-    same = join_lookup(named, names, "words").where(F.col("shop_id") != F.col("left_id"))
-
-    index = names.select(F.explode("words").alias("word"), F.col("left_id").alias("right_id"), F.col("words").alias("longer"))
-    counted = join_lookup(index, index.groupBy("word").count(), "word").where(F.size("longer") >= MIN_NAME_WORDS)
-    probes = counted.groupBy(F.col("right_id").alias("left_id"), F.col("longer").alias("shorter")).agg(
-        F.min(F.struct("count", "word"))["word"].alias("word")
-    )
-    contained = (F.size(F.array_except("shorter", "longer")) == 0) & (F.col("left_id") != F.col("right_id"))
-    extended = join_lookup(index, probes, "word").where(contained)
-    return extended.select("left_id", "right_id", F.lit("extended").alias("name_match")).union(
-        same.select("left_id", "shop_id", F.lit("same"))
-    )
+    names = named.groupBy("words").agg(F.min("shop_id").alias("shop_id"))
+    index = materialize(names.withColumn("word", F.explode("words")))
+    remainders = index.where(F.size("words") > MIN_COMMON_WORDS).withColumn("words", F.array_remove("words", index.word))
+    matches = {"same": _link_to_least(named), "variant": _link_to_least(remainders), "extended": _contained(index)}
+    return stack(pairs.withColumn("name_match", F.lit(kind)) for kind, pairs in matches.items())
 
 
 def trading_histories(sales: DataFrame) -> DataFrame:
-    """Per shop id, its postings, the months it was ``in_use`` and the months with only a ``trickle``."""
+    """Per shop id, its postings, its trading period ``opened`` to ``closed``, and the ``strays`` outside it."""
+    month, postings = F.col(MONTH).cast("bigint"), F.col("count")
+    of_shop = Window.partitionBy("shop_id")
     months = sales.dropna(subset=["shop_id", MONTH]).groupBy("shop_id", MONTH).count()
-    busiest = F.max("count").over(Window.partitionBy("shop_id"))
-    flagged = months.withColumn("busy", F.col("count") >= IN_USE_SHARE * busiest)
-    return flagged.groupBy("shop_id").agg(
-        F.sum("count").alias("n_rows"),
-        F.collect_list(F.when(F.col("busy"), F.col(MONTH))).alias("in_use"),
-        F.collect_list(F.when(~F.col("busy"), F.col(MONTH))).alias("trickle"),
+    months = months.withColumn("enough", TRADING_SHARE * F.max(postings).over(of_shop))
+    traded = F.when((postings >= F.col("enough")) & (F.col("enough") > 1), month)
+    months = months.withColumns({"opened": F.min(traded).over(of_shop), "closed": F.max(traded).over(of_shop)})
+    near = month.between(F.col("opened") - BOOKING_SLACK_MONTHS, F.col("closed") + BOOKING_SLACK_MONTHS)
+    return months.groupBy("shop_id", "opened", "closed").agg(
+        F.sum(postings).alias("n_rows"), F.collect_list(F.when(~near, month)).alias("strays")
     )
 
 
 def propose_shop_merges(data: RetailData) -> DataFrame:
     """One row per pair of ids with matching names: the evidence, a ``score`` and a ``proposal``.
 
-    The id with more postings is proposed as the one to keep. ``months_together`` counts months in which both
-    were in use, and ``stray_months`` those in which one was in use and the other had a trickle.
-    ``already_merged`` tells whether the rules treat the two as one shop.
+    The id with more postings is the one to keep. ``months_together`` is the overlap of the two trading periods,
+    null if one is unknown. ``stray_months`` counts the months in which one id got stray postings while the
+    other traded. ``already_merged`` tells whether the rules treat the two as one shop.
     """
-    histories = materialize(trading_histories(data.sales))
+    profiles = data.shops.join(materialize(trading_histories(data.sales)), "shop_id", "left").fillna(0, "n_rows")
     pairs = name_matches(data.shops)
     for side in ("left", "right"):
-        pairs = join_lookup(pairs, _profiles(data.shops, histories).toDF(f"{side}_id", side), f"{side}_id")
-    left_leads = F.col("left.n_rows") >= F.col("right.n_rows")
-    pairs = pairs.select(
-        "name_match",
-        F.when(left_leads, F.col("left")).otherwise(F.col("right")).alias("main"),
-        F.when(left_leads, F.col("right")).otherwise(F.col("left")).alias("second"),
+        pairs = join_lookup(pairs, profiles.select("shop_id", F.struct("*")).toDF(f"{side}_id", side), f"{side}_id")
+    left, right = F.col("left"), F.col("right")
+    left_leads = left.n_rows >= right.n_rows
+    pairs = pairs.withColumns(
+        {"main": F.when(left_leads, left).otherwise(right), "second": F.when(left_leads, right).otherwise(left)}
     )
 
-    together = F.size(F.array_intersect("main.in_use", "second.in_use"))
-    strays = F.size(F.array_intersect("main.in_use", "second.trickle")) + F.size(
-        F.array_intersect("second.in_use", "main.trickle")
-    )
-    shorter_history = F.least(F.size("main.in_use"), F.size("second.in_use"))
-    overlap = F.coalesce(F.try_divide(together, shorter_history), F.lit(1.0))
-    by_name = F.when(F.col("name_match") == "same", NAME_EVIDENCE["same"]).otherwise(NAME_EVIDENCE["extended"])
-    score = F.round(1 - (1 - by_name) * F.pow(1 - STRAY_MONTH_EVIDENCE, strays) * overlap, 4)
-    main_id, second_id, merges = F.col("main.shop_id"), F.col("second.shop_id"), data.rules.shop_merges
+    main, second = F.col("main"), F.col("second")
+    shared = F.least(main.closed, second.closed) - F.greatest(main.opened, second.opened) + 1
+    together = F.when(main.opened.isNotNull() & second.opened.isNotNull(), F.greatest(shared, F.lit(0)))
+    shorter = F.least(main.closed - main.opened, second.closed - second.opened) + 1
+    handover = F.coalesce(1 - together / shorter, F.lit(0.0))
+    strays = _strays_while_trading(main, second) + _strays_while_trading(second, main)
+    by_name = F.coalesce(*(F.when(F.col("name_match") == kind, weight) for kind, weight in NAME_EVIDENCE.items()))
+    score = F.round(1 - (1 - by_name) * (1 - handover) * F.pow(1 - STRAY_MONTH_EVIDENCE, strays), 4)
+    merges = data.rules.shop_merges
     return pairs.select(
-        second_id.alias("shop_id"),
-        F.col("second.shop_name").alias("shop_name"),
-        main_id.alias("merge_into_id"),
-        F.col("main.shop_name").alias("merge_into_name"),
+        second.shop_id.alias("shop_id"),
+        second.shop_name.alias("shop_name"),
+        main.shop_id.alias("merge_into_id"),
+        main.shop_name.alias("merge_into_name"),
         "name_match",
         together.alias("months_together"),
         strays.alias("stray_months"),
         score.alias("score"),
         F.when(score >= MERGE_SCORE, "merge").otherwise("check").alias("proposal"),
-        (replace_ids(second_id, merges) == replace_ids(main_id, merges)).alias("already_merged"),
+        (replace_ids(second.shop_id, merges) == replace_ids(main.shop_id, merges)).alias("already_merged"),
     )
 
 
-def _profiles(shops: DataFrame, histories: DataFrame) -> DataFrame:
-    no_months = F.array().cast("array<int>")
-    profile = F.struct(
-        "shop_id",
-        "shop_name",
-        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-        *(F.coalesce(name, no_months).alias(name) for name in ("in_use", "trickle")),
+def _link_to_least(named: DataFrame) -> DataFrame:
+    least = named.groupBy("words").agg(F.min("shop_id").alias("left_id"))
+    linked = join_lookup(named, least, "words").select("left_id", F.col("shop_id").alias("right_id"))
+    return linked.where(F.col("left_id") != F.col("right_id"))
+
+
+def _contained(index: DataFrame) -> DataFrame:
+    """A name is looked for only among the names that have its rarest word, which misses none that contain it."""
+    counted = join_lookup(index, index.groupBy("word").count(), "word").where(F.size("words") >= MIN_CONTAINED_WORDS)
+    probes = counted.groupBy(F.col("shop_id").alias("left_id"), F.col("words").alias("wanted")).agg(
+        F.min_by("word", F.struct("count", "word")).alias("word")
     )
-    return shops.join(histories, "shop_id", "left").select("shop_id", profile)
+    contains = (F.size(F.array_except("wanted", "words")) == 0) & (F.col("left_id") != F.col("shop_id"))
+    return join_lookup(index, probes, "word").where(contains).select("left_id", F.col("shop_id").alias("right_id"))
+
+
+def _strays_while_trading(idle: Column, trading: Column) -> Column:
+    strays = F.filter(idle.strays, lambda month: month.between(trading.opened, trading.closed))
+    return F.coalesce(F.array_size(strays), F.lit(0))

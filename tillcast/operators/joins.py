@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 256 * 2**20
+MAX_BROADCAST_BYTES = 128 * 2**20
 BYTES_PER_ROW = 40
 BYTES_PER_VALUE = 8
 

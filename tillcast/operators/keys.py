@@ -27,7 +27,7 @@ def flag_key_violations(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     place = F.struct(*order)
     incomplete = reduce(or_, (F.col(key).isNull() for key in keys))
     claims = rows.groupBy(*keys).agg(F.min(place).alias("holder"), F.count("*").alias("_claims"))
-    contested = materialize(claims.where(F.col("_claims") > 1).drop("_claims"))
+    contested = claims.where(F.col("_claims") > 1).drop("_claims")
     violation = F.when(incomplete, NULL_KEY).when(F.col("holder") != place, REPEATED_KEY)
     return join_lookup(rows, contested, keys, "left").select(*rows.columns, violation.alias("violation"), "holder")
 

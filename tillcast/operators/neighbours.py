@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.joins import join_lookup
+from tillcast.operators.joins import join_lookup, salted_join
 from tillcast.sources.scratch import materialize
 
 # Three axes of 21 bits fill a long. Further axes count in distances but do not narrow the search.
@@ -112,6 +112,7 @@ def _search(searches: DataFrame, candidates: DataFrame, grid: _Grid, axes: Seque
         touched = F.sequence(grid.cell(axis, site[axis] - reach, level), grid.cell(axis, site[axis] + reach, level))
         probes = probes.withColumn(f"cell_{axis}", F.explode(touched))
         members = members.withColumn(f"cell_{axis}", grid.cell(axis, other[axis], level))
-    met = join_lookup(members, probes, ["level", *(f"cell_{axis}" for axis in grid.origin)])
+    # Spark cannot tell how far exploding has grown either side, so it is told not to broadcast one.
+    met = salted_join(members, probes.hint("merge"), ["level", *(f"cell_{axis}" for axis in grid.origin)])
     measured = met.withColumn("distance", _distance(site, other, axes))
     return measured.where(F.col("distance") <= F.col("radius")).select(site, "neighbour_id", "distance")

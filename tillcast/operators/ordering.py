@@ -50,4 +50,4 @@ def _join_slice_totals(sliced: DataFrame, by: Sequence[str], size: Column, *extr
     )
     renamed = {key: f"_of_{key}" for key in (*by, "_slice")}
     same_slice = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return sliced.join(broadcast_if_small(totals.withColumnsRenamed(renamed)), same_slice)
+    return sliced.join(broadcast_if_small(materialize(totals).withColumnsRenamed(renamed)), same_slice)

@@ -11,10 +11,9 @@ from tillcast.operators.catalog import merge_items
 from tillcast.operators.joins import stack
 from tillcast.operators.keys import mark_cascade
 from tillcast.operators.net_sales import count_incomplete, is_complete
-from tillcast.plans.loading import accepted, check_records, quarantine_name, rejected
+from tillcast.plans.loading import accepted, quarantine_name, read_checked, rejected
 from tillcast.schemas import FEEDS, ITEMS, MONTH, SALES
 from tillcast.sources.database import Database
-from tillcast.sources.delivery import read_feed
 from tillcast.sources.retail_data import RetailData
 from tillcast.sources.scratch import materialize
 
@@ -58,7 +57,7 @@ def delete_with_cascade(database: Database, conditions: Mapping[str, Column]) ->
 
 def upsert_items(database: Database, csv_folder: str) -> DataFrame:
     """Merge a delivery's item files into the stored catalog; return every item with its ``outcome``."""
-    checked = check_records(read_feed(database.spark, csv_folder, ITEMS), ITEMS)
+    checked = read_checked(database.spark, csv_folder, ITEMS)
     merged = materialize(merge_items(database.table(ITEMS.name), accepted(checked, ITEMS)))
     changes = {quarantine_name(ITEMS): rejected(checked, ITEMS)}
     if not merged.where(F.col("outcome").isin("inserted", "updated")).isEmpty():

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.features.inputs import EmbeddingFeatures, EncodedFeatures
-from tillcast.features.rows import TARGET, stored_model_rows
+from tillcast.features.rows import TARGET, model_rows
 from tillcast.features.splits import is_training, with_random_split, with_time_split
 from tillcast.models.demand import EmbeddingModel, EncodedModel
 from tillcast.models.forecast import MonthlyForecaster
@@ -25,12 +25,12 @@ Model = EncodedModel | EmbeddingModel
 
 def random_split_rows(clean: DataFrame) -> DataFrame:
     """Stored model rows, a tenth of them held out at random."""
-    return materialize(with_random_split(stored_model_rows(clean)))
+    return materialize(with_random_split(model_rows(clean)))
 
 
 def time_split_rows(clean: DataFrame) -> DataFrame:
     """Stored model rows, the last tenth of the months held out."""
-    return with_time_split(stored_model_rows(clean))
+    return with_time_split(materialize(model_rows(clean)))
 
 
 def save(spark: SparkSession, fitted: Model | EncodedFeatures | EmbeddingFeatures, path: str) -> None:

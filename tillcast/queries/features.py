@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.features.codes import first_seen_codes
 from tillcast.features.encoding import backtest_encodings, fit_encodings
 from tillcast.features.inputs import EmbeddingFeatures, EncodedFeatures
-from tillcast.features.rows import model_rows, stored_model_rows
+from tillcast.features.rows import model_rows
 from tillcast.features.splits import count_unseen_ids, last_training_month, with_random_split, with_time_split
 from tillcast.operators.cleaning import clean_sales
 from tillcast.plans.modelling import random_split_rows, save, time_split_rows
@@ -16,6 +16,7 @@ from tillcast.queries.workspace import scratch_path
 from tillcast.schemas import MONTH
 from tillcast.sources.outputs import publish_parquet
 from tillcast.sources.retail_data import RetailData
+from tillcast.sources.scratch import materialize
 
 
 def random_holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def random_holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def time_holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each month's side of the split by time, and its rows with ids unseen in training."""
-    rows = stored_model_rows(clean_sales(RetailData.from_snapshot(spark, sf_dir)))
+    rows = materialize(model_rows(clean_sales(RetailData.from_snapshot(spark, sf_dir))))
     threshold = last_training_month(rows)
     written = publish_parquet(with_time_split(rows, threshold), scratch_path(spark, "time_split"), ["split"])
     return count_unseen_ids(written).select(

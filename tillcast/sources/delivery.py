@@ -8,17 +8,18 @@ under any names in a sub-folder ``<feed>/`` or ``feed=<feed>/``. A very large fi
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote as percent_decode
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.csv_fields import split_fields, unquote
 from tillcast.functions.dates import parse_date
 from tillcast.functions.numbers import parse_double, parse_integer
 from tillcast.operators.joins import broadcast_if_small
-from tillcast.schemas import MAX_NAME_LENGTH, Feed
+from tillcast.schemas import FEEDS, MAX_NAME_LENGTH, Feed
 from tillcast.session import local_frame
 from tillcast.sources import filesystem
 from tillcast.sources.filesystem import OwnedFolder
@@ -26,6 +27,15 @@ from tillcast.sources.scratch import materialize
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+SPLIT = ("path", "split_start")
+SPLIT_STARTS_SCHEMA = (
+    "path string, split_start bigint, file_name string, feed string, "
+    "first_serial bigint, first_line_no bigint, first_row_no bigint"
+)
+
+# The serial number and extensions that follow a feed's name in a file name.
+FILE_NAME_TAIL = r"[-_]?[0-9]*\..*\Z"
+
 # What Spark calls the folder of a partition whose value is empty.
 EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -79,31 +89,23 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def number_lines(lines: DataFrame, scratch: OwnedFolder | None = None) -> DataFrame:
-    """Add ``file_name``, ``line_no`` and ``row_no`` to scanned lines that are still unfiltered and in order.
+    """Say where each line stood. ``lines`` must be as scanned: unfiltered and unshuffled.
 
-    Headers have ``line_no`` 1. ``row_no`` numbers the other lines through all files, by file name. Files are
-    read in parallel splits and lines are not shuffled: only a count per split is, to find where each starts.
+    Adds ``feed``, ``file_name``, ``line_no``, which is 1 for headers, and ``row_no``, which numbers the other
+    lines through all files. Files are read in parallel splits and no line is moved. Only a count per split is
+    collected, a list as long as the one Spark planned the scan with.
     """
+    spark = lines.sparkSession
     staged = materialize(lines.withColumn("_serial", F.monotonically_increasing_id()), scratch)
-    has_header = (F.col("split_start") == 0).cast("int")
-    splits = staged.groupBy("path", "split_start").agg(
-        (F.min("_serial") + has_header).alias("_first"), (F.count("*") - has_header).alias("_size")
-    )
-    base_name = _decode(F.substring_index("path", "/", -1))
-    splits = splits.withColumn("file_name", F.coalesce(folder_value(F.col("path"), "file_name"), base_name))
-    in_delivery = Window.orderBy("file_name", "path", "split_start")
-    splits = splits.withColumns(
-        {
-            "_in_file": F.sum("_size").over(in_delivery.partitionBy("file_name")) - F.col("_size"),
-            "_in_delivery": F.sum("_size").over(in_delivery) - F.col("_size"),
-        }
-    )
-    index = F.col("_serial") - F.col("_first")
-    return staged.join(broadcast_if_small(splits), ["path", "split_start"]).select(
+    splits = staged.groupBy(*SPLIT).agg(F.min("_serial"), F.count("*")).collect()
+    starts = local_frame(spark, _place_splits(splits), SPLIT_STARTS_SCHEMA)
+    index = F.col("_serial") - F.col("first_serial")
+    return staged.join(broadcast_if_small(starts), list(SPLIT)).select(
+        "feed",
         "file_name",
-        F.when(index >= 0, F.col("_in_file") + index + 2).otherwise(1).alias("line_no"),
-        F.when(index >= 0, F.col("_in_delivery") + index + 1).alias("row_no"),
-        *lines.columns,
+        F.when(index >= 0, F.col("first_line_no") + index).otherwise(1).alias("line_no"),
+        F.when(index >= 0, F.col("first_row_no") + index).alias("row_no"),
+        *(name for name in lines.columns if name not in SPLIT),
     )
 
 
@@ -111,7 +113,7 @@ def feed_records(lines: DataFrame, feed: Feed, scratch: OwnedFolder | None = Non
     """Parse and number scanned lines, and skip headers and empty lines."""
     marked = lines.withColumn("_empty", F.col("line_text") == "")
     numbered = number_lines(parse_lines(marked, feed), scratch)
-    return numbered.where((F.col("line_no") > 1) & ~F.col("_empty")).drop("_empty", "path", "split_start")
+    return numbered.where((F.col("line_no") > 1) & ~F.col("_empty")).drop("_empty", "feed")
 
 
 def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
@@ -119,18 +121,32 @@ def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return feed_records(scan_lines(spark, find_files(spark, folder, feed).values()), feed)
 
 
-def folder_value(path: Column, key: str) -> Column:
-    """The value of the last ``key=value`` folder on a scanned path, or null if there is none."""
-    escaped = F.nullif(F.regexp_extract(path, f".*/{key}=([^/]+)/", 1), F.lit(""))
-    return F.when(escaped == EMPTY_FOLDER_VALUE, "").otherwise(_decode(_decode(escaped)))
+def _place_splits(splits: Iterable[tuple[str, int, int, int]]) -> Iterator[tuple]:
+    """Rows of ``SPLIT_STARTS_SCHEMA``: where the first line of each split that is not a header belongs."""
+    lines_in_file: Counter[tuple[str, str]] = Counter()
+    rows_so_far = 0
+    for origin, path, start, first_serial, n_lines in sorted((_origin(split[0]), *split) for split in splits):
+        n_headers = int(start == 0)
+        yield path, start, *origin, first_serial + n_headers, lines_in_file[origin] + 2, rows_so_far + 1
+        lines_in_file[origin] += n_lines - n_headers
+        rows_so_far += n_lines - n_headers
+
+
+def _origin(uri: str) -> tuple[str, str]:
+    """The name and the feed of the delivered file that a scanned file is, or is a part of."""
+    *folders, name = percent_decode(uri).split("/")
+    labels = {key: _folder_value(value) for key, _, value in (folder.partition("=") for folder in folders) if value}
+    name = labels.get("file_name", name)
+    in_feed_folder = any(folders[-1] == feed.name for feed in FEEDS)
+    return name, labels.get("feed", folders[-1] if in_feed_folder else re.sub(FILE_NAME_TAIL, "", name))
 
 
-def _decode(text: Column) -> Column:
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _folder_value(escaped: str) -> str:
+    return "" if escaped == EMPTY_FOLDER_VALUE else percent_decode(escaped)
 
 
 def _delivered_name(entry: str) -> str:
-    return percent_decode(entry.removeprefix("file_name=")) if entry.startswith("file_name=") else entry
+    return _folder_value(entry.removeprefix("file_name=")) if entry.startswith("file_name=") else entry
 
 
 def _typed(text: Column, sql_type: str) -> Column:

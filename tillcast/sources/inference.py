@@ -7,23 +7,15 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.csv_fields import split_fields, unquote
 from tillcast.functions.numbers import INTEGER_TEXT, NUMBER_TEXT
-from tillcast.operators.joins import join_lookup
-from tillcast.sources.delivery import folder_value, number_lines, scan_lines
-from tillcast.sources.scratch import materialize
+from tillcast.sources.delivery import number_lines, scan_lines
 
 # Each type can hold the values of those before it.
 TYPES_BY_WIDTH = ("bigint", "double", "string")
 
-# The serial number and extensions that follow a feed's name in a file name.
-FILE_NAME_TAIL = r"[-_]?[0-9]*\..*\z"
-
 
 def infer_feed_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """One row per feed in a delivery and field of its header, with the narrowest type that fits every value."""
-    lines = number_lines(scan_lines(spark, [folder]))
-    feeds = lines.select("path", "file_name").distinct()
-    feed = F.coalesce(folder_value(F.col("path"), "feed"), F.regexp_replace("file_name", FILE_NAME_TAIL, ""))
-    return _describe_fields(join_lookup(lines, materialize(feeds.select("path", feed.alias("feed"))), "path"))
+    return _describe_fields(number_lines(scan_lines(spark, [folder])))
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -32,10 +24,11 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     columns = sorted(_describe_fields(lines.withColumn("feed", F.lit(""))).collect())
     records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     split = records.select(split_fields(F.col("line_text")).alias("fields"))
-    return split.where(F.array_size("fields") == len(columns)).select(
-        unquote(F.get("fields", column.field_no - 1)).cast(column.inferred_type).alias(column.column_name)
-        for column in columns
-    )
+    typed = [
+        unquote(F.get("fields", index)).cast(column.inferred_type).alias(column.column_name)
+        for index, column in enumerate(columns)
+    ]
+    return split.where(F.array_size("fields") == len(columns)).select(typed)
 
 
 def _describe_fields(lines: DataFrame) -> DataFrame:
