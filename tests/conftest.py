@@ -7,6 +7,7 @@ import pytest
 from tests import tiny_chain
 from tests.helpers import retail_data, session_settings, write_snapshot
 from tests.odd_chain import odd_tables
+from tillcast.operators import joins
 from tillcast.session import build_session
 from tillcast.sources.database import Database
 
@@ -28,13 +29,14 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def no_broadcasts(spark):
+def no_broadcasts(spark, monkeypatch):
     """Treat every table as too large to broadcast, and keep several tasks per stage, as on a cluster."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
     }
+    monkeypatch.setattr(joins, "TINY_TABLE_BYTES", -1)
     with session_settings(spark, settings):
         yield
 

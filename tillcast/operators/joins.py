@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TINY_TABLE_BYTES = 16 * 2**10
 MAX_BROADCAST_BYTES = 128 * 2**20
 BYTES_PER_ROW = 40
 BYTES_PER_VALUE = 8
@@ -18,18 +19,21 @@ HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1000
 MIN_HOT_KEY_HITS = 10
 
+ROW_IDENTIFIERS = ("row_no", "pair_id", "line_no")
+
 
 def fits_in_broadcast(lookup: DataFrame) -> bool:
     """Whether a table is known to be small enough to broadcast.
 
     Spark's own estimate settles it for tables under the session's threshold. Others are measured, since the
-    estimate of a filtered or aggregated table is far too high. A session that turns broadcasts off gets none.
+    estimate of a filtered or aggregated table is far too high. Where the session has turned automatic
+    broadcasts off, only tiny tables qualify.
     """
     threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, TINY_TABLE_BYTES):
+        return True
     if threshold <= 0:
         return False
-    if lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold:
-        return True
     varying = [name for name, kind in lookup.dtypes if kind.startswith(("string", "array", "struct"))]
     lengths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying]
     row_bytes = sum(lengths, F.lit(BYTES_PER_ROW + BYTES_PER_VALUE * len(lookup.columns)))
@@ -53,7 +57,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Shuffle join in which each input partition sends its rows of a hot key to a different task."""
+    """Shuffle join that deals the rows of hot keys out to all tasks, and gives each task their lookup rows."""
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
     hits = rows.select(key_hash.alias("_hash")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("_hash").count()
@@ -63,7 +67,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.expr(f"_hash IN ({', '.join(f'{row._hash}L' for row in hot)})")
-    own_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
+    own_salt = F.when(is_hot, F.pmod(_stable_spread(rows), F.lit(n_salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     salted = rows.withColumn("_hash", key_hash).withColumn("_salt", own_salt).drop("_hash")
     repeated = lookup.withColumn("_hash", key_hash).withColumn("_salt", every_salt).drop("_hash")
@@ -87,3 +91,9 @@ def join_groups(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataF
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Put frames under each other by column name; columns that a frame lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def _stable_spread(rows: DataFrame) -> Column:
+    """A number that varies among the rows of a key. It is not random: a retried task must deal rows alike."""
+    identifiers = [name for name in ROW_IDENTIFIERS if name in rows.columns]
+    return F.hash(*identifiers) if identifiers else F.spark_partition_id()
