@@ -27,7 +27,7 @@ CLEAN_TOTALS = [
 
 
 def test_net_revenue_keeps_returns_and_outliers(tiny):
-    totals = net_sales.report_total(net_sales.net_lines(tiny.sales))
+    totals = net_sales.net_report(tiny, "total")
     assert rows_of(totals) == [(0, 259.97), (1, 27980.0), (30, 10.0), (31, 11.0), (33, 90.0)]
 
 

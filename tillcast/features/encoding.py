@@ -45,16 +45,19 @@ def with_encoding(totals: DataFrame, n_rows: str, smoothing: Smoothing = DEFAULT
     return totals.withColumns({"mean_units": mean, "prior_units": prior, "encoding": encoding}).drop("units")
 
 
+def training_totals(split_rows: DataFrame, columns: Sequence[str] = ID_COLUMNS) -> DataFrame:
+    """Per id of either split, its ``n_train`` training rows, their ``units`` and their least and greatest count."""
+    visible = split_rows.withColumn("units", F.when(is_training(), F.col(TARGET)))
+    figures = {"n_train": F.count, "units": F.sum, "least": F.min, "greatest": F.max}
+    ids = stack_ids(visible, ["units"], columns).groupBy("column_name", "id_value")
+    return ids.agg(*(figure("units").alias(name) for name, figure in figures.items()))
+
+
 def fit_encodings(
     split_rows: DataFrame, columns: Sequence[str] = ID_COLUMNS, smoothing: Smoothing = DEFAULT_SMOOTHING
 ) -> DataFrame:
     """One row per id of either split, with the encoding that its ``n_train`` training rows give it."""
-    visible = split_rows.withColumn("units", F.when(is_training(), F.col(TARGET)))
-    totals = (
-        stack_ids(visible, ["units"], columns)
-        .groupBy("column_name", "id_value")
-        .agg(F.count("units").alias("n_train"), F.sum("units").alias("units"))
-    )
+    totals = training_totals(split_rows, columns).drop("least", "greatest")
     return with_encoding(materialize(totals), "n_train", smoothing)
 
 

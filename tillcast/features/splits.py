@@ -26,7 +26,8 @@ def with_random_split(rows: DataFrame, key: str = "row_no", valid_share: float =
     """
     if not 0 <= valid_share < 1:
         raise ValueError(f"valid_share must be at least 0 and below 1, not {valid_share}")
-    draw = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))), 1, 8)
+    draw = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    # Compared as text, so only the first eight hex digits count.
     limit = f"{math.ceil(valid_share * 16**8):08x}"
     return rows.withColumn("split", F.when(draw < limit, VALID).otherwise(TRAIN))
 

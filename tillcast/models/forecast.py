@@ -1,29 +1,38 @@
 """A forecast of each pair's total units in a month.
 
 The networks say how much is sold on a day with a sale. A monthly total also depends on whether a pair sells
-at all, and most pairs have little or no history. The forecast therefore starts top-down, from the item's
-recent monthly rate times the shop's recent share of the chain. It moves towards the pair's own recent rate as
-far as the pair's postings make that credible, and is then adjusted for the season.
+at all, and most pairs have little or no history. The forecast therefore works top-down:
+
+1. The chain's units follow from its recent level and from what the calendar month did in earlier years.
+2. An item gets its recent share of them, faded as items of its age have faded before. Items that have not
+   sold yet divide among them the share that launches usually take.
+3. A shop gets its recent share of the item, moved towards the pair's own share as far as that is credible.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import block_to_month_end
-from tillcast.models.evaluation import mean_squared_error
 from tillcast.operators.cleaning import merge_shops
-from tillcast.operators.joins import join_lookup, stack
-from tillcast.operators.rollups import add_up, monthly_sums
+from tillcast.operators.joins import broadcast_if_small, join_lookup, stack
+from tillcast.operators.rollups import add_up, monthly_sums, reported_items
 from tillcast.schemas import MONTH
+from tillcast.session import run_together
 from tillcast.sources.retail_data import RetailData
 from tillcast.sources.scratch import materialize
 
 PAIR = ["shop_id", "item_id"]
 
+# A month with less than this share of the average month's postings holds only misbooked ones.
+TRADING_MONTH_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class ForecastSettings:
@@ -31,11 +40,15 @@ class ForecastSettings:
 
     Attributes:
         decay: The weight of a month relative to the one after it.
-        credible_postings: Weighted postings at which a pair's own rate and the top-down rate weigh the same.
+        shop_decay: The same for a shop's share of the chain, which has to follow openings and closures quickly.
+        credible_postings: Expected postings at which a pair's own share and its shop's weigh the same.
+        mature_age: Months since their first sale from which items are taken to fade alike.
     """
 
-    decay: float = 0.7
+    decay: float = 0.8
+    shop_decay: float = 0.3
     credible_postings: float = 20.0
+    mature_age: int = 12
 
 
 DEFAULT_FORECAST = ForecastSettings()
@@ -46,79 +59,166 @@ class MonthlyForecaster:
 
     def __init__(self, data: RetailData, settings: ForecastSettings = DEFAULT_FORECAST) -> None:
         self._pairs = merge_shops(data.pairs, data.rules)
+        self._catalog = reported_items(data).select("item_id")
         self._first_month = data.rules.first_month
         self._settings = settings
-        self._history = materialize(monthly_sums(data, *PAIR).drop("sales"))
-        self._chain = {row[MONTH]: row for row in add_up(self._history).collect()}
+
+        history = materialize(monthly_sums(data, *PAIR).drop("sales"))
+        tables = (
+            add_up(history, "item_id").withColumn("launch", F.min(MONTH).over(Window.partitionBy("item_id"))),
+            add_up(history, "shop_id"),
+            history.join(broadcast_if_small(self._pairs.select(PAIR).distinct()), PAIR, "left_semi"),
+        )
+        steps = [*(partial(materialize, table) for table in tables), self._catalog.count]
+        self._items, self._shops, self._own, self._n_items = run_together(history.sparkSession, steps)
+        cohorts = self._items.groupBy("launch", MONTH).agg(F.sum("units"), F.sum("n_rows"), F.count("*"))
+        self._chain = _ChainHistory(cohorts.collect(), settings)
 
     @property
     def next_month(self) -> int:
-        """The month after the last one with sales."""
-        return max(self._chain, default=-1) + 1
+        """The month after the last one in which the chain traded."""
+        return self._chain.last_trading_month + 1
 
     def forecast(self, month: int) -> DataFrame:
         """One row per pair with its ``forecast_units`` in ``month``, from the earlier months only.
 
-        ``basis`` tells what stands behind it: the ``pair``'s own sales, only those of its ``shop_and_item``
-        apart, or ``none``, in which case the forecast is 0.
+        ``basis`` tells what stands behind it: the ``pair``'s own sales, those of its ``shop_and_item`` apart,
+        the shop's and earlier launches for a ``new_item``, or ``none``, in which case the forecast is 0.
         """
-        decay = self._settings.decay
-        age = month - 1 - F.col(MONTH).cast("bigint")
-        recent = self._history.where(age >= 0).select(
-            *PAIR, age.alias("age"), *((F.col(name) * F.pow(decay, age)).alias(name) for name in ("units", "n_rows"))
-        )
-        # An item's rate is taken over the months since it first sold, so a new item is not marked down.
-        weighted_months = (1 - F.pow(decay, F.max("age") + 1)) / (1 - decay)
-        items = recent.groupBy("item_id").agg(F.sum("units").alias("item_units"), weighted_months.alias("months"))
-        shops = recent.groupBy("shop_id").agg(
-            F.try_divide(F.sum("n_rows"), F.lit(self._recent_total("n_rows", month))).alias("shop_share")
-        )
-        own = recent.groupBy(PAIR).agg(F.sum("units").alias("own_units"), F.sum("n_rows").alias("own_postings"))
+        settings, chain = self._settings, self._chain
         rows = self._pairs
-        for lookup, key in ((items, "item_id"), (shops, "shop_id"), (own, PAIR)):
+        for lookup, key in zip(self._recent_sales(month), ("item_id", "shop_id", PAIR), strict=True):
             rows = join_lookup(rows, lookup, key, "left")
 
-        top_down = F.col("item_units") * F.col("shop_share")
-        credibility = F.col("own_postings") / (F.col("own_postings") + self._settings.credible_postings)
-        blended = F.coalesce(top_down + credibility * (F.col("own_units") - top_down), top_down)
-        units = F.coalesce(blended / F.col("months") * self._season(month), F.lit(0.0))
-        basis = F.when(credibility.isNotNull(), "pair").when(top_down.isNotNull(), "shop_and_item").otherwise("none")
+        usual_share = F.try_divide("shop_postings", F.lit(chain.recent_postings(month, settings.decay)))
+        latest_share = F.try_divide("latest_postings", F.lit(chain.recent_postings(month, settings.shop_decay)))
+        # Credibility grows with the expected postings. Going by the actual ones would reward lucky months.
+        expected_postings = F.col("item_postings") * usual_share
+        credibility = expected_postings / (expected_postings + settings.credible_postings)
+        own_ratio = F.try_divide(F.coalesce("own_units", F.lit(0.0)), F.col("item_units") * usual_share)
+        affinity = F.coalesce(1 + credibility * (own_ratio - 1), F.lit(1.0))
+
+        age = F.least(month - F.col("launch").cast("bigint"), F.lit(settings.mature_age)).cast("int")
+        per_new_item = chain.launch_units(month) / max(self._n_items - chain.items_launched_before(month), 1)
+        item_units = F.coalesce(F.col("item_units") * F.get(F.lit(chain.carry_over(month)), age), F.lit(per_new_item))
+        units = F.when(F.col("listed"), item_units * latest_share * affinity)
+        basis = (
+            F.when(units.isNull(), "none")
+            .when(F.col("item_units").isNull(), "new_item")
+            .when(F.col("own_units").isNull(), "shop_and_item")
+            .otherwise("pair")
+        )
         return rows.select(
             "pair_id",
             *PAIR,
             F.lit(month).alias(MONTH),
             block_to_month_end(F.lit(month), self._first_month).alias("month_end"),
             basis.alias("basis"),
-            F.round(units, 6).alias("forecast_units"),
+            F.round(F.coalesce(units, F.lit(0.0)), 6).alias("forecast_units"),
         )
 
     def backtest(self, n_months: int = 3) -> DataFrame:
         """Forecast each of the last months from those before it, beside repeating last month and saying 0."""
         months = range(self.next_month - n_months, self.next_month)
-        rows = stack(self.forecast(month) for month in months)
-        for name, lag in (("actual", 0), ("previous", 1)):
-            sold = self._history.select((F.col(MONTH) + lag).alias(MONTH), *PAIR, F.col("units").alias(name))
-            rows = join_lookup(rows, sold.where(F.col(MONTH) >= months.start), [MONTH, *PAIR], "left").fillna(0, name)
-        rivals = {"forecast_rmse": F.col("forecast_units"), "last_month_rmse": F.col("previous"), "zero_rmse": F.lit(0)}
-        return rows.groupBy(MONTH).agg(
-            F.count("*").alias("n_pairs"),
-            F.sum("actual").alias("actual_units"),
-            F.sum("forecast_units").alias("forecast_units"),
-            *(F.sqrt(mean_squared_error("actual", rival.cast("double"))).alias(name) for name, rival in rivals.items()),
+        forecasts = [self.forecast(month).select(MONTH, *PAIR, "forecast_units") for month in months]
+        past = self._own.where(F.col(MONTH) < months.stop)
+        sold = [
+            past.select((F.col(MONTH) + lag).alias(MONTH), *PAIR, F.col("units").alias(name))
+            for name, lag in (("actual", 0), ("previous", 1))
+        ]
+        # One aggregation lines the three up, and counts a pair as often as it is listed.
+        pairs = stack([*forecasts, *sold]).where(F.col(MONTH).isin(*months)).groupBy(MONTH, *PAIR)
+        figures = [F.max(name).alias(name) for name in ("forecast_units", "actual", "previous")]
+        compared = pairs.agg(F.count("forecast_units").alias("n"), *figures).where("n > 0").fillna(0)
+
+        def total(value: Column) -> Column:
+            return F.sum(F.col("n") * value)
+
+        rivals = {"forecast": F.col("forecast_units"), "last_month": F.col("previous"), "zero": F.lit(0)}
+        errors = {name: total(F.pow(F.col("actual") - rival, 2)) / F.sum("n") for name, rival in rivals.items()}
+        return compared.groupBy(MONTH).agg(
+            F.sum("n").alias("n_pairs"),
+            total(F.col("actual")).alias("actual_units"),
+            total(F.col("forecast_units")).alias("forecast_units"),
+            *(F.sqrt(error).alias(f"{name}_rmse") for name, error in errors.items()),
+        )
+
+    def _recent_sales(self, month: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Weighted sales before ``month`` of each listed item, of each shop and of each pair to forecast."""
+        earlier = F.col(MONTH) < month
+
+        def recent(measure: str, name: str, decay: float = self._settings.decay) -> Column:
+            return F.sum(F.col(measure) * F.pow(decay, month - 1 - F.col(MONTH).cast("bigint"))).alias(name)
+
+        sold = self._items.where(earlier).groupBy("item_id", "launch")
+        items = sold.agg(recent("units", "item_units"), recent("n_rows", "item_postings"))
+        latest = recent("n_rows", "latest_postings", self._settings.shop_decay)
+        return (
+            self._catalog.withColumn("listed", F.lit(True)).join(items, "item_id", "left"),
+            self._shops.where(earlier).groupBy("shop_id").agg(recent("n_rows", "shop_postings"), latest),
+            self._own.where(earlier).groupBy(PAIR).agg(recent("units", "own_units")),
         )
 
-    def _recent_total(self, measure: str, month: int) -> float:
-        """The chain's weighted total of a measure before ``month``."""
-        decay = self._settings.decay
-        return sum(row[measure] * decay ** (month - 1 - m) for m, row in self._chain.items() if m < month)
-
-    def _season(self, month: int) -> float:
-        """How this calendar month stood to the months before it in earlier years; 1 in the first year."""
-        actual = expected = 0.0
-        for earlier, row in self._chain.items():
-            if earlier < month and (month - earlier) % 12 == 0:
-                weight = sum(self._settings.decay ** (earlier - 1 - m) for m in self._chain if m < earlier)
-                if weight:
-                    actual += row["units"]
-                    expected += self._recent_total("units", earlier) / weight
-        return actual / expected if expected else 1.0
+
+class _ChainHistory:
+    """The chain's sales per month and month of the items' launch: at most the calendar squared."""
+
+    def __init__(self, cohorts: Sequence[Row], settings: ForecastSettings) -> None:
+        self._settings = settings
+        self._months = np.unique([row[MONTH] for row in cohorts])
+        self._units = np.zeros((len(self._months), len(self._months)))
+        self._postings, self._launches = np.zeros((2, len(self._months)))
+        for launch, month, units, postings, n_items in cohorts:
+            cohort, column = self._months.searchsorted([launch, month])
+            self._units[cohort, column] = units
+            self._postings[column] += postings
+            self._launches[column] += n_items * (launch == month)
+        self._totals = self._units.sum(axis=0)
+        self._trading = self._postings * len(self._months) >= TRADING_MONTH_SHARE * self._postings.sum()
+
+    @property
+    def last_trading_month(self) -> int:
+        return int(max(self._months[self._trading], default=-1))
+
+    def recent_postings(self, month: int, decay: float) -> float:
+        return float(self._postings @ self._weights(month, decay))
+
+    def items_launched_before(self, month: int) -> int:
+        return int(self._launches[self._months < month].sum())
+
+    def launch_units(self, month: int) -> float:
+        """Expected units of the items that first sell in ``month``. The chain's opening stock is no launch."""
+        weights = self._weights(month) * (self._trading.cumsum() > 1)
+        return self._expected_units(month) * _ratio(self._units.diagonal() @ weights, self._totals @ weights, 0.0)
+
+    def carry_over(self, month: int) -> list[float]:
+        """Per age from 0 to mature, the units to expect in ``month`` for each weighted unit sold before it."""
+        mature = self._settings.mature_age
+        actual, unfaded = np.zeros((2, mature + 1))
+        for column in np.flatnonzero(self._months < month):
+            recent = self._units[:column] @ self._weights(self._months[column])
+            ages = np.minimum(self._months[column] - self._months[:column], mature)
+            if self._trading[:column].any():
+                np.add.at(actual, ages, self._units[:column, column])
+                np.add.at(unfaded, ages, recent * _ratio(self._totals[column], recent.sum(), 0.0))
+        growth = _ratio(self._expected_units(month), self._totals @ self._weights(month), 0.0)
+        return [growth * _ratio(*units, 1.0) for units in zip(actual, unfaded)]
+
+    def _expected_units(self, month: int) -> float:
+        years = np.flatnonzero((self._months < month) & ((month - self._months) % 12 == 0))
+        known = [column for column in years if self._trading[column] and self._trading[:column].any()]
+        season = _ratio(self._totals[known].sum(), sum(self._level(self._months[column]) for column in known), 1.0)
+        return self._level(month) * season
+
+    def _level(self, month: int) -> float:
+        """Recent monthly units. The same calendar month is left out, or its peak would count twice."""
+        weights = self._weights(month) * self._trading * ((month - self._months) % 12 != 0)
+        return _ratio(self._totals @ weights, weights.sum(), 0.0)
+
+    def _weights(self, month: int, decay: float | None = None) -> np.ndarray:
+        age = month - 1 - self._months
+        return (self._settings.decay if decay is None else decay) ** np.maximum(age, 0) * (age >= 0)
+
+
+def _ratio(part: float, whole: float, otherwise: float) -> float:
+    return float(part / whole) if whole else otherwise

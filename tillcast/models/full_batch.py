@@ -32,19 +32,20 @@ def fine_tune(
 ) -> tuple[Network, DataFrame]:
     """Return the network after ``n_updates``, and both losses before the first update and after each.
 
-    Weights and optimizer state are checkpointed after every update. A run with the same rows, start and rate
-    goes on from there; a checkpoint of another run is passed over.
+    ``inputs`` are transformed rows of ``pool_alike``. Weights and optimizer state are checkpointed after every
+    update. A run with the same rows, start and rate goes on from there; that of another run is passed over.
     """
     spark = inputs.sparkSession
     log = CommitLog(spark, checkpoint_folder)
     with packed_shards(inputs, features, dtype=np.float64) as shards:
-        if shards.n_train == 0:
+        if shards.train.n_rows == 0:
             return start, local_frame(spark, [(n, None, None) for n in range(n_updates + 1)], LOSSES_SCHEMA)
 
         run = f"{shards.digest} {learning_rate} {hashlib.sha256(start.weights.tobytes()).hexdigest()}"
         weights, moments, losses = start.weights.copy(), np.zeros((2, len(start.weights))), []
         if log.entry.get("run") == run and len(log.entry["losses"]) <= n_updates:
-            weights, moments, losses = np.array(log.entry["weights"]), np.array(log.entry["moments"]), log.entry["losses"]
+            weights, moments = np.array(log.entry["weights"]), np.array(log.entry["moments"])
+            losses = log.entry["losses"]
 
         for update in range(len(losses) + 1, n_updates + 1):
             loss, val_loss, gradient = _evaluate(shards, start.sizes, weights)
@@ -61,11 +62,11 @@ def _evaluate(shards: Shards, sizes: tuple[int, ...], weights: np.ndarray) -> tu
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, _ in read(batches):
-            train, valid = slice(shard.n_train), slice(shard.n_train, None)
-            train_error, gradient, _ = backpropagate(weights, sizes, shard.features[train], shard.labels[train])
-            valid_error = np.square(forward(weights, sizes, shard.features[valid]) - shard.labels[valid]).sum()
+            arrays = (shard.features, shard.labels, shard.counts)
+            train_error, gradient, _ = backpropagate(weights, sizes, *(array[shard.train] for array in arrays))
+            features, labels, counts = (array[shard.valid] for array in arrays)
+            valid_error = np.square(forward(weights, sizes, features) - labels) @ counts
             yield pa.record_batch({"shard": [shard.number], "totals": [np.r_[train_error, valid_error, gradient]]})
 
     totals = shards.add_up(shards.packed.drop("ids").mapInArrow(measure, "shard bigint, totals array<double>"))
-    val_loss = totals[1] / shards.n_valid if shards.n_valid else None
-    return totals[0] / shards.n_train, val_loss, totals[2:] / shards.n_train
+    return shards.train.loss(totals[0]), shards.valid.loss(totals[1]), totals[2:] / shards.train.n_rows

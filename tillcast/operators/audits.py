@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from itertools import zip_longest
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import date_to_block
@@ -97,11 +100,19 @@ def repeated_postings(sales: DataFrame, rules: RetailRules) -> DataFrame:
     versions = postings.groupBy(*day, MONTH, finite_or_null(F.col("item_price")), "item_cnt_day").agg(
         F.count("*").alias("n_rows"), F.min("row_no").alias("first_row_no")
     )
-    totals = (F.sum("n_rows").alias("n_rows"), F.min("first_row_no").alias("first_row_no"))
-    per_source = versions.groupBy(*day).agg(*totals, F.count("*").alias("n_versions"))
-    return (
-        merge_shops(per_source, rules)
-        .groupBy(*day)
-        .agg(*totals, F.count("*").alias("n_source_shops"), F.sum("n_versions").alias("n_versions"))
-        .where(F.col("n_rows") > 1)
-    )
+    days = merge_shops(versions.withColumn("source", F.col("shop_id")), rules).groupBy(*day)
+    return days.agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.min("first_row_no").alias("first_row_no"),
+        sum(F.max(flag.cast("bigint")) for flag in _source_flags(F.col("source"), rules)).alias("n_source_shops"),
+        F.count("*").alias("n_versions"),
+    ).where(F.col("n_rows") > 1)
+
+
+def _source_flags(source: Column, rules: RetailRules) -> list[Column]:
+    """Whether an id is its shop's main id, its first second id, and so on; exactly one flag is true."""
+    second_ids = defaultdict(list)
+    for second, main in rules.shop_merges.items():
+        second_ids[main].append(second)
+    ranks = ([second for second in rank if second is not None] for rank in zip_longest(*second_ids.values()))
+    return [~source.isin(list(rules.shop_merges)), *(source.isin(rank) for rank in ranks)]

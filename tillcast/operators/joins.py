@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TINY_TABLE_BYTES = 16 * 2**10
+TRUSTED_ESTIMATE_BYTES = 2**20
 MAX_BROADCAST_BYTES = 128 * 2**20
 BYTES_PER_ROW = 40
 BYTES_PER_VALUE = 8
@@ -25,14 +26,14 @@ ROW_IDENTIFIERS = ("row_no", "pair_id", "line_no")
 def fits_in_broadcast(lookup: DataFrame) -> bool:
     """Whether a table is known to be small enough to broadcast.
 
-    Spark's own estimate settles it for tables under the session's threshold. Others are measured, since the
-    estimate of a filtered or aggregated table is far too high. Where the session has turned automatic
-    broadcasts off, only tiny tables qualify.
+    Spark's estimate is too low for compressed files and too high after filters, so unless it is far below the
+    limit, the table is measured. Where the session has turned automatic broadcasts off, only tiny tables qualify.
     """
     threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, TINY_TABLE_BYTES):
+    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate <= min(threshold, TRUSTED_ESTIMATE_BYTES):
         return True
-    if threshold <= 0:
+    if threshold <= 0 and estimate > TINY_TABLE_BYTES:
         return False
     varying = [name for name, kind in lookup.dtypes if kind.startswith(("string", "array", "struct"))]
     lengths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying]

@@ -1,8 +1,7 @@
 """Monthly revenue net of returns: the books as posted.
 
 Unlike the clean rollups, these reports keep returns, outliers, unknown ids and second shop ids, and null keys
-form groups of their own. Each report takes rows with a ``sales`` column, so it can be computed from
-``net_lines`` or from a finer ``sum_net_sales``. Names are joined after summing, when no key is hot any more.
+form groups of their own. Names are joined after summing, when no key is hot any more.
 """
 
 from __future__ import annotations
@@ -12,7 +11,16 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import is_finite, round_money
 from tillcast.operators.joins import broadcast_if_small
-from tillcast.schemas import MONTH
+from tillcast.schemas import ITEMS, MONTH, SHOPS
+from tillcast.sources.retail_data import RetailData
+
+# Report -> its keys in the order it is sorted by, and the table that it takes names from.
+REPORTS = {
+    "shop_item": (("shop_id", MONTH, "item_id"), ITEMS),
+    "shop": (("shop_id", MONTH), SHOPS),
+    "item": (("item_id", MONTH), ITEMS),
+    "total": ((MONTH,), None),
+}
 
 
 def is_complete() -> Column:
@@ -40,28 +48,14 @@ def sum_net_sales(lines: DataFrame, *keys: str) -> DataFrame:
     return lines.groupBy(MONTH, *keys).agg(F.sum("sales").alias("sales"))
 
 
-def report_by_shop_item(lines: DataFrame, items: DataFrame) -> DataFrame:
-    named = _attach(sum_net_sales(lines, "shop_id", "item_id"), items, "item_id")
-    return _present(named, order=("shop_id", MONTH, "item_id"))
-
-
-def report_by_shop(lines: DataFrame, shops: DataFrame) -> DataFrame:
-    return _present(_attach(sum_net_sales(lines, "shop_id"), shops, "shop_id"), order=("shop_id", MONTH))
-
-
-def report_by_item(lines: DataFrame, items: DataFrame) -> DataFrame:
-    return _present(_attach(sum_net_sales(lines, "item_id"), items, "item_id"), order=("item_id", MONTH))
-
-
-def report_total(lines: DataFrame) -> DataFrame:
-    return _present(sum_net_sales(lines), order=(MONTH,))
-
-
-def _attach(sums: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    details = [name for name in dimension.columns if name != key]
-    return sums.join(broadcast_if_small(dimension), key, "left").select(*sums.columns, *details)
-
-
-def _present(report: DataFrame, order: tuple[str, ...]) -> DataFrame:
-    labels = [name for name in report.columns if name != "sales"]
-    return report.orderBy(*order).select(*labels, round_money(F.col("sales")).alias("sales"))
+def net_report(data: RetailData, name: str, sums: DataFrame | None = None) -> DataFrame:
+    """One of ``REPORTS``, from a stored ``sum_net_sales`` that is at least as fine, or else from the daily sales."""
+    order, dimension = REPORTS[name]
+    keys = [key for key in order if key != MONTH]
+    report = net_lines(data.sales) if sums is None else sums
+    if report.columns != [MONTH, *keys, "sales"]:
+        report = sum_net_sales(report, *keys)
+    if dimension:
+        report = report.join(broadcast_if_small(data.table(dimension.name)), dimension.primary_key, "left")
+    details = [column for column in report.columns if column not in (*order, "sales")]
+    return report.orderBy(*order).select(MONTH, *keys, *details, round_money(F.col("sales")).alias("sales"))

@@ -1,4 +1,4 @@
-"""Row numbers and running totals over groups of any size.
+"""Row numbers, running totals and ordered values of groups of any size.
 
 A window sorts each group in one task. Here the rows are range-partitioned into slices instead, so a large
 group spans many tasks, and only one summary row per group and slice goes through a group-wide window.
@@ -6,8 +6,10 @@ group spans many tasks, and only one summary row per group and slice goes throug
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,11 +19,27 @@ from tillcast.sources.scratch import materialize
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``position``, counted from 0 in ``order`` within each group, and ``group_size``."""
-    ranged = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    sliced = _freeze_slices(ranged.withColumn("_serial", F.monotonically_increasing_id()))
-    joined = _join_slice_totals(sliced, by, F.count("*"), F.min("_serial").alias("_first"))
-    position = F.col("_earlier") + F.col("_serial") - F.col("_first")
-    return joined.select(*rows.columns, position.alias("position"), F.col("_total").alias("group_size"))
+    return _place(_sort_and_number(rows, by, order), by, F.count("*"))
+
+
+def ordered_runs(rows: DataFrame, value: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut each group's ordered values into arrays, none longer than an Arrow batch.
+
+    A run has its ``values``, the ``position`` of the first of them in the group, and the ``group_size``.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_start = np.arange(len(batch)) == 0
+            for key in by:
+                is_start[1:] |= np.diff(batch[key].dictionary_encode(null_encoding="encode").indices) != 0
+            offsets = np.append(np.flatnonzero(is_start), len(batch))
+            runs = batch.drop_columns(value).take(offsets[:-1]).append_column("_length", pa.array(np.diff(offsets)))
+            yield runs.append_column("values", pa.ListArray.from_arrays(offsets, batch[value]))
+
+    numbered = _sort_and_number(rows, by, order).select(*by, "_serial", value)
+    layout = numbered.select(*by, "_serial", F.col("_serial").alias("_length"), F.array(value).alias("values"))
+    return _place(numbered.mapInArrow(cut, layout.schema.toNullable()), by, F.sum("_length")).drop("_length")
 
 
 def with_running_total(rows: DataFrame, by: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
@@ -33,6 +51,19 @@ def with_running_total(rows: DataFrame, by: Sequence[str], order: Sequence[str],
     return joined.select(*rows.columns, before.alias("weight_before"), F.col("_total").alias("group_weight"))
 
 
+def _sort_and_number(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_serial``, which goes up by one from row to row within a slice."""
+    ranged = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    return ranged.withColumn("_serial", F.monotonically_increasing_id())
+
+
+def _place(numbered: DataFrame, by: Sequence[str], size: Column) -> DataFrame:
+    """Replace ``_serial`` by ``position`` and ``group_size``."""
+    joined = _join_slice_totals(_freeze_slices(numbered), by, size, F.min("_serial").alias("_first"))
+    kept = [name for name in numbered.columns if name != "_serial"]
+    return joined.select(*kept, F.expr("_earlier + _serial - _first AS position"), F.col("_total").alias("group_size"))
+
+
 def _freeze_slices(ranged: DataFrame) -> DataFrame:
     """Range boundaries come from a sample, so the slices are written down before they are read twice."""
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
@@ -50,4 +81,4 @@ def _join_slice_totals(sliced: DataFrame, by: Sequence[str], size: Column, *extr
     )
     renamed = {key: f"_of_{key}" for key in (*by, "_slice")}
     same_slice = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return sliced.join(broadcast_if_small(materialize(totals).withColumnsRenamed(renamed)), same_slice)
+    return sliced.join(broadcast_if_small(totals.withColumnsRenamed(renamed)), same_slice)

@@ -17,7 +17,7 @@ from tillcast.operators.rollups import MEASURES, add_up, add_up_items, booked_li
 from tillcast.schemas import MONTH, SALES
 from tillcast.sources.delivery import feed_records, find_files, scan_lines
 from tillcast.sources.retail_data import RetailData
-from tillcast.sources.scratch import materialize, new_scratch
+from tillcast.sources.scratch import materialize, scratch_scope
 from tillcast.sources.versioned import VersionedTable
 
 
@@ -43,6 +43,7 @@ class NetSalesLedger:
         if not self.table.exists:
             self.table.replace(self._add_up(self._entries(sales, n_earlier=1, n_delivered=0)))
 
+    @scratch_scope()
     def apply_delivery(self, csv_folder: str) -> list[str]:
         """Add the folder's sales files that have not been applied yet, going by name, and return their names.
 
@@ -52,12 +53,11 @@ class NetSalesLedger:
         new = sorted(files.keys() - set(self.applied_files))
         if not new:
             return new
-        with new_scratch(self._spark, "delivery") as scratch:
-            records = feed_records(scan_lines(self._spark, [files[name] for name in new]), SALES, scratch)
-            entries = self._entries(records, n_earlier=0, n_delivered=1)
-            months = self.table.partitions_of(entries)
-            merged = self._add_up(self.table.read(months).unionByName(entries))
-            self.table.replace(merged, months, applied_files=self.applied_files + new)
+        records = feed_records(scan_lines(self._spark, [files[name] for name in new]), SALES)
+        entries = self._entries(records, n_earlier=0, n_delivered=1)
+        months = self.table.partitions_of(entries)
+        merged = self._add_up(self.table.read(months).unionByName(entries))
+        self.table.replace(merged, months, applied_files=self.applied_files + new)
         return new
 
     def report(self) -> DataFrame:
@@ -67,7 +67,8 @@ class NetSalesLedger:
         return net_lines(sales).select(*self.KEYS, "sales", *(F.lit(n).alias(name) for name, n in counts.items()))
 
     def _add_up(self, entries: DataFrame) -> DataFrame:
-        return entries.groupBy(*self.KEYS).agg(*(F.sum(name).alias(name) for name in ("sales", "n_earlier", "n_delivered")))
+        totals = [F.sum(name).alias(name) for name in ("sales", "n_earlier", "n_delivered")]
+        return entries.groupBy(*self.KEYS).agg(*totals)
 
 
 class MonthlyBaseStore:
@@ -121,6 +122,7 @@ class CategoryRollupStore:
         groups = self.table.log.write(reported_items(data))
         self.table.replace(add_up_items(booked_lines(data), self._read(groups), "new_category"), item_groups=groups)
 
+    @scratch_scope()
     def restate(self, data: RetailData) -> DataFrame:
         """Move the sales of items whose group has changed, and return the old figures beside the new.
 

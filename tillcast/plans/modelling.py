@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.features.inputs import EmbeddingFeatures, EncodedFeatures
-from tillcast.features.rows import TARGET, model_rows
+from tillcast.features.rows import TARGET, model_rows, pool_alike
 from tillcast.features.splits import is_training, with_random_split, with_time_split
 from tillcast.models.demand import EmbeddingModel, EncodedModel
 from tillcast.models.forecast import MonthlyForecaster
@@ -16,7 +16,7 @@ from tillcast.operators.cleaning import merge_shops
 from tillcast.schemas import CLEAN_SALES_SCHEMA
 from tillcast.sources.outputs import publish_csv, publish_parquet, publishing, read_published_csv
 from tillcast.sources.retail_data import RetailData
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize, scratch_scope
 
 PREDICTION_COLUMNS = ("row_no", TARGET, "label", "scaled_prediction", "predicted_units")
 
@@ -39,6 +39,7 @@ def save(spark: SparkSession, fitted: Model | EncodedFeatures | EmbeddingFeature
         fitted.write(staged)
 
 
+@scratch_scope()
 def train_encoded_model(
     spark: SparkSession, clean_csv_folder: str, output_folder: str, settings: TrainingSettings = ENCODED_SETTINGS
 ) -> DataFrame:
@@ -51,6 +52,7 @@ def train_encoded_model(
     return _publish_training(model, history, rows, output_folder)
 
 
+@scratch_scope()
 def train_embedding_model(
     spark: SparkSession, clean_csv_folder: str, output_folder: str, settings: TrainingSettings = EMBEDDING_SETTINGS
 ) -> DataFrame:
@@ -65,13 +67,14 @@ def train_embedding_model(
     return _publish_training(model, history, rows, output_folder)
 
 
+@scratch_scope()
 def continue_training(model: EncodedModel, split_rows: DataFrame, n_updates: int, output_folder: str) -> DataFrame:
     """Fine-tune a model's network to ``n_updates`` full-batch updates in all, and return the losses.
 
     Writes the new ``weights``. A later call with the same folder goes on from ``checkpoints``.
     """
-    inputs = model.features.transform(split_rows)
-    network, losses = fine_tune(inputs, model.features.NUMERIC, model.network, n_updates, f"{output_folder}/checkpoints")
+    inputs, checkpoints = model.features.transform(materialize(pool_alike(split_rows))), f"{output_folder}/checkpoints"
+    network, losses = fine_tune(inputs, model.features.NUMERIC, model.network, n_updates, checkpoints)
     publish_parquet(network.to_table(split_rows.sparkSession), f"{output_folder}/weights")
     return losses
 
@@ -81,6 +84,7 @@ def score_pairs(model: Model, data: RetailData, calendar_month: int) -> DataFram
     return model.predict(merge_shops(data.pairs, data.rules).withColumn("month", F.lit(calendar_month)))
 
 
+@scratch_scope()
 def publish_forecast(data: RetailData, output_folder: str) -> DataFrame:
     """Forecast next month's total units of every pair, and return the forecast.
 

@@ -6,15 +6,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillcast.operators import net_sales
+from tillcast.operators.net_sales import REPORTS, net_lines, net_report, sum_net_sales
 from tillcast.plans.maintenance import purge_incomplete_sales
 from tillcast.session import run_together
 from tillcast.sources.database import Database
 from tillcast.sources.outputs import publish_parquet
 from tillcast.sources.retail_data import RetailData
-from tillcast.sources.scratch import materialize, new_scratch
+from tillcast.sources.scratch import materialize, scratch_scope
 
 
+@scratch_scope()
 def publish_net_reports(database: Database, output_folder: str) -> dict[str, DataFrame]:
     """Purge incomplete sales, then write the four sorted reports to ``<output_folder>/<report>``.
 
@@ -22,13 +23,6 @@ def publish_net_reports(database: Database, output_folder: str) -> dict[str, Dat
     """
     purge_incomplete_sales(database)
     data = RetailData(database.table)
-    with new_scratch(database.spark, "net-sums") as scratch:
-        sums = materialize(net_sales.sum_net_sales(net_sales.net_lines(data.sales), "shop_id", "item_id"), scratch)
-        reports = {
-            "shop_item": net_sales.report_by_shop_item(sums, data.items),
-            "shop": net_sales.report_by_shop(sums, data.shops),
-            "item": net_sales.report_by_item(sums, data.items),
-            "total": net_sales.report_total(sums),
-        }
-        writes = [partial(publish_parquet, report, f"{output_folder}/{name}") for name, report in reports.items()]
-        return dict(zip(reports, run_together(database.spark, writes), strict=True))
+    sums = materialize(sum_net_sales(net_lines(data.sales), "shop_id", "item_id"))
+    writes = [partial(publish_parquet, net_report(data, name, sums), f"{output_folder}/{name}") for name in REPORTS]
+    return dict(zip(REPORTS, run_together(database.spark, writes), strict=True))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.joins import stack
-from tillcast.operators.net_sales import net_lines, report_by_item, report_by_shop, report_by_shop_item, report_total
+from tillcast.operators.net_sales import net_report
 from tillcast.plans.net_reports import publish_net_reports
 from tillcast.queries.workspace import database_copy, scratch_path
 from tillcast.schemas import ITEMS, MONTH, SALES, SHOPS
@@ -15,25 +15,22 @@ from tillcast.sources.retail_data import RetailData
 
 def net_sales_by_shop_item(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Net revenue per shop, month and item."""
-    data = RetailData.from_snapshot(spark, sf_dir)
-    return report_by_shop_item(net_lines(data.sales), data.items)
+    return net_report(RetailData.from_snapshot(spark, sf_dir), "shop_item")
 
 
 def net_sales_by_shop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Net revenue per shop and month."""
-    data = RetailData.from_snapshot(spark, sf_dir)
-    return report_by_shop(net_lines(data.sales), data.shops)
+    return net_report(RetailData.from_snapshot(spark, sf_dir), "shop")
 
 
 def net_sales_by_item(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Net revenue per item and month."""
-    data = RetailData.from_snapshot(spark, sf_dir)
-    return report_by_item(net_lines(data.sales), data.items)
+    return net_report(RetailData.from_snapshot(spark, sf_dir), "item")
 
 
 def net_sales_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Net revenue of the whole chain per month."""
-    return report_total(net_lines(RetailData.from_snapshot(spark, sf_dir).sales))
+    return net_report(RetailData.from_snapshot(spark, sf_dir), "total")
 
 
 def publish_net_sales_reports(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tillcast.models.demand import EncodedModel
 from tillcast.operators.cleaning import clean_sales
 from tillcast.plans.modelling import time_split_rows
 from tillcast.sources.retail_data import RetailData, read_snapshot_table
-from tillcast.sources.scratch import scratch_folder
+from tillcast.sources.scratch import new_scratch
 from tillcast.streaming.aggregates import ItemEncodingStream, ShopRevenueStream
 from tillcast.streaming.ingest import CleanSalesStream, SalesFileIngest
 from tillcast.streaming.monitoring import ModelErrorStream
@@ -47,4 +47,4 @@ def stream_model_error(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _stream_folders(spark: SparkSession) -> tuple[str, str]:
-    return scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
+    return new_scratch(spark, "inbox").path, new_scratch(spark, "stream").path

@@ -11,12 +11,12 @@ from tillcast.schemas import Feed
 from tillcast.sources.database import Database
 from tillcast.sources.line_archive import restore_delivery
 from tillcast.sources.retail_data import read_snapshot_table
-from tillcast.sources.scratch import scratch_folder
+from tillcast.sources.scratch import new_scratch
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in shared scratch space that is not taken yet."""
-    return f"{scratch_folder(spark, 'query')}/{name}"
+    return f"{new_scratch(spark, 'query').path}/{name}"
 
 
 def scratch_database(spark: SparkSession) -> Database:

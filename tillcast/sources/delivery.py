@@ -22,7 +22,6 @@ from tillcast.operators.joins import broadcast_if_small
 from tillcast.schemas import FEEDS, MAX_NAME_LENGTH, Feed
 from tillcast.session import local_frame
 from tillcast.sources import filesystem
-from tillcast.sources.filesystem import OwnedFolder
 from tillcast.sources.scratch import materialize
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -88,7 +87,7 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return texts.withColumns({name: _typed(F.col(name), kind) for name, kind in feed.fields.items()})
 
 
-def number_lines(lines: DataFrame, scratch: OwnedFolder | None = None) -> DataFrame:
+def number_lines(lines: DataFrame) -> DataFrame:
     """Say where each line stood. ``lines`` must be as scanned: unfiltered and unshuffled.
 
     Adds ``feed``, ``file_name``, ``line_no``, which is 1 for headers, and ``row_no``, which numbers the other
@@ -96,7 +95,7 @@ def number_lines(lines: DataFrame, scratch: OwnedFolder | None = None) -> DataFr
     collected, a list as long as the one Spark planned the scan with.
     """
     spark = lines.sparkSession
-    staged = materialize(lines.withColumn("_serial", F.monotonically_increasing_id()), scratch)
+    staged = materialize(lines.withColumn("_serial", F.monotonically_increasing_id()))
     splits = staged.groupBy(*SPLIT).agg(F.min("_serial"), F.count("*")).collect()
     starts = local_frame(spark, _place_splits(splits), SPLIT_STARTS_SCHEMA)
     index = F.col("_serial") - F.col("first_serial")
@@ -109,10 +108,10 @@ def number_lines(lines: DataFrame, scratch: OwnedFolder | None = None) -> DataFr
     )
 
 
-def feed_records(lines: DataFrame, feed: Feed, scratch: OwnedFolder | None = None) -> DataFrame:
+def feed_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """Parse and number scanned lines, and skip headers and empty lines."""
     marked = lines.withColumn("_empty", F.col("line_text") == "")
-    numbered = number_lines(parse_lines(marked, feed), scratch)
+    numbered = number_lines(parse_lines(marked, feed))
     return numbered.where((F.col("line_no") > 1) & ~F.col("_empty")).drop("_empty", "feed")
 
 

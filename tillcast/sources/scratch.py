@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.sources.filesystem import OwnedFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -19,13 +24,21 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def new_scratch(spark: SparkSession, label: str) -> OwnedFolder:
-    """An empty folder under ``spark.checkpoint.dir``, which its owner may remove early."""
-    return OwnedFolder(spark, _shared_root(spark), f"tillcast-{label}")
+    """An empty folder under ``spark.checkpoint.dir`` that lasts as long as its scope, or else the application."""
+    folder = OwnedFolder(spark, _shared_root(spark), f"tillcast-{label}")
+    scope = _scope.get()
+    return scope.enter_context(folder) if scope else folder
+
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block, or in a decorated job, when it ends.
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Path of an empty folder that lasts as long as the application."""
-    return new_scratch(spark, label).path
+    Whatever the block hands on must be read from outputs that it has written elsewhere.
+    """
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
 
 
 def materialize(rows: DataFrame, folder: OwnedFolder | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from tillcast.operators.joins import broadcast_if_small
 from tillcast.operators.net_sales import net_lines
 from tillcast.schemas import MONTH
 from tillcast.sources.retail_data import RetailData
-from tillcast.sources.scratch import materialize, new_scratch
+from tillcast.sources.scratch import materialize, scratch_scope
 from tillcast.sources.versioned import VersionedTable
 from tillcast.streaming.base import StreamJob
 
@@ -37,9 +37,9 @@ class ShopRevenueStream(StreamJob):
         return lines.groupBy(*self.KEYS).agg(F.count("*").alias("n_rows"), round_money(F.sum("sales")).alias("sales"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with new_scratch(self.spark, "changed") as scratch:
-            changed = materialize(batch, scratch)
-            self._report().upsert(changed.join(broadcast_if_small(self._data.shops), "shop_id", "left"), self.KEYS)
+        with scratch_scope():
+            named = materialize(batch).join(broadcast_if_small(self._data.shops), "shop_id", "left")
+            self._report().upsert(named, self.KEYS)
 
     def result(self) -> DataFrame:
         """The stored report."""

@@ -11,7 +11,7 @@ from tillcast.operators.joins import stack
 from tillcast.schemas import CLEAN_SALES_SCHEMA, SALES
 from tillcast.sources.delivery import TEXT_OPTIONS, feed_records, with_split
 from tillcast.sources.retail_data import RetailData
-from tillcast.sources.scratch import new_scratch
+from tillcast.sources.scratch import scratch_scope
 from tillcast.streaming.base import BatchTable, StreamJob
 
 
@@ -28,8 +28,8 @@ class SalesFileIngest(StreamJob):
         return with_split(self.reader().options(**TEXT_OPTIONS).text(self.inbox))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with new_scratch(self.spark, "ingest") as scratch:
-            records = feed_records(batch, SALES, scratch)
+        with scratch_scope():
+            records = feed_records(batch, SALES)
             self.sales.append(records.where(F.col("malformed_line").isNull()), batch_id)
             self.quarantine.append(records.where(F.col("malformed_line").isNotNull()), batch_id)
 
