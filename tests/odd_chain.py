@@ -57,8 +57,23 @@ ODD_DATES = [
 ]
 
 FILES = {
-    ("item_categories", "categories.csv"): ["name,id", "Игры,19", '"Кино, DVD",40', "Прочее,84", "Снова,19.4", ",", "x"],
-    ("shops", "shops.csv"): ["shop_name,shop_id", '"Тверь ""Юг""",10', 'Омск "ТЦ",24', '"",39', '"Омск"x,5', "Сочи,abc"],
+    ("item_categories", "categories.csv"): [
+        "name,id",
+        "Игры,19",
+        '"Кино, DVD",40',
+        "Прочее,84",
+        "Снова,19.4",
+        ",",
+        "x",
+    ],
+    ("shops", "shops.csv"): [
+        "shop_name,shop_id",
+        '"Тверь ""Юг""",10',
+        'Омск "ТЦ",24',
+        '"",39',
+        '"Омск"x,5',
+        "Сочи,abc",
+    ],
     ("catalog_items", "b.csv"): ["item_name,item_id,category", "later,1,40", f"big,{HUGE_ID},40", "orphan,7,999"],
     ("catalog_items", "a.csv"): [
         "item_name,item_id,item_category_id",
@@ -140,6 +155,7 @@ def odd_tables():
         for out_unit in range(n_out + 2)
         if pick.random() < 0.9
     ]
+    places = [("Омск", math.nan, 73.4), ("Н Новгород", 56.3, 44.0), ("café", 1, 2)]
     return {
         "sales_train": sales,
         "sales_test": [(n * 2**35, pick.choice(shop_ids), pick.choice(item_ids)) for n in range(400)],
@@ -148,6 +164,6 @@ def odd_tables():
         "shops": SHOPS,
         "csv_lines": lines,
         "glossary": [("Игры", "ru", "en", "Games")] * 2 + [("Игры", "ru", "de", "Spiele"), ("Кино", "ru", "en", None)],
-        "gazetteer": [("Тверь", 56.9, 35.9)] * 2 + [("Омск", math.nan, 73.4), ("Н Новгород", 56.3, 44.0), ("café", 1, 2)],
+        "gazetteer": [("Тверь", 56.9, 35.9)] * 2 + places,
         "mlp_weights": weights,
     }

@@ -128,7 +128,8 @@ def test_merging_the_same_items_again_changes_nothing(stocked, tmp_path):
 
 def test_publishing_again_replaces_the_reports(spark, stocked, tmp_path):
     reports = publish_net_reports(stocked, f"{tmp_path}/out")
-    assert {name: report.count() for name, report in reports.items()} == {"shop_item": 9, "shop": 8, "item": 7, "total": 5}
+    sizes = {name: report.count() for name, report in reports.items()}
+    assert sizes == {"shop_item": 9, "shop": 8, "item": 7, "total": 5}
     assert stocked.table("sales_train").count() == 10
 
     delete_with_cascade(stocked, {"sales_train": F.col("date_block_num") > 0})

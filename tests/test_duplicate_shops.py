@@ -27,7 +27,8 @@ def test_names_match_as_they_do_when_all_pairs_are_compared(spark):
 def test_many_shops_of_one_name_are_not_all_paired(spark):
     shops = [(n, "Тверь, ТЦ «Юг»" if n % 2 else 'ТВЕРЬ тц "Юг"') for n in range(500)]
     nameless = [(1000, None), (1001, None), (1002, "?!"), (1003, "")]
-    assert rows_of(name_matches(retail_data(spark, shops=shops + nameless).shops)) == [(0, n, "same") for n in range(1, 500)]
+    matches = name_matches(retail_data(spark, shops=shops + nameless).shops)
+    assert rows_of(matches) == [(0, n, "same") for n in range(1, 500)]
 
 
 def test_history_decides_between_matching_names(spark):

@@ -37,7 +37,7 @@ def test_steady_sales_go_on_and_every_pair_gets_a_row(spark, tmp_path):
     data = chain(spark, postings, [(1, 1), (11, 2), (10, 2), (1, 5), (2, 1), (1, 999), (None, None)])
     forecast = publish_forecast(data, str(tmp_path))
     assert set(rows_of(forecast.select("date_block_num", "month_end"))) == {(6, date(2013, 7, 31))}
-    assert [row[1] for row in rows_of(forecast.select("pair_id", "basis"))] == [*["pair"] * 3, "new_item", *["none"] * 3]
+    assert [row.basis for row in sorted(forecast.collect())] == [*["pair"] * 3, "new_item", *["none"] * 3]
     written = pd.concat(map(pd.read_csv, sorted(tmp_path.glob("forecast_csv/*.csv"))))
     assert written.to_dict("list") == {"ID": list(range(7)), "item_cnt_month": [3, 6, 6, 0, 0, 0, 0]}
 

@@ -93,12 +93,12 @@ def test_the_city_is_the_first_word_without_symbols(spark):
 
 def test_category_ids_fold_into_groups(spark):
     expected = {7: "accessories", 8: "other", 10: "consoles", 78: "programs", 79: "other", 84: None, -1: None}
-    assert_maps(spark, lambda ids: mappings.label_ids(ids, CATEGORY_GROUPS), expected, "bigint")
+    assert_maps(spark, lambda _: mappings.label_ids("value", CATEGORY_GROUPS), expected, "bigint")
 
 
 def test_the_last_label_wins_on_overlap(spark):
     labels = {"odd": range(1, 6, 2), "three": [3], "nothing": []}
-    assert_maps(spark, lambda ids: mappings.label_ids(ids, labels), {1: "odd", 2: None, 3: "three"}, "bigint")
+    assert_maps(spark, lambda _: mappings.label_ids("value", labels), {1: "odd", 2: None, 3: "three"}, "bigint")
 
 
 def test_replacements_are_not_chained(spark):

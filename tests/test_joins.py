@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_table, plan_of, rows_of, session_settings
 from tillcast.operators import joins
-from tillcast.operators.ordering import with_position, with_running_total
+from tillcast.operators.keys import keep_matched
+from tillcast.operators.ordering import ordered_runs, with_position, with_running_total
 from tillcast.session import local_frame
 
 
@@ -52,6 +53,14 @@ def test_a_lookup_over_the_estimate_threshold_is_measured(spark, lookup, monkeyp
         assert not joins.fits_in_broadcast(lookup.withColumn("name", F.repeat("name", 100)))
 
 
+def test_rows_are_matched_to_a_large_parent_without_being_shuffled(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100_000)
+    parent = spark.range(100, 500_000).toDF("key")
+    matched = keep_matched(skewed, parent, "key")
+    assert "LeftAnti" in plan_of(matched) and "hashpartitioning" not in plan_of(matched)
+    assert_same_table(matched.toArrow(), skewed.join(parent, "key", "left_semi").toArrow())
+
+
 def test_null_keys_form_groups(spark):
     rows = local_frame(spark, [(1, "a"), (None, "b")], "key int, label string")
     figures = local_frame(spark, [(1, 10), (None, 20)], "key int, figure int")
@@ -75,3 +84,13 @@ def test_running_totals_equal_those_of_a_window(skewed):
     before = F.sum("weight").over(group.orderBy("order")) - F.col("weight")
     expected = rows.withColumns({"weight_before": before, "group_weight": F.sum("weight").over(group)})
     assert_same_table(with_running_total(rows, ["key"], ["order"], "weight").toArrow(), expected.toArrow())
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_runs_are_short_and_hold_each_value_at_its_position(spark, skewed):
+    rows = skewed.withColumn("order", F.xxhash64("id"))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
+        runs = ordered_runs(rows, "id", ["key"], ["order"])
+    values = runs.select("*", F.posexplode("values")).selectExpr("col AS id", "key", "position + pos AS position")
+    assert runs.agg(F.max(F.size("values"))).first()[0] == 97
+    assert_same_table(values.toArrow(), with_position(rows, ["key"], ["order"]).select(values.columns).toArrow())

@@ -8,14 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def label_ids(ids: Column, labels: Mapping[str, Sequence[int]], default: Column | None = None) -> Column:
-    """The label whose list holds the id, the last one if several do, else ``default`` or null."""
-    result = F.lit(None).cast("string") if default is None else default
-    for label, members in labels.items():
-        is_span = isinstance(members, range) and members.step == 1
-        listed = ids.between(members.start, members.stop - 1) if is_span else ids.isin(list(members))
-        result = F.when(listed, label).otherwise(result)
-    return result
+def label_ids(column: str, labels: Mapping[str, Sequence[int]]) -> Column:
+    """The label whose list holds the column's id, the last one if several do, else null."""
+    lists = {label: ", ".join(f"{member:d}" for member in members) for label, members in labels.items() if members}
+    matches = [F.when(F.expr(f"`{column}` IN ({members})"), label) for label, members in lists.items()]
+    return F.coalesce(*reversed(matches), F.lit(None).cast("string"))
 
 
 def replace_ids(ids: Column, replacements: Mapping[int, int]) -> Column:

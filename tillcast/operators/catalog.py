@@ -13,18 +13,17 @@ from tillcast.sources.retail_data import RetailData
 
 def category_group(rules: RetailRules) -> Column:
     """The reporting group of ``item_category_id``, or null if it has none."""
-    return label_ids(F.col("item_category_id"), rules.category_groups)
+    return label_ids("item_category_id", rules.category_groups)
 
 
-def item_groups(items: DataFrame, categories: DataFrame, rules: RetailRules) -> DataFrame:
-    """``item_id`` and ``new_category`` of the items whose category exists."""
-    known = join_lookup(
-        items.select("item_id", "item_category_id"),
-        categories.select("item_category_id"),
-        "item_category_id",
-        "left_semi",
-    )
-    return known.select("item_id", category_group(rules).alias("new_category"))
+def listed_items(data: RetailData) -> DataFrame:
+    """The items whose category exists."""
+    return join_lookup(data.items, data.categories.select("item_category_id"), "item_category_id", "left_semi")
+
+
+def item_groups(data: RetailData) -> DataFrame:
+    """``item_id`` and ``new_category`` of the listed items."""
+    return listed_items(data).select("item_id", category_group(data.rules).alias("new_category"))
 
 
 def translations(glossary: DataFrame, src: str = "ru", dest: str = "en") -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import parse_date, require_date
 from tillcast.functions.mappings import replace_ids
 from tillcast.functions.numbers import finite_or_null
-from tillcast.operators.catalog import item_groups
+from tillcast.operators.catalog import item_groups, listed_items
 from tillcast.operators.joins import join_lookup
+from tillcast.operators.keys import keep_matched
 from tillcast.rules import RetailRules
-from tillcast.schemas import MONTH
+from tillcast.schemas import CLEAN_SALES_SCHEMA, NAMED_SALES_SCHEMA, column_names
 from tillcast.sources.retail_data import RetailData
 
 
@@ -62,33 +63,24 @@ def clean_sales(data: RetailData, strict_dates: bool = False) -> DataFrame:
     Args:
         strict_dates: Fail on a date that does not parse, instead of leaving it null.
     """
-    countable = countable_sales(data.sales, data.rules)
-    grouped = join_lookup(countable, item_groups(data.items, data.categories, data.rules), "item_id")
-    return with_sale_date(grouped, strict_dates).select(
-        "row_no",
-        "sale_date",
-        MONTH,
-        "shop_id",
-        "item_id",
-        finite_or_null(F.col("item_price")).alias("item_price"),
-        "item_cnt_day",
-        "new_category",
-        line_revenue().alias("sales"),
-    )
+    grouped = join_lookup(countable_sales(data.sales, data.rules), item_groups(data), "item_id")
+    return _with_date_and_revenue(grouped, strict_dates).select(column_names(CLEAN_SALES_SCHEMA))
+
+
+def ungrouped_clean_sales(data: RetailData) -> DataFrame:
+    """The clean sales without their reporting group, which spares them a shuffle when the catalog is large."""
+    listed = keep_matched(countable_sales(data.sales, data.rules), listed_items(data), "item_id")
+    return _with_date_and_revenue(listed)
 
 
 def named_clean_sales(data: RetailData) -> DataFrame:
     """Clean sales with the names of their item and merged shop, for people to read."""
-    named = join_lookup(clean_sales(data), data.items.select("item_id", "item_name"), "item_id")
-    return join_lookup(named, data.shops, "shop_id", "left").select(
-        "row_no",
-        "sale_date",
-        MONTH,
-        "shop_id",
-        "shop_name",
-        "item_id",
-        "item_name",
-        "item_price",
-        "item_cnt_day",
-        "sales",
-    )
+    item_names = listed_items(data).select("item_id", "item_name")
+    named = join_lookup(countable_sales(data.sales, data.rules), item_names, "item_id")
+    named = join_lookup(named, data.shops, "shop_id", "left")
+    return _with_date_and_revenue(named).select(column_names(NAMED_SALES_SCHEMA))
+
+
+def _with_date_and_revenue(sales: DataFrame, strict_dates: bool = False) -> DataFrame:
+    amounts = {"item_price": finite_or_null(F.col("item_price")), "sales": line_revenue()}
+    return with_sale_date(sales, strict_dates).withColumns(amounts)

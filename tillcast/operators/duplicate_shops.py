@@ -45,7 +45,8 @@ def name_matches(shops: DataFrame) -> DataFrame:
     named = shops.select("shop_id", word_set(F.col("shop_name")).alias("words")).where(F.size("words") > 0)
     names = named.groupBy("words").agg(F.min("shop_id").alias("shop_id"))
     index = materialize(names.withColumn("word", F.explode("words")))
-    remainders = index.where(F.size("words") > MIN_COMMON_WORDS).withColumn("words", F.array_remove("words", index.word))
+    long_names = index.where(F.size("words") > MIN_COMMON_WORDS)
+    remainders = long_names.withColumn("words", F.array_remove("words", F.col("word")))
     matches = {"same": _link_to_least(named), "variant": _link_to_least(remainders), "extended": _contained(index)}
     return stack(pairs.withColumn("name_match", F.lit(kind)) for kind, pairs in matches.items())
 

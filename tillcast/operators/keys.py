@@ -41,8 +41,19 @@ def flag_orphans(child: DataFrame, parent: DataFrame, key: str, flag: str) -> Da
     present = parent.select(key)
     if fits_in_broadcast(present):
         return flag_matches(child, present, key, flag).withColumn(flag, F.col(key).isNotNull() & ~F.col(flag))
-    missing = materialize(child.select(key).dropna().distinct().join(present, key, "left_anti"))
-    return flag_matches(child, missing, key, flag)
+    return flag_matches(child, _missing_keys(child, present, key), key, flag)
+
+
+def keep_matched(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` the parent has, found in the same way as ``flag_orphans`` finds the others."""
+    present = parent.select(key)
+    if fits_in_broadcast(present):
+        return child.join(F.broadcast(present), key, "left_semi")
+    return join_lookup(child.where(F.col(key).isNotNull()), _missing_keys(child, present, key), key, "left_anti")
+
+
+def _missing_keys(child: DataFrame, present: DataFrame, key: str) -> DataFrame:
+    return materialize(child.select(key).dropna().distinct().join(present, key, "left_anti").hint("rebalance"))
 
 
 def find_orphans(data: RetailData) -> DataFrame:

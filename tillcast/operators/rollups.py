@@ -49,7 +49,7 @@ def add_up(sums: DataFrame, *keys: str) -> DataFrame:
 
 def reported_items(data: RetailData) -> DataFrame:
     """``item_id`` and ``new_category`` of the items that have a reporting group."""
-    return item_groups(data.items, data.categories, data.rules).where(F.col("new_category").isNotNull())
+    return item_groups(data).where(F.col("new_category").isNotNull())
 
 
 def add_up_items(lines: DataFrame, items: DataFrame, *keys: str) -> DataFrame:

@@ -44,7 +44,7 @@ def delete_with_cascade(database: Database, conditions: Mapping[str, Column]) ->
         raise ValueError("Nothing to delete: no table was given a condition")
     marked = mark_cascade(RetailData(database.table), conditions)
     deleted = stack(
-        marked[feed.name].where("deleted").select(F.lit(feed.name).alias("table_name"), F.col(feed.row_key).alias("row_key"))
+        marked[feed.name].where("deleted").select(F.lit(feed.name), feed.row_key).toDF("table_name", "row_key")
         for feed in FEEDS
         if feed.name in marked
     )

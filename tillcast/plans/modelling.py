@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tillcast.models.full_batch import fine_tune
 from tillcast.models.settings import EMBEDDING_SETTINGS, ENCODED_SETTINGS, TrainingSettings
 from tillcast.operators.cleaning import merge_shops
 from tillcast.schemas import CLEAN_SALES_SCHEMA
+from tillcast.session import run_together
 from tillcast.sources.outputs import publish_csv, publish_parquet, publishing, read_published_csv
 from tillcast.sources.retail_data import RetailData
 from tillcast.sources.scratch import materialize, scratch_scope
@@ -49,7 +52,7 @@ def train_encoded_model(
     """
     rows = random_split_rows(read_published_csv(spark, clean_csv_folder, CLEAN_SALES_SCHEMA))
     model, history = EncodedModel.train(rows, settings, f"{output_folder}/checkpoints")
-    return _publish_training(model, history, rows, output_folder)
+    return _publish_training(model, rows, output_folder, loss_history=history)
 
 
 @scratch_scope()
@@ -63,8 +66,7 @@ def train_embedding_model(
     """
     rows = time_split_rows(read_published_csv(spark, clean_csv_folder, CLEAN_SALES_SCHEMA))
     model, history = EmbeddingModel.train(rows, settings, f"{output_folder}/checkpoints")
-    publish_parquet(model.describe_ids(rows), f"{output_folder}/id_vectors")
-    return _publish_training(model, history, rows, output_folder)
+    return _publish_training(model, rows, output_folder, loss_history=history, id_vectors=model.describe_ids(rows))
 
 
 @scratch_scope()
@@ -97,8 +99,9 @@ def publish_forecast(data: RetailData, output_folder: str) -> DataFrame:
     return forecast
 
 
-def _publish_training(model: Model, history: DataFrame, split_rows: DataFrame, output_folder: str) -> DataFrame:
-    save(history.sparkSession, model, f"{output_folder}/model")
-    publish_parquet(history, f"{output_folder}/loss_history")
-    predictions = model.predict(split_rows.where(~is_training())).select(*PREDICTION_COLUMNS)
-    return publish_parquet(predictions, f"{output_folder}/predictions")
+def _publish_training(model: Model, split_rows: DataFrame, output_folder: str, **tables: DataFrame) -> DataFrame:
+    """Write the model, its held-out predictions and further tables side by side; return the predictions."""
+    spark = split_rows.sparkSession
+    outputs = {"predictions": model.predict(split_rows.where(~is_training())).select(*PREDICTION_COLUMNS), **tables}
+    writes = [partial(publish_parquet, rows, f"{output_folder}/{name}") for name, rows in outputs.items()]
+    return run_together(spark, [*writes, partial(save, spark, model, f"{output_folder}/model")])[0]

@@ -10,24 +10,22 @@ from tillcast.features.encoding import backtest_encodings, fit_encodings
 from tillcast.features.inputs import EmbeddingFeatures, EncodedFeatures
 from tillcast.features.rows import model_rows
 from tillcast.features.splits import count_unseen_ids, last_training_month, with_random_split, with_time_split
-from tillcast.operators.cleaning import clean_sales
 from tillcast.plans.modelling import random_split_rows, save, time_split_rows
-from tillcast.queries.workspace import scratch_path
+from tillcast.queries.workspace import sales_to_model, scratch_path
 from tillcast.schemas import MONTH
 from tillcast.sources.outputs import publish_parquet
-from tillcast.sources.retail_data import RetailData
 from tillcast.sources.scratch import materialize
 
 
 def random_holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each model row's side of the seeded 90/10 split; the two sides are written apart."""
-    rows = with_random_split(model_rows(clean_sales(RetailData.from_snapshot(spark, sf_dir))))
+    rows = with_random_split(model_rows(sales_to_model(spark, sf_dir)))
     return publish_parquet(rows, scratch_path(spark, "random_split"), ["split"]).select("row_no", "split")
 
 
 def time_holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each month's side of the split by time, and its rows with ids unseen in training."""
-    rows = materialize(model_rows(clean_sales(RetailData.from_snapshot(spark, sf_dir))))
+    rows = materialize(model_rows(sales_to_model(spark, sf_dir)))
     threshold = last_training_month(rows)
     written = publish_parquet(with_time_split(rows, threshold), scratch_path(spark, "time_split"), ["split"])
     return count_unseen_ids(written).select(
@@ -37,23 +35,23 @@ def time_holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def first_seen_id_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dense codes for shops and items in order of first appearance."""
-    return first_seen_codes(clean_sales(RetailData.from_snapshot(spark, sf_dir)))
+    return first_seen_codes(sales_to_model(spark, sf_dir))
 
 
 def target_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved target encoding of every shop and item, fitted on the random training split."""
-    rows = with_random_split(model_rows(clean_sales(RetailData.from_snapshot(spark, sf_dir))))
+    rows = with_random_split(model_rows(sales_to_model(spark, sf_dir)))
     return publish_parquet(fit_encodings(rows), scratch_path(spark, "encodings"))
 
 
 def backtest_target_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well encodings fitted on all earlier months predict each month's daily units."""
-    return backtest_encodings(model_rows(clean_sales(RetailData.from_snapshot(spark, sf_dir))))
+    return backtest_encodings(model_rows(sales_to_model(spark, sf_dir)))
 
 
 def encoded_model_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The four features and the label of the target-encoded network."""
-    rows = random_split_rows(clean_sales(RetailData.from_snapshot(spark, sf_dir)))
+    rows = random_split_rows(sales_to_model(spark, sf_dir))
     features = EncodedFeatures.fit(rows)
     save(spark, features, scratch_path(spark, "features"))
     return features.transform(rows).select("row_no", "split", *features.NUMERIC, "label")
@@ -61,7 +59,7 @@ def encoded_model_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def embedding_model_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ids, month features and label of the embedding network."""
-    rows = time_split_rows(clean_sales(RetailData.from_snapshot(spark, sf_dir)))
+    rows = time_split_rows(sales_to_model(spark, sf_dir))
     features = EmbeddingFeatures.fit(rows)
     save(spark, features, scratch_path(spark, "features"))
     return features.transform(rows).select("row_no", "split", *features.EMBEDDED, *features.NUMERIC, "label")

@@ -18,8 +18,10 @@ gone_items AS (SELECT item_id FROM catalog_items WHERE item_category_id IN (FROM
 SELECT 'item_categories' AS table_name, item_category_id AS row_key FROM gone_categories
 UNION ALL SELECT 'shops', shop_id FROM gone_shops
 UNION ALL SELECT 'catalog_items', item_id FROM gone_items
-UNION ALL SELECT 'sales_train', row_no FROM sales_train WHERE shop_id IN (FROM gone_shops) OR item_id IN (FROM gone_items)
-UNION ALL SELECT 'sales_test', pair_id FROM sales_test WHERE shop_id IN (FROM gone_shops) OR item_id IN (FROM gone_items)
+UNION ALL SELECT 'sales_train', row_no FROM sales_train
+    WHERE shop_id IN (FROM gone_shops) OR item_id IN (FROM gone_items)
+UNION ALL SELECT 'sales_test', pair_id FROM sales_test
+    WHERE shop_id IN (FROM gone_shops) OR item_id IN (FROM gone_items)
 """
 
 MERGED_CATALOG = f"""

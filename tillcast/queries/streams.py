@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models.demand import EncodedModel
-from tillcast.operators.cleaning import clean_sales
+from tillcast.operators.cleaning import ungrouped_clean_sales
 from tillcast.plans.modelling import time_split_rows
 from tillcast.sources.retail_data import RetailData, read_snapshot_table
 from tillcast.sources.scratch import new_scratch
@@ -42,7 +42,7 @@ def stream_item_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_model_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved network's error per month, with features fitted on the training months, as postings arrive."""
     data = RetailData.from_snapshot(spark, sf_dir)
-    model = EncodedModel.from_weights(time_split_rows(clean_sales(data)), data.table("mlp_weights"))
+    model = EncodedModel.from_weights(time_split_rows(ungrouped_clean_sales(data)), data.table("mlp_weights"))
     return replay_postings(ModelErrorStream(spark, *_stream_folders(spark), data, model), data.sales)
 
 

@@ -1,19 +1,25 @@
-"""Scratch versions of a snapshot, so that a job which loads or changes tables can run without touching it."""
+"""What the queries start from: views of a snapshot, and scratch versions for jobs that load or change tables."""
 
 from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.operators.cleaning import ungrouped_clean_sales
 from tillcast.schemas import Feed
 from tillcast.sources.database import Database
 from tillcast.sources.line_archive import restore_delivery
-from tillcast.sources.retail_data import read_snapshot_table
+from tillcast.sources.retail_data import RetailData, read_snapshot_table
 from tillcast.sources.scratch import new_scratch
 
 
+def sales_to_model(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The snapshot's clean sales, with the columns that features are made from."""
+    return ungrouped_clean_sales(RetailData.from_snapshot(spark, snapshot))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in shared scratch space that is not taken yet."""
     return f"{new_scratch(spark, 'query').path}/{name}"

@@ -105,3 +105,8 @@ NAMED_SALES_SCHEMA = (
     "row_no bigint, sale_date date, date_block_num int, shop_id bigint, shop_name string, "
     "item_id bigint, item_name string, item_price double, item_cnt_day int, sales double"
 )
+
+
+def column_names(schema: str) -> list[str]:
+    """The names in one of the flat schemas above."""
+    return [column.split()[0] for column in schema.split(",")]

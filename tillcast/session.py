@@ -22,6 +22,13 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per shop and month; the default of 128 groups would sort every input row instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Hash a lookup that is too large to broadcast, if its partitions are small, instead of sorting the sales.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Postings compress to about ten bytes each, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # A job runs many short queries. These cut the time spent on compiling and describing each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

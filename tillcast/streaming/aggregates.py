@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tillcast.features.encoding import with_encoding
 from tillcast.features.rows import TARGET, model_rows
 from tillcast.functions.numbers import round_money
-from tillcast.operators.cleaning import clean_sales
+from tillcast.operators.cleaning import ungrouped_clean_sales
 from tillcast.operators.joins import broadcast_if_small
 from tillcast.operators.net_sales import net_lines
 from tillcast.schemas import MONTH
 from tillcast.sources.retail_data import RetailData
-from tillcast.sources.scratch import materialize, scratch_scope
+from tillcast.sources.scratch import materialize
 from tillcast.sources.versioned import VersionedTable
 from tillcast.streaming.base import StreamJob
 
@@ -37,9 +37,8 @@ class ShopRevenueStream(StreamJob):
         return lines.groupBy(*self.KEYS).agg(F.count("*").alias("n_rows"), round_money(F.sum("sales")).alias("sales"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            named = materialize(batch).join(broadcast_if_small(self._data.shops), "shop_id", "left")
-            self._report().upsert(named, self.KEYS)
+        named = materialize(batch).join(broadcast_if_small(self._data.shops), "shop_id", "left")
+        self._report().upsert(named, self.KEYS)
 
     def result(self) -> DataFrame:
         """The stored report."""
@@ -66,7 +65,7 @@ class ItemEncodingStream(StreamJob):
         totals = self._totals()
         if batch_id <= totals.notes.get("batch_id", -1):
             return
-        rows = model_rows(clean_sales(self._data.replacing(sales_train=batch)))
+        rows = model_rows(ungrouped_clean_sales(self._data.replacing(sales_train=batch)))
         both = totals.read().union(rows.select("item_id", F.lit(1), TARGET))
         merged = both.groupBy("item_id").agg(F.sum("n_rows").alias("n_rows"), F.sum("units").alias("units"))
         totals.replace(merged, batch_id=batch_id)

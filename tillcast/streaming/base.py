@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tillcast.schemas import SALES, SNAPSHOT_SCHEMAS
 from tillcast.sources import filesystem
 from tillcast.sources.outputs import publishing
+from tillcast.sources.scratch import scratch_scope
 
 # After a long stop, the backlog is worked off in batches of at most this size.
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -52,7 +53,7 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for files every ``interval``, such as ``"5 minutes"``; without one, end with those present."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.source().writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = self.source().writeStream.outputMode(self.output_mode).foreachBatch(self._process_and_tidy)
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> None:
@@ -64,6 +65,10 @@ class StreamJob(ABC):
         self.start(interval).awaitTermination()
         return self.result()
 
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.process(batch, batch_id)
+
 
 class BatchTable:
     """An append-only Parquet table with a folder per batch. A replayed batch takes the place of its first try."""

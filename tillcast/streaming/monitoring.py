@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.features.rows import model_rows
 from tillcast.models.demand import EncodedModel
 from tillcast.models.evaluation import mean_squared_error
-from tillcast.operators.cleaning import clean_sales
+from tillcast.operators.cleaning import ungrouped_clean_sales
 from tillcast.schemas import MONTH
 from tillcast.sources.retail_data import RetailData
 from tillcast.streaming.base import BatchTable, StreamJob
@@ -29,7 +29,7 @@ class ModelErrorStream(StreamJob):
         self.predictions = BatchTable(spark, f"{folder}/predictions", self.SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = model_rows(clean_sales(self._data.replacing(sales_train=batch)))
+        rows = model_rows(ungrouped_clean_sales(self._data.replacing(sales_train=batch)))
         self.predictions.append(self._model.predict(rows), batch_id)
 
     def result(self) -> DataFrame:
