@@ -59,7 +59,7 @@ def _sort_and_number(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -
 
 def _place(numbered: DataFrame, by: Sequence[str], size: Column) -> DataFrame:
     """Replace ``_serial`` by ``position`` and ``group_size``."""
-    joined = _join_slice_totals(_freeze_slices(numbered), by, size, F.min("_serial").alias("_first"))
+    joined = _join_slice_totals(_freeze_slices(numbered), by, size, _first=F.min("_serial"))
     kept = [name for name in numbered.columns if name != "_serial"]
     return joined.select(*kept, F.expr("_earlier + _serial - _first AS position"), F.col("_total").alias("group_size"))
 
@@ -69,10 +69,16 @@ def _freeze_slices(ranged: DataFrame) -> DataFrame:
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
-def _join_slice_totals(sliced: DataFrame, by: Sequence[str], size: Column, *extras: Column) -> DataFrame:
+def _join_slice_totals(sliced: DataFrame, by: Sequence[str], size: Column, **extras: Column) -> DataFrame:
     """Add ``_earlier``, the size of the group's earlier slices, and ``_total``, that of all of them."""
     group = Window.partitionBy(*by)
-    totals = sliced.groupBy(*by, "_slice").agg(size.alias("_size"), *extras)
+    if len(sliced.inputFiles()) == 1:
+        # One task wrote all rows, so one task can hold any group.
+        windowed = {name: figure.over(group) for name, figure in {"_total": size, **extras}.items()}
+        return sliced.withColumns({"_earlier": F.lit(0), **windowed})
+
+    figures = [figure.alias(name) for name, figure in {"_size": size, **extras}.items()]
+    totals = sliced.groupBy(*by, "_slice").agg(*figures)
     totals = totals.withColumns(
         {
             "_earlier": F.sum("_size").over(group.orderBy("_slice")) - F.col("_size"),

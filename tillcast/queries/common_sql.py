@@ -58,9 +58,10 @@ cities AS (
                     regexp_replace(shop_name, '[^ \nA-Za-z0-9À-ÖØ-öø-ÿЀ-ӿ/]+', '', 'g'), '[^ \n]+'), '') END AS city
     FROM {prefix}shops
 ),
+-- NaN is found by its text: Parquet statistics leave it out, which can make DuckDB fold isnan() to false.
 locations AS (
     SELECT shop_id, shop_name, cities.city,
-           CASE WHEN NOT isnan(lat) THEN lat END AS lat, CASE WHEN NOT isnan(lon) THEN lon END AS lon
+           if(lat::VARCHAR LIKE '%nan', NULL, lat) AS lat, if(lon::VARCHAR LIKE '%nan', NULL, lon) AS lon
     FROM cities
     LEFT JOIN (SELECT DISTINCT * FROM gazetteer) places ON places.city = cities.city AND shop_id NOT IN (9, 12, 55)
 )"""
