@@ -1,4 +1,7 @@
-"""The exact statistics in DuckDB SQL. The regressions are solved by Gram-Schmidt, one column per recursion."""
+"""The exact statistics in DuckDB SQL. The regressions are solved by Gram-Schmidt, one column per recursion.
+
+The recursion keeps about ``lag ** 2 / 2`` rows per point, so run it only on small samples.
+"""
 
 from tillcast.queries.common_sql import CLEAN, REPORTING_SHOPS
 
