@@ -26,14 +26,5 @@ def stack_ids(rows: DataFrame, keep: Sequence[str], columns: Sequence[str] = ID_
 
 
 def pool_alike(split_rows: DataFrame) -> DataFrame:
-    """One row per split, shop, item and calendar month, with its ``n_rows``, mean count and ``variance``.
-
-    A model cannot tell such rows apart, and these three figures give its squared error on them and the
-    gradient of that error. They come from whole-number sums, so they do not depend on the order of the rows.
-    """
-    units, n_rows = F.col(TARGET).cast("bigint"), F.count("*")
-    mean = F.sum(units) / n_rows
-    variance = F.greatest(F.sum(units * units) / n_rows - mean * mean, F.lit(0.0))
-    return split_rows.groupBy("split", *ID_COLUMNS, "month").agg(
-        n_rows.alias("n_rows"), mean.alias(TARGET), variance.alias("variance")
-    )
+    """Rows that a model cannot tell apart and that have the same count, as one row with their number ``n_rows``."""
+    return split_rows.groupBy("split", *ID_COLUMNS, "month", TARGET).agg(F.count("*").alias("n_rows"))
