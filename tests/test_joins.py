@@ -41,6 +41,19 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, skewed, lookup):
         assert largest_task_share(joins.join_lookup(skewed, lookup, "key", "left")) < 1 / 6
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_known_counts_give_each_key_pieces_by_its_size_without_a_scan_of_the_rows(spark, skewed):
+    counted = local_frame(spark, [(1, 5000), (2, 2000), *((key, 30) for key in range(3, 103))], "key long, n long")
+    assert joins._pieces_of_hot_keys(counted.toDF("_hash", "size")) == {1: 4, 2: 2}
+    unreadable = skewed.where(F.raise_error("made-up failure").isNull())
+    assert "_salt" in plan_of(joins.join_lookup(unreadable, counted, "key", counts="n"))
+
+
+def test_an_aggregated_lookup_is_computed_once(spark, skewed):
+    totals = spark.range(500_000).groupBy((F.col("id") % 9).alias("key")).count()
+    assert "Aggregate" not in plan_of(joins.join_lookup(skewed, totals, "key"))
+
+
 def test_a_small_lookup_is_broadcast(skewed, lookup):
     plan = plan_of(joins.join_lookup(skewed, lookup, "key"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

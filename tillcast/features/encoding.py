@@ -65,7 +65,8 @@ def apply_encoding(rows: DataFrame, encodings: DataFrame, column: str, prior: fl
     """Add ``<column>_encoding`` and ``<column>_seen``. Null and unseen ids get the prior."""
     encoding = f"{column}_encoding"
     trained = encodings.where((F.col("column_name") == column) & (F.col("n_train") > 0))
-    joined = join_lookup(rows, trained.select("id_value", "encoding").toDF(column, encoding), column, "left")
+    lookup = trained.select("id_value", "encoding", "n_train").toDF(column, encoding, "_n_train")
+    joined = join_lookup(rows, lookup, column, "left", counts="_n_train").drop("_n_train")
     return joined.withColumns(
         {encoding: F.coalesce(encoding, F.lit(prior)), f"{column}_seen": F.col(encoding).isNotNull()}
     )

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.session import local_frame
+from tillcast.sources.scratch import materialize
+
 TINY_TABLE_BYTES = 16 * 2**10
 TRUSTED_ESTIMATE_BYTES = 2**20
 MAX_BROADCAST_BYTES = 128 * 2**20
 BYTES_PER_ROW = 40
 BYTES_PER_VALUE = 8
 
-# A key is hot if it is among the most frequent in a sample of the rows. Sampling only picks which keys to
-# spread; every row is joined.
+# A key is cut into pieces of at most this share of an even partition, so a key below it is left whole.
+MAX_KEY_SHARE_OF_PARTITION = 0.5
+
+# Without counts at hand, key sizes are judged from a sample. It only picks the keys to spread; every row is joined.
 HOT_KEY_SAMPLE = 0.01
-MAX_HOT_KEYS = 1000
 MIN_HOT_KEY_HITS = 10
 
 ROW_IDENTIFIERS = ("row_no", "pair_id", "line_no")
@@ -30,7 +36,7 @@ def fits_in_broadcast(lookup: DataFrame) -> bool:
     limit, the table is measured. Where the session has turned automatic broadcasts off, only tiny tables qualify.
     """
     threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    estimate = _plan(lookup).stats().sizeInBytes()
     if estimate <= min(threshold, TRUSTED_ESTIMATE_BYTES):
         return True
     if threshold <= 0 and estimate > TINY_TABLE_BYTES:
@@ -43,35 +49,45 @@ def fits_in_broadcast(lookup: DataFrame) -> bool:
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """For joins to rows that are already aggregated, and so have no hot keys left."""
+    lookup = _stored_if_costly(lookup)
     return F.broadcast(lookup) if fits_in_broadcast(lookup) else lookup
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", counts: str | None = None
+) -> DataFrame:
     """Inner, left, semi or anti join of detail rows to a table with one or a few rows per key.
 
-    A small lookup is broadcast. Otherwise both sides are shuffled, with hot keys spread over many tasks.
+    A small lookup is broadcast. Otherwise both sides are shuffled, with hot keys spread over many tasks. If a
+    column of the lookup ``counts`` each key's rows, naming it saves a scan of the rows to find those keys.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys, lookup = [on] if isinstance(on, str) else list(on), _stored_if_costly(lookup)
     if fits_in_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, counts)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Shuffle join that deals the rows of hot keys out to all tasks, and gives each task their lookup rows."""
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counts: str | None = None
+) -> DataFrame:
+    """Shuffle join that cuts each hot key into as many pieces as its size needs, each with the key's lookup rows."""
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
-    hits = rows.select(key_hash.alias("_hash")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("_hash").count()
-    hot = hits.where(F.col("count") >= MIN_HOT_KEY_HITS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not hot:
+    if counts:
+        sizes = lookup.select(key_hash, counts)
+    else:
+        sizes = rows.select(key_hash, F.lit(1)).sample(HOT_KEY_SAMPLE, seed=0)
+    if not (hot := _pieces_of_hot_keys(sizes.toDF("_hash", "size"))):
         return rows.join(lookup, list(keys), how)
 
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.expr(f"_hash IN ({', '.join(f'{row._hash}L' for row in hot)})")
-    own_salt = F.when(is_hot, F.pmod(_stable_spread(rows), F.lit(n_salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-    salted = rows.withColumn("_hash", key_hash).withColumn("_salt", own_salt).drop("_hash")
-    repeated = lookup.withColumn("_hash", key_hash).withColumn("_salt", every_salt).drop("_hash")
+    pieces = F.broadcast(local_frame(rows.sparkSession, hot.items(), "_hash bigint, _pieces int"))
+    n_pieces = F.coalesce("_pieces", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(pieces, key_hash == F.col("_hash"), "left").select(*side.columns, salt.alias("_salt"))
+
+    salted = with_salt(rows, F.pmod(_stable_spread(rows), n_pieces))
+    repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -94,6 +110,28 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def _plan(frame: DataFrame):
+    return frame._jdf.queryExecution().optimizedPlan()
+
+
+def _stored_if_costly(lookup: DataFrame) -> DataFrame:
+    """Store a lookup that takes an aggregation or a window, so that it is not computed to measure and again to join."""
+    plan = _plan(lookup)
+    is_trusted = plan.stats().sizeInBytes() <= TRUSTED_ESTIMATE_BYTES
+    if is_trusted or not re.search(r"^[ :+-]*(Aggregate|Window) ", plan.toString(), re.MULTILINE):
+        return lookup
+    return materialize(lookup)
+
+
+def _pieces_of_hot_keys(sizes: DataFrame) -> dict[int, int]:
+    """Key hash -> its number of pieces, where over one. Fewer keys can be that large than there are pieces in all."""
+    n_pieces = math.ceil(int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions")) / MAX_KEY_SHARE_OF_PARTITION)
+    totals = sizes.rollup("_hash").agg(F.sum("size").alias("size")).where(F.col("size") >= MIN_HOT_KEY_HITS)
+    largest = dict(totals.orderBy(F.desc("size"), "_hash").take(n_pieces + 1))
+    total = largest.pop(None, 0)
+    return {key: math.ceil(size * n_pieces / total) for key, size in largest.items() if size * n_pieces > total}
+
+
 def _stable_spread(rows: DataFrame) -> Column:
     """A number that varies among the rows of a key. It is not random: a retried task must deal rows alike."""
     identifiers = [name for name in ROW_IDENTIFIERS if name in rows.columns]
