@@ -1,34 +1,60 @@
 import random
-from itertools import permutations
+from itertools import combinations
 
 from tests.helpers import retail_data, rows_of
-from tillcast.operators.duplicate_shops import name_matches, propose_shop_merges
+from tillcast.operators.duplicate_shops import name_blocks, propose_shop_merges
 from tillcast.queries.audits import find_duplicate_shops
 from tillcast.rules import SHOP_MERGES
+from tillcast.session import local_frame
 
 
-def test_names_match_as_they_do_when_all_pairs_are_compared(spark):
+def proposals_for(spark, postings_per_month):
+    sales = [
+        (0, None, month, shop_id, 1, 1.0, 1)
+        for (shop_id, _), counts in postings_per_month.items()
+        for month, count in enumerate(counts)
+        for _ in range(count)
+    ]
+    return propose_shop_merges(retail_data(spark, shops=list(postings_per_month), sales_train=sales))
+
+
+def merges_of(proposals):
+    return rows_of(proposals.where("proposal = 'merge'").select("shop_id", "merge_into_id"))
+
+
+def test_blocks_hold_all_names_that_contain_each_other_or_differ_in_a_word(spark):
     pick = random.Random(8)
     names = {frozenset(pick.sample("abcdefghi", pick.randint(1, 6))) for _ in range(150)}
-    words = dict(enumerate(sorted(names, key=sorted)))
-    shops = retail_data(spark, shops=[(shop_id, " ".join(name)) for shop_id, name in words.items()]).shops
-    matches = rows_of(name_matches(shops))
-    contained = [(a, b) for a, b in permutations(words, 2) if words[a] < words[b] and len(words[a]) >= 3]
-    assert [(a, b) for a, b, kind in matches if kind == "extended"] == contained
+    blocks = {name: set() for name in names}
+    for words, block in name_blocks(local_frame(spark, zip(map(sorted, names)), "words array<string>")).collect():
+        blocks[frozenset(words)].add(tuple(block))
+    for one, other in combinations(names, 2):
+        if one < other or other < one or len(one - other) == len(other - one) == 1:
+            assert blocks[one] & blocks[other]
+
 
-    families = {}
-    for a, b in permutations(words, 2):
-        if len(words[a] & words[b]) >= 4 and len(words[a] - words[b]) == len(words[b] - words[a]) == 1:
-            families.setdefault(words[a] & words[b], set()).add(a)
-    variants = sorted((min(ids), other) for ids in families.values() for other in ids - {min(ids)})
-    assert [(a, b) for a, b, kind in matches if kind == "variant"] == variants
+def test_many_shops_of_one_name_are_not_all_paired_yet_their_hand_over_is_found(spark):
+    shops = {(n, "Тверь, ТЦ «Юг»" if n % 2 else 'ТВЕРЬ тц "Юг"'): [1] * 12 for n in range(500)}
+    shops |= {(600, "Тверь ТЦ Юг"): [0] * 2 + [9] * 3, (601, "Тверь ТЦ Юг"): [9] * 12}
+    shops |= {(602, "Тверь ТЦ Юг"): [0] * 5 + [9] * 4, (1000, None): [], (1001, "?!"): [], (1002, ""): []}
+    proposals = proposals_for(spark, shops)
+    assert 502 <= proposals.count() < 6 * 503
+    assert merges_of(proposals) == [(600, 602)]
 
 
-def test_many_shops_of_one_name_are_not_all_paired(spark):
-    shops = [(n, "Тверь, ТЦ «Юг»" if n % 2 else 'ТВЕРЬ тц "Юг"') for n in range(500)]
-    nameless = [(1000, None), (1001, None), (1002, "?!"), (1003, "")]
-    matches = name_matches(retail_data(spark, shops=shops + nameless).shops)
-    assert rows_of(matches) == [(0, n, "same") for n in range(1, 500)]
+def test_short_names_that_differ_in_a_word_merge_on_a_hand_over_only_if_spelled_alike(spark):
+    before, after, throughout = [8] * 5, [0] * 5 + [8] * 7, [40] * 12
+    shops = {
+        (1, "Омск ТЦ Мега"): before,
+        (2, "Омск ТРЦ Мега"): after,
+        (3, "Якутск Орджоникидзе, 56"): before,
+        (4, "Якутск Орджоникидзе, 56а"): after,
+        (5, "Сочи ТЦ Север"): before,
+        (6, "Сочи ТЦ Юг"): after,
+        (7, "Тула ТЦ Парк"): throughout,
+        (8, "Тула ТРЦ Парк"): throughout,
+    }
+    assert merges_of(proposals_for(spark, shops)) == [(1, 2), (3, 4)]
 
 
 def test_history_decides_between_matching_names(spark):
@@ -44,19 +70,13 @@ def test_history_decides_between_matching_names(spark):
         (9, "Тула ТЦ Малый"): [1, 0, 2, 1],
         (10, "Тула ТЦ Малый"): [0] * 8 + [1, 3, 0, 1],
     }
-    sales = [
-        (0, None, month, shop_id, 1, 1.0, 1)
-        for (shop_id, _), counts in postings_per_month.items()
-        for month, count in enumerate(counts)
-        for _ in range(count)
-    ]
-    proposals = propose_shop_merges(retail_data(spark, shops=list(postings_per_month), sales_train=sales))
+    proposals = proposals_for(spark, postings_per_month)
     assert rows_of(proposals.select("shop_id", "merge_into_id", "months_together", "stray_months", "proposal")) == [
         (2, 1, 0, 0, "merge"),
         (4, 3, 3, 5, "merge"),
         (6, 5, 12, 0, "check"),
         (8, 7, None, 0, "check"),
-        (9, 10, None, 0, "check"),
+        (9, 10, 0, 0, "check"),
     ]
 
 

@@ -12,43 +12,41 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.mappings import replace_ids
 from tillcast.functions.text import word_set
-from tillcast.operators.joins import join_lookup, stack
+from tillcast.operators.joins import join_lookup
 from tillcast.schemas import MONTH
 from tillcast.sources.retail_data import RetailData
 from tillcast.sources.scratch import materialize
 
-# A city and a kind of venue do not identify a shop, so a name needs a third word to be found in another.
-# Names that differ in a word need a fourth in common, or all shops on one street would match.
-MIN_CONTAINED_WORDS = 3
-MIN_COMMON_WORDS = 4
-
 # An id's trading period runs from its first to its last month with this share of its busiest month's postings.
-# It is known only if a single posting is under that share; a thinner history is no evidence either way.
 TRADING_SHARE = 0.1
 
 # A posting this close to the trading period may just have been booked late or early.
 BOOKING_SLACK_MONTHS = 1
 
-# Hand-set weights of evidence, combined like chances of independent causes. They rank pairs; they are not
-# calibrated probabilities.
-NAME_EVIDENCE = {"extended": 0.4, "same": 0.25, "variant": 0.25}
+# Hand-set weights. They rank pairs; they are not calibrated probabilities.
+WORD_COINCIDENCE = 0.25
+NAME_EVIDENCE = 0.25
+EXTENDED_NAME_EVIDENCE = 0.4
 STRAY_MONTH_EVIDENCE = 0.25
+HALF_TRUSTED_POSTINGS = 10
 MERGE_SCORE = 0.5
 
 
-def name_matches(shops: DataFrame) -> DataFrame:
-    """Pairs ``left_id``, ``right_id`` with their ``name_match``, going by the set of words in each name.
+def name_similarity(one: Column, other: Column) -> Column:
+    """From 0 to 1, for two sets of words: the share of the words that match.
 
-    Names are the ``same``, one is the other ``extended`` by more words, or they are ``variant`` in one word.
-    Ids that are the same or variant in one way are each paired with the least of them, not with each other.
+    Words that differ count by how alike they are spelled. Where one name only adds words to the other, each
+    common word makes a coincidence less likely.
     """
-    named = shops.select("shop_id", word_set(F.col("shop_name")).alias("words")).where(F.size("words") > 0)
-    names = named.groupBy("words").agg(F.min("shop_id").alias("shop_id"))
-    index = materialize(names.withColumn("word", F.explode("words")))
-    long_names = index.where(F.size("words") > MIN_COMMON_WORDS)
-    remainders = long_names.withColumn("words", F.array_remove("words", F.col("word")))
-    matches = {"same": _link_to_least(named), "variant": _link_to_least(remainders), "extended": _contained(index)}
-    return stack(pairs.withColumn("name_match", F.lit(kind)) for kind, pairs in matches.items())
+    own, others = F.array_except(one, other), F.array_except(other, one)
+    spellings = [F.array_join(words, " ") for words in (own, others)]
+    n_common, n_changed = F.size(one) - F.size(own), F.least(F.size(own), F.size(others))
+    spelled_alike = 1 - F.try_divide(F.levenshtein(*spellings), F.greatest(*map(F.length, spellings)))
+    return (
+        F.when(one == other, 1.0)
+        .when(n_changed == 0, 1 - F.pow(WORD_COINCIDENCE, n_common))
+        .otherwise((n_common + n_changed * spelled_alike) / (n_common + n_changed))
+    )
 
 
 def trading_histories(sales: DataFrame) -> DataFrame:
@@ -57,7 +55,7 @@ def trading_histories(sales: DataFrame) -> DataFrame:
     of_shop = Window.partitionBy("shop_id")
     months = sales.dropna(subset=["shop_id", MONTH]).groupBy("shop_id", MONTH).count()
     months = months.withColumn("enough", TRADING_SHARE * F.max(postings).over(of_shop))
-    traded = F.when((postings >= F.col("enough")) & (F.col("enough") > 1), month)
+    traded = F.when(postings >= F.col("enough"), month)
     months = months.withColumns({"opened": F.min(traded).over(of_shop), "closed": F.max(traded).over(of_shop)})
     near = month.between(F.col("opened") - BOOKING_SLACK_MONTHS, F.col("closed") + BOOKING_SLACK_MONTHS)
     return months.groupBy("shop_id", "opened", "closed").agg(
@@ -65,38 +63,86 @@ def trading_histories(sales: DataFrame) -> DataFrame:
     )
 
 
+def name_blocks(named: DataFrame) -> DataFrame:
+    """``words`` and ``block``. Two names share a block if one contains the other or they differ in one word.
+
+    A name's blocks are its own words, those less any one, and the names that it contains. A name is looked for
+    only among the names that have its rarest word, which misses none that contain it.
+    """
+    index = materialize(named.select("words").distinct().withColumn("word", F.explode("words")))
+    counted = join_lookup(index, index.groupBy("word").count(), "word")
+    rarest = counted.groupBy("words").agg(F.min_by("word", F.struct("count", "word"))).toDF("block", "word")
+    containing = join_lookup(index, rarest, "word").where(F.size(F.array_except("block", "words")) == 0)
+    less_one = index.select("words", F.array_remove("words", F.col("word")))
+    return containing.select("words", "block").union(less_one).distinct()
+
+
+def candidate_pairs(profiles: DataFrame) -> DataFrame:
+    """Pairs ``left_id`` < ``right_id`` to compare: a few per shop and name block, however large the block.
+
+    In a block, a shop meets the one with the shortest name and most postings, its neighbours by name, and the
+    shops that closed nearest to its opening or opened nearest to its closing.
+    """
+    members = join_lookup(profiles.drop("shop_name", "strays"), name_blocks(profiles), "words")
+    block = Window.partitionBy("block")
+    leader = F.first("shop_id").over(block.orderBy(F.size("words"), F.desc("n_rows"), "shop_id"))
+    by_name = members.select("shop_id", F.array(leader, F.lag("shop_id").over(block.orderBy("words", "shop_id"))))
+
+    events = members.dropna().selectExpr("*", "stack(2, opened, true, closed + 1, false) AS (time, opens)")
+    order = ["time", "words", "opens", "shop_id"]
+
+    def nearest_opposite(direction: list[Column]) -> Column:
+        so_far = block.orderBy(direction)
+        opening, closing = (F.last(F.when(F.col("opens") == kind, F.col("shop_id")), True) for kind in (True, False))
+        return F.when(F.col("opens"), closing.over(so_far)).otherwise(opening.over(so_far))
+
+    by_period = events.select("shop_id", F.array(*(nearest_opposite(list(map(way, order))) for way in (F.asc, F.desc))))
+    met = by_name.union(by_period).toDF("one", "others").select("one", F.explode("others").alias("other"))
+    return met.where("one <> other").selectExpr("least(one, other) left_id", "greatest(one, other) right_id").distinct()
+
+
 def propose_shop_merges(data: RetailData) -> DataFrame:
-    """One row per pair of ids with matching names: the evidence, a ``score`` and a ``proposal``.
+    """One row per pair of ids whose names are alike enough for a merge: the evidence, a ``score`` and a ``proposal``.
 
     The id with more postings is the one to keep. ``months_together`` is the overlap of the two trading periods,
-    null if one is unknown. ``stray_months`` counts the months in which one id got stray postings while the
-    other traded. ``already_merged`` tells whether the rules treat the two as one shop.
+    null if one id never sold. ``stray_months`` counts the months in which one id got stray postings while the
+    other traded. A hand-over weighs less across a long pause and between thin histories. ``already_merged`` tells
+    whether the rules treat the two as one shop.
     """
-    profiles = data.shops.join(materialize(trading_histories(data.sales)), "shop_id", "left").fillna(0, "n_rows")
-    pairs = name_matches(data.shops)
+    named = data.shops.withColumn("words", word_set(F.col("shop_name"))).where(F.size("words") > 0)
+    profiles = materialize(named.join(trading_histories(data.sales), "shop_id", "left").fillna(0, "n_rows"))
+    pairs = candidate_pairs(profiles)
     for side in ("left", "right"):
-        pairs = join_lookup(pairs, profiles.select("shop_id", F.struct("*")).toDF(f"{side}_id", side), f"{side}_id")
+        pairs = pairs.join(profiles.select("shop_id", F.struct("*")).toDF(f"{side}_id", side), f"{side}_id")
     left, right = F.col("left"), F.col("right")
     left_leads = left.n_rows >= right.n_rows
     pairs = pairs.withColumns(
-        {"main": F.when(left_leads, left).otherwise(right), "second": F.when(left_leads, right).otherwise(left)}
+        {
+            "main": F.when(left_leads, left).otherwise(right),
+            "second": F.when(left_leads, right).otherwise(left),
+            "name_similarity": F.round(name_similarity(left.words, right.words), 4),
+        }
     )
 
     main, second = F.col("main"), F.col("second")
-    shared = F.least(main.closed, second.closed) - F.greatest(main.opened, second.opened) + 1
-    together = F.when(main.opened.isNotNull() & second.opened.isNotNull(), F.greatest(shared, F.lit(0)))
+    overlap = F.least(main.closed, second.closed) - F.greatest(main.opened, second.opened) + 1
+    together = F.when(second.n_rows > 0, F.greatest(overlap, F.lit(0)))
     shorter = F.least(main.closed - main.opened, second.closed - second.opened) + 1
-    handover = F.coalesce(1 - together / shorter, F.lit(0.0))
+    trust = second.n_rows / (second.n_rows + HALF_TRUSTED_POSTINGS)
+    pause = F.greatest(-overlap - BOOKING_SLACK_MONTHS, F.lit(1))
+    handover = F.coalesce(trust * (1 - together / shorter) / pause, F.lit(0))
     strays = _strays_while_trading(main, second) + _strays_while_trading(second, main)
-    by_name = F.coalesce(*(F.when(F.col("name_match") == kind, weight) for kind, weight in NAME_EVIDENCE.items()))
-    score = F.round(1 - (1 - by_name) * (1 - handover) * F.pow(1 - STRAY_MONTH_EVIDENCE, strays), 4)
-    merges = data.rules.shop_merges
-    return pairs.select(
+    is_extended = (F.size(F.array_except(main.words, second.words)) == 0) & (main.words != second.words)
+    by_name = F.when(is_extended, EXTENDED_NAME_EVIDENCE).otherwise(NAME_EVIDENCE)
+    evidence = 1 - (1 - by_name) * (1 - handover) * F.pow(1 - STRAY_MONTH_EVIDENCE, strays)
+    best_score = F.pow("name_similarity", 2)
+    score, merges = F.round(best_score * evidence, 4), data.rules.shop_merges
+    return pairs.where(best_score >= MERGE_SCORE).select(
         second.shop_id.alias("shop_id"),
         second.shop_name.alias("shop_name"),
         main.shop_id.alias("merge_into_id"),
         main.shop_name.alias("merge_into_name"),
-        "name_match",
+        "name_similarity",
         together.alias("months_together"),
         strays.alias("stray_months"),
         score.alias("score"),
@@ -105,22 +151,6 @@ def propose_shop_merges(data: RetailData) -> DataFrame:
     )
 
 
-def _link_to_least(named: DataFrame) -> DataFrame:
-    least = named.groupBy("words").agg(F.min("shop_id").alias("left_id"))
-    linked = join_lookup(named, least, "words").select("left_id", F.col("shop_id").alias("right_id"))
-    return linked.where(F.col("left_id") != F.col("right_id"))
-
-
-def _contained(index: DataFrame) -> DataFrame:
-    """A name is looked for only among the names that have its rarest word, which misses none that contain it."""
-    counted = join_lookup(index, index.groupBy("word").count(), "word").where(F.size("words") >= MIN_CONTAINED_WORDS)
-    probes = counted.groupBy(F.col("shop_id").alias("left_id"), F.col("words").alias("wanted")).agg(
-        F.min_by("word", F.struct("count", "word")).alias("word")
-    )
-    contains = (F.size(F.array_except("wanted", "words")) == 0) & (F.col("left_id") != F.col("shop_id"))
-    return join_lookup(index, probes, "word").where(contains).select("left_id", F.col("shop_id").alias("right_id"))
-
-
 def _strays_while_trading(idle: Column, trading: Column) -> Column:
     strays = F.filter(idle.strays, lambda month: month.between(trading.opened, trading.closed))
     return F.coalesce(F.array_size(strays), F.lit(0))
