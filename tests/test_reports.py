@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import tiny_chain
-from tests.helpers import SPARK_FAILURE, retail_data, rows_of, write_files, write_snapshot
+from tests.helpers import SPARK_FAILURE, plan_of, retail_data, rows_of, session_settings, write_files, write_snapshot
 from tillcast.operators import net_sales
 from tillcast.operators.audits import cleaning_bridge
 from tillcast.operators.cleaning import clean_sales
 from tillcast.operators.rollups import GRAINS, monthly_base, monthly_rollup, shop_series
 from tillcast.plans.processing import process_delivery
 from tillcast.queries.cleaning import clean_daily_sales
+from tillcast.queries.rollups import monthly_by_shop
 from tillcast.rules import RetailRules
 from tillcast.schemas import CLEAN_SALES_SCHEMA
 from tillcast.sources.outputs import read_published_csv
@@ -60,6 +61,11 @@ def test_one_shop_can_be_asked_for_under_either_id(tiny):
     assert shop_series(tiny, 39).collect() == series
 
 
+def test_one_shops_series_pushes_both_its_ids_into_the_scan(spark, small_snapshot):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "In(shop_id, [39,40])" in plan_of(monthly_by_shop(spark, small_snapshot, shop_id=40))
+
+
 def test_another_chain_can_have_other_rules(tiny):
     rules = RetailRules(
         first_month=date(2020, 2, 1), outlier_units=3, category_groups={"all": range(100)}, shop_merges={}

@@ -97,8 +97,11 @@ def monthly_rollup(data: RetailData, grain: str, base: DataFrame | None = None)
 
 
 def shop_series(data: RetailData, shop_id: int) -> DataFrame:
-    """One shop's monthly rollup, asked for under either of its ids."""
-    return monthly_rollup(data, "shop").where(F.col("shop_id") == data.rules.shop_merges.get(shop_id, shop_id))
+    """One shop's monthly rollup, asked for under either of its ids. Only the postings of those ids are read."""
+    merges = data.rules.shop_merges
+    main = merges.get(shop_id, shop_id)
+    posted_under = [source for source in {main, *merges} if merges.get(source, source) == main]
+    return monthly_rollup(data.replacing(sales_train=data.sales.where(F.col("shop_id").isin(posted_under))), "shop")
 
 
 def city_rollup(data: RetailData) -> DataFrame:
