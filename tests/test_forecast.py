@@ -26,16 +26,15 @@ def chain(spark, postings, pairs):
     )
 
 
-def next_forecast(data):
-    forecaster = MonthlyForecaster(data)
-    forecast = forecaster.forecast(forecaster.next_month)
+def forecast_for(month, data):
+    forecast = MonthlyForecaster(data).forecast(month)
     return [row[1:] for row in rows_of(forecast.select("pair_id", "basis", "forecast_units"))]
 
 
 def test_steady_sales_go_on_and_every_pair_gets_a_row(spark, tmp_path):
     postings = [(month, shop, item, 3 * item) for month, shop, item in product(range(6), (1, 10), (1, 2))]
     data = chain(spark, postings, [(1, 1), (11, 2), (10, 2), (1, 5), (2, 1), (1, 999), (None, None)])
-    forecast = publish_forecast(data, str(tmp_path))
+    forecast = publish_forecast(data, str(tmp_path), date(2013, 7, 1))
     assert set(rows_of(forecast.select("date_block_num", "month_end"))) == {(6, date(2013, 7, 31))}
     assert [row.basis for row in sorted(forecast.collect())] == [*["pair"] * 3, "new_item", *["none"] * 3]
     written = pd.concat(map(pd.read_csv, sorted(tmp_path.glob("forecast_csv/*.csv"))))
@@ -44,19 +43,25 @@ def test_steady_sales_go_on_and_every_pair_gets_a_row(spark, tmp_path):
 
 def test_last_years_peak_comes_again_and_a_misbooked_month_is_passed_over(spark):
     postings = [(month, 1, 1, 6 if month == 11 else 2) for month in range(23)] * 20
-    assert next_forecast(chain(spark, [*postings, (90, 1, 1, 500)], [(1, 1)])) == [("pair", 120)]
+    assert forecast_for(23, chain(spark, [*postings, (90, 1, 1, 500)], [(1, 1)])) == [("pair", 120)]
+
+
+def test_the_month_follows_the_rules_and_a_thin_last_month_is_history(spark, tmp_path):
+    postings = [(month, 1, 1, 1) for month in range(21, 33)] * 100 + [(33, 2, 2, 1)]
+    (row,) = publish_forecast(chain(spark, postings, [(2, 2)]), str(tmp_path)).collect()
+    assert (row.date_block_num, row.basis) == (34, "pair") and row.forecast_units > 0
 
 
 def test_a_closed_shop_is_forecast_next_to_nothing(spark):
     postings = [(month, 1 if month < 5 else 2, 1, 100) for month in range(11)]
-    (_, closed), (_, opened) = next_forecast(chain(spark, postings, [(1, 1), (2, 1)]))
+    (_, closed), (_, opened) = forecast_for(11, chain(spark, postings, [(1, 1), (2, 1)]))
     assert (closed, opened) == pytest.approx((0, 100), abs=0.1)
 
 
 def test_items_fade_and_launch_as_earlier_ones_did(spark):
     lives = product(range(39), enumerate([64, 16, 4]))
     postings = [(item + age, 1, item, units) for item, (age, units) in lives if item + age < 39]
-    forecast = next_forecast(chain(spark, postings, [(1, 39), (1, 38), (1, 37), (1, 36)]))
+    forecast = forecast_for(39, chain(spark, postings, [(1, 39), (1, 38), (1, 37), (1, 36)]))
     assert [units for _, units in forecast] == pytest.approx([64, 16, 4, 0], rel=0.25)
 
 
@@ -69,7 +74,8 @@ def test_a_forecast_never_sees_its_own_month(spark):
 
 def test_the_backtest_counts_a_pair_as_often_as_it_is_listed(spark):
     postings = [(0, 1, 1, 4), (1, 1, 1, 4), (2, 1, 1, 10)]
-    backtest = MonthlyForecaster(chain(spark, postings, [(1, 1), (1, 1), (2, 1), (None, None)])).backtest(1)
+    forecaster = MonthlyForecaster(chain(spark, postings, [(1, 1), (1, 1), (2, 1), (None, None)]))
+    backtest = forecaster.backtest(1, end_month=date(2013, 4, 1))
     assert rows_of(backtest) == [pytest.approx((2, 4, 20, 8, 18**0.5, 18**0.5, 50**0.5))]
 
 
@@ -82,6 +88,17 @@ def test_over_all_pairs_held_out_months_add_up_and_beat_naive_forecasts(spark, t
     assert errors.forecast_rmse < min(errors.last_month_rmse, errors.zero_rmse)
 
 
+def test_on_the_supplied_pairs_the_forecast_beats_repeating_last_month(spark, training_snapshot):
+    squared_errors = np.square(models.backtest_monthly_forecast(spark, training_snapshot).toPandas()).sum()
+    assert squared_errors.forecast_rmse < min(squared_errors.last_month_rmse, squared_errors.zero_rmse)
+
+
+def test_shops_that_keep_to_their_own_items_are_forecast_those_items(spark):
+    postings = [(month, (1, 2, 10)[item % 3], item, 5) for month, item in product(range(12), range(30))]
+    (_, stocked), (_, never_stocked) = forecast_for(12, chain(spark, postings, [(1, 0), (2, 0)]))
+    assert stocked > 4 and stocked + 2 * never_stocked == pytest.approx(5)
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_odd_rows_give_each_pair_a_finite_forecast(spark, odd_snapshot):
     forecast = models.forecast_next_month_units(spark, odd_snapshot).toPandas()

@@ -6,13 +6,15 @@ at all, and most pairs have little or no history. The forecast therefore works t
 1. The chain's units follow from its recent level and from what the calendar month did in earlier years.
 2. An item gets its recent share of them, faded as items of its age have faded before. Items that have not
    sold yet divide among them the share that launches usually take.
-3. A shop gets its recent share of the item, moved towards the pair's own share as far as that is credible.
+3. A shop gets its recent share of the item, moved towards the pair's own share as far as that is credible. How
+   far that is follows from how much more often than by chance an item sells in the same shop two months running.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 import numpy as np
@@ -30,9 +32,6 @@ from tillcast.sources.scratch import materialize
 
 PAIR = ["shop_id", "item_id"]
 
-# A month with less than this share of the average month's postings holds only misbooked ones.
-TRADING_MONTH_SHARE = 0.1
-
 
 @dataclass(frozen=True)
 class ForecastSettings:
@@ -41,13 +40,11 @@ class ForecastSettings:
     Attributes:
         decay: The weight of a month relative to the one after it.
         shop_decay: The same for a shop's share of the chain, which has to follow openings and closures quickly.
-        credible_postings: Expected postings at which a pair's own share and its shop's weigh the same.
         mature_age: Months since their first sale from which items are taken to fade alike.
     """
 
     decay: float = 0.8
     shop_decay: float = 0.3
-    credible_postings: float = 20.0
     mature_age: int = 12
 
 
@@ -60,7 +57,7 @@ class MonthlyForecaster:
     def __init__(self, data: RetailData, settings: ForecastSettings = DEFAULT_FORECAST) -> None:
         self._pairs = merge_shops(data.pairs, data.rules)
         self._catalog = reported_items(data).select("item_id")
-        self._first_month = data.rules.first_month
+        self._rules = data.rules
         self._settings = settings
 
         history = materialize(monthly_sums(data, *PAIR).drop("sales"))
@@ -72,15 +69,11 @@ class MonthlyForecaster:
         steps = [*(partial(materialize, table) for table in tables), self._catalog.count]
         self._items, self._shops, self._own, self._n_items = run_together(history.sparkSession, steps)
         cohorts = self._items.groupBy("launch", MONTH).agg(F.sum("units"), F.sum("n_rows"), F.count("*"))
-        self._chain = _ChainHistory(cohorts.collect(), settings)
-
-    @property
-    def next_month(self) -> int:
-        """The month after the last one in which the chain traded."""
-        return self._chain.last_trading_month + 1
+        repeats = _repeat_sales(history, self._items, self._shops)
+        self._chain = _ChainHistory(*run_together(history.sparkSession, [cohorts.collect, repeats.collect]), settings)
 
     def forecast(self, month: int) -> DataFrame:
-        """One row per pair with its ``forecast_units`` in ``month``, from the earlier months only.
+        """One row per pair with its ``forecast_units`` in month number ``month``, from all earlier months.
 
         ``basis`` tells what stands behind it: the ``pair``'s own sales, those of its ``shop_and_item`` apart,
         the shop's and earlier launches for a ``new_item``, or ``none``, in which case the forecast is 0.
@@ -93,8 +86,8 @@ class MonthlyForecaster:
         usual_share = F.try_divide("shop_postings", F.lit(chain.recent_postings(month, settings.decay)))
         latest_share = F.try_divide("latest_postings", F.lit(chain.recent_postings(month, settings.shop_decay)))
         # Credibility grows with the expected postings. Going by the actual ones would reward lucky months.
-        expected_postings = F.col("item_postings") * usual_share
-        credibility = expected_postings / (expected_postings + settings.credible_postings)
+        signal_to_noise = F.col("item_postings") * usual_share * chain.affinity_variance(month)
+        credibility = signal_to_noise / (signal_to_noise + 1)
         own_ratio = F.try_divide(F.coalesce("own_units", F.lit(0.0)), F.col("item_units") * usual_share)
         affinity = F.coalesce(1 + credibility * (own_ratio - 1), F.lit(1.0))
 
@@ -112,15 +105,19 @@ class MonthlyForecaster:
             "pair_id",
             *PAIR,
             F.lit(month).alias(MONTH),
-            block_to_month_end(F.lit(month), self._first_month).alias("month_end"),
+            block_to_month_end(F.lit(month), self._rules.first_month).alias("month_end"),
             basis.alias("basis"),
             F.round(F.coalesce(units, F.lit(0.0)), 6).alias("forecast_units"),
         )
 
-    def backtest(self, n_months: int = 3) -> DataFrame:
-        """Forecast each of the last months from those before it, beside repeating last month and saying 0."""
-        months = range(self.next_month - n_months, self.next_month)
-        forecasts = [self.forecast(month).select(MONTH, *PAIR, "forecast_units") for month in months]
+    def backtest(self, n_months: int = 3, end_month: date | None = None, by_basis: bool = False) -> DataFrame:
+        """Forecast each of the months before ``end_month``, beside repeating the month before and saying 0.
+
+        The end is by default that of the reporting calendar. ``by_basis`` gives a row per month and basis.
+        """
+        end = self._rules.month_number(end_month or self._rules.end_month)
+        months = range(end - n_months, end)
+        forecasts = [self.forecast(month).select(MONTH, *PAIR, "basis", "forecast_units") for month in months]
         past = self._own.where(F.col(MONTH) < months.stop)
         sold = [
             past.select((F.col(MONTH) + lag).alias(MONTH), *PAIR, F.col("units").alias(name))
@@ -128,7 +125,7 @@ class MonthlyForecaster:
         ]
         # One aggregation lines the three up, and counts a pair as often as it is listed.
         pairs = stack([*forecasts, *sold]).where(F.col(MONTH).isin(*months)).groupBy(MONTH, *PAIR)
-        figures = [F.max(name).alias(name) for name in ("forecast_units", "actual", "previous")]
+        figures = [F.max(name).alias(name) for name in ("basis", "forecast_units", "actual", "previous")]
         compared = pairs.agg(F.count("forecast_units").alias("n"), *figures).where("n > 0").fillna(0)
 
         def total(value: Column) -> Column:
@@ -136,7 +133,7 @@ class MonthlyForecaster:
 
         rivals = {"forecast": F.col("forecast_units"), "last_month": F.col("previous"), "zero": F.lit(0)}
         errors = {name: total(F.pow(F.col("actual") - rival, 2)) / F.sum("n") for name, rival in rivals.items()}
-        return compared.groupBy(MONTH).agg(
+        return compared.groupBy([MONTH, "basis"] if by_basis else MONTH).agg(
             F.sum("n").alias("n_pairs"),
             total(F.col("actual")).alias("actual_units"),
             total(F.col("forecast_units")).alias("forecast_units"),
@@ -160,10 +157,24 @@ class MonthlyForecaster:
         )
 
 
+def _repeat_sales(pairs: DataFrame, items: DataFrame, shops: DataFrame) -> DataFrame:
+    """Per month, how many postings have the shop of a random posting of their item a month before, and by chance."""
+
+    def beside_last_month(sums: DataFrame, *keys: str) -> DataFrame:
+        last_month = Window.partitionBy(*keys).orderBy(F.col(MONTH).cast("bigint")).rangeBetween(-1, -1)
+        return sums.select(MONTH, *keys, "n_rows", F.sum("n_rows").over(last_month).alias("n_before")).dropna()
+
+    coincidences = F.sum(F.col("n_rows").cast("double") * F.col("n_before"))
+    in_same_shop = beside_last_month(pairs, *PAIR).groupBy(MONTH, "item_id").agg(coincidences.alias("same"))
+    followed = beside_last_month(items, "item_id").join(in_same_shop, [MONTH, "item_id"], "left").fillna(0, "same")
+    observed = followed.groupBy(MONTH).agg(F.expr("sum(same / n_before) AS repeats"), F.sum("n_rows").alias("n_rows"))
+    return observed.join(beside_last_month(shops, "shop_id").groupBy(MONTH).agg(coincidences.alias("by_shop")), MONTH)
+
+
 class _ChainHistory:
     """The chain's sales per month and month of the items' launch: at most the calendar squared."""
 
-    def __init__(self, cohorts: Sequence[Row], settings: ForecastSettings) -> None:
+    def __init__(self, cohorts: Sequence[Row], repeats: Sequence[Row], settings: ForecastSettings) -> None:
         self._settings = settings
         self._months = np.unique([row[MONTH] for row in cohorts])
         self._units = np.zeros((len(self._months), len(self._months)))
@@ -173,22 +184,29 @@ class _ChainHistory:
             self._units[cohort, column] = units
             self._postings[column] += postings
             self._launches[column] += n_items * (launch == month)
+        self._repeats, self._chance_repeats = np.zeros((2, len(self._months)))
+        for row in repeats:
+            column = self._months.searchsorted(row[MONTH])
+            self._repeats[column] = row.repeats
+            self._chance_repeats[column] = row.n_rows * row.by_shop / self._postings[column - 1 : column + 1].prod()
         self._totals = self._units.sum(axis=0)
-        self._trading = self._postings * len(self._months) >= TRADING_MONTH_SHARE * self._postings.sum()
-
-    @property
-    def last_trading_month(self) -> int:
-        return int(max(self._months[self._trading], default=-1))
+        # Postings booked before the calendar starts count for their items and shops, but set no level or season.
+        self._on_calendar = self._months >= 0
 
     def recent_postings(self, month: int, decay: float) -> float:
         return float(self._postings @ self._weights(month, decay))
 
+    def affinity_variance(self, month: int) -> float:
+        """How much shops differ in their liking for an item: Bühlmann's variance of the hypothetical means."""
+        weights = self._weights(month)
+        return max(_ratio(self._repeats @ weights, self._chance_repeats @ weights, 1.0) - 1, 0.0)
+
     def items_launched_before(self, month: int) -> int:
         return int(self._launches[self._months < month].sum())
 
     def launch_units(self, month: int) -> float:
         """Expected units of the items that first sell in ``month``. The chain's opening stock is no launch."""
-        weights = self._weights(month) * (self._trading.cumsum() > 1)
+        weights = self._weights(month) * (self._on_calendar.cumsum() > 1)
         return self._expected_units(month) * _ratio(self._units.diagonal() @ weights, self._totals @ weights, 0.0)
 
     def carry_over(self, month: int) -> list[float]:
@@ -198,7 +216,7 @@ class _ChainHistory:
         for column in np.flatnonzero(self._months < month):
             recent = self._units[:column] @ self._weights(self._months[column])
             ages = np.minimum(self._months[column] - self._months[:column], mature)
-            if self._trading[:column].any():
+            if self._on_calendar[:column].any():
                 np.add.at(actual, ages, self._units[:column, column])
                 np.add.at(unfaded, ages, recent * _ratio(self._totals[column], recent.sum(), 0.0))
         growth = _ratio(self._expected_units(month), self._totals @ self._weights(month), 0.0)
@@ -206,13 +224,13 @@ class _ChainHistory:
 
     def _expected_units(self, month: int) -> float:
         years = np.flatnonzero((self._months < month) & ((month - self._months) % 12 == 0))
-        known = [column for column in years if self._trading[column] and self._trading[:column].any()]
+        known = [column for column in years if self._on_calendar[column] and self._on_calendar[:column].any()]
         season = _ratio(self._totals[known].sum(), sum(self._level(self._months[column]) for column in known), 1.0)
         return self._level(month) * season
 
     def _level(self, month: int) -> float:
         """Recent monthly units. The same calendar month is left out, or its peak would count twice."""
-        weights = self._weights(month) * self._trading * ((month - self._months) % 12 != 0)
+        weights = self._weights(month) * self._on_calendar * ((month - self._months) % 12 != 0)
         return _ratio(self._totals @ weights, weights.sum(), 0.0)
 
     def _weights(self, month: int, decay: float | None = None) -> np.ndarray:

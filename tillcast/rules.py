@@ -67,8 +67,11 @@ class RetailRules:
     @property
     def calendar_months(self) -> int:
         """Length of the reporting calendar."""
-        years = self.end_month.year - self.first_month.year
-        return 12 * years + self.end_month.month - self.first_month.month
+        return self.month_number(self.end_month)
+
+    def month_number(self, day: date) -> int:
+        """The ``date_block_num`` of the month that a day falls in."""
+        return 12 * (day.year - self.first_month.year) + day.month - self.first_month.month
 
     @classmethod
     def from_json(cls, text: str) -> RetailRules:
