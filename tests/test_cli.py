@@ -31,15 +31,20 @@ def read(spark, tmp_path):
 def test_from_files_to_reports(run, read):
     name = f"test_{uuid4().hex}"
     assert "item_cnt_day" in run("infer-schemas @delivery")
+    assert "sales_train" in run("load-inferred @delivery @inferred")
     run(f"build-database @delivery {name}")
     run(f"load @delivery {name} shops")
     assert "unchanged" in run(f"upsert-items @delivery {name}")
+    assert "rows_added" in run(f"append @delivery {name}")
     run(f"purge {name}")
     run(f"delete {name} --categories 8 84 --shops 23 24")
     run(f"publish-reports {name} @reports")
     assert rows_of(read("reports/total")) == [(0, 259.97), (33, 90.0)]
     run(f"forecast db:{name} @out")
     assert rows_of(read("out/forecast").select("pair_id", "date_block_num")) == [(1, 34), (2, 34), (4, 34)]
+    run(f"forecast db:{name} @out --month 2013-02")
+    assert {row.date_block_num for row in read("out/forecast").collect()} == {1}
+    assert "basis" in run("backtest @snapshot --end-month 2013-05 --by-basis")
 
 
 def test_from_files_to_predictions(run, read, tiny, tmp_path):
@@ -58,6 +63,7 @@ def test_stored_rollups_follow_the_rules_file(run, tmp_path):
     (tmp_path / "rules.json").write_text('{"outlier_units": 701}')
     assert "13980.0" in run("backfill @snapshot @base")
     assert "27980.0" in run("--rules @rules.json backfill @snapshot @base --rewrite 1")
+    assert run("superseded @base").endswith("part=1\n")
     assert "old_sales" not in run("restate @snapshot @categories")
     assert "old_sales" in run("restate @snapshot @categories")
     assert "28000.0" in run("merge-delivery @snapshot @delivery @ledger")

@@ -1,18 +1,22 @@
 """Building the database and changing it, also when a job is stopped halfway."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests import tiny_chain
-from tests.helpers import rows_of, stopped_at, write_files
+from tests.helpers import plan_of, rows_of, stopped_at, write_files
 from tillcast.operators.keys import find_orphans
+from tillcast.plans.appending import append_delivery
+from tillcast.plans.incremental import MonthlyBaseStore
 from tillcast.plans.loading import build_database, load_feed
 from tillcast.plans.maintenance import delete_with_cascade, purge_incomplete_sales, upsert_items
 from tillcast.plans.net_reports import publish_net_reports
 from tillcast.schemas import FEEDS, ITEMS
 from tillcast.sources.database import Database
 from tillcast.sources.retail_data import RetailData
-from tillcast.sources.versioned import CommitLog
+from tillcast.sources.versioned import CommitLog, VersionedTable
 
 # Faulty lines, made up for the tests.
 LATE_FILES = {
@@ -63,6 +67,75 @@ def test_every_line_is_stored_or_quarantined_with_a_reason(spark, database, tmp_
     assert {feed.name: rows_of(database.table(feed.name)) for feed in FEEDS} == first
 
 
+def test_upper_case_names_and_windows_line_ends_load_and_stray_files_are_reported(database, tiny, tmp_path, caplog):
+    files = {name.upper(): [f"{line}\r" for line in lines] for name, lines in tiny_chain.FILES.items()}
+    build_database(database, write_files(tmp_path / "in", files | {"test_results.csv": ["header", "99,10,1"]}))
+    for feed in FEEDS:
+        assert rows_of(database.table(feed.name).drop("sale_date")) == rows_of(tiny.table(feed.name).drop("date_text"))
+    assert keys_of(database, "unmatched_files") == ["test_results.csv"] and "test_results.csv" in caplog.text
+
+
+def test_a_missing_feed_empties_its_table_only_on_request(stocked, tmp_path):
+    folder = write_files(tmp_path / "in", {name: lines for name, lines in tiny_chain.FILES.items() if name != "items.csv"})
+    with pytest.raises(FileNotFoundError, match="no files of catalog_items"):
+        build_database(stocked, folder)
+    with pytest.raises(FileNotFoundError, match="no files of catalog_items"):
+        load_feed(stocked, folder, ITEMS)
+    assert keys_of(stocked, "catalog_items") == [1, 2, 3, 4]
+    assert load_feed(stocked, folder, ITEMS, allow_missing=True).isEmpty()
+
+
+@pytest.mark.parametrize("stop", [(CommitLog, "commit"), (Database, "_move_in", 7)])
+def test_a_delivery_is_appended_once_and_no_stored_file_is_rewritten(spark, stocked, tmp_path, stop):
+    files = LATE_FILES | {
+        "shops.csv": ["header", "new,77", "again,77", "stored,10"],
+        "test.csv": ["header", "1,99,99", "5,77,1", "6,77,5"],
+        "sales_train_3.csv": [tiny_chain.SALES_HEADER, "1.1.2016,36,10,1,1,1", "1.1.2016,,10,1,1,1"],
+    }
+    folder, old_files = write_files(tmp_path / "in", files), set(stocked.table("sales_train").inputFiles())
+    with stopped_at(*stop):
+        append_delivery(stocked, folder)
+    reopened = Database(spark, stocked.name)
+    report = append_delivery(reopened, folder) if stop[0] is CommitLog else reopened.table("append_report")
+    assert rows_of(report) == [
+        ("catalog_items", 4, 1, 1, 1, 1, 0, 4),
+        ("item_categories", 4, 0, 0, 0, 0, 0, 4),
+        ("sales_test", 4, 0, 1, 0, 1, 1, 5),
+        ("sales_train", 12, 0, 0, 0, 1, 4, 16),
+        ("shops", 8, 0, 1, 1, 0, 1, 9),
+    ]
+    assert append_delivery(reopened, folder).where("rows_before <> rows_after").isEmpty()
+    assert keys_of(reopened, "sales_train") == [*range(1, 13), 14, 15, 16, 17]
+    assert (16, "01.01.2016", 36, 10, 1, 1.0, 1) in rows_of(reopened.table("sales_train"))
+    assert [row[2] for row in rows_of(reopened.table("shops_quarantine"))] == ["repeated_key", "already_stored"]
+    assert old_files < set(reopened.table("sales_train").inputFiles())
+
+
+def test_files_are_known_by_name_and_content_from_the_build_on(database, tmp_path):
+    build_database(database, write_files(tmp_path / "first", tiny_chain.FILES))
+    later = tiny_chain.FILES | {"sales_train.csv": tiny_chain.FILES["sales_train.csv"][:3]}
+    report = append_delivery(database, write_files(tmp_path / "second", later))
+    assert rows_of(report.where("already_stored + rows_added > 0")) == [("sales_train", 12, 0, 0, 0, 0, 2, 14)]
+
+
+def test_a_purge_rewrites_only_the_months_that_lose_rows(stocked):
+    def months_in(paths):
+        return sorted(int(re.search(r"date_block_num=(\d+)", path)[1]) for path in paths)
+
+    before = set(stocked.table("sales_train").inputFiles())
+    assert stocked.log.superseded() == []
+    purge_incomplete_sales(stocked)
+    assert months_in(before & set(stocked.table("sales_train").inputFiles())) == [0, 31, 33]
+    assert months_in(stocked.log.superseded()) == [1, 30]
+
+
+def test_a_backfill_from_the_database_reads_only_its_months(spark, stocked, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(VersionedTable, "replace", lambda _, rows, *months, **notes: plans.append(plan_of(rows)))
+    MonthlyBaseStore(spark, f"{tmp_path}/base").rewrite(RetailData(stocked.table), [1, 33])
+    assert re.search(r"PartitionFilters: \[[^]]*date_block_num#\d+ IN \(1,33\)", plans[0])
+
+
 def test_loading_one_feed_leaves_the_other_tables(stocked, tmp_path):
     folder = write_files(tmp_path / "in", {"items.csv": ["header", f"{'я' * 300},9,999"]})
     assert rows_of(load_feed(stocked, folder, ITEMS)) == [(9, "я" * 255, 999)]

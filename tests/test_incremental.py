@@ -25,6 +25,7 @@ def test_each_file_is_applied_once_even_across_a_stop(spark, tiny, tmp_path):
     resumed.start_from(tiny.sales)
     assert resumed.apply_delivery(inbox) == ["sales_train_2.csv"]
 
+    assert rows_of(resumed.applied_files) == [("sales_train_1.csv",), ("sales_train_2.csv",)]
     delivered = resumed.report().where("n_delivered > 0")
     assert rows_of(delivered) == [(None, None, None, -10.0, 0, 2), (0, 10, 1, 100.01, 2, 2)]
     assert resumed.report().count() == 10

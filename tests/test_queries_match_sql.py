@@ -49,6 +49,7 @@ QUERIES = {
     maintenance.purge_null_sales: maintenance_sql.PURGED_PER_MONTH,
     maintenance.cascade_delete: maintenance_sql.CASCADED_ROWS,
     maintenance.upsert_item_catalog: maintenance_sql.MERGED_CATALOG,
+    maintenance.append_delivery_to_database: maintenance_sql.LINES_APPENDED_PER_FEED,
     maintenance.merge_delivery_into_report: maintenance_sql.REPORT_WITH_DELIVERY,
     maintenance.restate_category_rollup: maintenance_sql.RESTATED_CATEGORIES,
     maintenance.backfill_monthly_base: maintenance_sql.BASE_TOTALS_PER_MONTH,

@@ -6,15 +6,18 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models.demand import EncodedModel, read_model
-from tillcast.models.settings import EMBEDDING_SETTINGS, ENCODED_SETTINGS
+from tillcast.models.forecast import MonthlyForecaster
+from tillcast.models.settings import EMBEDDING_SETTINGS, ENCODED_SETTINGS, TrainingSettings
 from tillcast.plans import modelling
+from tillcast.plans.appending import append_delivery
 from tillcast.plans.incremental import CategoryRollupStore, MonthlyBaseStore, NetSalesLedger
-from tillcast.plans.loading import build_database, load_feed
+from tillcast.plans.loading import build_database, load_feed, load_inferred
 from tillcast.plans.maintenance import delete_with_cascade, purge_incomplete_sales, upsert_items
 from tillcast.plans.net_reports import publish_net_reports
 from tillcast.plans.processing import process_delivery
@@ -32,12 +35,13 @@ from tillcast.queries import (
 )
 from tillcast.rules import DEFAULT_RULES, RetailRules
 from tillcast.schemas import CATEGORIES, FEEDS, ITEMS, SHOPS
-from tillcast.session import build_session
+from tillcast.session import build_session, local_frame
 from tillcast.sources import filesystem
 from tillcast.sources.database import Database
 from tillcast.sources.inference import infer_feed_schemas
 from tillcast.sources.outputs import publish_parquet
 from tillcast.sources.retail_data import RetailData
+from tillcast.sources.versioned import CommitLog
 from tillcast.streaming.aggregates import ItemEncodingStream, ShopRevenueStream
 from tillcast.streaming.ingest import CleanSalesStream, SalesFileIngest
 from tillcast.streaming.monitoring import ModelErrorStream
@@ -46,7 +50,7 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 ARGUMENT_HELP = {
     "csv_folder": "folder with the delivered CSV files",
-    "clean_csv_folder": "the clean_sales folder that the process command writes",
+    "clean_csv_folder": "folder of clean-sales CSV files, from the process command or another tool",
     "database": "name of the database",
     "tables": "a snapshot folder, or db:NAME for a database",
     "output": "folder for the results",
@@ -90,9 +94,12 @@ def _build_parser() -> ArgumentParser:
             own.add_argument(positional, help=ARGUMENT_HELP[positional])
         return own
 
-    command("build-database", _build_database, "csv_folder", "database")
-    command("load", _load, "csv_folder", "database").add_argument("feed", choices=[feed.name for feed in FEEDS])
+    build = command("build-database", _build_database, "csv_folder", "database")
+    load = command("load", _load, "csv_folder", "database")
+    load.add_argument("feed", choices=[feed.name for feed in FEEDS])
+    command("append", _append, "csv_folder", "database")
     command("infer-schemas", _infer_schemas, "csv_folder")
+    command("load-inferred", _load_inferred, "csv_folder", "output")
     command("upsert-items", _upsert_items, "csv_folder", "database")
     command("purge", _purge, "database")
     delete = command("delete", _delete, "database")
@@ -101,17 +108,26 @@ def _build_parser() -> ArgumentParser:
     command("publish-reports", _publish_reports, "database", "output")
     process = command("process", _process, "csv_folder", "output")
     process.add_argument("--lookups", help="folder with glossary.parquet and gazetteer.parquet")
+    for loader in (build, load, process):
+        loader.add_argument("--allow-missing", action="store_true", help="take a feed without files as empty")
 
     for name, run in (("train-encoded", _train_encoded), ("train-embedding", _train_embedding)):
-        command(name, run, "clean_csv_folder", "output").add_argument("--epochs", type=int)
+        train = command(name, run, "clean_csv_folder", "output")
+        train.add_argument("--epochs", type=int)
+        train.add_argument("--shards", type=int, help="parts that train side by side; by default by training rows")
     score = command("score-pairs", _score_pairs, "model", "tables", "output")
     score.add_argument("--month", type=int, choices=range(1, 13), required=True, help="calendar month")
-    command("forecast", _forecast, "tables", "output")
+    month_help = "yyyy-mm; by default the rules' end_month"
+    command("forecast", _forecast, "tables", "output").add_argument("--month", type=_month, help=month_help)
+    backtest = command("backtest", _backtest, "tables")
+    backtest.add_argument("--end-month", type=_month, help=f"the month after those to test, as {month_help}")
+    backtest.add_argument("--by-basis", action="store_true", help="a row for each kind of history behind a pair")
 
     command("merge-delivery", _merge_delivery, "tables", "csv_folder", "store")
     backfill = command("backfill", _backfill, "tables", "store")
     backfill.add_argument("--rewrite", type=int, nargs="+", metavar="MONTH", help="replace only these month numbers")
     command("restate", _restate, "tables", "store")
+    command("superseded", _superseded, "store")
 
     for stream in (
         command("stream-ingest", _stream_ingest, "inbox", "output"),
@@ -129,6 +145,14 @@ def _build_parser() -> ArgumentParser:
     return parser
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
+def _training(defaults: TrainingSettings, arguments: Namespace) -> TrainingSettings:
+    return replace(defaults, epochs=arguments.epochs or defaults.epochs, n_shards=arguments.shards)
+
+
 def _rules(spark: SparkSession, arguments: Namespace) -> RetailRules:
     return RetailRules.from_json(filesystem.read_text(spark, arguments.rules)) if arguments.rules else DEFAULT_RULES
 
@@ -146,13 +170,25 @@ def _tables(spark: SparkSession, arguments: Namespace) -> RetailData:
 
 def _build_database(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Drop and rebuild the database from the five CSV feeds."""
-    return build_database(_database(spark, arguments), arguments.csv_folder)
+    return build_database(_database(spark, arguments), arguments.csv_folder, arguments.allow_missing)
 
 
 def _load(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Replace one table from its CSV feed."""
     feed = next(feed for feed in FEEDS if feed.name == arguments.feed)
-    return load_feed(_database(spark, arguments), arguments.csv_folder, feed)
+    return load_feed(_database(spark, arguments), arguments.csv_folder, feed, arguments.allow_missing)
+
+
+def _append(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Add a further delivery to the database."""
+    return append_delivery(_database(spark, arguments), arguments.csv_folder)
+
+
+def _load_inferred(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Load CSV feeds of undeclared layout into typed tables."""
+    feeds = load_inferred(spark, arguments.csv_folder, arguments.output)
+    counts = [(name, feed.rows.count(), feed.rejected.count()) for name, feed in feeds.items()]
+    return local_frame(spark, counts, "feed string, rows_stored bigint, lines_rejected bigint")
 
 
 def _infer_schemas(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -191,13 +227,13 @@ def _process(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _train_encoded(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Train the network on target-encoded shops and items."""
-    settings = replace(ENCODED_SETTINGS, epochs=arguments.epochs or ENCODED_SETTINGS.epochs)
+    settings = _training(ENCODED_SETTINGS, arguments)
     return modelling.train_encoded_model(spark, arguments.clean_csv_folder, arguments.output, settings)
 
 
 def _train_embedding(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Train the network with learned shop and item vectors."""
-    settings = replace(EMBEDDING_SETTINGS, epochs=arguments.epochs or EMBEDDING_SETTINGS.epochs)
+    settings = _training(EMBEDDING_SETTINGS, arguments)
     return modelling.train_embedding_model(spark, arguments.clean_csv_folder, arguments.output, settings)
 
 
@@ -209,8 +245,14 @@ def _score_pairs(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 
 def _forecast(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Forecast each pair's total units for next month."""
-    return modelling.publish_forecast(_tables(spark, arguments), arguments.output)
+    """Forecast each pair's total units for a month."""
+    return modelling.publish_forecast(_tables(spark, arguments), arguments.output, arguments.month)
+
+
+def _backtest(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Score the forecast of each of three past months against what was sold."""
+    forecaster = MonthlyForecaster(_tables(spark, arguments))
+    return forecaster.backtest(end_month=arguments.end_month, by_basis=arguments.by_basis)
 
 
 def _merge_delivery(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -240,6 +282,11 @@ def _restate(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return store.table.read()
 
 
+def _superseded(spark: SparkSession, arguments: Namespace) -> None:
+    """Print the folders of a stored table or database that no longer count, and can be cleared away."""
+    print(*CommitLog(spark, arguments.store).superseded(), sep="\n")
+
+
 def _stream_ingest(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Load sales CSV files as they arrive."""
     return SalesFileIngest(spark, arguments.inbox, arguments.output).run(arguments.interval)

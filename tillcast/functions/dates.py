@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # day.month.year with 1-2, 1-2 and 4 digits. There is no year 0.
 DAY_MONTH_YEAR = r"\A[0-9]{1,2}\.[0-9]{1,2}\.(?!0000)[0-9]{4}\z"
 
+# yyyy-mm-dd, to which some tools add the time of midnight.
+ISO_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T]00:00:00)?\z"
+
 
 def parse_date(text: Column) -> Column:
     """The day written as day.month.year, or null for any other text and for days that do not exist."""
@@ -21,6 +24,11 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(DAY_MONTH_YEAR), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
+def parse_iso_date(text: Column) -> Column:
+    """The day written as yyyy-mm-dd, or null for any other text and for days that do not exist."""
+    return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
+
+
 def require_date(text: Column) -> Column:
     """Like ``parse_date``, but text that is present and is not a day fails the job."""
     failure = F.raise_error(F.concat(F.lit("Not a day.month.year date: "), text))

@@ -6,7 +6,7 @@ again neither loses nor repeats anything.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from tillcast.functions.numbers import round_money
 from tillcast.operators.net_sales import net_lines
 from tillcast.operators.rollups import MEASURES, add_up, add_up_items, booked_lines, monthly_sums, reported_items
 from tillcast.schemas import MONTH, SALES
-from tillcast.sources.delivery import feed_records, find_files, scan_lines
+from tillcast.session import local_frame
+from tillcast.sources.delivery import check_delivery, feed_records, find_files, scan_lines
 from tillcast.sources.retail_data import RetailData
 from tillcast.sources.scratch import materialize, scratch_scope
 from tillcast.sources.versioned import VersionedTable
@@ -35,8 +36,11 @@ class NetSalesLedger:
         self.table = VersionedTable(spark, folder, self.SCHEMA, partition_by=MONTH)
 
     @property
-    def applied_files(self) -> list[str]:
-        return self.table.notes.get("applied_files", [])
+    def applied_files(self) -> DataFrame:
+        """The ``file_name`` of every file that has been added: a table that is committed with the report."""
+        if folder := self.table.notes.get("applied_files"):
+            return self._spark.read.parquet(self.table.log.path(folder))
+        return self._file_names([])
 
     def start_from(self, sales: DataFrame) -> None:
         """Store the report of the sales so far, unless the ledger has been started already."""
@@ -50,19 +54,24 @@ class NetSalesLedger:
         Only those files are read, and only the months that they touch are rewritten.
         """
         files = find_files(self._spark, csv_folder, SALES)
-        new = sorted(files.keys() - set(self.applied_files))
+        check_delivery(self._spark, csv_folder)
+        new = sorted(row.file_name for row in self._file_names(files).subtract(self.applied_files).collect())
         if not new:
             return new
         records = feed_records(scan_lines(self._spark, [files[name] for name in new]), SALES)
         entries = self._entries(records, n_earlier=0, n_delivered=1)
         months = self.table.partitions_of(entries)
         merged = self._add_up(self.table.read(months).unionByName(entries))
-        self.table.replace(merged, months, applied_files=self.applied_files + new)
+        applied = self.table.log.write(self.applied_files.union(self._file_names(new)).hint("rebalance"))
+        self.table.replace(merged, months, applied_files=applied)
         return new
 
     def report(self) -> DataFrame:
         return self.table.read().withColumn("sales", round_money(F.col("sales")))
 
+    def _file_names(self, names: Iterable[str]) -> DataFrame:
+        return local_frame(self._spark, [(name,) for name in names], "file_name string")
+
     def _entries(self, sales: DataFrame, **counts: int) -> DataFrame:
         return net_lines(sales).select(*self.KEYS, "sales", *(F.lit(n).alias(name) for name, n in counts.items()))
 

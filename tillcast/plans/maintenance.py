@@ -14,6 +14,7 @@ from tillcast.operators.net_sales import count_incomplete, is_complete
 from tillcast.plans.loading import accepted, quarantine_name, read_checked, rejected
 from tillcast.schemas import FEEDS, ITEMS, MONTH, SALES
 from tillcast.sources.database import Database
+from tillcast.sources.delivery import check_delivery
 from tillcast.sources.retail_data import RetailData
 from tillcast.sources.scratch import materialize
 
@@ -21,11 +22,14 @@ DELETED_ROWS = "deleted_rows"
 
 
 def purge_incomplete_sales(database: Database) -> DataFrame:
-    """Delete stored sales without a count or a finite price, and report what each month lost."""
+    """Delete stored sales without a count or a finite price, and report what each month lost.
+
+    Only the months that lose a row are rewritten.
+    """
     sales = database.table(SALES.name)
     before = materialize(count_incomplete(sales))
-    if not before.where(F.col("rows_deleted") > 0).isEmpty():
-        database.store({SALES.name: sales.where(is_complete())})
+    if months := [row[MONTH] for row in before.where(F.col("rows_deleted") > 0).collect()]:
+        database.replace_partitions(SALES.name, sales.where(is_complete()), months)
     after = database.table(SALES.name).groupBy(F.col(MONTH).alias("month_after")).agg(F.count("*").alias("rows_after"))
     report = before.join(after, F.col(MONTH).eqNullSafe(F.col("month_after")), "left")
     return report.drop("month_after").fillna(0, "rows_after")
@@ -57,6 +61,7 @@ def delete_with_cascade(database: Database, conditions: Mapping[str, Column]) ->
 
 def upsert_items(database: Database, csv_folder: str) -> DataFrame:
     """Merge a delivery's item files into the stored catalog; return every item with its ``outcome``."""
+    check_delivery(database.spark, csv_folder)
     checked = read_checked(database.spark, csv_folder, ITEMS)
     merged = materialize(merge_items(database.table(ITEMS.name), accepted(checked, ITEMS)))
     changes = {quarantine_name(ITEMS): rejected(checked, ITEMS)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,11 @@ from tillcast.models.forecast import MonthlyForecaster
 from tillcast.models.full_batch import fine_tune
 from tillcast.models.settings import EMBEDDING_SETTINGS, ENCODED_SETTINGS, TrainingSettings
 from tillcast.operators.cleaning import merge_shops
-from tillcast.schemas import CLEAN_SALES_SCHEMA
 from tillcast.session import run_together
-from tillcast.sources.outputs import publish_csv, publish_parquet, publishing, read_published_csv
+from tillcast.sources.outputs import publish_csv, publish_parquet, publishing
 from tillcast.sources.retail_data import RetailData
 from tillcast.sources.scratch import materialize, scratch_scope
+from tillcast.sources.training_files import read_training_files
 
 PREDICTION_COLUMNS = ("row_no", TARGET, "label", "scaled_prediction", "predicted_units")
 
@@ -46,27 +47,31 @@ def save(spark: SparkSession, fitted: Model | EncodedFeatures | EmbeddingFeature
 def train_encoded_model(
     spark: SparkSession, clean_csv_folder: str, output_folder: str, settings: TrainingSettings = ENCODED_SETTINGS
 ) -> DataFrame:
-    """Train the target-encoded network on exported clean sales, and return its held-out predictions.
+    """Train the target-encoded network on CSV files of clean sales, and return its held-out predictions.
 
-    Writes ``model``, ``loss_history`` and ``predictions``. A stopped run resumes from ``checkpoints``.
+    Writes ``model``, ``loss_history``, ``predictions`` and ``import_report``. A stopped run resumes from
+    ``checkpoints``.
     """
-    rows = random_split_rows(read_published_csv(spark, clean_csv_folder, CLEAN_SALES_SCHEMA))
+    files = read_training_files(spark, clean_csv_folder)
+    rows = random_split_rows(files.rows)
     model, history = EncodedModel.train(rows, settings, f"{output_folder}/checkpoints")
-    return _publish_training(model, rows, output_folder, loss_history=history)
+    return _publish_training(model, rows, output_folder, loss_history=history, import_report=files.report)
 
 
 @scratch_scope()
 def train_embedding_model(
     spark: SparkSession, clean_csv_folder: str, output_folder: str, settings: TrainingSettings = EMBEDDING_SETTINGS
 ) -> DataFrame:
-    """Train the embedding network on exported clean sales, and return its held-out predictions.
+    """Train the embedding network on CSV files of clean sales, and return its held-out predictions.
 
-    Writes ``model``, ``loss_history``, ``predictions`` and ``id_vectors``. A stopped run resumes from
-    ``checkpoints``.
+    Writes ``model``, ``loss_history``, ``predictions``, ``import_report`` and ``id_vectors``. A stopped run
+    resumes from ``checkpoints``.
     """
-    rows = time_split_rows(read_published_csv(spark, clean_csv_folder, CLEAN_SALES_SCHEMA))
+    files = read_training_files(spark, clean_csv_folder)
+    rows = time_split_rows(files.rows)
     model, history = EmbeddingModel.train(rows, settings, f"{output_folder}/checkpoints")
-    return _publish_training(model, rows, output_folder, loss_history=history, id_vectors=model.describe_ids(rows))
+    tables = {"loss_history": history, "import_report": files.report, "id_vectors": model.describe_ids(rows)}
+    return _publish_training(model, rows, output_folder, **tables)
 
 
 @scratch_scope()
@@ -87,13 +92,13 @@ def score_pairs(model: Model, data: RetailData, calendar_month: int) -> DataFram
 
 
 @scratch_scope()
-def publish_forecast(data: RetailData, output_folder: str) -> DataFrame:
-    """Forecast next month's total units of every pair, and return the forecast.
+def publish_forecast(data: RetailData, output_folder: str, month: date | None = None) -> DataFrame:
+    """Forecast every pair's total units in ``month``, by default the first after the reporting calendar.
 
-    Writes it in full to ``forecast``, and as ``ID,item_cnt_month`` files to ``forecast_csv``.
+    Writes the forecast in full to ``forecast``, and as ``ID,item_cnt_month`` files to ``forecast_csv``.
     """
-    forecaster = MonthlyForecaster(data)
-    forecast = publish_parquet(forecaster.forecast(forecaster.next_month), f"{output_folder}/forecast")
+    number = data.rules.month_number(month or data.rules.end_month)
+    forecast = publish_parquet(MonthlyForecaster(data).forecast(number), f"{output_folder}/forecast")
     totals = forecast.select("pair_id", "forecast_units").orderBy("pair_id").toDF("ID", "item_cnt_month")
     publish_csv(totals, f"{output_folder}/forecast_csv")
     return forecast

@@ -211,7 +211,7 @@ delivered_catalog_items AS (
     FROM keyed_lines WHERE keeps_key AND feed = 'catalog_items'
 ),
 delivered_sales_test AS (
-    SELECT {_number(2, "BIGINT")} AS shop_id, {_number(3, "BIGINT")} AS item_id
+    SELECT key_value AS pair_id, {_number(2, "BIGINT")} AS shop_id, {_number(3, "BIGINT")} AS item_id
     FROM keyed_lines WHERE keeps_key AND feed = 'sales_test'
 ),
 delivered_sales_train AS (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.plans.appending import append_delivery
 from tillcast.plans.incremental import CategoryRollupStore, MonthlyBaseStore, NetSalesLedger
 from tillcast.plans.maintenance import delete_with_cascade, purge_incomplete_sales, upsert_items
 from tillcast.queries.workspace import database_copy, delivery_folder, scratch_path
@@ -32,6 +33,11 @@ def upsert_item_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     return upsert_items(database_copy(spark, sf_dir, ITEMS), delivery_folder(spark, sf_dir, ITEMS))
 
 
+def append_delivery_to_database(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Add all five delivered feeds to the stored tables, and count what became of each feed's lines."""
+    return append_delivery(database_copy(spark, sf_dir, *FEEDS), delivery_folder(spark, sf_dir))
+
+
 def merge_delivery_into_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the net report per month, shop and item, then add the delivered sales files to it."""
     ledger = NetSalesLedger(spark, scratch_path(spark, "ledger"))

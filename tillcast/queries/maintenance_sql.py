@@ -66,3 +66,45 @@ BASE_TOTALS_PER_MONTH = f"""
 WITH {CLEAN}
 SELECT date_block_num, count(DISTINCT (shop_id, item_id)) AS n_base_rows, {BOTH_SUMS} FROM reported GROUP BY ALL
 """
+
+LINES_APPENDED_PER_FEED = f"""
+WITH {DELIVERY},
+stored AS (
+    SELECT 'item_categories' AS feed, item_category_id AS key_value FROM item_categories
+    UNION ALL SELECT 'shops', shop_id FROM shops
+    UNION ALL SELECT 'catalog_items', item_id FROM catalog_items
+    UNION ALL SELECT 'sales_test', pair_id FROM sales_test
+    UNION ALL SELECT 'sales_train', NULL FROM sales_train
+),
+new_keys AS (FROM keyed_lines ANTI JOIN stored USING (feed, key_value)),
+new_items AS (
+    SELECT item_id, item_category_id IS NULL OR item_category_id IN (
+               FROM delivered_item_categories UNION SELECT item_category_id FROM item_categories) AS has_parents
+    FROM delivered_catalog_items ANTI JOIN catalog_items USING (item_id)
+),
+known_shops AS (SELECT shop_id FROM shops UNION SELECT shop_id FROM delivered_shops),
+known_items AS (SELECT item_id FROM catalog_items UNION SELECT item_id FROM new_items WHERE has_parents),
+candidates AS (
+    SELECT feed, (shop_id IS NULL OR shop_id IN (FROM known_shops))
+                 AND (item_id IS NULL OR item_id IN (FROM known_items)) AS has_parents
+    FROM (SELECT 'sales_train' AS feed, shop_id, item_id FROM delivered_sales_train
+          UNION ALL SELECT 'sales_test', shop_id, item_id
+                    FROM delivered_sales_test ANTI JOIN sales_test USING (pair_id))
+    UNION ALL SELECT 'catalog_items', has_parents FROM new_items
+    UNION ALL SELECT feed, true FROM new_keys WHERE keeps_key AND feed IN ('shops', 'item_categories')
+),
+fates AS (
+    SELECT feed, 'before' AS fate FROM stored
+    UNION ALL SELECT feed, 'malformed' FROM data_lines WHERE NOT well_formed
+    UNION ALL SELECT feed, 'stored' FROM keyed_lines SEMI JOIN stored USING (feed, key_value)
+    UNION ALL SELECT feed, 'key' FROM new_keys WHERE NOT keeps_key
+    UNION ALL SELECT feed, CASE WHEN has_parents THEN 'added' ELSE 'orphan' END FROM candidates
+)
+SELECT feed, count(*) FILTER (fate = 'before') AS rows_before, count(*) FILTER (fate = 'malformed') AS malformed,
+       count(*) FILTER (fate = 'stored') AS already_stored, count(*) FILTER (fate = 'key') AS key_rejects,
+       count(*) FILTER (fate = 'orphan') AS orphans, count(*) FILTER (fate = 'added') AS rows_added,
+       rows_before + rows_added AS rows_after
+FROM (VALUES ('item_categories'), ('shops'), ('catalog_items'), ('sales_train'), ('sales_test')) feeds(feed)
+LEFT JOIN fates USING (feed)
+GROUP BY feed
+"""

@@ -15,7 +15,7 @@ class Feed:
 
     Attributes:
         fields: Column name -> SQL type, in the order of the fields in a file.
-        file_stems: What the names of the feed's files start with.
+        file_stems: What the feed's files are called, but for a serial number and the extension.
         parents: Tables that this one refers to, through a column named like their primary key.
     """
 
@@ -79,6 +79,9 @@ PAIRS = Feed(
 # Parents come before their children.
 FEEDS = (CATEGORIES, SHOPS, ITEMS, SALES, PAIRS)
 
+# Database table -> the integer column that it is partitioned by.
+PARTITION_COLUMNS = {SALES.name: MONTH}
+
 WEIGHTS_SCHEMA = "layer_no bigint, in_unit bigint, out_unit bigint, weight double"
 
 # The tables of a snapshot: a folder with one ``<name>.parquet`` per table.

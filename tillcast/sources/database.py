@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.schemas import PARTITION_COLUMNS
 from tillcast.session import run_together
 from tillcast.sources import filesystem
 from tillcast.sources.versioned import CommitLog
@@ -16,13 +18,19 @@ from tillcast.sources.versioned import CommitLog
 # The catalog deletes a database's own folder when it is dropped, so that folder is an empty placeholder.
 PLACEHOLDER = "_catalog"
 
+# What Spark calls the folder of a partition whose value is null.
+NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+Stored = dict[str, Any]
+
 
 class Database:
     """Tables that can be queried as ``<name>.<table>``.
 
     The commit log in ``folder`` is the record of what the database holds, and the catalog mirrors it with
     external tables. Opening a database brings the catalog up to date, so it works without a lasting
-    metastore and recovers from a stop between a commit and its registration.
+    metastore and recovers from a stop between a commit and its registration. The tables in ``PARTITION_COLUMNS``
+    are partitioned, so a filter on that column reads, and a change of some partitions writes, only those.
     """
 
     def __init__(self, spark: SparkSession, name: str, folder: str | None = None) -> None:
@@ -34,25 +42,52 @@ class Database:
         if self.log.entry:
             self._register(self.log.entry)
 
+    def has_table(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._qualified(name))
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(self._qualified(name))
+        """A table with its columns in the order they were stored in; the catalog puts a partition column last."""
+        rows, stored = self.spark.table(self._qualified(name)), self.log.entry.get(name, {})
+        return rows.select(stored["order"]) if "order" in stored else rows
 
     def rebuild(self, tables: Mapping[str, DataFrame]) -> None:
         """Drop and recreate the database with just these tables. The old one serves until they are written."""
         location = self._catalog_location()
         if location and filesystem.list_names(self.spark, location):
             raise ValueError(f"Dropping database {self.name} would delete the files in {location}")
-        self.log.commit(self._write(tables))
+        self.log.commit(self._write(tables, PARTITION_COLUMNS))
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.name}` CASCADE")
         self._register(self.log.entry)
 
-    def store(self, tables: Mapping[str, DataFrame]) -> None:
-        """Create or replace some tables, all or none. The new rows may be computed from the old ones."""
-        for name, rows in tables.items():
-            self._check_replaceable(name, rows)
-        written = self._write(tables)
-        self.log.commit(self.log.entry | written)
-        self._register(written)
+    def store(self, tables: Mapping[str, DataFrame], append: Mapping[str, DataFrame] | None = None) -> None:
+        """Create or replace some tables and ``append`` to others, all or none. Rows may be computed from old ones.
+
+        Appended rows are written apart, and their files move in beside the table's own after the commit.
+        """
+        tables, growing = dict(tables), []
+        for name, rows in (append or {}).items():
+            made_elsewhere = name not in self.log.entry and self.has_table(name)
+            tables[name] = self.table(name).unionByName(rows) if made_elsewhere else rows
+            growing += [name] * (name in self.log.entry)
+        written = self._write_replacements(tables)
+        for name in growing:
+            stored, new = self.log.entry[name], written[name]
+            arriving = {folder: _folders(stored).get(part, folder) for part, folder in _folders(new).items()}
+            partitions = {"partitions": new["partitions"] | stored["partitions"]} if "partitions" in stored else {}
+            written[name] = stored | partitions | {"arriving": arriving}
+        self._commit(written)
+
+    def replace_partitions(self, name: str, rows: DataFrame, values: Iterable[int | None]) -> None:
+        """Make ``rows`` the table's content, where they differ from it only in the partitions with these values."""
+        stored, values = self.log.entry.get(name, {}), set(values)
+        if "partitions" not in stored:
+            return self.store({name: rows})
+        key = rows[stored["partition_by"]]
+        changed = rows.where(key.isin(list(values - {None})) | (key.isNull() & (None in values)))
+        new = self._write_replacements({name: changed})[name]
+        replaced = {NULL_FOLDER_VALUE if value is None else str(value) for value in values}
+        kept = {part: folder for part, folder in stored["partitions"].items() if part not in replaced}
+        self._commit({name: new | {"partitions": kept | new["partitions"]}})
 
     def _qualified(self, table: str) -> str:
         return f"`{self.name}`.`{table}`"
@@ -65,35 +100,74 @@ class Database:
     def _default_folder(self) -> str:
         location = self._catalog_location()
         if location is None:
-            return f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self.name}"
+            warehouse = self.spark.conf.get("spark.sql.warehouse.dir")
+            is_unset = warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse")
+            if is_unset and not self.spark.sparkContext.master.startswith("local"):
+                raise RuntimeError("Name a database folder, or a spark.sql.warehouse.dir, that all executors can reach")
+            return f"{warehouse}/{self.name}"
         parent, _, leaf = location.rpartition("/")
         return parent if leaf == PLACEHOLDER else f"{location}/_versions"
 
-    def _check_replaceable(self, name: str, rows: DataFrame) -> None:
-        if not self.spark.catalog.tableExists(self._qualified(name)):
-            return
-        if self.table(name).dtypes != rows.dtypes:
-            raise ValueError(f"New rows for {name} have columns {rows.dtypes}, not {self.table(name).dtypes}")
-        if name not in self.log.entry:
-            if any(column.isPartition for column in self.spark.catalog.listColumns(self._qualified(name))):
-                raise ValueError(f"{name} is partitioned in the catalog and cannot be replaced in one step")
-
-    def _write(self, tables: Mapping[str, DataFrame]) -> dict[str, dict[str, str]]:
-        folders = run_together(self.spark, [partial(self.log.write, rows) for rows in tables.values()])
-        return {
-            name: {"folder": folder, "columns": rows.schema.toNullable().toDDL()}
-            for (name, rows), folder in zip(tables.items(), folders, strict=True)
-        }
-
-    def _register(self, tables: Mapping[str, Mapping[str, str]]) -> None:
+    def _write_replacements(self, tables: Mapping[str, DataFrame]) -> dict[str, Stored]:
+        """Write tables laid out like those that they replace, which must have the same columns."""
+        partition_columns = dict(PARTITION_COLUMNS)
+        for name in filter(self.has_table, tables):
+            if (new := tables[name].dtypes) != (old := self.table(name).dtypes):
+                raise ValueError(f"New rows for {name} have columns {new}, not {old}")
+            if name not in self.log.entry:
+                if any(column.isPartition for column in self.spark.catalog.listColumns(self._qualified(name))):
+                    raise ValueError(f"{name} was partitioned elsewhere and cannot be replaced in one step")
+            partition_columns[name] = self.log.entry.get(name, {}).get("partition_by")
+        return self._write(tables, partition_columns)
+
+    def _write(self, tables: Mapping[str, DataFrame], partition_columns: Mapping[str, str]) -> dict[str, Stored]:
+        writes = [partial(self._write_table, rows, partition_columns.get(name)) for name, rows in tables.items()]
+        return dict(zip(tables, run_together(self.spark, writes), strict=True))
+
+    def _write_table(self, rows: DataFrame, key: str | None) -> Stored:
+        stored = {"columns": rows.schema.toNullable().toDDL()}
+        if key is None:
+            return stored | {"folder": self.log.write(rows)}
+        partitions = self.log.write_partitions(rows, key)
+        return stored | {"order": rows.columns, "partition_by": key, "partitions": partitions}
+
+    def _commit(self, changed: Mapping[str, Stored]) -> None:
+        self.log.commit(self.log.entry | changed)
+        self._register(changed)
+
+    def _register(self, tables: Mapping[str, Stored]) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {self._literal(PLACEHOLDER)}")
         for name, stored in tables.items():
-            table, location = self._qualified(name), self._literal(stored["folder"])
-            if self.spark.catalog.tableExists(table):
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+            self._move_in(stored.get("arriving", {}))
+            table = self._qualified(name)
+            create = f"CREATE TABLE {table} ({stored['columns']}) USING parquet"
+            if key := stored.get("partition_by"):
+                if self.has_table(name) and self.spark.catalog.getTable(table).tableType == "EXTERNAL":
+                    self.spark.sql(f"DROP TABLE {table}")
+                self.spark.sql(f"{create} PARTITIONED BY ({key}) LOCATION {self._literal('data')}")
+                partitions = [
+                    f"PARTITION ({key} = {part.replace(NULL_FOLDER_VALUE, 'null')}) LOCATION {self._literal(folder)}"
+                    for part, folder in stored["partitions"].items()
+                ]
+                if partitions:
+                    self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
+            elif self.has_table(name):
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {self._literal(stored['folder'])}")
             else:
-                self.spark.sql(f"CREATE TABLE {table} ({stored['columns']}) USING parquet LOCATION {location}")
+                self.spark.sql(f"{create} LOCATION {self._literal(stored['folder'])}")
+
+    def _move_in(self, arriving: Mapping[str, str]) -> None:
+        """Move appended files to their table's folders. After a stop, this goes on with those that are left."""
+        for source, target in ((self.log.path(a), self.log.path(b)) for a, b in arriving.items() if a != b):
+            for name in filesystem.list_names(self.spark, source):
+                if name.endswith(".parquet"):
+                    filesystem.rename(self.spark, f"{source}/{name}", f"{target}/{name}")
 
     def _literal(self, relative: str) -> str:
         escaped = self.log.path(relative).replace("\\", "\\\\").replace("'", "\\'")
         return f"'{escaped}'"
+
+
+def _folders(stored: Stored) -> dict[str, str]:
+    """Partition -> its folder. A table without partitions counts as one."""
+    return stored["partitions"] if "partitions" in stored else {"": stored["folder"]}

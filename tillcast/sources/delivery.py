@@ -3,16 +3,17 @@
 A feed's files lie in the folder itself, named after the feed (``shops.csv``, ``sales_train_0007.csv.gz``), or
 under any names in a sub-folder ``<feed>/`` or ``feed=<feed>/``. A very large file may come as a folder
 ``file_name=<name>/`` of parts, each with the header; it counts as one file, in the order of the parts' paths.
+Names may be in either case, and lines may end in LF or CR LF.
 """
 
 from __future__ import annotations
 
+import logging
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from urllib.parse import unquote as percent_decode
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.csv_fields import split_fields, unquote
@@ -24,16 +25,16 @@ from tillcast.session import local_frame
 from tillcast.sources import filesystem
 from tillcast.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 SPLIT = ("path", "split_start")
-SPLIT_STARTS_SCHEMA = (
-    "path string, split_start bigint, file_name string, feed string, "
-    "first_serial bigint, first_line_no bigint, first_row_no bigint"
-)
 
 # The serial number and extensions that follow a feed's name in a file name.
-FILE_NAME_TAIL = r"[-_]?[0-9]*\..*\Z"
+FILE_NAME_TAIL = r"[-_]?[0-9]*\..*\z"
+# After a declared feed's name, anything but letters counts as a serial: ``test_results.csv`` is no file of ``test``.
+DECLARED_FILE_TAIL = r"[\W\d_]*\.csv(?-i:\.gz|\.bz2)?"
 
 # What Spark calls the folder of a partition whose value is empty.
 EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -45,14 +46,25 @@ def find_files(spark: SparkSession, folder: str, feed: Feed) -> dict[str, str]:
         raise FileNotFoundError(folder)
     files = {}
     for entry in filesystem.list_names(spark, folder):
-        if entry in (feed.name, f"feed={feed.name}"):
+        if _is_folder_of(feed, entry):
             names = [name for name in filesystem.list_names(spark, f"{folder}/{entry}") if name[0] not in "._"]
             files |= {_delivered_name(name): f"{folder}/{entry}/{name}" for name in names}
-        elif entry.startswith(feed.file_stems) and re.search(r"\.csv(\.gz|\.bz2)?\Z", entry):
+        elif _is_file_of(feed, entry):
             files[entry] = f"{folder}/{entry}"
     return files
 
 
+def check_delivery(spark: SparkSession, folder: str, required: Iterable[Feed] = ()) -> DataFrame:
+    """Refuse a delivery without files of a ``required`` feed. Log and return each ``file_name`` of no feed."""
+    names = [name for name in filesystem.list_names(spark, folder) if name[0] not in "._"]
+    unmatched = [name for name in names if not any(_is_folder_of(f, name) or _is_file_of(f, name) for f in FEEDS)]
+    if unmatched:
+        logger.warning("Not loaded from %s, because they are named after no feed: %s", folder, ", ".join(unmatched))
+    if missing := [feed.name for feed in required if not find_files(spark, folder, feed)]:
+        raise FileNotFoundError(f"{folder} has no files of {', '.join(missing)}")
+    return local_frame(spark, [(name,) for name in unmatched], "file_name string")
+
+
 def scan_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Every line under the paths, with the split of the file it was read from."""
     literal_paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for path in paths]
@@ -63,10 +75,11 @@ def scan_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
 
 def with_split(text: DataFrame) -> DataFrame:
     """Give the rows of a text source, batch or streaming, the columns of ``scan_lines``."""
+    line = F.col("value")
     return text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
     )
 
 
@@ -91,15 +104,13 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """Say where each line stood. ``lines`` must be as scanned: unfiltered and unshuffled.
 
     Adds ``feed``, ``file_name``, ``line_no``, which is 1 for headers, and ``row_no``, which numbers the other
-    lines through all files. Files are read in parallel splits and no line is moved. Only a count per split is
-    collected, a list as long as the one Spark planned the scan with.
+    lines through all files. Files are read in parallel splits, and only a count per split is put in order.
     """
-    spark = lines.sparkSession
-    staged = materialize(lines.withColumn("_serial", F.monotonically_increasing_id()))
-    splits = staged.groupBy(*SPLIT).agg(F.min("_serial"), F.count("*")).collect()
-    starts = local_frame(spark, _place_splits(splits), SPLIT_STARTS_SCHEMA)
+    split = F.xxhash64(*SPLIT)
+    staged = materialize(lines.withColumns({"_serial": F.monotonically_increasing_id(), "_split": split}))
+    starts = materialize(_place_splits(staged))
     index = F.col("_serial") - F.col("first_serial")
-    return staged.join(broadcast_if_small(starts), list(SPLIT)).select(
+    return staged.join(broadcast_if_small(starts), "_split").select(
         "feed",
         "file_name",
         F.when(index >= 0, F.col("first_line_no") + index).otherwise(1).alias("line_no"),
@@ -120,32 +131,55 @@ def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return feed_records(scan_lines(spark, find_files(spark, folder, feed).values()), feed)
 
 
-def _place_splits(splits: Iterable[tuple[str, int, int, int]]) -> Iterator[tuple]:
-    """Rows of ``SPLIT_STARTS_SCHEMA``: where the first line of each split that is not a header belongs."""
-    lines_in_file: Counter[tuple[str, str]] = Counter()
-    rows_so_far = 0
-    for origin, path, start, first_serial, n_lines in sorted((_origin(split[0]), *split) for split in splits):
-        n_headers = int(start == 0)
-        yield path, start, *origin, first_serial + n_headers, lines_in_file[origin] + 2, rows_so_far + 1
-        lines_in_file[origin] += n_lines - n_headers
-        rows_so_far += n_lines - n_headers
+def _place_splits(staged: DataFrame) -> DataFrame:
+    """Per split, where its first line that is not a header belongs."""
+    n_headers = (F.col("split_start") == 0).cast("int")
+    splits = staged.groupBy("_split", *SPLIT).agg(
+        (F.min("_serial") + n_headers).alias("first_serial"), (F.count("*") - n_headers).alias("n_lines")
+    )
+
+    def lines_before(*within: str) -> Column:
+        return F.sum("n_lines").over(Window.partitionBy(*within).orderBy("file_name", "feed", *SPLIT)) - F.col("n_lines")
+
+    return splits.withColumns(_origin(F.col("path"))).select(
+        "_split",
+        "file_name",
+        "feed",
+        "first_serial",
+        (lines_before("file_name", "feed") + 2).alias("first_line_no"),
+        (lines_before() + 1).alias("first_row_no"),
+    )
 
 
-def _origin(uri: str) -> tuple[str, str]:
+def _origin(uri: Column) -> dict[str, Column]:
     """The name and the feed of the delivered file that a scanned file is, or is a part of."""
-    *folders, name = percent_decode(uri).split("/")
-    labels = {key: _folder_value(value) for key, _, value in (folder.partition("=") for folder in folders) if value}
-    name = labels.get("file_name", name)
-    in_feed_folder = any(folders[-1] == feed.name for feed in FEEDS)
-    return name, labels.get("feed", folders[-1] if in_feed_folder else re.sub(FILE_NAME_TAIL, "", name))
+
+    def decoded(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    def label(key: str) -> Column:
+        value = F.regexp_extract(path, f"(?s).*/{key}=([^/]+)/", 1)
+        return F.when(value == EMPTY_FOLDER_VALUE, "").when(value != "", decoded(value))
+
+    path = decoded(uri)
+    name = F.coalesce(label("file_name"), F.substring_index(path, "/", -1))
+    folder = F.split_part(path, F.lit("/"), F.lit(-2))
+    by_folder = F.when(folder.isin([feed.name for feed in FEEDS]), folder)
+    return {"file_name": name, "feed": F.coalesce(label("feed"), by_folder, F.regexp_replace(name, FILE_NAME_TAIL, ""))}
+
+
+def _is_folder_of(feed: Feed, entry: str) -> bool:
+    return entry.lower() in (feed.name, f"feed={feed.name}")
 
 
-def _folder_value(escaped: str) -> str:
-    return "" if escaped == EMPTY_FOLDER_VALUE else percent_decode(escaped)
+def _is_file_of(feed: Feed, entry: str) -> bool:
+    return any(re.fullmatch(stem + DECLARED_FILE_TAIL, entry, re.IGNORECASE) for stem in feed.file_stems)
 
 
 def _delivered_name(entry: str) -> str:
-    return _folder_value(entry.removeprefix("file_name=")) if entry.startswith("file_name=") else entry
+    if not entry.startswith("file_name="):
+        return entry
+    return percent_decode(entry.removeprefix("file_name=").replace(EMPTY_FOLDER_VALUE, ""))
 
 
 def _typed(text: Column, sql_type: str) -> Column:

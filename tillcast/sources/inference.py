@@ -2,39 +2,87 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.csv_fields import split_fields, unquote
+from tillcast.functions.evaluation import computed_once
 from tillcast.functions.numbers import INTEGER_TEXT, NUMBER_TEXT
 from tillcast.sources.delivery import number_lines, scan_lines
 
 # Each type can hold the values of those before it.
 TYPES_BY_WIDTH = ("bigint", "double", "string")
 
+# Where each row of an inferred table stood.
+ORIGIN_COLUMNS = ("_file_name", "_line_no")
+
+
+@dataclass(frozen=True)
+class InferredFeed:
+    """A feed's ``header`` as written, its typed ``rows``, and the ``rejected`` lines with their ``reason``.
+
+    The rows have ``ORIGIN_COLUMNS`` and then the header's columns. A name that is empty or not unique gets its
+    field number appended.
+    """
+
+    header: list[str]
+    rows: DataFrame
+    rejected: DataFrame
+
 
 def infer_feed_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """One row per feed in a delivery and field of its header, with the narrowest type that fits every value."""
     return _describe_fields(number_lines(scan_lines(spark, [folder])))
 
 
+def read_inferred_feeds(spark: SparkSession, folder: str) -> dict[str, InferredFeed]:
+    """Every feed in a delivery, by name, with the names and types of ``infer_feed_schemas``."""
+    return _read_feeds(number_lines(scan_lines(spark, [folder])))
+
+
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files of one layout, with names from the header and inferred types. Malformed lines go."""
-    lines = number_lines(scan_lines(spark, [path]))
-    columns = sorted(_describe_fields(lines.withColumn("feed", F.lit(""))).collect())
-    records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-    split = records.select(split_fields(F.col("line_text")).alias("fields"))
-    typed = [
-        unquote(F.get("fields", index)).cast(column.inferred_type).alias(column.column_name)
-        for index, column in enumerate(columns)
-    ]
-    return split.where(F.array_size("fields") == len(columns)).select(typed)
+    lines = number_lines(scan_lines(spark, [path])).withColumn("feed", F.lit(""))
+    return _read_feeds(lines).get("", _read_feed(lines, [], [])).rows.drop(*ORIGIN_COLUMNS)
+
+
+def _read_feeds(lines: DataFrame) -> dict[str, InferredFeed]:
+    """A feed without a sound header has no columns, so all its lines are rejected."""
+    described = lines.select("feed").distinct().join(_describe_fields(lines), "feed", "left")
+    feeds = {}
+    for feed, group in groupby(sorted(described.collect()), lambda field: field.feed):
+        fields = [field for field in group if field.field_no]
+        header, types = [field.column_name for field in fields], [field.inferred_type for field in fields]
+        feeds[feed] = _read_feed(lines.where(F.col("feed") == feed), header, types)
+    return feeds
+
+
+def _read_feed(lines: DataFrame, header: list[str], types: Sequence[str]) -> InferredFeed:
+    data = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
+    split = data.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
+    is_sound = F.array_size("fields").eqNullSafe(len(header))
+    values = [unquote(F.get("fields", index)).cast(kind) for index, kind in enumerate(types)]
+    rows = split.where(is_sound).select("file_name", "line_no", *values).toDF(*_unique([*ORIGIN_COLUMNS, *header]))
+    reason = F.when(F.col("fields").isNull(), "broken_quoting").otherwise("wrong_field_count").alias("reason")
+    return InferredFeed(header, rows, split.where(~is_sound).select("file_name", "line_no", reason, "line_text"))
+
+
+def _unique(names: list[str]) -> list[str]:
+    uses = Counter(name.lower() for name in ["", *names])
+    numbered = enumerate(names, start=1 - len(ORIGIN_COLUMNS))
+    renamed = [f"{name}_{no}" if no > 0 and uses[name.lower()] > 1 else name for no, name in numbered]
+    return names if renamed == names else _unique(renamed)
 
 
 def _describe_fields(lines: DataFrame) -> DataFrame:
     filled = lines.where(F.col("line_text") != "")
     headers = filled.where(F.col("line_no") == 1).groupBy("feed")
-    names = _explode_fields(headers.agg(F.min_by("line_text", "file_name").alias("line_text")))
+    names = _explode_fields(headers.agg(F.min_by("line_text", "file_name").alias("line_text"))).dropna(subset="index")
 
     text = F.col("text")
     width = (

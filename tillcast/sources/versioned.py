@@ -2,13 +2,13 @@
 
 Parquet files cannot be updated, and Spark cannot safely overwrite a folder it is reading. A change is
 therefore written to a new folder and takes effect when a small numbered JSON file names it. A job that stops
-before that point has changed nothing. Folders that no longer count are kept, not deleted.
+before that point has changed nothing. Folders that no longer count are listed on request, never deleted.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -43,6 +43,27 @@ class CommitLog:
         rows.write.partitionBy(*partition_by).parquet(self.path(relative))
         return relative
 
+    def write_partitions(self, rows: DataFrame, key: str) -> dict[str, str]:
+        """Write rows to a new folder per value of ``key``; return each value, as text, with its relative path."""
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        folder = self.write(rows.hint("rebalance", key), [key])
+        names = filesystem.list_names(self.spark, self.path(folder))
+        return {name.removeprefix(f"{key}="): f"{folder}/{name}" for name in names if name.startswith(f"{key}=")}
+
+    def superseded(self) -> list[str]:
+        """The data folders that the current entry does not name. They can go once no running job reads or writes."""
+        named = {text for text in _values(self.entry) if isinstance(text, str)}
+        in_part = {text.rpartition("/")[0] for text in named}
+
+        def unused_in(parent: str) -> Iterator[str]:
+            for name in filesystem.list_names(self.spark, self.path(parent)):
+                if (folder := f"{parent}/{name}") in in_part:
+                    yield from unused_in(folder)
+                elif folder not in named and not name.startswith("_"):
+                    yield self.path(folder)
+
+        return list(unused_in("data"))
+
     def commit(self, entry: dict[str, Any]) -> None:
         """Make ``entry`` current. Raises ``FileExistsError`` if another writer has committed meanwhile."""
         pending = self.path(f"_pending/{uuid4().hex}.json")
@@ -115,7 +136,12 @@ class VersionedTable:
         if self._partition_by is None:
             return {WHOLE_TABLE: self.log.write(rows)}
         label = F.coalesce(F.col(self._partition_by).cast("string"), F.lit(NULL_PARTITION))
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        folder = self.log.write(rows.withColumn("part", label).hint("rebalance", "part"), ["part"])
-        names = filesystem.list_names(self.log.spark, self.log.path(folder))
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in names if name.startswith("part=")}
+        return self.log.write_partitions(rows.withColumn("part", label), "part")
+
+
+def _values(nested: Any) -> Iterator[Any]:
+    if isinstance(nested, dict | list):
+        for inner in nested.values() if isinstance(nested, dict) else nested:
+            yield from _values(inner)
+    else:
+        yield nested

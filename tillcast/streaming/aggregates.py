@@ -12,9 +12,10 @@ from tillcast.operators.cleaning import ungrouped_clean_sales
 from tillcast.operators.joins import broadcast_if_small
 from tillcast.operators.net_sales import net_lines
 from tillcast.schemas import MONTH
+from tillcast.session import local_frame
 from tillcast.sources.retail_data import RetailData
 from tillcast.sources.scratch import materialize
-from tillcast.sources.versioned import VersionedTable
+from tillcast.sources.versioned import CommitLog, VersionedTable
 from tillcast.streaming.base import StreamJob
 
 
@@ -49,30 +50,41 @@ class ShopRevenueStream(StreamJob):
 
 
 class ItemEncodingStream(StreamJob):
-    """Adds each batch's model rows to a count and a sum per item, in ``item_totals``.
+    """Appends each batch's count and sum of model rows per item to ``item_totals``.
 
+    A batch writes only its own items. Once ``MAX_PARTS`` batches have piled up, they are summed into one part.
     Every batch moves the prior and with it every encoding, so encodings are derived when they are read. The
     batch id is committed with the totals, which is how a replayed batch is recognized and skipped.
     """
 
     SCHEMA = "item_id bigint, n_rows bigint, units bigint"
+    MAX_PARTS = 64
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, data: RetailData) -> None:
         super().__init__(spark, inbox, folder)
         self._data = data
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        totals = self._totals()
-        if batch_id <= totals.notes.get("batch_id", -1):
+        log = self._log()
+        if batch_id <= log.entry.get("batch_id", -1):
             return
         rows = model_rows(ungrouped_clean_sales(self._data.replacing(sales_train=batch)))
-        both = totals.read().union(rows.select("item_id", F.lit(1), TARGET))
-        merged = both.groupBy("item_id").agg(F.sum("n_rows").alias("n_rows"), F.sum("units").alias("units"))
-        totals.replace(merged, batch_id=batch_id)
+        own = rows.groupBy("item_id").agg(F.count("*").alias("n_rows"), F.sum(TARGET).alias("units"))
+        parts = [*log.entry.get("parts", []), log.write(own)]
+        if len(parts) > self.MAX_PARTS:
+            parts = [log.write(self._add_up(log, parts))]
+        log.commit({"batch_id": batch_id, "parts": parts})
 
     def result(self) -> DataFrame:
         """Every item's target encoding."""
-        return with_encoding(self._totals().read(), "n_rows")
+        log = self._log()
+        return with_encoding(materialize(self._add_up(log, log.entry.get("parts", []))), "n_rows")
 
-    def _totals(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/item_totals", self.SCHEMA)
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.folder}/item_totals")
+
+    def _add_up(self, log: CommitLog, parts: list[str]) -> DataFrame:
+        if not parts:
+            return local_frame(self.spark, [], self.SCHEMA)
+        totals = self.spark.read.schema(self.SCHEMA).parquet(*map(log.path, parts))
+        return totals.groupBy("item_id").agg(F.sum("n_rows").alias("n_rows"), F.sum("units").alias("units"))
