@@ -141,8 +141,9 @@ def test_top_items(run):
 def test_price_outliers(run):
     # The quartiles of the nine finite prices are 10 and 14, so the fences stand at 4 and 20.
     prices = [3.99, 4.0, 10.0, 11.0, 12.0, 13.0, 14.0, 20.0, 20.01, None, math.nan, math.inf]
-    priced = [*((1, price) for price in prices), (2, 1000.0), (None, 1e6), *((9, price) for price in (1.0, 1.0, 1.0, 5.0))]
-    assert run(statistics.item_price_outliers, sales_train=numbered(*((None, 0, 10, *each, -1) for each in priced))) == [
+    priced = [*((1, price) for price in prices), (2, 1000.0), (None, 1e6), *[(9, 1.0)] * 3, (9, 5.0)]
+    sales = numbered(*((None, 0, 10, item, price, -1) for item, price in priced))
+    assert run(statistics.item_price_outliers, sales_train=sales) == [
         (1, 1, 3.99, 10.0, 14.0, "low"),
         (9, 1, 20.01, 10.0, 14.0, "high"),
         (18, 9, 5.0, 1.0, 2.0, "high"),
@@ -186,7 +187,8 @@ def test_encoding_backtest(run):
 
 
 def test_time_split_rounds_half_to_even_and_counts_unseen_ids(run):
-    sales = sold((4, 10, 1, 1), (5, 11, 1, 1), (5, 24, 1, 1), (5, 24, 2, 1), (5, 10, 2, 1), (5, 10, 3, 1), (9, 10, 1, -1))
+    held_out = [(5, shop, item, 1) for shop, item in [(11, 1), (24, 1), (24, 2), (10, 2), (10, 3)]]
+    sales = sold((4, 10, 1, 1), *held_out, (9, 10, 1, -1))
     assert run(features.time_holdout_split, sales_train=sales) == [(4, 4, "train", 1, 0, 0), (5, 4, "valid", 5, 2, 3)]
 
 

@@ -76,7 +76,8 @@ def test_upper_case_names_and_windows_line_ends_load_and_stray_files_are_reporte
 
 
 def test_a_missing_feed_empties_its_table_only_on_request(stocked, tmp_path):
-    folder = write_files(tmp_path / "in", {name: lines for name, lines in tiny_chain.FILES.items() if name != "items.csv"})
+    files = {name: lines for name, lines in tiny_chain.FILES.items() if name != "items.csv"}
+    folder = write_files(tmp_path / "in", files)
     with pytest.raises(FileNotFoundError, match="no files of catalog_items"):
         build_database(stocked, folder)
     with pytest.raises(FileNotFoundError, match="no files of catalog_items"):

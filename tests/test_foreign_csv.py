@@ -14,7 +14,12 @@ from tillcast.sources.outputs import publish_csv
 from tillcast.sources.training_files import read_training_files
 
 TRAINING_FILES = {
-    "a.csv": ["date,date_block_num,shop_id,item_id,item_cnt_day", *["2013-01-02,0,10,1,2"] * 2, "", "2013-02-30,1,10,1,2"],
+    "a.csv": [
+        "date,date_block_num,shop_id,item_id,item_cnt_day",
+        *["2013-01-02,0,10,1,2"] * 2,
+        "",
+        "2013-02-30,1,10,1,2",
+    ],
     "more/b.csv": [
         ',item_cnt_day,note,item_id,"shop_id",date_block_num,date\r',
         '0,3.0,"a, b",2,24,33,2015-10-31\r',
@@ -25,7 +30,7 @@ TRAINING_FILES = {
 
 
 def test_training_files_are_read_by_their_own_headers(spark, tmp_path):
-    expected = [(1, date(2013, 1, 2), 0, 10, 1, 2), (2, date(2013, 1, 2), 0, 10, 1, 2), (5, date(2015, 10, 31), 33, 24, 2, 3)]
+    expected = [*((row_no, date(2013, 1, 2), 0, 10, 1, 2) for row_no in (1, 2)), (5, date(2015, 10, 31), 33, 24, 2, 3)]
     files = read_training_files(spark, write_files(tmp_path, TRAINING_FILES))
     assert rows_of(files.rows) == expected
     assert rows_of(files.report) == [("a.csv", 3, 1), ("b.csv", 3, 2)]

@@ -46,7 +46,8 @@ def append_delivery(database: Database, csv_folder: str) -> DataFrame:
     for feed, lines in zip(FEEDS, offered, strict=True):
         stored = database.table(feed.name)
         judged = materialize(check_parents(_check_stored_keys(lines, feed, stored), feed, parents))
-        added |= {feed.name: _like_stored(accepted(judged, feed), stored), quarantine_name(feed): rejected(judged, feed)}
+        added[feed.name] = _like_stored(accepted(judged, feed), stored)
+        added[quarantine_name(feed)] = rejected(judged, feed)
         parents[feed.name] = stored.unionByName(added[feed.name])
         fates[feed.name] = judged.select(F.coalesce("reason", F.lit(STORED))).union(stored.select(F.lit("before")))
         digests.append(file_digests(lines, feed))

@@ -64,13 +64,12 @@ class Database:
 
         Appended rows are written apart, and their files move in beside the table's own after the commit.
         """
-        tables, growing = dict(tables), []
-        for name, rows in (append or {}).items():
-            made_elsewhere = name not in self.log.entry and self.has_table(name)
-            tables[name] = self.table(name).unionByName(rows) if made_elsewhere else rows
-            growing += [name] * (name in self.log.entry)
-        written = self._write_replacements(tables)
-        for name in growing:
+        append = append or {}
+        # A table that was made elsewhere gets no files from this library, so it is taken over whole.
+        foreign = [name for name in append if name not in self.log.entry and self.has_table(name)]
+        taken_over = {name: self.table(name).unionByName(append[name]) for name in foreign}
+        written = self._write_replacements({**tables, **append, **taken_over})
+        for name in append.keys() & self.log.entry.keys():
             stored, new = self.log.entry[name], written[name]
             arriving = {folder: _folders(stored).get(part, folder) for part, folder in _folders(new).items()}
             partitions = {"partitions": new["partitions"] | stored["partitions"]} if "partitions" in stored else {}

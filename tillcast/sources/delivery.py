@@ -139,7 +139,8 @@ def _place_splits(staged: DataFrame) -> DataFrame:
     )
 
     def lines_before(*within: str) -> Column:
-        return F.sum("n_lines").over(Window.partitionBy(*within).orderBy("file_name", "feed", *SPLIT)) - F.col("n_lines")
+        in_order = Window.partitionBy(*within).orderBy("file_name", "feed", *SPLIT)
+        return F.sum("n_lines").over(in_order) - F.col("n_lines")
 
     return splits.withColumns(_origin(F.col("path"))).select(
         "_split",

@@ -52,7 +52,7 @@ class CommitLog:
 
     def superseded(self) -> list[str]:
         """The data folders that the current entry does not name. They can go once no running job reads or writes."""
-        named = {text for text in _values(self.entry) if isinstance(text, str)}
+        named = set(_texts(self.entry))
         in_part = {text.rpartition("/")[0] for text in named}
 
         def unused_in(parent: str) -> Iterator[str]:
@@ -139,9 +139,9 @@ class VersionedTable:
         return self.log.write_partitions(rows.withColumn("part", label), "part")
 
 
-def _values(nested: Any) -> Iterator[Any]:
+def _texts(nested: Any) -> Iterator[str]:
     if isinstance(nested, dict | list):
-        for inner in nested.values() if isinstance(nested, dict) else nested:
-            yield from _values(inner)
-    else:
+        for inner in [*nested, *nested.values()] if isinstance(nested, dict) else nested:
+            yield from _texts(inner)
+    elif isinstance(nested, str):
         yield nested
