@@ -1,12 +1,13 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
-from tillcast.llm import queries
-from tillcast.llm.language_id import LanguageModel, design_codewords, fit_language_model, identify_language
+from tillcast.llm import language_id, queries
+from tillcast.llm.language_id import LanguageModel, Profiles, design_codewords, fit_language_model, identify_language
 from tillcast.session import local_frame
 
 # Nine made-up languages, each with eight letters, of which it shares six with its neighbours.
@@ -56,6 +57,15 @@ def test_decoding_corrects_wrong_bits_and_discounts_unreliable_ones():
     assert LanguageModel(tuple("abcd"), code, reliability, np.zeros(0)).decode(halfway)[0, 1] > 0.9
 
 
+@pytest.mark.parametrize("window", [1, 7, 1000])
+def test_a_profile_counts_every_ngram_once_whatever_the_window(monkeypatch, window):
+    monkeypatch.setattr(language_id, "WINDOW", window)
+    profiles = Profiles.of(pa.array(["Abc, abc! x", "", "é"]))
+    # " abc " has 3 + 4 + 3 + 2 n-grams, and " x " has 1 + 2 + 1.
+    assert profiles.offsets.tolist() == [0, 16, 16, 20]
+    assert sorted(profiles.values[:16] ** 2 * 28) == pytest.approx([1] * 4 + [2] * 12)
+
+
 def test_many_similar_languages_are_told_apart(spark, model):
     assert model.languages == tuple(ALPHABETS)
     texts = [prose(99, 25, letters).upper() for letters in ALPHABETS.values()]

@@ -25,6 +25,8 @@ MAX_EXHAUSTIVE_LANGUAGES = 6
 LONGEST_NGRAM = 4
 BUCKET_BITS = 17
 WORD_GAP = 1
+# Characters that are hashed at once, which bounds the memory that a very long text takes.
+WINDOW = 2**20
 
 EPOCHS = 3
 LEARNING_RATE = 0.5
@@ -42,17 +44,13 @@ class Profiles:
     def of(cls, texts: pa.Array) -> Profiles:
         """Profile lower-cased words with the gaps around them. A text without letters has an empty profile."""
         padded = [f" {text} " for text in texts.to_pylist()]
-        letters = map_characters("".join(padded), lambda char: ord(char.lower()[0]) if char.isalpha() else WORD_GAP)
-        owner = np.repeat(np.arange(len(padded), dtype=np.uint32) << BUCKET_BITS, [len(text) for text in padded])
-        is_letter = letters != WORD_GAP
-        hashes, in_word, keys = np.zeros(len(letters) + 1, np.uint32), is_letter, []
-        for last in range(LONGEST_NGRAM):
-            hashes = (hashes[:-1] ^ letters[last:]) * np.uint32(0x9E3779B1)
-            if last:
-                in_word = in_word[:-1] | is_letter[1:] if last == 1 else in_word[:-1] & is_letter[last - 1 : -1]
-            keys.append((owner[last:] | hashes >> (32 - BUCKET_BITS))[in_word])
-        distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
-        text_no = (distinct >> BUCKET_BITS).astype(np.intp)
+        joined, starts = "".join(padded), offsets_of([len(text) for text in padded])
+        windows = [_count_ngrams(joined, starts, first) for first in range(0, len(joined), WINDOW)]
+        distinct, counts = np.hstack(windows)
+        if len(windows) > 1:
+            distinct, places = np.unique(distinct, return_inverse=True)
+            counts = np.bincount(places, counts)
+        text_no = distinct >> BUCKET_BITS
         values = np.sqrt(counts / np.bincount(text_no, counts)[text_no]).astype(np.float32)
         buckets = (distinct & (2**BUCKET_BITS - 1)).astype(np.int32)
         return cls(offsets_of(np.bincount(text_no, minlength=len(padded))), buckets, values)
@@ -135,6 +133,25 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     return annotate(docs, whole_text(text), predict, "lang_pred string, score double, ambiguous boolean")
 
 
+def _count_ngrams(joined: str, text_starts: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of text number and bucket, and their counts, for the n-grams that start in the window from ``first``.
+
+    An n-gram lies within one word, but for a gap at either end.
+    """
+    seen = joined[first : first + WINDOW + LONGEST_NGRAM - 1]
+    letters = map_characters(seen, lambda char: ord(char.lower()[0]) if char.isalpha() else WORD_GAP)
+    lengths = np.diff(np.clip(text_starts - first, 0, len(seen)))
+    owner = np.repeat(np.arange(len(lengths), dtype=np.uint32) << BUCKET_BITS, lengths)
+    is_letter = letters != WORD_GAP
+    hashes, in_word, keys = np.zeros(len(letters) + 1, np.uint32), is_letter, []
+    for last in range(LONGEST_NGRAM):
+        hashes = (hashes[:-1] ^ letters[last:]) * np.uint32(0x9E3779B1)
+        if last:
+            in_word = in_word[:-1] | is_letter[1:] if last == 1 else in_word[:-1] & is_letter[last - 1 : -1]
+        keys.append((owner[last:] | hashes >> (32 - BUCKET_BITS))[:WINDOW][in_word[:WINDOW]])
+    return np.unique(np.concatenate(keys), return_counts=True)
+
+
 def _profiled_sample(labelled: DataFrame, text: str, label: str, max_rows: int, seed: int) -> pa.Table:
     """Labels and profiles of the training rows, in a shuffled order."""
     rows = labelled.select(whole_text(text).alias("text"), F.col(label).cast("string").alias("label"))
