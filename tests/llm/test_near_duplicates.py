@@ -34,7 +34,7 @@ def test_merged_sketches_equal_the_sketch_of_the_union():
     assert parts[0].all() and not parts[3].any()
 
 
-@pytest.mark.parametrize(("n_first", "n_second", "n_common"), [(9, 9, 8), (500, 400, 400), (3000, 1000, 500), (5, 5, 0)])
+@pytest.mark.parametrize("n_first, n_second, n_common", [(9, 9, 8), (500, 400, 400), (3000, 1000, 500), (5, 5, 0)])
 def test_the_estimate_is_unbiased_and_at_least_as_sharp_as_minhash(n_first, n_second, n_common):
     pools = [elements(seed, n_first + n_second - n_common) for seed in range(200)]
     first, second = (sketches_of(*(pool[part] for pool in pools)) for part in (slice(n_first), slice(-n_second, None)))

@@ -38,8 +38,9 @@ def test_all_but_the_last_stage_pass_rows_on_unchanged(after, corpus):
 
 def test_the_filters_keep_clean_documents_and_drop_junk(after, corpus, quality):
     assert len(after["language_id"]) > 0.99 * len(corpus)
-    kept, counts = {row.doc_id for row in after["quality_rules"]}, {key: rule_counts(corpus[key].text) for key in quality}
-    clean = {key for key, (n_words, *_, n_repeats) in counts.items() if quality[key] and n_words >= max(10, 5 * n_repeats)}
+    kept = {row.doc_id for row in after["quality_rules"]}
+    counts = {key: rule_counts(corpus[key].text) for key in quality if quality[key]}
+    clean = {key for key, (n_words, *_, n_repeats) in counts.items() if n_words >= max(10, 5 * n_repeats)}
     assert len(clean & kept) > 0.99 * len(clean)
     assert sum(not quality[key] for key in kept & quality.keys()) <= 1
 
@@ -61,10 +62,12 @@ def test_the_mix_drops_and_repeats_documents_and_all_of_it_is_encoded(after):
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     rows = [(100 + key, text, "xx", "web") for key, text in enumerate(ODD_TEXTS)]
     rows += [(1, prose(1, 200), "xx", "web")] * 2 + [(2, edit(prose(1, 200), 0, 1), "xx", "web")]
-    rows += [(3, prose(3, 50), None, None), (None, prose(4, 50), "xx", "web"), (5, prose(5, 100_000, "abcd"), "xx", "a")]
+    rows += [(3, prose(3, 50), None, None), (None, prose(4, 50), "xx", "web")]
+    rows += [(5, prose(5, 100_000, "abcd"), "xx", "a")]
     result = run_on(spark, tmp_path, rows)
     assert Counter(row.doc_id for row in result) == {1: 4, 3: 2, 5: 2}
-    assert all(row.n_tokens == len(row.token_ids) > 0 and {row[name] for name in CLASHING} == {"mine"} for row in result)
+    assert all(row.n_tokens == len(row.token_ids) > 0 for row in result)
+    assert {row[name] for row in result for name in CLASHING} == {"mine"}
 
 
 def test_no_documents(spark, tmp_path):

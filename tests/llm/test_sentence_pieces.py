@@ -39,18 +39,19 @@ def test_the_sample_equals_the_library(spark, corpus_folder, corpus, library):
     assert plan_of(result).count("ArrowEvalPython") == 1
     encoded = {key: library.encode(row.text) for key, row in corpus.items()}
     assert by_id(result) == {
-        key: (key, len(ids), sha256(",".join(map(str, ids))), sha256(library.decode(ids))) for key, ids in encoded.items()
+        key: (key, len(ids), sha256(",".join(map(str, ids))), sha256(library.decode(ids)))
+        for key, ids in encoded.items()
     }
 
 
 def test_encoding_equals_the_library_on_hard_texts(vocabulary, library):
     chance = random.Random(0)
-    awkward = [" ", "  ", "▁", "\n", "\r", "\t", "<s>", "<unk>", "<0x41>", "\x00", "😀", "\U0010ffff", "�", "a", "=", "-"]
+    awkward = [*" ▁\n\r\t\x00😀\U0010ffff�a=-", "  ", "<s>", "<unk>", "<0x41>"]
     texts = [
         *vocabulary.pieces,
         *("".join(chance.choices(vocabulary.pieces, k=6)).replace(" ", "") for _ in range(3000)),
         *("".join(chance.choices(awkward, k=chance.randint(1, 20))) for _ in range(3000)),
-        *(unit * n + end for unit in (" ", "a", "-", "=", "ab", "*") for n in range(1, 70) for end in ("", "the", "\n")),
+        *(unit * n + end for unit in (*" a-=*", "ab") for n in range(1, 70) for end in ("", "the", "\n")),
     ]
     ids = PieceEncoder(vocabulary).encode(pa.array(texts))
     assert ids.to_pylist() == library.encode(texts)
@@ -59,7 +60,7 @@ def test_encoding_equals_the_library_on_hard_texts(vocabulary, library):
 
 def test_decoding_equals_the_library_on_ids_that_no_text_gives(vocabulary, library):
     chance = random.Random(0)
-    pieces = ["<unk>", "<s>", "</s>", "▁", "▁▁", "▁the", "a", "<0x20>", "<0xE2>", "<0x96>", "<0x81>", "<0xC3>", "<0xFF>"]
+    pieces = "<unk> <s> </s> ▁ ▁▁ ▁the a <0x20> <0xE2> <0x96> <0x81> <0xC3> <0xFF>".split()
     lists = [library.piece_to_id(chance.choices(pieces, k=chance.randint(1, 8))) for _ in range(5000)]
     assert PieceDecoder(vocabulary).decode(pa.array(lists)) == library.decode(lists)
 

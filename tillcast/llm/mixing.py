@@ -5,7 +5,8 @@ asks, and the stream is cut into blocks. Van der Corput points, mapped through t
 each slot of the mix a source, and a source's n-th slot gets its n-th block. So every source gets its target to the
 word, and every stretch of the mix holds the sources in nearly their final shares.
 
-Everything is column arithmetic, joins and windows. No window spans a source's documents or slots.
+Everything is column arithmetic, joins and windows. No window spans a source's documents or slots; only the table
+of sources, with one row each, is ordered as a whole.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def set_targets(sized: DataFrame, weights: DataFrame, scale: float = 1.0, max_ep
     sources = stacked.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight")
     )
-    sources = sources.where(F.col("source_size").isNotNull()).withColumn("cap", F.col("source_size") * float(max_epochs))
+    sources = sources.dropna(subset="source_size").withColumn("cap", F.col("source_size") * float(max_epochs))
 
     # Sources fill up in the order of cap over weight. Supposing that those before some source are full gives a
     # number of words per unit of weight that is never too high, and the right supposition gives the highest.

@@ -109,7 +109,8 @@ def write_shards(
         pieces = _cut_at_sequences(runs.join(broadcast_if_small(starts), "run").select("start", "tokens"), layout)
         shard = F.expr(f"CAST(slot DIV {layout.sequences_per_shard} AS INT)")
         ranges = pieces.repartitionById(max(layout.n_shards, 1), shard).sortWithinPartitions("slot", "start")
-        _join_records(ranges, layout).write.text(folder, compression="none", lineSep="\n" * layout.id_bytes)
+        writer = _join_records(ranges, layout).write.option("maxRecordsPerFile", 0)
+        writer.text(folder, compression="none", lineSep="\n" * layout.id_bytes)
     filesystem.write_text(spark, f"{folder}/{LAYOUT_FILE}", json.dumps(asdict(layout)))
     return layout
 
