@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterable, Mapping
 from functools import partial
@@ -139,21 +140,34 @@ class Database:
         for name, stored in tables.items():
             self._move_in(stored.get("arriving", {}))
             table = self._qualified(name)
-            create = f"CREATE TABLE {table} ({stored['columns']}) USING parquet"
-            if key := stored.get("partition_by"):
-                if self.has_table(name) and self.spark.catalog.getTable(table).tableType == "EXTERNAL":
-                    self.spark.sql(f"DROP TABLE {table}")
-                self.spark.sql(f"{create} PARTITIONED BY ({key}) LOCATION {self._literal('data')}")
-                partitions = [
-                    f"PARTITION ({key} = {part.replace(NULL_FOLDER_VALUE, 'null')}) LOCATION {self._literal(folder)}"
-                    for part, folder in stored["partitions"].items()
-                ]
-                if partitions:
-                    self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
+            if "partitions" in stored:
+                self._register_partitions(name, stored)
             elif self.has_table(name):
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {self._literal(stored['folder'])}")
             else:
-                self.spark.sql(f"{create} LOCATION {self._literal(stored['folder'])}")
+                location = self._literal(stored["folder"])
+                self.spark.sql(f"CREATE TABLE {table} ({stored['columns']}) USING parquet LOCATION {location}")
+
+    def _register_partitions(self, name: str, stored: Stored) -> None:
+        """Declare the table anew, unless its comment shows that the catalog has these partitions already."""
+        table, key = self._qualified(name), stored["partition_by"]
+        partitions = " ".join(
+            f"PARTITION ({key} = {part.replace(NULL_FOLDER_VALUE, 'null')}) LOCATION {self._literal(folder)}"
+            for part, folder in stored["partitions"].items()
+        )
+        comment = hashlib.sha256(partitions.encode()).hexdigest()
+        if self.has_table(name):
+            declared = self.spark.catalog.getTable(table)
+            if declared.description == comment:
+                return self.spark.catalog.refreshTable(table)
+            # Dropping a managed table would delete its files; it is left to make the next statement fail.
+            if declared.tableType == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {table}")
+        layout = f"({stored['columns']}) USING parquet PARTITIONED BY ({key})"
+        self.spark.sql(f"CREATE TABLE {table} {layout} LOCATION {self._literal('data')}")
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {table} ADD {partitions}")
+        self.spark.sql(f"COMMENT ON TABLE {table} IS '{comment}'")
 
     def _move_in(self, arriving: Mapping[str, str]) -> None:
         """Move appended files to their table's folders. After a stop, this goes on with those that are left."""
