@@ -4,7 +4,7 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, words_of
-from tillcast.llm import memo
+from tillcast.llm import kernels, memo
 from tillcast.llm.kernels import CHUNK_ROWS, CHUNK_SIZE, Parts, annotate, chunks, sums_by_stretch, whole_text
 
 
@@ -32,6 +32,14 @@ def test_bytes_that_are_not_utf8_reach_a_kernel_as_replacement_characters(spark)
     assert annotated.first().asDict() == {"text": "A\N{REPLACEMENT CHARACTER}B", "_": 7}
 
 
+def test_a_batch_limit_is_set_only_where_the_session_has_none(spark):
+    fresh, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(kernels.BATCH_BYTES_SETTING, "1000")
+    for session, expected in ((fresh, kernels.BATCH_BYTES), (tuned, 1000)):
+        kernels.use_small_batches(session)
+        assert session.conf.get(kernels.BATCH_BYTES_SETTING) == str(expected)
+
+
 def test_a_memo_stays_bounded(monkeypatch):
     monkeypatch.setattr(memo, "MAX_ENTRIES", 3)
     lengths = memo.Memo(len)

@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 CHUNK_SIZE = 2**19
 CHUNK_ROWS = 2**10
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 * 2**20
+
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 
 T = TypeVar("T")
@@ -44,11 +47,22 @@ def chunks(values: pa.Array) -> Iterator[slice]:
         start = stop
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the bytes that go to Python at once, unless the session has a limit of its own.
+
+    Spark's default suits narrow rows. Of documents it lets through dozens of megabytes, which both the JVM and the
+    worker buffer several times, outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def annotate(rows: DataFrame, value: Column, kernel: Kernel, fields: str) -> DataFrame:
     """Add the columns that ``kernel`` computes from chunks of ``value``, replacing any of the same names.
 
     Only ``value`` travels to Python, and nothing is shuffled.
     """
+    use_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     layout = list(to_arrow_type(schema))
 

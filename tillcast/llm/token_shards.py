@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.feistel import FeistelPermutation
-from tillcast.llm.kernels import chunks, offsets_of, once_per_worker, whole_text
+from tillcast.llm.kernels import chunks, offsets_of, once_per_worker, use_small_batches, whole_text
 from tillcast.operators.joins import broadcast_if_small
 from tillcast.operators.ordering import with_running_total
 from tillcast.sources import filesystem
@@ -99,6 +99,7 @@ def write_shards(
     spark = docs.sparkSession
     if filesystem.exists(spark, folder):
         raise FileExistsError(folder)
+    use_small_batches(spark)
     with scratch_scope():
         rows = docs.select(F.col(key).cast("long").alias("id"), whole_text(text).alias("text"))
         runs = _tokenize_runs(rows, encoder, shard_format)
