@@ -162,16 +162,16 @@ def _profiled_sample(labelled: DataFrame, text: str, label: str, max_rows: int,
     rates = [(name, max_rows / len(counts) / count) for name, count in counts]
     rates = local_frame(labelled.sparkSession, rates, "label string, rate double")
     draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(2**52)) / 2**52
-    picked = rows.join(F.broadcast(rates), "label").where(draw < F.col("rate")).select("label", "text").distinct()
-    picked = picked.withColumn("turn", F.xxhash64("text", "label")).orderBy("turn").limit(max_rows)
+    picked = rows.join(F.broadcast(rates), "label").where(draw < F.col("rate")).select("label", "text")
+    picked = picked.where(F.col("text").rlike(r"\p{L}")).distinct()
 
     def profile(texts: pa.Array) -> dict:
         found = Profiles.of(texts)
         return {name: pa.ListArray.from_arrays(found.offsets, getattr(found, name)) for name in ("buckets", "values")}
 
     profiled = annotate(picked, F.col("text"), profile, "buckets array<int>, values array<float>")
-    sample = profiled.drop("text").toArrow().sort_by("turn")
-    return sample.filter(sample["buckets"].combine_chunks().value_lengths().to_numpy() > 0)
+    shuffled = profiled.select(F.xxhash64("text", "label").alias("turn"), "label", "buckets", "values")
+    return shuffled.orderBy("turn").limit(max_rows).toArrow()
 
 
 def _train_bits(profiles: Profiles, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
