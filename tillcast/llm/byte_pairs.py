@@ -4,21 +4,25 @@ from __future__ import annotations
 
 import base64
 import re
-from array import array
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
-from tillcast.llm.memo import Memo, encode_by_words
+from tillcast.llm.kernels import offsets_of
 
-# The split pattern that the rank files were made for, and the characters that it takes for white space.
+# The split pattern that the rank files were made for, and the code points that it takes for white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
-# No match of that pattern reaches from a word into the white space after it, so words are encoded one by one.
-SPACED_WORD = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++|[{WHITE_SPACE}]++")
+# The pattern's lookahead forces all matching onto a slow engine, only to leave the last of several spaces to the
+# word after them. Cutting texts there beforehand gives the same tokens without it.
+PLAIN_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)|", "")
+SEVERAL_SPACES = re.compile(f"[{''.join(map(chr, SPACES))}]{{2,}}")
 
 
 class BytePairEncoder:
@@ -28,14 +32,17 @@ class BytePairEncoder:
         entries = map(bytes.split, Path(rank_file).read_bytes().splitlines())
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self.n_ids = max(self._ranks.values()) + 1
-        self._word_ids = Memo(self._encode_word)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return encode_by_words(map(SPACED_WORD.findall, texts.to_pylist()), self._word_ids)
+        needs_cuts = pc.match_substring_regex(texts, SEVERAL_SPACES.pattern)
+        encoded = list(map(self._encode_text, texts.to_pylist(), needs_cuts.to_pylist()))
+        return pa.ListArray.from_arrays(offsets_of(list(map(len, encoded))), np.concatenate(encoded).astype(np.int32))
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding("ranks", pat_str=PLAIN_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
 
-    def _encode_word(self, word: str) -> bytes:
-        return array("i", self._encoding.encode_ordinary(word)).tobytes()
+    def _encode_text(self, text: str, needs_cuts: bool) -> np.ndarray:
+        cuts = [run.end() - 1 for run in SEVERAL_SPACES.finditer(text) if run.end() < len(text)] if needs_cuts else []
+        parts = (text[start:stop] for start, stop in pairwise([0, *cuts, len(text)]))
+        return np.concatenate([self._encoding.encode_to_numpy(part, disallowed_special=()) for part in parts])
