@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.expressions import per_key
 from tillcast.sources.scratch import materialize, new_scratch
 
 
@@ -27,14 +28,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours on to its least neighbour, if that is smaller than itself."""
-    least = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    handed_on = edges.join(least, F.col("low") == F.col("node"), "left")
+    handed_on = edges.join(per_key(edges, "high", F.min("low")).toDF("low", "least"), "low", "left")
     return handed_on.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node keeps the link to its least neighbour, and links its other smaller neighbours to that one."""
-    joined = edges.join(edges.groupBy("high").agg(F.min("low").alias("least")), "high")
+    joined = edges.join(per_key(edges, "high", F.min("low").alias("least")), "high")
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 

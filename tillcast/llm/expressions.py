@@ -1,10 +1,10 @@
-"""Column expressions shared by the operators that run wholly inside Spark's JVM."""
+"""DataFrame and column idioms that several operators share."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,3 +18,12 @@ def words(text: Column, pattern: str = WORD) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, where a lambda would compute it again for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def per_key(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """One row of figures per key, for joining back to rows among which a key may be hot.
+
+    Spark splits a hot key's partition only if both sides of a join come straight from a shuffle. Returning the key
+    as a figure hides that the result is partitioned by it already, so it is shuffled anew.
+    """
+    return rows.groupBy(F.col(key).alias("_group")).agg(F.min(key).alias(key), *figures).drop("_group")

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.components import connected_components
+from tillcast.llm.expressions import per_key
 from tillcast.llm.kernels import GOLDEN_GAMMA, Parts, annotate, offsets_of, scramble, whole_text
 from tillcast.llm.set_sketch import N_REGISTERS, REGISTER, estimate_jaccard, sketch_sets
 from tillcast.operators.joins import broadcast_if_small
@@ -143,7 +144,7 @@ def _sketch(rows: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _exact_copies(sketches: DataFrame) -> DataFrame:
     """Each document whose text also stands under a smaller id, with the least such id as its ``partner``."""
-    firsts = sketches.groupBy("digest").agg(F.min("id").alias("partner"), F.count("*").alias("n")).where("n > 1")
+    firsts = per_key(sketches, "digest", F.min("id").alias("partner"), F.count("*").alias("n")).where("n > 1")
     return sketches.join(firsts, "digest").where("id <> partner").select("id", "digest", "partner")
 
 
@@ -181,16 +182,12 @@ def _most_central(member: str) -> Column:
     return F.min(F.struct(-F.col("centrality"), member))[member]
 
 
-def _n_blocks(weight: Column) -> Column:
-    return F.ceil(F.sum(weight) / BLOCK_WEIGHT)
-
-
 def _tiles_around_centres(members: DataFrame, centrality: DataFrame) -> DataFrame:
     """Tiles of one centre and a block of the documents that meet it in some bucket."""
-    centres = members.join(centrality, "id").groupBy("bucket").agg(_most_central("id").alias("centre"))
+    centres = per_key(members.join(centrality, "id"), "bucket", _most_central("id").alias("centre"))
     spokes = members.join(centres, "bucket").where("id <> centre").select("centre", "id", "weight")
     spokes = materialize(spokes.distinct())
-    hubs = spokes.groupBy("centre").agg(_n_blocks(F.col("weight")).alias("n_blocks"))
+    hubs = per_key(spokes, "centre", F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("n_blocks"))
     outer = spokes.join(hubs, "centre").selectExpr("centre", "pmod(xxhash64(id), n_blocks) AS block", "id")
     inner = hubs.selectExpr("centre", "explode(sequence(0, n_blocks - 1)) AS block", "centre AS id")
     return outer.union(inner).selectExpr(
@@ -206,7 +203,9 @@ def _tiles_between_clusters(members: DataFrame) -> DataFrame:
     """
     clusters = members.groupBy("bucket", "cluster").agg(F.sum("weight").alias("weight"))
     largest = F.max(F.struct("weight", "cluster"))
-    buckets = clusters.groupBy("bucket").agg(
+    buckets = per_key(
+        clusters,
+        "bucket",
         largest["cluster"].alias("major"),
         F.ceil(largest["weight"] / BLOCK_WEIGHT).alias("n_major"),
         F.ceil((F.sum("weight") - largest["weight"]) / BLOCK_WEIGHT).alias("n_minor"),
