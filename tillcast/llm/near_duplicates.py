@@ -18,6 +18,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -60,12 +61,16 @@ class Likeness:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
 
-    @property
+    @cached_property
     def band_registers(self) -> int:
         """The widest band, and so the fewest chance meetings, that keeps to ``MAX_MISS_CHANCE``."""
         misses = {width: (1 - self.threshold**width) ** (N_REGISTERS // width) for width in range(1, N_REGISTERS + 1)}
         return max((width for width, chance in misses.items() if chance <= MAX_MISS_CHANCE), default=1)
 
+    @property
+    def n_bands(self) -> int:
+        return N_REGISTERS // self.band_registers
+
     @property
     def least_estimate(self) -> float:
         return self.threshold - ESTIMATE_MARGIN * math.sqrt(self.threshold * (1 - self.threshold) / N_REGISTERS) - 1e-3
@@ -169,11 +174,11 @@ def _near_links(sketches: DataFrame, rows: DataFrame, likeness: Likeness) -> Dat
 
 
 def _shared_buckets(sketches: DataFrame, likeness: Likeness) -> DataFrame:
-    """``bucket``, its ``size``, and ``id`` and ``weight`` of each member, for the buckets with several members."""
+    """``bucket``, its ``band`` and ``size``, and each member's ``id`` and ``weight``, where there are several."""
     width = likeness.band_registers * REGISTER.itemsize
-    starts = F.sequence(F.lit(1), F.lit(N_REGISTERS * REGISTER.itemsize - width + 1), F.lit(width))
-    bucket = F.xxhash64("start", F.substring("registers", F.col("start"), width)).alias("bucket")
-    banded = sketches.withColumn("start", F.explode(starts)).select(bucket, "id", "weight")
+    bands = F.explode(F.sequence(F.lit(0), F.lit(likeness.n_bands - 1)))
+    bucket = F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, width)).alias("bucket")
+    banded = sketches.withColumn("band", bands).select(bucket, "band", "id", "weight")
     shared = materialize(banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     return materialize(banded.join(broadcast_if_small(shared), "bucket"))
 
@@ -190,9 +195,8 @@ def _tiles_around_centres(members: DataFrame, centrality: DataFrame) -> DataFram
     hubs = per_key(spokes, "centre", F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("n_blocks"))
     outer = spokes.join(hubs, "centre").selectExpr("centre", "pmod(xxhash64(id), n_blocks) AS block", "id")
     inner = hubs.selectExpr("centre", "explode(sequence(0, n_blocks - 1)) AS block", "centre AS id")
-    return outer.union(inner).selectExpr(
-        "xxhash64(centre, block) AS tile", "id", "id AS cluster", "id <> centre AS on_left", "id = centre AS on_right"
-    )
+    sides = ["id <> centre AS on_left", "id = centre AS on_right"]
+    return outer.union(inner).selectExpr("xxhash64(centre, block) AS tile", "0 AS band", "id", "id AS cluster", *sides)
 
 
 def _tiles_between_clusters(members: DataFrame) -> DataFrame:
@@ -216,6 +220,7 @@ def _tiles_between_clusters(members: DataFrame) -> DataFrame:
     placed = members.join(buckets.where("n_minor > 0"), "bucket").withColumn("block", own_block)
     return placed.withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1))).selectExpr(
         "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
+        "band",
         "id",
         "cluster",
         "block <= other AS on_left",
@@ -249,16 +254,21 @@ _DOUBTS = "tile long, id long, cluster long, partners array<long>"
 
 
 def _estimate(tiles: pa.RecordBatch, likeness: Likeness) -> pa.RecordBatch:
-    """The documents in pairs that the sketches cannot rule out. The left one of a pair lists the right one."""
-    ids, sizes = tiles["id"].to_numpy(), tiles["n_shingles"].to_numpy()
+    """The documents in pairs that the sketches cannot rule out. The left one of a pair lists the right one.
+
+    A pair that also shares a bucket of an earlier ``band`` than the tile's is left to that bucket.
+    """
+    ids, sizes, bands = (tiles[name].to_numpy() for name in ("id", "n_shingles", "band"))
     sketches = np.frombuffer(b"".join(tiles["registers"].to_pylist()), REGISTER).reshape(-1, N_REGISTERS)
-    pairs = _meetings(tiles)
-    is_open = np.zeros(pairs.shape[1], bool)
-    for start in range(0, len(is_open), PAIRS_PER_STEP):
-        left, right = pairs[:, start : start + PAIRS_PER_STEP]
-        estimates = estimate_jaccard(sketches[left], sketches[right], sizes[left], sizes[right])
-        is_open[start : start + PAIRS_PER_STEP] = estimates >= likeness.least_estimate
-    left, right = pairs[:, is_open]
+    banded = sketches[:, : likeness.n_bands * likeness.band_registers].reshape(len(ids), likeness.n_bands, -1)
+
+    def still_open(pairs: np.ndarray) -> np.ndarray:
+        first_shared = np.equal(*banded[pairs]).all(axis=2).argmax(axis=1)
+        due = pairs[:, first_shared >= bands[pairs[0]]]
+        return due[:, estimate_jaccard(*sketches[due], *sizes[due]) >= likeness.least_estimate]
+
+    met = _meetings(tiles)
+    left, right = np.hstack([still_open(pairs) for pairs in np.array_split(met, 1 + len(met.T) // PAIRS_PER_STEP, 1)])
     partners = pa.ListArray.from_arrays(offsets_of(np.bincount(left, minlength=len(ids))), ids[right])
     return tiles.select(["tile", "id", "cluster"]).append_column("partners", partners).take(np.union1d(left, right))
 
