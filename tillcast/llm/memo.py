@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillcast.llm.kernels import offsets_of
 
-MAX_ENTRIES = 2**19
+MAX_ENTRIES = 170_000
 MAX_KEY_LENGTH = 48
 
 
 class Memo(dict):
     """``memo[text]`` is ``compute(text)``. A hit costs one dictionary lookup, and the memory held is bounded.
 
-    Long keys are not kept, and a full memo starts afresh; the frequent keys are back at once.
+    Long keys are not kept. A full memo forgets its later half, since frequent keys tend to come early.
     """
 
     def __init__(self, compute: Callable[[str], object]) -> None:
@@ -26,13 +28,35 @@ class Memo(dict):
         value = self._compute(key)
         if len(key) <= MAX_KEY_LENGTH:
             if len(self) >= MAX_ENTRIES:
+                early = list(islice(self.items(), MAX_ENTRIES // 2))
                 self.clear()
+                self.update(early)
             self[key] = value
         return value
 
 
-def encode_by_words(texts: Iterable[list[str]], word_ids: Memo) -> pa.ListArray:
-    """The token ids of texts that are given as words, from a memo of each word's ids as packed 32-bit integers."""
-    packed = [b"".join(map(word_ids.__getitem__, words)) for words in texts]
-    ids = np.frombuffer(b"".join(packed), np.int32)
-    return pa.ListArray.from_arrays(offsets_of([len(text) // ids.itemsize for text in packed]), ids)
+def encode_by_words(texts: pa.Array, word_ids: Memo, breaks: bytes) -> pa.ListArray:
+    """The token ids of texts, from a memo of each word's ids as packed 32-bit integers.
+
+    For tokenizers whose tokens never reach from a word into one of the ``breaks`` after it. Only a chunk's
+    distinct words pass through Python.
+    """
+    encoded = texts.cast(pa.binary()).to_pylist()
+    content, text_starts = np.frombuffer(b"".join(encoded), np.uint8), offsets_of(list(map(len, encoded)))
+    starts = _word_starts(content, text_starts, breaks)
+    words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(content))
+    coded = words.dictionary_encode()
+    known = map(word_ids.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))
+    packed = pa.array(list(known), pa.binary()).take(coded.indices)
+    id_starts = offsets_of(pc.binary_length(packed).to_numpy() // 4)
+    ids = np.frombuffer(packed.buffers()[2] or b"", np.int32, id_starts[-1])
+    return pa.ListArray.from_arrays(id_starts[np.searchsorted(starts, text_starts)], ids)
+
+
+def _word_starts(content: np.ndarray, text_starts: np.ndarray, breaks: bytes) -> np.ndarray:
+    """Where texts start, and where a run of breaks does."""
+    is_break = np.logical_or.reduce([content == byte for byte in breaks])
+    is_start = np.zeros(len(content) + 1, bool)
+    is_start[1:-1] = is_break[1:] & ~is_break[:-1]
+    is_start[text_starts] = True
+    return np.flatnonzero(is_start)

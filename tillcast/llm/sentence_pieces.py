@@ -24,8 +24,6 @@ from tillcast.llm.kernels import annotate, offsets_of, once_per_worker, whole_te
 from tillcast.llm.memo import Memo, encode_by_words
 from tillcast.llm.piece_vocabulary import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceVocabulary
 
-# No piece reaches from one word into the spaces before the next, so words are encoded one by one.
-SPACED_WORD = re.compile(" *+[^ ]++| ++")
 ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 NO_MERGE = float("-inf")
 
@@ -36,6 +34,7 @@ class PieceEncoder:
         self._ids = vocabulary.ids_of(NORMAL)
         self._scores = {piece: vocabulary.scores[number] for piece, number in self._ids.items()}
         self._byte_ids = [number for _, number in sorted(vocabulary.ids_of(BYTE).items())]
+        self._breaks = b" " if any("\n" in piece[1:] for piece in self._ids) else b" \n"
         self._matcher = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for piece in self._ids:
             if self._merge(piece) == [piece]:
@@ -45,8 +44,8 @@ class PieceEncoder:
         self._word_ids = Memo(self._encode_word)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        spaced = (text and self._prefix + text.replace(SPACE_MARK, " ") for text in texts.to_pylist())
-        return encode_by_words(map(SPACED_WORD.findall, spaced), self._word_ids)
+        spaced = [text and self._prefix + text.replace(SPACE_MARK, " ") for text in texts.to_pylist()]
+        return encode_by_words(pa.array(spaced, pa.string()), self._word_ids, self._breaks)
 
     def _encode_word(self, word: str) -> bytes:
         ids = array("i")
