@@ -41,7 +41,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by sharing 80% of their five-word shingles, keep the one with the least id.
 
-    Documents without words or without an id are linked with nothing and stay. Kept rows are unchanged.
+    Documents without words or without an id are linked with nothing and stay. Rows that repeat an id share
+    its fate, and kept rows are unchanged.
     """
     return drop_near_duplicates(docs)
 
@@ -49,7 +50,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document, whole and unchanged, as often as the mix takes it: never, once or twice.
 
-    Null is a source of its own. Documents without words or without an id are never taken.
+    Null is a source of its own. Documents without words or without an id are never taken. Rows that repeat an
+    id are each returned for every epoch that takes any of them.
     """
     return repeat_as_mixed(docs, cyclic_mix(docs))
 
