@@ -35,6 +35,14 @@ from tillcast.sources.scratch import new_scratch, scratch_scope
 LAYOUT_FILE = "_layout.json"
 RECORDS_PER_BATCH = 256
 
+# Runs of tokens are large values. Small row groups keep the batches in which they are read again small.
+RUN_TABLE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 5,
+    "parquet.block.size": 2**22,
+    "parquet.page.size.row.check.min": 1,
+}
+
 
 class Encoder(Protocol):
     def encode(self, texts: pa.Array) -> pa.ListArray: ...
@@ -173,10 +181,8 @@ def _tokenize_runs(docs: DataFrame, encoder: Encoder, shard_format: ShardFormat)
 
     runs = docs.mapInArrow(tokenize, "first_id long, n_tokens long, tokens binary")
     runs = runs.withColumns({"digest": F.xxhash64("tokens"), "run": F.monotonically_increasing_id()})
-    # Runs are large values. Small row groups keep the batches in which they are read again small.
-    options = {"compression": "zstd", "parquet.block.size": 2**22, "parquet.page.size.row.check.min": 1}
     path = f"{new_scratch(spark, 'tokens').path}/runs"
-    runs.write.options(**options).parquet(path)
+    runs.write.options(**RUN_TABLE_OPTIONS).parquet(path)
     return spark.read.schema(runs.schema).parquet(path)
 
 
@@ -187,7 +193,7 @@ def _cut_at_sequences(runs: DataFrame, layout: ShardLayout) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length, compress = layout.sequence_length, zstandard.ZstdCompressor(level=1).compress
+        length, compress = layout.sequence_length, zstandard.ZstdCompressor(level=2).compress
         for start, packed in (pair for batch in batches for pair in zip(batch[0].to_pylist(), batch[1], strict=True)):
             tokens = np.frombuffer(packed.as_buffer(), layout.id_type)
             numbers = np.arange(start // length, (start + len(tokens) - 1) // length + 1)
