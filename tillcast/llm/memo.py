@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import islice
+from collections.abc import Callable, Iterable
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +35,25 @@ class Memo(dict):
         return value
 
 
-def encode_by_words(texts: pa.Array, word_ids: Memo, breaks: bytes) -> pa.ListArray:
+def safe_cuts(tokens: Iterable[str]) -> np.ndarray:
+    """For every two bytes, whether a character ends between them and no token holds them side by side."""
+    is_cut = np.tile(np.arange(256) >> 6 != 0b10, (256, 1))
+    for pair in {pair for token in tokens for pair in pairwise(token.encode())}:
+        is_cut[pair] = False
+    return is_cut
+
+
+def encode_by_words(texts: pa.Array, word_ids: Memo, is_cut: np.ndarray) -> pa.ListArray:
     """The token ids of texts, from a memo of each word's ids as packed 32-bit integers.
 
-    For tokenizers whose tokens never reach from a word into one of the ``breaks`` after it. Only a chunk's
-    distinct words pass through Python.
+    A word here is what lies between two ``safe_cuts``. Only a chunk's distinct words pass through Python.
     """
     encoded = texts.cast(pa.binary()).to_pylist()
     content, text_starts = np.frombuffer(b"".join(encoded), np.uint8), offsets_of(list(map(len, encoded)))
-    starts = _word_starts(content, text_starts, breaks)
+    is_start = np.zeros(len(content) + 1, bool)
+    is_start[1:-1] = is_cut.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+    is_start[text_starts] = True
+    starts = np.flatnonzero(is_start)
     words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(content))
     coded = words.dictionary_encode()
     known = map(word_ids.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))
@@ -51,12 +61,3 @@ def encode_by_words(texts: pa.Array, word_ids: Memo, breaks: bytes) -> pa.ListAr
     id_starts = offsets_of(pc.binary_length(packed).to_numpy() // 4)
     ids = np.frombuffer(packed.buffers()[2] or b"", np.int32, id_starts[-1])
     return pa.ListArray.from_arrays(id_starts[np.searchsorted(starts, text_starts)], ids)
-
-
-def _word_starts(content: np.ndarray, text_starts: np.ndarray, breaks: bytes) -> np.ndarray:
-    """Where texts start, and where a run of breaks does."""
-    is_break = np.logical_or.reduce([content == byte for byte in breaks])
-    is_start = np.zeros(len(content) + 1, bool)
-    is_start[1:-1] = is_break[1:] & ~is_break[:-1]
-    is_start[text_starts] = True
-    return np.flatnonzero(is_start)

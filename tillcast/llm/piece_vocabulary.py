@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -48,7 +47,6 @@ class PieceVocabulary:
             "leave characters as they are": not (normalizer.get(CHARACTER_MAP) or denormalizer.get(CHARACTER_MAP)),
             "keep every space": not normalizer.get(SQUEEZE_SPACES, 1) and normalizer.get(ESCAPE_SPACES, 1),
             "put spaces before words": not trainer.get(SPACE_AS_SUFFIX),
-            "keep pieces within words": not any(re.search("[^ ] ", piece) for piece in normal),
             "have each character of its pieces as a piece": set("".join(normal)) <= normal,
             "have no user-defined or unused pieces": set(kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE},
         }

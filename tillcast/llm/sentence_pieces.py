@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.kernels import annotate, offsets_of, once_per_worker, whole_text
-from tillcast.llm.memo import Memo, encode_by_words
+from tillcast.llm.memo import Memo, encode_by_words, safe_cuts
 from tillcast.llm.piece_vocabulary import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceVocabulary
 
 ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
@@ -34,7 +34,7 @@ class PieceEncoder:
         self._ids = vocabulary.ids_of(NORMAL)
         self._scores = {piece: vocabulary.scores[number] for piece, number in self._ids.items()}
         self._byte_ids = [number for _, number in sorted(vocabulary.ids_of(BYTE).items())]
-        self._breaks = b" " if any("\n" in piece[1:] for piece in self._ids) else b" \n"
+        self._is_cut = safe_cuts(self._ids)
         self._matcher = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for piece in self._ids:
             if self._merge(piece) == [piece]:
@@ -45,7 +45,7 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         spaced = [text and self._prefix + text.replace(SPACE_MARK, " ") for text in texts.to_pylist()]
-        return encode_by_words(pa.array(spaced, pa.string()), self._word_ids, self._breaks)
+        return encode_by_words(pa.array(spaced, pa.string()), self._word_ids, self._is_cut)
 
     def _encode_word(self, word: str) -> bytes:
         ids = array("i")
