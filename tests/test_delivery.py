@@ -75,6 +75,23 @@ def test_one_odd_value_decides_a_type(spark, tmp_path):
     ]
 
 
+def test_only_first_lines_are_headers_however_files_are_split_or_packed(spark, tmp_path):
+    files = {
+        "years_1.csv": ["2014,2015.5", *["1,2"] * 600],
+        "years_2.csv": ["", "3,"],
+        "echo_1.csv": ["id", "1", "id"],
+        "bare.csv": ["only"],
+    }
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "997", "spark.sql.files.openCostInBytes": "1"}):
+        described = rows_of(infer_feed_schemas(spark, write_files(tmp_path, files)))
+    assert described == [
+        ("bare", 1, "only", "string", 0, 0),
+        ("echo", 1, "id", "string", 2, 0),
+        ("years", 1, "2014", "bigint", 601, 0),
+        ("years", 2, "2015.5", "bigint", 600, 1),
+    ]
+
+
 def test_a_file_can_be_read_with_its_inferred_schema(spark, tmp_path):
     write_files(tmp_path, {"shops.csv": ["name,id,share", '"Mall ""X"", 2",1,0.5', ",2,1"]})
     shops = read_inferred(spark, f"{tmp_path}/shops.csv")

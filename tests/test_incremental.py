@@ -32,6 +32,15 @@ def test_each_file_is_applied_once_even_across_a_stop(spark, tiny, tmp_path):
     assert resumed.table.partitions["33"] == other_month
 
 
+@pytest.mark.parametrize("header", [SALES_HEADER, "", "9.1.2013,0,10,1,5,1"])
+def test_the_first_line_is_a_header_even_if_it_reads_as_a_sale(spark, tmp_path, header):
+    # The broken line is made up for the test.
+    inbox = write_files(tmp_path / "in", {"sales_train.csv": [header, "9.1.2013,0,10,1,5,1", "", '"open,0,10,1,5,1']})
+    ledger = NetSalesLedger(spark, f"{tmp_path}/ledger")
+    ledger.apply_delivery(inbox)
+    assert rows_of(ledger.report()) == [(0, 10, 1, 5.0, 0, 1)]
+
+
 def test_a_backfill_resumes_with_the_missing_months_only(spark, tiny, tmp_path):
     with stopped_at(CommitLog, "commit", after_calls=1):
         MonthlyBaseStore(spark, str(tmp_path)).backfill(tiny, months_per_run=2)

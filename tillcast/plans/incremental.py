@@ -11,12 +11,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.evaluation import computed_once
 from tillcast.functions.numbers import round_money
 from tillcast.operators.net_sales import net_lines
 from tillcast.operators.rollups import MEASURES, add_up, add_up_items, booked_lines, monthly_sums, reported_items
 from tillcast.schemas import MONTH, SALES
 from tillcast.session import local_frame
-from tillcast.sources.delivery import check_delivery, feed_records, find_files, scan_lines
+from tillcast.sources.delivery import check_delivery, feed_records, find_files, header_lines, parse_lines, scan_lines
 from tillcast.sources.retail_data import RetailData
 from tillcast.sources.scratch import materialize, scratch_scope
 from tillcast.sources.versioned import VersionedTable
@@ -58,8 +59,8 @@ class NetSalesLedger:
         new = sorted(row.file_name for row in self._file_names(files).subtract(self.applied_files).collect())
         if not new:
             return new
-        records = feed_records(scan_lines(self._spark, [files[name] for name in new]), SALES)
-        entries = self._entries(records, n_earlier=0, n_delivered=1)
+        sales = self._parse(scan_lines(self._spark, [files[name] for name in new]))
+        entries = materialize(self._add_up(self._entries(sales, n_earlier=0, n_delivered=1)))
         months = self.table.partitions_of(entries)
         merged = self._add_up(self.table.read(months).unionByName(entries))
         applied = self.table.log.write(self.applied_files.union(self._file_names(new)).hint("rebalance"))
@@ -72,6 +73,13 @@ class NetSalesLedger:
     def _file_names(self, names: Iterable[str]) -> DataFrame:
         return local_frame(self._spark, [(name,) for name in names], "file_name string")
 
+    def _parse(self, lines: DataFrame) -> DataFrame:
+        """Headers drop out of the report as any line without figures does. Only if one has them are lines numbered."""
+        if not net_lines(parse_lines(header_lines(lines), SALES)).isEmpty():
+            return feed_records(lines, SALES)
+        sale = computed_once(F.struct(*self.KEYS, "item_price", "item_cnt_day"))
+        return parse_lines(lines, SALES).select(sale.alias("sale")).select("sale.*")
+
     def _entries(self, sales: DataFrame, **counts: int) -> DataFrame:
         return net_lines(sales).select(*self.KEYS, "sales", *(F.lit(n).alias(name) for name, n in counts.items()))
 

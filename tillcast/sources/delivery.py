@@ -100,6 +100,16 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return texts.withColumns({name: _typed(F.col(name), kind) for name, kind in feed.fields.items()})
 
 
+def header_lines(lines: DataFrame) -> DataFrame:
+    """Each scanned ``path`` with its ``feed``, ``file_name`` and first ``line_text``. ``lines`` must be as scanned.
+
+    This is far cheaper than ``number_lines``, which has to store every line.
+    """
+    opening = lines.where(F.col("split_start") == 0).withColumn("_serial", F.monotonically_increasing_id())
+    headers = opening.groupBy("path").agg(F.min_by("line_text", "_serial").alias("line_text"))
+    return headers.withColumns(_origin(F.col("path")))
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
     """Say where each line stood. ``lines`` must be as scanned: unfiltered and unshuffled.
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.csv_fields import split_fields, unquote
 from tillcast.functions.evaluation import computed_once
-from tillcast.functions.numbers import INTEGER_TEXT, NUMBER_TEXT
-from tillcast.sources.delivery import number_lines, scan_lines
+from tillcast.functions.numbers import INTEGER_TEXT, NUMBER_TEXT, sum_or_zero
+from tillcast.sources.delivery import header_lines, number_lines, scan_lines
+from tillcast.sources.scratch import materialize
 
 # Each type can hold the values of those before it.
 TYPES_BY_WIDTH = ("bigint", "double", "string")
@@ -21,6 +22,9 @@ TYPES_BY_WIDTH = ("bigint", "double", "string")
 # Where each row of an inferred table stood.
 ORIGIN_COLUMNS = ("_file_name", "_line_no")
 
+# Lines are tallied by their number of fields, and only the tallies that match the header's number count.
+FIELD = ["feed", "n_fields", "index"]
+
 
 @dataclass(frozen=True)
 class InferredFeed:
@@ -36,8 +40,16 @@ class InferredFeed:
 
 
 def infer_feed_schemas(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per feed in a delivery and field of its header, with the narrowest type that fits every value."""
-    return _describe_fields(number_lines(scan_lines(spark, [folder])))
+    """One row per feed in a delivery and field of its header, with the narrowest type that fits every value.
+
+    No line is stored or numbered: all lines are tallied, and the tallies of the headers are then taken off.
+    """
+    lines, file = scan_lines(spark, [folder]), F.xxhash64("path")
+    headers = materialize(header_lines(lines).withColumn("file", file))
+    everything = _tally(lines.withColumn("file", file), "file").join(headers.select("file", "feed"), "file")
+    taken_off = _tally(headers, "feed").withColumn("n", -F.col("n"))
+    net = everything.drop("file").unionByName(taken_off).groupBy(*FIELD, "width").agg(F.sum("n").alias("n"))
+    return _describe_fields(headers, net.where("n > 0"))
 
 
 def read_inferred_feeds(spark: SparkSession, folder: str) -> dict[str, InferredFeed]:
@@ -53,7 +65,8 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_feeds(lines: DataFrame) -> dict[str, InferredFeed]:
     """A feed without a sound header has no columns, so all its lines are rejected."""
-    described = lines.select("feed").distinct().join(_describe_fields(lines), "feed", "left")
+    known = _describe_fields(lines.where("line_no = 1"), _tally(lines.where("line_no > 1"), "feed"))
+    described = lines.select("feed").distinct().join(known, "feed", "left")
     feeds = {}
     for feed, group in groupby(sorted(described.collect()), lambda field: field.feed):
         fields = [field for field in group if field.field_no]
@@ -79,35 +92,37 @@ def _unique(names: list[str]) -> list[str]:
     return names if renamed == names else _unique(renamed)
 
 
-def _describe_fields(lines: DataFrame) -> DataFrame:
-    filled = lines.where(F.col("line_text") != "")
-    headers = filled.where(F.col("line_no") == 1).groupBy("feed")
-    names = _explode_fields(headers.agg(F.min_by("line_text", "file_name").alias("line_text"))).dropna(subset="index")
+def _describe_fields(headers: DataFrame, tallies: DataFrame) -> DataFrame:
+    """A feed's names come from the first of its files whose header is not empty."""
+    filled = headers.where(F.col("line_text") != "")
+    chosen = filled.groupBy("feed").agg(F.min_by("line_text", "file_name").alias("line_text"))
+    names = _explode_fields(chosen, "feed").dropna(subset="index").fillna("", "text")
+    is_empty = F.col("width").isNull()
+    return (
+        names.join(tallies, FIELD, "left")
+        .groupBy("feed", (F.col("index") + 1).alias("field_no"), F.col("text").alias("column_name"))
+        .agg(
+            F.coalesce(F.get(F.lit(list(TYPES_BY_WIDTH)), F.max("width")), F.lit("string")).alias("inferred_type"),
+            sum_or_zero(F.when(~is_empty, F.col("n"))).alias("n_values"),
+            sum_or_zero(F.when(is_empty, F.col("n"))).alias("n_empty"),
+        )
+    )
 
+
+def _tally(lines: DataFrame, key: str) -> DataFrame:
+    """Per key and field, the number ``n`` of values that need each ``width`` of type. Empty ones need none."""
     text = F.col("text")
     width = (
         F.when(text.rlike(INTEGER_TEXT) & text.try_cast("bigint").isNotNull(), TYPES_BY_WIDTH.index("bigint"))
         .when(text.rlike(NUMBER_TEXT), TYPES_BY_WIDTH.index("double"))
         .when(text.isNotNull(), TYPES_BY_WIDTH.index("string"))
     )
-    # Lines are tallied by their number of fields; the join keeps the tallies that match the header.
-    field = ["feed", "n_fields", "index"]
-    values = _explode_fields(filled.where(F.col("line_no") > 1))
-    tallies = values.groupBy(*field).agg(
-        F.max(width).alias("width"), F.count(text).alias("n_values"), F.count_if(text.isNull()).alias("n_empty")
-    )
-    return names.join(tallies, field, "left").select(
-        "feed",
-        (F.col("index") + 1).alias("field_no"),
-        F.coalesce(text, F.lit("")).alias("column_name"),
-        F.coalesce(F.get(F.lit(list(TYPES_BY_WIDTH)), "width"), F.lit("string")).alias("inferred_type"),
-        F.coalesce("n_values", F.lit(0)).alias("n_values"),
-        F.coalesce("n_empty", F.lit(0)).alias("n_empty"),
-    )
+    values = _explode_fields(lines.where(F.col("line_text") != ""), key)
+    return values.groupBy(key, "n_fields", "index", width.alias("width")).agg(F.count("*").alias("n"))
 
 
-def _explode_fields(lines: DataFrame) -> DataFrame:
-    split = lines.select("feed", split_fields(F.col("line_text")).alias("fields"))
+def _explode_fields(lines: DataFrame, key: str) -> DataFrame:
+    split = lines.select(key, split_fields(F.col("line_text")).alias("fields"))
     # The outer form keeps Spark from adding a filter that would split every line again.
-    fields = split.select("feed", F.array_size("fields").alias("n_fields"), F.posexplode_outer("fields"))
-    return fields.select("feed", "n_fields", F.col("pos").alias("index"), unquote(F.col("col")).alias("text"))
+    fields = split.select(key, F.array_size("fields").alias("n_fields"), F.posexplode_outer("fields"))
+    return fields.select(key, "n_fields", F.col("pos").alias("index"), unquote(F.col("col")).alias("text"))
