@@ -107,3 +107,10 @@ def test_runs_are_short_and_hold_each_value_at_its_position(spark, skewed):
     values = runs.select("*", F.posexplode("values")).selectExpr("col AS id", "key", "position + pos AS position")
     assert runs.agg(F.max(F.size("values"))).first()[0] == 97
     assert_same_table(values.toArrow(), with_position(rows, ["key"], ["order"]).select(values.columns).toArrow())
+
+
+@pytest.mark.parametrize("value", ["text", "binary(text)", "array(text)", "map(id, text)"])
+def test_long_values_of_any_type_count_against_a_broadcast(spark, monkeypatch, value):
+    monkeypatch.setattr(joins, "TRUSTED_ESTIMATE_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5000)
+    assert not joins.fits_in_broadcast(spark.range(10).selectExpr("id", "repeat('x', 1000) text").selectExpr(value))

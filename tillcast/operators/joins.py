@@ -18,6 +18,7 @@ TRUSTED_ESTIMATE_BYTES = 2**20
 MAX_BROADCAST_BYTES = 128 * 2**20
 BYTES_PER_ROW = 40
 BYTES_PER_VALUE = 8
+TYPES_OF_VARYING_SIZE = ("string", "binary", "array", "map", "struct")
 
 # A key is cut into pieces of at most this share of an even partition, so a key below it is left whole.
 MAX_KEY_SHARE_OF_PARTITION = 0.5
@@ -41,7 +42,7 @@ def fits_in_broadcast(lookup: DataFrame) -> bool:
         return True
     if threshold <= 0 and estimate > TINY_TABLE_BYTES:
         return False
-    varying = [name for name, kind in lookup.dtypes if kind.startswith(("string", "array", "struct"))]
+    varying = [name for name, kind in lookup.dtypes if kind.startswith(TYPES_OF_VARYING_SIZE)]
     lengths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying]
     row_bytes = sum(lengths, F.lit(BYTES_PER_ROW + BYTES_PER_VALUE * len(lookup.columns)))
     return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
