@@ -2,10 +2,15 @@
 
 A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. It works on
 all that the stage before it kept. All but the last return the columns of ``documents``.
+
+From the command line: ``python corpus_pipeline.py <input folder> <output folder>``.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,13 @@ from tillcast.llm.piece_vocabulary import PieceVocabulary
 from tillcast.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from tillcast.llm.queries import PIECE_MODEL, cyclic_mix, read_table, tokenizer_file
 from tillcast.llm.sentence_pieces import encode_pieces
+from tillcast.operators.joins import stack
+from tillcast.session import build_session, local_frame
+from tillcast.sources.outputs import publish_parquet
 from tillcast.sources.scratch import materialize, new_scratch, scratch_scope
+from tillcast.sources.versioned import CommitLog
+
+INPUT_TABLES = ("documents", "labels")
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -91,6 +102,45 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Apply the stages, keep each result as the table ``<output>/<stage>``, and report the rows in and out of each.
+
+    A run that was stopped goes on after its last finished stage. If an input file has been added, removed or
+    rewritten since, all stages run again.
+    """
+    log, inputs = CommitLog(spark, output), _input_digest(spark, sf_dir)
+    docs = read_table(spark, sf_dir, "documents")
+    if log.entry.get("inputs") != inputs:
+        log.commit({"inputs": inputs, "rows": {"documents": docs.count()}})
+    for name, stage in STAGES:
+        if name not in log.entry["rows"]:
+            with scratch_scope():
+                n_rows = publish_parquet(stage(spark, docs, sf_dir), log.path(name)).count()
+            log.commit({"inputs": inputs, "rows": log.entry["rows"] | {name: n_rows}})
+        docs = spark.read.parquet(log.path(name))
+    names, counts = zip(*log.entry["rows"].items(), strict=True)
+    return local_frame(spark, zip(names[1:], counts, counts[1:]), "stage string, rows_in long, rows_out long")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into a tokenized training mix.")
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each stage; a stopped run goes on from there")
+    options = parser.parse_args(arguments)
+    publish(build_session(), options.input, options.output).show()
+
+
+def _input_digest(spark: SparkSession, sf_dir: str) -> int:
+    """A checksum of the paths, sizes and times of the input files that hold rows."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    files = stack(read_table(spark, sf_dir, name).select(file) for name in INPUT_TABLES).distinct()
+    return files.agg(F.bit_xor("file")).first()[0] or 0
+
+
 def _with_original(docs: DataFrame) -> DataFrame:
     """The text, beside the whole row in a struct where no column that an operator adds can overwrite it."""
     return docs.select(F.struct("*").alias("original"), "text")
+
+
+if __name__ == "__main__":
+    main()
