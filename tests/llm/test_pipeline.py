@@ -5,10 +5,13 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.texts import ODD_TEXTS, edit, near_duplicate_components, prose, rule_counts
+from tests.helpers import rows_of, stopped_at
+from tests.llm.failures import losing_shuffle_files
+from tests.llm.texts import ODD_TEXTS, documents, edit, near_duplicate_components, prose, rule_counts
 from tillcast.llm.queries import PIECE_MODEL, read_table, tokenizer_file
 from tillcast.session import local_frame
 from tillcast.sources.scratch import materialize
+from tillcast.sources.versioned import CommitLog
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 CLASHING = ["score", "kept", "ambiguous", "n_words", "size", "epoch", "original", "id"]
@@ -72,3 +75,34 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     assert run_on(spark, tmp_path, []) == []
+
+
+def test_the_command_publishes_the_same_rows_while_machines_are_lost(spark, corpus_folder, after, tmp_path):
+    with losing_shuffle_files(spark, seconds_apart=1):
+        corpus_pipeline.main([corpus_folder, str(tmp_path)])
+    for name, rows in after.items():
+        assert sorted(spark.read.parquet(f"{tmp_path}/{name}").collect()) == sorted(rows)
+
+
+def test_a_stopped_run_goes_on_and_new_input_starts_it_afresh(spark, tmp_path, monkeypatch):
+    calls, output = [], f"{tmp_path}/out"
+
+    def multiples_of(divisor):
+        def stage(spark, docs, folder):
+            calls.append(divisor)
+            return docs.where(docs.doc_id % divisor == 0)
+
+        return f"by_{divisor}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [multiples_of(2), multiples_of(3)])
+    docs = documents(spark, ["text"] * 12)
+    for name in corpus_pipeline.INPUT_TABLES:
+        docs.write.parquet(f"{tmp_path}/{name}.parquet")
+    with stopped_at(CommitLog, "commit", after_calls=2):
+        corpus_pipeline.publish(spark, str(tmp_path), output)
+    assert rows_of(corpus_pipeline.publish(spark, str(tmp_path), output)) == [("by_2", 12, 6), ("by_3", 6, 2)]
+    assert calls == [2, 3, 3]
+
+    docs.write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(corpus_pipeline.publish(spark, str(tmp_path), output)) == [("by_2", 24, 12), ("by_3", 12, 4)]
+    assert spark.read.parquet(f"{output}/by_3").count() == 4

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from tests.llm.failures import losing_shuffle_files
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tillcast.llm import queries
 from tillcast.llm.byte_pairs import SPLIT_PATTERN, BytePairEncoder
@@ -107,3 +108,13 @@ def test_an_empty_table_gives_no_sequences_and_a_folder_is_never_overwritten(spa
 def test_an_id_too_wide_for_the_format_is_an_error(spark, tmp_path, encoder):
     with pytest.raises(Exception, match="does not fit in 2 bytes"):
         write_shards(documents(spark, ["text"]), f"{tmp_path}/shards", encoder, ShardFormat(70_000))
+
+
+def test_lost_machines_leave_every_sequence_in_its_slot(spark, no_broadcasts, tmp_path, encoder, library):
+    texts, folder = [prose(seed, 60) for seed in range(200)], f"{tmp_path}/shards"
+    docs = documents(spark, texts).repartition(4, "doc_id")
+    with losing_shuffle_files(spark, seconds_apart=0.1):
+        layout = write_shards(docs, folder, encoder, ShardFormat(SEPARATOR, 64, sequences_per_shard=20))
+    sequences, _ = packed(library, texts, 64)
+    in_slots = sequences[layout.permutation.invert(np.arange(len(sequences)))]
+    assert np.array_equal(list(iterate_sequences(folder)), in_slots)
