@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.components import connected_components
 from tillcast.llm.expressions import per_key
+from tillcast.llm.id_sets import IdSet
 from tillcast.llm.kernels import GOLDEN_GAMMA, Parts, annotate, offsets_of, scramble, whole_text
 from tillcast.llm.set_sketch import N_REGISTERS, REGISTER, estimate_jaccard, sketch_sets
 from tillcast.operators.joins import broadcast_if_small
@@ -109,11 +110,11 @@ def find_near_duplicates(
     rows = docs.select(F.col(key).cast("long").alias("id"), whole_text(text).alias("text"))
     result = new_scratch(docs.sparkSession, "near-duplicates")
     with scratch_scope():
-        sketches = materialize(_sketch(rows, likeness))
+        sketches = materialize(_sketch(rows, likeness).withColumn("row", F.monotonically_increasing_id()))
         linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
         copies = materialize(_exact_copies(linkable))
-        originals = linkable.join(broadcast_if_small(copies.drop("partner")), ["id", "digest"], "left_anti")
-        links = copies.select("id", "partner").union(_near_links(originals, rows, likeness))
+        members = _shared_buckets(IdSet(copies.select("row"), "row").drop(linkable, "row"), likeness)
+        links = copies.select("id", "partner").union(_near_links(members, linkable, rows, likeness))
         roots = connected_components(links).withColumnRenamed("node", "id")
         grouped = sketches.join(roots, "id", "left").select(
             F.col("id").alias(key),
@@ -129,7 +130,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns unchanged."""
     dropped = find_near_duplicates(docs, likeness, key, text).where(~F.col("kept")).select(key)
-    return docs.join(broadcast_if_small(dropped), docs[key] == dropped[key], "left_anti")
+    return IdSet(dropped, key).drop(docs, key)
 
 
 def _sketch(rows: DataFrame, likeness: Likeness) -> DataFrame:
@@ -148,19 +149,18 @@ def _sketch(rows: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _exact_copies(sketches: DataFrame) -> DataFrame:
-    """Each document whose text also stands under a smaller id, with the least such id as its ``partner``."""
+    """Each ``row`` whose text also stands under a smaller id, with the least such id as its ``partner``."""
     firsts = per_key(sketches, "digest", F.min("id").alias("partner"), F.count("*").alias("n")).where("n > 1")
-    return sketches.join(firsts, "digest").where("id <> partner").select("id", "digest", "partner")
+    return sketches.join(firsts, "digest").where("id <> partner").select("row", "id", "partner")
 
 
-def _near_links(sketches: DataFrame, rows: DataFrame, likeness: Likeness) -> DataFrame:
+def _near_links(members: DataFrame, sketches: DataFrame, rows: DataFrame, likeness: Likeness) -> DataFrame:
     """Confirmed links (``id``, ``partner``) that connect all that the similar pairs of any bucket connect."""
-    members = _shared_buckets(sketches, likeness)
     # The original of many near copies shares more and larger buckets than any one copy does.
     centrality = materialize(members.groupBy("id").agg(F.sum("size").alias("centrality")))
-    involved = broadcast_if_small(centrality.select("id"))
-    sketches = materialize(sketches.join(involved, "id", "left_semi").select("id", "n_shingles", "registers"))
-    texts = materialize(rows.join(involved, "id", "left_semi").withColumn("text", F.col("text").cast("binary")))
+    involved = IdSet(centrality.select("id"), "id")
+    sketches = materialize(involved.keep(sketches, "id").select("id", "n_shingles", "registers"))
+    texts = materialize(involved.keep(rows, "id").withColumn("text", F.col("text").cast("binary")))
 
     def compare(tiles: DataFrame) -> DataFrame:
         doubts = _by_tile(tiles.join(sketches, "id"), lambda tiles: _estimate(tiles, likeness), _DOUBTS)
