@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.expressions import words
+from tillcast.llm.id_sets import IdSet
 from tillcast.operators.joins import broadcast_if_small
 from tillcast.sources.scratch import materialize
 
@@ -96,8 +97,7 @@ def repeat_as_mixed(docs: DataFrame, mix: Mix, key: str = "doc_id") -> DataFrame
 
     Rows that the mix does not take go, and so do rows with a null key, which cannot be told apart.
     """
-    passes = materialize(mix.segments.select("doc_id", "epoch").distinct())
-    return docs.join(broadcast_if_small(passes), docs[key] == passes["doc_id"]).select(docs["*"])
+    return IdSet(mix.segments.select("doc_id", "epoch"), "doc_id").repeat(docs, key)
 
 
 def _sum_before(column: str, order: Window) -> Column:
