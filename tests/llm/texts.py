@@ -1,8 +1,9 @@
 """Made-up texts, and plain Python readings of the definitions that the operators are held against."""
 
+import hashlib
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 from tests.helpers import plan_of
@@ -80,3 +81,60 @@ def rule_counts(text):
     repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
     n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def merkle_leaf(fields):
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in fields))
+
+
+def merkle_tree(nodes, fanout):
+    """The top of a tree, and each node's siblings before and after it, level by level."""
+    if len(nodes) == 1:
+        return nodes[0], [[]]
+    runs = [nodes[start : start + fanout] for start in range(0, len(nodes), fanout)]
+    top, above = merkle_tree([sha256("".join(run)) for run in runs], fanout)
+    steps = [[("".join(run[:slot]), "".join(run[slot + 1 :])) for slot in range(len(run))] for run in runs]
+    return top, [[step, *proof] for own, proof in zip(steps, above) for step in own]
+
+
+def merkle_proofs(rows, fanout):
+    """Leaf, subroot, root and proof for rows of fields that start with the key and the group."""
+    leaves = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row[1] is not None, row[1], row[0] is not None, row[0], merkle_leaf(row))):
+        leaves[row[1]].append(merkle_leaf(row))
+    trees = [merkle_tree(own, fanout) for own in leaves.values()]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], fanout)
+    return [
+        (leaf, subroot, root, lower + upper)
+        for own, (subroot, lower_proofs), upper in zip(leaves.values(), trees, upper_proofs)
+        for leaf, lower in zip(own, lower_proofs)
+    ]
+
+
+def letter_runs(text):
+    return re.findall("[a-zÀ-ÿ]+", lower_ascii(text))
+
+
+def spelling_groups(counts):
+    """Word, form, root, count, near words and the form's count, found by leaving out each letter in turn."""
+    counts = {word: n for word, n in counts.items() if len(word) >= 6 and n >= 5}
+    near, same_but_for = defaultdict(set), defaultdict(set)
+    for word in counts:
+        for place in range(len(word)):
+            rest = word[:place] + word[place + 1 :]
+            alike = same_but_for[place, hash(rest)]
+            for other in alike | ({rest} & counts.keys()):
+                near[word].add(other)
+                near[other].add(word)
+            alike.add(word)
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items()}
+    forms = {word: other for word, other in best.items() if counts[other] >= 5 * counts[word]}
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return sorted((w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items())

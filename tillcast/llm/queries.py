@@ -1,6 +1,7 @@
 """Ready-made corpus queries: functions of ``(spark, folder)`` over a folder of Parquet tables.
 
-``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``. ``labels`` has ``doc_id`` and a 0/1 ``quality``.
+``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. ``labels`` has ``doc_id`` and a 0/1
+``quality``.
 """
 
 from __future__ import annotations
@@ -14,12 +15,15 @@ from tillcast.llm.byte_pairs import BytePairEncoder
 from tillcast.llm.language_id import fit_language_model, identify_language
 from tillcast.llm.license_scan import label_list, scan_licenses
 from tillcast.llm.license_templates import BASE_PHRASES, TEMPLATES
+from tillcast.llm.merkle_manifest import build_manifest
 from tillcast.llm.mixing import Mix, measure_documents, mix_sources, set_targets
 from tillcast.llm.near_duplicates import Likeness, find_near_duplicates
 from tillcast.llm.piece_vocabulary import PieceVocabulary
 from tillcast.llm.quality_classifier import fit_quality_classifier, score_quality
 from tillcast.llm.quality_rules import REPORTED_COUNTS, apply_quality_rules, fit_quality_rules
 from tillcast.llm.sentence_pieces import encode_pieces
+from tillcast.llm.sharding import ShardLayout, shard_by_bytes
+from tillcast.llm.spelling_variants import VariantRules, group_spellings, word_occurrences
 from tillcast.llm.token_shards import ShardFormat, read_shards, write_shards
 from tillcast.sources.scratch import new_scratch
 
@@ -123,3 +127,31 @@ def training_shards(spark: SparkSession, folder: str, tokenizer_dir: str | None
     shards = f"{new_scratch(spark, 'shards').path}/shards"
     write_shards(read_table(spark, folder, "documents"), shards, encoder, ShardFormat(separator_id=encoder.n_ids))
     return read_shards(spark, shards).withColumn("tokens_sha256", F.sha2("token_bytes", 256)).drop("token_bytes")
+
+
+def document_shards(spark: SparkSession, folder: str, n_shards: int = 40) -> DataFrame:
+    """Write all documents to scratch space in shards of nearly equal bytes, and list each as it is read back.
+
+    ``law`` names what the shards balance. ``grown_shard``, the shard among one more, is null: under this law it
+    depends on the other documents. A null text has the checksum of an empty one.
+    """
+    shards = shard_by_bytes(read_table(spark, folder, "documents"), ShardLayout(n_shards))
+    return shards.write(f"{new_scratch(spark, 'shards').path}/shards").rows.select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf in the Merkle manifest of the corpus, with the proof that leads from it to the root."""
+    return build_manifest(read_table(spark, folder, "documents")).proofs()
+
+
+def spelling_groups(spark: SparkSession, folder: str, rules: VariantRules = VariantRules()) -> DataFrame:
+    """Every word of the corpus, with the far more common word that it is probably a misspelling of."""
+    return group_spellings(word_occurrences(read_table(spark, folder, "documents"), rules.min_length), rules)
