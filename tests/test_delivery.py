@@ -6,7 +6,7 @@ import pytest
 from tests.helpers import rows_of, session_settings, write_files
 from tillcast.schemas import ITEMS, PAIRS, SALES, SHOPS, SNAPSHOT_SCHEMAS
 from tillcast.session import local_frame
-from tillcast.sources.delivery import find_files, read_feed
+from tillcast.sources.delivery import find_files, read_feed, receive_feed
 from tillcast.sources.inference import infer_feed_schemas, read_inferred
 from tillcast.sources.line_archive import restore_delivery
 
@@ -49,6 +49,23 @@ def test_lines_keep_their_numbers_when_files_are_read_in_many_splits(spark, tmp_
     assert records == [(n, n, (n - 1) % 500 + 2) for n in range(1, 1501)]
 
 
+def test_digests_follow_the_data_lines_alone_and_need_no_scan_of_their_own(spark, tmp_path):
+    lines = [f"shop {n},{n}" for n in range(300)]
+    files = {
+        "plain": ["header", *lines],
+        "restyled": ["another header", "", *(f"{line}\r" for line in reversed(lines))],
+        "one changed": ["header", *lines[1:], "shop 0,1"],
+        "one thrice": ["header", *lines, lines[0], lines[0]],
+    }
+    write_files(tmp_path / "a b+c" / "Shops", files)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "997", "spark.sql.files.openCostInBytes": "1"}):
+        received = receive_feed(spark, f"{tmp_path}/a b+c/", SHOPS)
+    found = {row.file_name: row for row in received.files.collect()}
+    assert [found[name].n_lines for name in files] == [300, 300, 300, 302] and len(found) == len(files)
+    assert found["plain"].digest == found["restyled"].digest and len({row.digest for row in found.values()}) == 3
+    assert spark.read.parquet(*received.files.inputFiles()).count() < 30
+
+
 def test_an_archived_file_is_restored_exactly(spark, tmp_path):
     lines = ["shop_name,shop_id", '" a ""b""",1', "", "\\#,2"]
     rows = [("shops.csv", n, "shops", line) for n, line in enumerate(lines, start=1)]

@@ -15,16 +15,15 @@ from tillcast.plans.loading import (
     UNMATCHED_FILES,
     accepted,
     check_parents,
+    check_records,
     count_fates,
-    file_digests,
     quarantine_name,
-    read_checked,
     rejected,
 )
 from tillcast.schemas import FEEDS, Feed
 from tillcast.session import run_together
 from tillcast.sources.database import Database
-from tillcast.sources.delivery import check_delivery
+from tillcast.sources.delivery import check_delivery, receive_feed
 from tillcast.sources.scratch import materialize, scratch_scope
 
 ALREADY_STORED = "already_stored"
@@ -41,30 +40,31 @@ def append_delivery(database: Database, csv_folder: str) -> DataFrame:
     """
     spark = database.spark
     unmatched = check_delivery(spark, csv_folder)
-    offered = run_together(spark, [partial(_new_lines, database, csv_folder, feed) for feed in FEEDS])
-    parents, added, fates, digests = {}, {}, {}, []
-    for feed, lines in zip(FEEDS, offered, strict=True):
+    offered = run_together(spark, [partial(_receive_new, database, csv_folder, feed) for feed in FEEDS])
+    parents, added, fates = {}, {APPLIED_FILES: stack(files for _, files in offered)}, {}
+    for feed, (lines, _) in zip(FEEDS, offered, strict=True):
         stored = database.table(feed.name)
         judged = materialize(check_parents(_check_stored_keys(lines, feed, stored), feed, parents))
         added[feed.name] = _like_stored(accepted(judged, feed), stored)
         added[quarantine_name(feed)] = rejected(judged, feed)
         parents[feed.name] = stored.unionByName(added[feed.name])
         fates[feed.name] = judged.select(F.coalesce("reason", F.lit(STORED))).union(stored.select(F.lit("before")))
-        digests.append(file_digests(lines, feed))
 
     counted = count_fates(spark, fates, rows_before="before", already_stored=ALREADY_STORED, rows_added=STORED)
     outcomes = ["malformed", "already_stored", "key_rejects", "orphans", "rows_added"]
     report = counted.selectExpr("feed", "rows_before", *outcomes, "rows_before + rows_added AS rows_after")
-    database.store({APPEND_REPORT: report, UNMATCHED_FILES: unmatched}, append=added | {APPLIED_FILES: stack(digests)})
+    database.store({APPEND_REPORT: report, UNMATCHED_FILES: unmatched}, append=added)
     return database.table(APPEND_REPORT)
 
 
-def _new_lines(database: Database, csv_folder: str, feed: Feed) -> DataFrame:
-    lines = read_checked(database.spark, csv_folder, feed)
+def _receive_new(database: Database, csv_folder: str, feed: Feed) -> tuple[DataFrame, DataFrame]:
+    """The checked lines of the files that have not been applied yet, and the list of those files."""
+    received = receive_feed(database.spark, csv_folder, feed)
+    lines, files = check_records(received.records, feed), received.files
     if not database.has_table(APPLIED_FILES):
-        return lines
-    known = file_digests(lines, feed).join(database.table(APPLIED_FILES), ["feed", "file_name", "digest"], "left_semi")
-    return join_lookup(lines, known.select("file_name"), "file_name", "left_anti")
+        return lines, files
+    new = materialize(files.join(database.table(APPLIED_FILES), ["feed", "file_name", "digest"], "left_anti"))
+    return join_lookup(lines, new.select("file_name"), "file_name", "left_semi"), new.select(files.columns)
 
 
 def _check_stored_keys(lines: DataFrame, feed: Feed, stored: DataFrame) -> DataFrame:

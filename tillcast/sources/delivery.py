@@ -4,6 +4,9 @@ A feed's files lie in the folder itself, named after the feed (``shops.csv``, ``
 under any names in a sub-folder ``<feed>/`` or ``feed=<feed>/``. A very large file may come as a folder
 ``file_name=<name>/`` of parts, each with the header; it counts as one file, in the order of the parts' paths.
 Names may be in either case, and lines may end in LF or CR LF.
+
+A file is known by its path below its feed's sub-folder, so ``october/sales.csv`` and ``november/sales.csv`` are two
+files. That name orders its lines, labels its rejects and tells whether it has been loaded before, so it must be unique.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Iterable
+from dataclasses import dataclass
 from urllib.parse import unquote as percent_decode
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.csv_fields import split_fields, unquote
 from tillcast.functions.dates import parse_date
-from tillcast.functions.numbers import parse_double, parse_integer
-from tillcast.operators.joins import broadcast_if_small
+from tillcast.functions.numbers import parse_double, parse_integer, sum_or_zero
+from tillcast.operators.joins import broadcast_if_small, stack
 from tillcast.schemas import FEEDS, MAX_NAME_LENGTH, Feed
 from tillcast.session import local_frame
 from tillcast.sources import filesystem
@@ -40,17 +44,31 @@ DECLARED_FILE_TAIL = r"[\W\d_]*\.csv(?-i:\.gz|\.bz2)?"
 EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class DeliveredFeed:
+    """``records``: as from ``read_feed``. ``files``: every file's ``feed``, ``file_name``, ``n_lines`` and ``digest``.
+
+    The last two count and sum up a file's data lines, so neither its line ends nor the order of its lines matter.
+    """
+
+    records: DataFrame
+    files: DataFrame
+
+
 def find_files(spark: SparkSession, folder: str, feed: Feed) -> dict[str, str]:
-    """Name -> path of each of a feed's files."""
+    """Name -> path of each of a feed's files. Two files of one name are refused."""
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(folder)
     files = {}
-    for entry in filesystem.list_names(spark, folder):
-        if _is_folder_of(feed, entry):
-            names = [name for name in filesystem.list_names(spark, f"{folder}/{entry}") if name[0] not in "._"]
-            files |= {_delivered_name(name): f"{folder}/{entry}/{name}" for name in names}
-        elif _is_file_of(feed, entry):
-            files[entry] = f"{folder}/{entry}"
+    for relative in filesystem.list_files(spark, folder):
+        entry, _, below = relative.partition("/")
+        if not (_is_folder_of(feed, entry) or _is_file_of(feed, entry)):
+            continue
+        name, path = below if below and _is_folder_of(feed, entry) else relative, f"{folder}/{relative}"
+        if in_parts := re.match("(?s)(.*/file_name=([^/]+))/", relative):
+            name, path = percent_decode(in_parts[2].replace(EMPTY_FOLDER_VALUE, "")), f"{folder}/{in_parts[1]}"
+        if files.setdefault(name, path) != path:
+            raise ValueError(f"Two files of {feed.name} are both named {name}: {files[name]} and {path}")
     return files
 
 
@@ -110,59 +128,91 @@ def header_lines(lines: DataFrame) -> DataFrame:
     return headers.withColumns(_origin(F.col("path")))
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, folder: str | None = None) -> DataFrame:
     """Say where each line stood. ``lines`` must be as scanned: unfiltered and unshuffled.
 
     Adds ``feed``, ``file_name``, ``line_no``, which is 1 for headers, and ``row_no``, which numbers the other
-    lines through all files. Files are read in parallel splits, and only a count per split is put in order.
+    lines through all files. Files are read in parallel splits, and only a count per split is put in order. Given
+    the ``folder`` that was scanned, files are named by their paths below it.
     """
+    return _number_and_tally(lines, folder)[0]
+
+
+def feed_records(lines: DataFrame, feed: Feed, folder: str | None = None) -> DataFrame:
+    """Parse and number scanned lines, and skip headers and empty lines."""
+    return _data_lines(number_lines(_parse_marked(lines, feed), folder))
+
+
+def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """One row per data line of a feed: where it stood, and its typed values or its ``malformed_line``."""
+    return feed_records(scan_lines(spark, find_files(spark, folder, feed).values()), feed, folder)
+
+
+def receive_feed(spark: SparkSession, folder: str, feed: Feed) -> DeliveredFeed:
+    """Read a feed and account for its files, empty ones too. The pass that numbers the lines also digests them."""
+    files = find_files(spark, folder, feed)
+    line = F.xxhash64("malformed_line", *feed.fields, *(F.isnull(name) for name in feed.fields))
+    # The halves of a hash can be summed without overflow, and unlike a XOR, a sum sees a line that comes twice.
+    figures = {"n_lines": F.lit(1), "high": F.shiftright(line, 32), "low": F.shiftright(F.shiftleft(line, 32), 32)}
+    tallies = {name: F.when(F.col("_empty"), 0).otherwise(figure) for name, figure in figures.items()}
+    numbered, splits = _number_and_tally(_parse_marked(scan_lines(spark, files.values()), feed), folder, **tallies)
+    listed = stack([splits, local_frame(spark, [(name,) for name in files], "file_name string")])
+    per_file = listed.groupBy(F.lit(feed.name).alias("feed"), "file_name").agg(
+        sum_or_zero("n_lines").alias("n_lines"), F.xxhash64(*map(sum_or_zero, tallies)).alias("digest")
+    )
+    return DeliveredFeed(_data_lines(numbered), per_file)
+
+
+def _parse_marked(lines: DataFrame, feed: Feed) -> DataFrame:
+    return parse_lines(lines.withColumn("_empty", F.col("line_text") == ""), feed)
+
+
+def _data_lines(numbered: DataFrame) -> DataFrame:
+    return numbered.where((F.col("line_no") > 1) & ~F.col("_empty")).drop("_empty", "feed")
+
+
+def _number_and_tally(lines: DataFrame, folder: str | None, **tallies: Column) -> tuple[DataFrame, DataFrame]:
+    """The numbered lines, and a row per split with the sums of the ``tallies`` over its lines but the header."""
     split = F.xxhash64(*SPLIT)
     staged = materialize(lines.withColumns({"_serial": F.monotonically_increasing_id(), "_split": split}))
-    starts = materialize(_place_splits(staged))
+    splits = materialize(_place_splits(staged, folder, tallies))
     index = F.col("_serial") - F.col("first_serial")
-    return staged.join(broadcast_if_small(starts), "_split").select(
+    numbered = staged.join(broadcast_if_small(splits), "_split").select(
         "feed",
         "file_name",
         F.when(index >= 0, F.col("first_line_no") + index).otherwise(1).alias("line_no"),
         F.when(index >= 0, F.col("first_row_no") + index).alias("row_no"),
         *(name for name in lines.columns if name not in SPLIT),
     )
+    return numbered, splits
 
 
-def feed_records(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Parse and number scanned lines, and skip headers and empty lines."""
-    marked = lines.withColumn("_empty", F.col("line_text") == "")
-    numbered = number_lines(parse_lines(marked, feed))
-    return numbered.where((F.col("line_no") > 1) & ~F.col("_empty")).drop("_empty", "feed")
-
-
-def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """One row per data line of a feed: where it stood, and its typed values or its ``malformed_line``."""
-    return feed_records(scan_lines(spark, find_files(spark, folder, feed).values()), feed)
-
-
-def _place_splits(staged: DataFrame) -> DataFrame:
+def _place_splits(staged: DataFrame, folder: str | None, tallies: dict[str, Column]) -> DataFrame:
     """Per split, where its first line that is not a header belongs."""
     n_headers = (F.col("split_start") == 0).cast("int")
     splits = staged.groupBy("_split", *SPLIT).agg(
-        (F.min("_serial") + n_headers).alias("first_serial"), (F.count("*") - n_headers).alias("n_lines")
+        (F.min("_serial") + n_headers).alias("first_serial"),
+        (F.count("*") - n_headers).alias("_length"),
+        *((F.sum(tally) - n_headers * F.min_by(tally, "_serial")).alias(name) for name, tally in tallies.items()),
     )
 
     def lines_before(*within: str) -> Column:
         in_order = Window.partitionBy(*within).orderBy("file_name", "feed", *SPLIT)
-        return F.sum("n_lines").over(in_order) - F.col("n_lines")
+        return F.sum("_length").over(in_order) - F.col("_length")
 
-    return splits.withColumns(_origin(F.col("path"))).select(
+    root = folder and filesystem.qualify(staged.sparkSession, folder)
+    return splits.withColumns(_origin(F.col("path"), root)).select(
         "_split",
         "file_name",
         "feed",
         "first_serial",
         (lines_before("file_name", "feed") + 2).alias("first_line_no"),
         (lines_before() + 1).alias("first_row_no"),
+        *tallies,
     )
 
 
-def _origin(uri: Column) -> dict[str, Column]:
+def _origin(uri: Column, root: str | None = None) -> dict[str, Column]:
     """The name and the feed of the delivered file that a scanned file is, or is a part of."""
 
     def decoded(text: Column) -> Column:
@@ -173,7 +223,11 @@ def _origin(uri: Column) -> dict[str, Column]:
         return F.when(value == EMPTY_FOLDER_VALUE, "").when(value != "", decoded(value))
 
     path = decoded(uri)
-    name = F.coalesce(label("file_name"), F.substring_index(path, "/", -1))
+    above_name = "(?s).*/"
+    if root:
+        depth, feeds = len(re.findall("[^/]+", root)), "|".join(feed.name for feed in FEEDS)
+        above_name = f"(?i)(?:[^/]+/+){{{depth}}}(?:(?:feed=)?(?:{feeds})/)?"
+    name = F.coalesce(label("file_name"), F.regexp_replace(path, rf"\A{above_name}", ""))
     folder = F.split_part(path, F.lit("/"), F.lit(-2))
     by_folder = F.when(folder.isin([feed.name for feed in FEEDS]), folder)
     return {"file_name": name, "feed": F.coalesce(label("feed"), by_folder, F.regexp_replace(name, FILE_NAME_TAIL, ""))}
@@ -187,12 +241,6 @@ def _is_file_of(feed: Feed, entry: str) -> bool:
     return any(re.fullmatch(stem + DECLARED_FILE_TAIL, entry, re.IGNORECASE) for stem in feed.file_stems)
 
 
-def _delivered_name(entry: str) -> str:
-    if not entry.startswith("file_name="):
-        return entry
-    return percent_decode(entry.removeprefix("file_name=").replace(EMPTY_FOLDER_VALUE, ""))
-
-
 def _typed(text: Column, sql_type: str) -> Column:
     if sql_type == "string":
         return F.substring(text, 1, MAX_NAME_LENGTH)

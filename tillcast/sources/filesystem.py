@@ -31,6 +31,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted relative paths of the files at any depth, but for those that Spark hides: under ``.*`` or ``_*``."""
+    system, location = _resolve(spark, folder)
+    found = []
+    for status in system.listStatus(location):
+        if (name := status.getPath().getName())[0] in "._":
+            continue
+        if status.isDirectory():
+            found += [f"{name}/{inner}" for inner in list_files(spark, f"{folder}/{name}")]
+        else:
+            found.append(name)
+    return sorted(found)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _resolve(spark, folder)
     if not system.mkdirs(location):
