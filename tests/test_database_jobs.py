@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import tiny_chain
-from tests.helpers import plan_of, rows_of, stopped_at, write_files
+from tests.helpers import plan_of, retail_data, rows_of, stopped_at, write_files
 from tillcast.operators.keys import find_orphans
 from tillcast.plans.appending import append_delivery
 from tillcast.plans.incremental import MonthlyBaseStore
@@ -37,6 +37,14 @@ def keys_of(database, table):
     return [row[0] for row in rows_of(database.table(table))]
 
 
+def months_in(paths):
+    return sorted(int(re.search(r"date_block_num=(\d+)", path)[1]) for path in paths)
+
+
+def sales_file(*counts):
+    return [tiny_chain.SALES_HEADER, *(f"1.1.2013,0,10,1,1,{count}" for count in counts)]
+
+
 def test_every_line_is_stored_or_quarantined_with_a_reason(spark, database, tmp_path):
     folder = write_files(tmp_path / "in", tiny_chain.FILES | LATE_FILES)
     with stopped_at(CommitLog, "commit"):
@@ -119,10 +127,28 @@ def test_files_are_known_by_name_and_content_from_the_build_on(database, tmp_pat
     assert rows_of(report.where("already_stored + rows_added > 0")) == [("sales_train", 12, 0, 0, 0, 0, 2, 14)]
 
 
-def test_a_purge_rewrites_only_the_months_that_lose_rows(stocked):
-    def months_in(paths):
-        return sorted(int(re.search(r"date_block_num=(\d+)", path)[1]) for path in paths)
+@pytest.mark.parametrize("job", [build_database, append_delivery])
+def test_two_files_of_one_name_are_refused_and_nothing_changes(stocked, tmp_path, job):
+    files, version = tiny_chain.FILES | {"sales_train/sales_train.csv": sales_file(1)}, stocked.log.version
+    with pytest.raises(ValueError, match="both named sales_train.csv: .*/sales_train.csv and .*/sales_train/sales"):
+        job(stocked, write_files(tmp_path / "in", files))
+    assert stocked.log.version == version
+
 
+def test_namesakes_in_different_sub_folders_are_all_loaded_and_every_file_is_listed(database, tmp_path):
+    nested = {"north/day.csv": sales_file(1, 2), "south/day.csv": sales_file(3), "bare.csv": sales_file(), "void": []}
+    folder = write_files(tmp_path / "in", tiny_chain.FILES | {f"sales_train/{name}": nested[name] for name in nested})
+    build_database(database, folder)
+    write_files(folder, {"sales_train/east/day.csv": sales_file(3), "sales_train/west/day.csv": ["header", "short"]})
+    report = append_delivery(database, folder)
+    assert rows_of(report.where("rows_added > 0")) == [("sales_train", 15, 1, 0, 0, 0, 1, 16)]
+    assert keys_of(database, "sales_train_quarantine") == ["west/day.csv"]
+    listed = database.table("applied_files").where("feed = 'sales_train'").select("file_name", "n_lines")
+    days = {"north/day.csv": 2, "south/day.csv": 1, "east/day.csv": 1, "west/day.csv": 1}
+    assert dict(listed.collect()) == {"sales_train.csv": 12, "bare.csv": 0, "void": 0} | days
+
+
+def test_a_purge_rewrites_only_the_months_that_lose_rows(stocked):
     before = set(stocked.table("sales_train").inputFiles())
     assert stocked.log.superseded() == []
     purge_incomplete_sales(stocked)
@@ -184,6 +210,26 @@ def test_a_stopped_cascade_is_completed_by_a_rerun(spark, stocked, stop):
     assert delete_with_cascade(reopened, conditions).isEmpty()
 
 
+def test_a_cascade_rewrites_only_the_tables_and_months_that_lose_rows(stocked, monkeypatch):
+    before, plans = {feed.name: set(stocked.table(feed.name).inputFiles()) for feed in FEEDS}, []
+    write = CommitLog.write_partitions
+    monkeypatch.setattr(CommitLog, "write_partitions", lambda *given: plans.append(plan_of(given[1])) or write(*given))
+    deleted = delete_with_cascade(stocked, {"catalog_items": F.col("item_id") == 4})
+    assert rows_of(deleted) == [("catalog_items", 4), ("sales_train", 10)]
+    replaced = {name: files - set(stocked.table(name).inputFiles()) for name, files in before.items()}
+    assert [name for name, files in replaced.items() if files] == ["catalog_items", "sales_train"]
+    assert months_in(replaced["sales_train"]) == [30]
+    assert re.search(r"PartitionFilters: \[[^]]*date_block_num#\d+ = 30", plans[0])
+    assert keys_of(stocked, "sales_train") == [*range(1, 10), 11, 12]
+
+
+def test_a_cascade_can_empty_a_month_and_reach_sales_without_one(spark, stocked):
+    undated = [(13, None, None, 39, 1, 1.0, 1), (14, None, None, 10, 1, 1.0, 1)]
+    stocked.store({}, append={"sales_train": retail_data(spark, sales_train=undated).sales})
+    delete_with_cascade(stocked, {"shops": F.col("shop_id") == 39})
+    assert keys_of(Database(spark, stocked.name), "sales_train") == [*range(1, 12), 14]
+
+
 def test_a_delete_from_an_unknown_table_is_refused(stocked):
     with pytest.raises(ValueError, match="No such tables"):
         delete_with_cascade(stocked, {"shop": F.lit(True)})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +13,12 @@ from tillcast.operators.joins import stack
 from tillcast.operators.keys import mark_cascade
 from tillcast.operators.net_sales import count_incomplete, is_complete
 from tillcast.plans.loading import accepted, quarantine_name, read_checked, rejected
-from tillcast.schemas import FEEDS, ITEMS, MONTH, SALES
+from tillcast.schemas import FEEDS, ITEMS, MONTH, PARTITION_COLUMNS, SALES, Feed
+from tillcast.session import local_frame
 from tillcast.sources.database import Database
 from tillcast.sources.delivery import check_delivery
 from tillcast.sources.retail_data import RetailData
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize, scratch_scope
 
 DELETED_ROWS = "deleted_rows"
 
@@ -29,17 +31,19 @@ def purge_incomplete_sales(database: Database) -> DataFrame:
     sales = database.table(SALES.name)
     before = materialize(count_incomplete(sales))
     if months := [row[MONTH] for row in before.where(F.col("rows_deleted") > 0).collect()]:
-        database.replace_partitions(SALES.name, sales.where(is_complete()), months)
+        database.store({SALES.name: sales.where(is_complete())}, changed_partitions={SALES.name: months})
     after = database.table(SALES.name).groupBy(F.col(MONTH).alias("month_after")).agg(F.count("*").alias("rows_after"))
     report = before.join(after, F.col(MONTH).eqNullSafe(F.col("month_after")), "left")
     return report.drop("month_after").fillna(0, "rows_after")
 
 
+@scratch_scope()
 def delete_with_cascade(database: Database, conditions: Mapping[str, Column]) -> DataFrame:
     """Delete matching rows and everything that depends on them; return ``table_name`` and ``row_key`` of each.
 
-    The list is committed with the deletion, as the table ``deleted_rows``. A run that finds nothing to delete
-    writes nothing, so the list of the last real deletion stays.
+    One pass over the key columns lists these rows. Only the tables that lose a row are rewritten, and of the sales
+    only the months that do. The list is committed with the deletion, as the table ``deleted_rows``. A run that finds
+    nothing to delete writes nothing, so the list of the last real deletion stays.
 
     Args:
         conditions: Table name -> which of its rows to delete.
@@ -47,15 +51,14 @@ def delete_with_cascade(database: Database, conditions: Mapping[str, Column]) ->
     if not conditions:
         raise ValueError("Nothing to delete: no table was given a condition")
     marked = mark_cascade(RetailData(database.table), conditions)
-    deleted = stack(
-        marked[feed.name].where("deleted").select(F.lit(feed.name), feed.row_key).toDF("table_name", "row_key")
-        for feed in FEEDS
-        if feed.name in marked
-    )
-    if all(database.table(name).where(condition).isEmpty() for name, condition in conditions.items()):
-        return deleted.where(F.lit(False))
-    survivors = {name: rows.where(~F.col("deleted")).drop("deleted") for name, rows in marked.items()}
-    database.store({**survivors, DELETED_ROWS: deleted})
+    doomed = materialize(stack(_list_marked(marked[feed.name], feed) for feed in FEEDS if feed.name in marked))
+    losing = defaultdict(set)
+    for name, partition in doomed.select("table_name", "partition").distinct().collect():
+        losing[name].add(partition)
+    if not losing:
+        return local_frame(database.spark, [], "table_name string, row_key bigint")
+    survivors = {name: marked[name].where(~F.col("deleted")).drop("deleted") for name in losing}
+    database.store({**survivors, DELETED_ROWS: doomed.drop("partition")}, changed_partitions=losing)
     return database.table(DELETED_ROWS)
 
 
@@ -69,3 +72,9 @@ def upsert_items(database: Database, csv_folder: str) -> DataFrame:
         changes[ITEMS.name] = merged.drop("outcome")
     database.store(changes)
     return merged
+
+
+def _list_marked(rows: DataFrame, feed: Feed) -> DataFrame:
+    partition = F.col(PARTITION_COLUMNS[feed.name]) if feed.name in PARTITION_COLUMNS else F.lit(None).cast("int")
+    listed = rows.where("deleted").select(F.lit(feed.name), feed.row_key, partition)
+    return listed.toDF("table_name", "row_key", "partition")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 from typing import Any
 from urllib.parse import unquote
@@ -60,16 +60,30 @@ class Database:
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.name}` CASCADE")
         self._register(self.log.entry)
 
-    def store(self, tables: Mapping[str, DataFrame], append: Mapping[str, DataFrame] | None = None) -> None:
+    def store(
+        self,
+        tables: Mapping[str, DataFrame],
+        append: Mapping[str, DataFrame] | None = None,
+        changed_partitions: Mapping[str, Collection[int | None]] | None = None,
+    ) -> None:
         """Create or replace some tables and ``append`` to others, all or none. Rows may be computed from old ones.
 
         Appended rows are written apart, and their files move in beside the table's own after the commit.
+        ``changed_partitions`` may name, for any of ``tables``, the only partitions in which its rows differ from the
+        stored ones. The others are then neither read nor written. A table without partitions is replaced whole.
         """
         append = append or {}
+        partitioned = {name for name, stored in self.log.entry.items() if "partitions" in stored}
+        in_part = {name: set(values) for name, values in (changed_partitions or {}).items() if name in partitioned}
+        narrowed = {name: self._within_partitions(name, tables[name], values) for name, values in in_part.items()}
         # A table that was made elsewhere gets no files from this library, so it is taken over whole.
         foreign = [name for name in append if name not in self.log.entry and self.has_table(name)]
         taken_over = {name: self.table(name).unionByName(append[name]) for name in foreign}
-        written = self._write_replacements({**tables, **append, **taken_over})
+        written = self._write_replacements({**tables, **narrowed, **append, **taken_over})
+        for name, values in in_part.items():
+            replaced = {NULL_FOLDER_VALUE if value is None else str(value) for value in values}
+            kept = {part: folder for part, folder in self.log.entry[name]["partitions"].items() if part not in replaced}
+            written[name]["partitions"] = kept | written[name]["partitions"]
         for name in append.keys() & self.log.entry.keys():
             stored, new = self.log.entry[name], written[name]
             arriving = {folder: _folders(stored).get(part, folder) for part, folder in _folders(new).items()}
@@ -77,17 +91,9 @@ class Database:
             written[name] = stored | partitions | {"arriving": arriving}
         self._commit(written)
 
-    def replace_partitions(self, name: str, rows: DataFrame, values: Iterable[int | None]) -> None:
-        """Make ``rows`` the table's content, where they differ from it only in the partitions with these values."""
-        stored, values = self.log.entry.get(name, {}), set(values)
-        if "partitions" not in stored:
-            return self.store({name: rows})
-        key = rows[stored["partition_by"]]
-        changed = rows.where(key.isin(list(values - {None})) | (key.isNull() & (None in values)))
-        new = self._write_replacements({name: changed})[name]
-        replaced = {NULL_FOLDER_VALUE if value is None else str(value) for value in values}
-        kept = {part: folder for part, folder in stored["partitions"].items() if part not in replaced}
-        self._commit({name: new | {"partitions": kept | new["partitions"]}})
+    def _within_partitions(self, name: str, rows: DataFrame, values: set[int | None]) -> DataFrame:
+        key = rows[self.log.entry[name]["partition_by"]]
+        return rows.where(key.isin(sorted(values - {None})) | (key.isNull() & (None in values)))
 
     def _qualified(self, table: str) -> str:
         return f"`{self.name}`.`{table}`"
