@@ -59,6 +59,13 @@ def test_from_files_to_predictions(run, read, tiny, tmp_path):
     assert read("errors/predictions").count() == 9
 
 
+def test_a_forecast_of_a_past_month_can_be_scored(run, read):
+    assert "score" in run("monthly-table @snapshot @features")
+    run("forecast @snapshot @out --month 2013-02")
+    run("evaluate-forecasts @out/forecast_csv @snapshot @judged --month 2013-02")
+    assert rows_of(read("judged/forecast_scores").select("date_block_num", "n_forecast")) == [(1, 3)] * 2
+
+
 def test_stored_rollups_follow_the_rules_file(run, tmp_path):
     (tmp_path / "rules.json").write_text('{"outlier_units": 701}')
     assert "13980.0" in run("backfill @snapshot @base")

@@ -84,6 +84,7 @@ QUERIES = {
     features.backtest_target_encodings: features_sql.ENCODING_ERRORS_PER_MONTH,
     features.encoded_model_inputs: features_sql.ENCODED_MODEL_INPUTS,
     features.embedding_model_inputs: features_sql.EMBEDDING_MODEL_INPUTS,
+    features.build_monthly_training_table: features_sql.PAIR_MONTHS_WITH_LAGS,
     models.score_saved_mlp: models_sql.SCORED_ROWS,
     models.evaluate_saved_mlp: models_sql.ERRORS_BY_SHOP,
     models.score_forecast_pairs: models_sql.SCORED_PAIRS,

@@ -16,6 +16,7 @@ from tillcast.models.forecast import MonthlyForecaster
 from tillcast.models.settings import EMBEDDING_SETTINGS, ENCODED_SETTINGS, TrainingSettings
 from tillcast.plans import modelling
 from tillcast.plans.appending import append_delivery
+from tillcast.plans.forecast_scoring import evaluate_forecasts
 from tillcast.plans.incremental import CategoryRollupStore, MonthlyBaseStore, NetSalesLedger
 from tillcast.plans.loading import build_database, load_feed, load_inferred
 from tillcast.plans.maintenance import delete_with_cascade, purge_incomplete_sales, upsert_items
@@ -51,6 +52,7 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 ARGUMENT_HELP = {
     "csv_folder": "folder with the delivered CSV files",
     "clean_csv_folder": "folder of clean-sales CSV files, from the process command or another tool",
+    "forecast_folder": "folder of monthly forecasts as CSV files, from any forecaster",
     "database": "name of the database",
     "tables": "a snapshot folder, or db:NAME for a database",
     "output": "folder for the results",
@@ -122,6 +124,9 @@ def _build_parser() -> ArgumentParser:
     backtest = command("backtest", _backtest, "tables")
     backtest.add_argument("--end-month", type=_month, help=f"the month after those to test, as {month_help}")
     backtest.add_argument("--by-basis", action="store_true", help="a row for each kind of history behind a pair")
+    command("monthly-table", _monthly_table, "tables", "output")
+    evaluate = command("evaluate-forecasts", _evaluate_forecasts, "forecast_folder", "tables", "output")
+    evaluate.add_argument("--month", type=_month, help="yyyy-mm of the files whose paths name no month")
 
     command("merge-delivery", _merge_delivery, "tables", "csv_folder", "store")
     backfill = command("backfill", _backfill, "tables", "store")
@@ -255,6 +260,16 @@ def _backtest(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return forecaster.backtest(end_month=arguments.end_month, by_basis=arguments.by_basis)
 
 
+def _monthly_table(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Write the table that monthly forecasts train, validate and score on."""
+    return modelling.publish_monthly_table(_tables(spark, arguments), arguments.output).groupBy("split").count()
+
+
+def _evaluate_forecasts(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Check forecast files and score them against what was sold."""
+    return evaluate_forecasts(arguments.forecast_folder, _tables(spark, arguments), arguments.output, arguments.month)
+
+
 def _merge_delivery(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Add new sales files to the stored net report, which is started from the tables if need be."""
     ledger = NetSalesLedger(spark, arguments.store)

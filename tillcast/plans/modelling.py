@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.features.inputs import EmbeddingFeatures, EncodedFeatures
+from tillcast.features.monthly import monthly_table
 from tillcast.features.rows import TARGET, model_rows, pool_alike
 from tillcast.features.splits import is_training, with_random_split, with_time_split
 from tillcast.models.demand import EmbeddingModel, EncodedModel
@@ -104,6 +105,13 @@ def publish_forecast(data: RetailData, output_folder: str, month: date | None =
     return forecast
 
 
+@scratch_scope()
+def publish_monthly_table(data: RetailData, output_folder: str) -> DataFrame:
+    """Write ``monthly_table``, with a folder ``split=<name>`` for each of training, validation and scoring."""
+    rows = monthly_table(data)
+    return publish_parquet(rows, f"{output_folder}/monthly_table", ["split"]).select(rows.columns)
+
+
 def _publish_training(model: Model, split_rows: DataFrame, output_folder: str, **tables: DataFrame) -> DataFrame:
     """Write the model, its held-out predictions and further tables side by side; return the predictions."""
     spark = split_rows.sparkSession

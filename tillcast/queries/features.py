@@ -10,10 +10,11 @@ from tillcast.features.encoding import backtest_encodings, fit_encodings
 from tillcast.features.inputs import EmbeddingFeatures, EncodedFeatures
 from tillcast.features.rows import model_rows
 from tillcast.features.splits import count_unseen_ids, last_training_month, with_random_split, with_time_split
-from tillcast.plans.modelling import random_split_rows, save, time_split_rows
+from tillcast.plans.modelling import publish_monthly_table, random_split_rows, save, time_split_rows
 from tillcast.queries.workspace import sales_to_model, scratch_path
 from tillcast.schemas import MONTH
 from tillcast.sources.outputs import publish_parquet
+from tillcast.sources.retail_data import RetailData
 from tillcast.sources.scratch import materialize
 
 
@@ -63,3 +64,8 @@ def embedding_model_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     features = EmbeddingFeatures.fit(rows)
     save(spark, features, scratch_path(spark, "features"))
     return features.transform(rows).select("row_no", "split", *features.EMBEDDED, *features.NUMERIC, "label")
+
+
+def build_monthly_training_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each shop and item by month, sold or not, with its units and the features that were known beforehand."""
+    return publish_monthly_table(RetailData.from_snapshot(spark, sf_dir), scratch_path(spark, "features"))

@@ -1,6 +1,14 @@
 """The feature queries in DuckDB SQL."""
 
-from tillcast.queries.common_sql import CLEAN, ENCODED_INPUTS, MODEL_ROWS, RANDOM_SPLIT, TIME_SPLIT, smoothed
+from tillcast.queries.common_sql import (
+    CLEAN,
+    ENCODED_INPUTS,
+    MERGED_SHOP,
+    MODEL_ROWS,
+    RANDOM_SPLIT,
+    TIME_SPLIT,
+    smoothed,
+)
 
 RANDOM_SIDES = f"WITH {RANDOM_SPLIT} SELECT row_no, split FROM split_rows"
 
@@ -62,3 +70,35 @@ SELECT row_no, split, shop_code, item_id, month_x, month_y,
        (item_cnt_day - (SELECT low FROM ranges)) / (SELECT span FROM ranges) AS label
 FROM split_rows JOIN codes USING (shop_id)
 """
+
+PAIR_MONTHS_WITH_LAGS = f"""
+WITH {CLEAN},
+history AS (
+    SELECT date_block_num, shop_id, item_id, sum(item_cnt_day)::BIGINT AS sold
+    FROM reported WHERE date_block_num BETWEEN 0 AND 33 GROUP BY ALL
+),
+pairs AS (
+    SELECT shop_id, item_id, min(date_block_num) AS first_month
+    FROM (FROM history UNION ALL BY NAME SELECT {MERGED_SHOP} AS shop_id, item_id, 33 AS date_block_num FROM sales_test)
+    WHERE shop_id IS NOT NULL AND item_id IS NOT NULL GROUP BY ALL
+),
+lagged AS (
+    SELECT *, lag(sold, 1) OVER past AS lag_1, lag(sold, 2) OVER past AS lag_2, lag(sold, 3) OVER past AS lag_3,
+           lag(sold, 12) OVER past AS lag_12, max(if(sold > 0, date_block_num, NULL)) OVER past AS last_sale
+    FROM (SELECT *, unnest(range(first_month, 35))::INT AS date_block_num FROM pairs)
+    LEFT JOIN history USING (date_block_num, shop_id, item_id)
+    WINDOW past AS (
+        PARTITION BY shop_id, item_id ORDER BY date_block_num ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+),
+shop_lags AS (SELECT date_block_num + 1 AS date_block_num, shop_id, sum(sold) AS by_shop FROM history GROUP BY ALL),
+item_lags AS (SELECT date_block_num + 1 AS date_block_num, item_id, sum(sold) AS by_item FROM history GROUP BY ALL)
+SELECT date_block_num, shop_id, item_id,
+       CASE WHEN date_block_num <= 30 THEN 'train' WHEN date_block_num <= 33 THEN 'valid' ELSE 'score' END AS split,
+       if(date_block_num < 34, coalesce(sold, 0), NULL) AS units,
+       coalesce(lag_1, 0) AS lag_1, coalesce(lag_2, 0) AS lag_2, coalesce(lag_3, 0) AS lag_3,
+       coalesce(lag_12, 0) AS lag_12, coalesce(by_shop, 0)::BIGINT AS shop_lag_1,
+       coalesce(by_item, 0)::BIGINT AS item_lag_1, date_block_num - last_sale AS months_since_sale
+FROM lagged LEFT JOIN shop_lags USING (date_block_num, shop_id) LEFT JOIN item_lags USING (date_block_num, item_id)
+WHERE date_block_num > first_month
+"""
