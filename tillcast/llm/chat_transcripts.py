@@ -10,51 +10,36 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm import transcript_lines as cues
 from tillcast.llm.kernels import annotate, offsets_of, whole_text
-
-# The names under which each role speaks in common transcript formats.
-ROLE_NAMES = {
-    "system": ("system", "sys", "context"),
-    "user": ("user", "human", "customer", "you", "q", "question", "instruction", "prompt"),
-    "assistant": ("assistant", "ai", "bot", "agent", "model", "a", "answer", "response"),
-}
-ROLES = tuple(ROLE_NAMES)
-ROLE_OF_NAME = {name: number for number, names in enumerate(ROLE_NAMES.values()) for name in names}
-
-_NAME = r"([^\W\d_]\w{0,23}(?: \w{1,24})?)"
-_CLOCK = r"(?:[\[(]?\d\d?:\d\d(?::\d\d)?[\])]? )?"
-MARKER = re.compile(rf"{_CLOCK}(?:<\|?{_NAME}\|?>|\[{_NAME}\]:?|(?:#{{1,6}} |\*\*)?{_NAME}(?:\*\*)?:(?:\*\*)?)(?: |$)")
-CODE_FENCE = "```"
+from tillcast.llm.transcript_lines import FEATURE_SIZES, ROLES, read_lines
 
 # State 2r opens a turn of role r, and state 2r + 1 continues it. The row after the last is the transcript's start.
 N_STATES = 2 * len(ROLES)
+OPENING, CONTINUING = slice(0, None, 2), slice(1, None, 2)
 IS_POSSIBLE = np.array([[to % 2 == 0 or to // 2 == at // 2 for to in range(N_STATES)] for at in range(N_STATES + 1)])
-
-# Markers: a role's name, the first, second or a later unknown speaker, or none.
-N_STRANGERS = 3
-NO_MARKER = len(ROLES) + N_STRANGERS
-N_LENGTH_CLASSES = 10
-# The numbers of values of a line's features: marker by context, blank line by layout, length, question mark.
-FEATURE_SIZES = (3 * (NO_MARKER + 1), 4, N_LENGTH_CLASSES, 2)
 FEATURE_STARTS = offsets_of(FEATURE_SIZES)
 
-TURNS = "array<struct<role: string, content: string>>"
-TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
-
+# Handing part of a turn to the wrong speaker does more harm than missing a turn. So where the markers alternate as
+# they should, a turn without one needs this many times the usual evidence.
+CAUTION = 20
 
-class Line(NamedTuple):
-    """A line that is not blank: its number, where its content starts after any marker, and its features."""
+# A state's line shapes are filled up with this many typical lines, and no shape is rarer than this share.
+BORROWED_LINES = 10
+LEAST_SHARE = 1e-4
 
-    number: int
-    content_start: int
-    features: tuple[int, ...]
+TURNS = "array<struct<role: string, content: string>>"
+TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
+# Within content, these delimiters get a space inside each bracket; what looks like that already gets one more.
+ESCAPABLE = r"<( *\|im_(?:start|end)\| *)>"
+ESCAPED = re.compile(r"< ( *\|im_(?:start|end)\| *) >")
 
 
 @dataclass(frozen=True)
@@ -68,20 +53,21 @@ class TranscriptModel:
     def from_counts(cls, counts: np.ndarray | float = 0.0) -> TranscriptModel:
         """Add counts to the prior. They have a column per state, and rows for the transitions and then the features.
 
-        The prior alone believes markers outside code, expects user and assistant to alternate, and is otherwise flat.
+        The prior alone believes markers, expects user and assistant to alternate, and is otherwise flat. What it
+        rules out, such as a marker that opens another role's turn, stays ruled out whatever the counts.
+
+        A state that is seldom seen must not become the best explanation of whatever is unusual. So its shapes lean on
+        those of all lines, and the lines that continue a turn have the same cues in every role.
         """
-        system, user, assistant = range(0, N_STATES, 2)
-        moves = np.where(np.arange(N_STATES) % 2, 8.0, 1.0) * IS_POSSIBLE
-        moves[[system, system + 1, assistant, assistant + 1, N_STATES], user] = moves[[user, user + 1], assistant] = 8
-        markers = np.full((3, NO_MARKER + 1, N_STATES), 0.01)
-        markers[:2, range(len(ROLES)), [system, user, assistant]] = 10
-        markers[0, len(ROLES) : NO_MARKER, ::2] = markers[1:, len(ROLES) : NO_MARKER, 1::2] = 1
-        markers[2, :, 1::2], markers[:, NO_MARKER, 1::2] = 1, 10
-        others = np.ones((sum(FEATURE_SIZES[1:]), N_STATES))
-        moves, seen = np.split(np.vstack([moves, *markers, others]) + counts, [N_STATES + 1])
-        totals = np.repeat(np.add.reduceat(seen, FEATURE_STARTS[:-1]), FEATURE_SIZES, axis=0)
+        counts = np.broadcast_to(counts, (N_STATES + 1 + FEATURE_STARTS[-1], N_STATES)).copy()
+        moves, cued, *shapes = np.split(counts, N_STATES + 1 + FEATURE_STARTS[:-1])
+        cued[:, CONTINUING] = cued[:, CONTINUING].sum(axis=1, keepdims=True)
+        moves, cued = (moves + _prior_moves()) * IS_POSSIBLE, _shares((cued + _prior_cues()) * (_prior_cues() > 0))
+        cued[cues.INTACT * cues.N_SPACINGS : (cues.INTACT + 1) * cues.N_SPACINGS, OPENING] /= CAUTION
+        typical = [_shares(shape.sum(axis=1, keepdims=True) + LEAST_SHARE) for shape in shapes]
+        shapes = [_shares(own + BORROWED_LINES * usual) + LEAST_SHARE for own, usual in zip(shapes, typical)]
         with np.errstate(divide="ignore"):
-            return cls(np.log(moves / moves.sum(axis=1, keepdims=True)), np.log(seen / totals))
+            return cls(np.log(_shares(moves.T).T), np.log(np.vstack([cued, *shapes])))
 
     def best_states(self, features: np.ndarray) -> list[int]:
         """The Viterbi path for lines by features. Of equally likely states the lower one is taken."""
@@ -96,50 +82,24 @@ class TranscriptModel:
         return path[::-1]
 
     def parse(self, transcript: str) -> list[dict[str, str]]:
-        texts = transcript.replace("\r\n", "\n").split("\n")
-        if not (lines := read_lines(texts)):
+        is_canonical = transcript.startswith(TURN_START)
+        text = transcript if is_canonical else transcript.replace("\r\n", "\n")
+        if not (lines := read_lines(text)):
             return []
-        states = self.best_states(np.array([line.features for line in lines]))
-        openings = [(line, ROLES[state // 2]) for line, state in zip(lines, states, strict=True) if state % 2 == 0]
-        ends = [line.number for line, _ in openings[1:]] + [len(texts)]
-        return [
-            {"role": role, "content": "\n".join(texts[line.number : end])[line.content_start :].strip()}
-            for (line, role), end in zip(openings, ends, strict=True)
-        ]
-
-
-def read_lines(texts: list[str]) -> list[Line]:
-    """Describe the lines of a transcript.
-
-    A marker's context is code, or else whether the transcript uses role names; where it does, ``Note:`` is hardly a
-    speaker. A blank line above is read beside the layout: whether most markers have one.
-    """
-    shapes, strangers, in_code, after_blank = [], {}, False, True
-    for number, text in enumerate(texts):
-        if text.strip():
-            match = MARKER.match(text)
-            name = match and match[match.lastindex].lower()
-            marker = NO_MARKER if not match else ROLE_OF_NAME.get(name)
-            if marker is None:
-                marker = len(ROLES) + min(strangers.setdefault(name, len(strangers)), N_STRANGERS - 1)
-            shapes.append((number, match.end() if match else 0, marker, in_code, after_blank))
-            in_code ^= text.count(CODE_FENCE) % 2 == 1
-        after_blank = not text.strip()
-
-    marked = [(marker, gap) for _, _, marker, in_code, gap in shapes if marker != NO_MARKER and not in_code]
-    names_roles = any(marker in (ROLE_OF_NAME["user"], ROLE_OF_NAME["assistant"]) for marker, _ in marked)
-    is_spaced = 2 * sum(gap for _, gap in marked) > len(marked)
-    lines = []
-    for number, start, marker, in_code, gap in shapes:
-        context, length = 2 if in_code else names_roles, (len(texts[number]) - start).bit_length()
-        shape = (min(length, N_LENGTH_CLASSES - 1), texts[number].rstrip().endswith("?"))
-        lines.append(Line(number, start, (context * (NO_MARKER + 1) + marker, 2 * is_spaced + gap, *shape)))
-    return lines
+        states, turns = self.best_states(np.array([line.features for line in lines])), []
+        for first, stop in pairwise([*(place for place, state in enumerate(states) if state % 2 == 0), len(lines)]):
+            content = text[lines[first].start : lines[stop - 1].stop].strip()
+            content = ESCAPED.sub(r"<\1>", content) if is_canonical else content
+            turns.append({"role": ROLES[states[first] // 2], "content": content})
+        return turns
 
 
 def fit_transcript_model(labelled: DataFrame, text: str = "text", openings: str = "openings") -> TranscriptModel:
     """Count transitions and features over all rows. ``openings`` lists each turn's first ``line`` and ``role``.
 
+    Every transcript is counted twice: as it is, and with the lines of each turn set apart as paragraphs. So the model
+    never concludes from its sample that only a new speaker leaves a blank line.
+
     Lines count from 0. A transcript teaches nothing if its text or openings are null, a role is null or unknown,
     or its first line that is not blank opens no turn. Repeated rows count again. No rows leave the prior.
     """
@@ -160,9 +120,10 @@ def fit_transcript_model(labelled: DataFrame, text: str = "text", openings: str
 def parse_transcripts(rows: DataFrame, model: TranscriptModel | None = None, text: str = "text") -> DataFrame:
     """Add ``turns``, each with ``role`` and ``content``, and their canonical form as ``rendered``.
 
-    Every row is parsed whole and alone, however long, so repeated rows stay and agree. Only markers and the white
-    space around turns are dropped. Null, empty and blank texts have no turns and render as empty. Columns with
-    the two names are replaced; no rows give no rows.
+    A transcript may have markers at the starts of lines, or the delimiters of a chat template. Parsing ``rendered``
+    gives the same turns again. Every row is decoded whole and alone, as one path however long, so repeated rows stay
+    and agree. Only markers, delimiters and the white space around turns are dropped. Null, empty and blank texts have
+    no turns and render as empty. Columns with the two names are replaced; no rows give no rows.
     """
     model = model or TranscriptModel.from_counts()
 
@@ -172,27 +133,76 @@ def parse_transcripts(rows: DataFrame, model: TranscriptModel | None = None, tex
     return annotate(rows, whole_text(text), parse, f"turns {TURNS}").withColumn("rendered", render(F.col("turns")))
 
 
+def format_conversations(
+    messages: DataFrame,
+    model: TranscriptModel | None = None,
+    key: str = "conv_id",
+    order: str = "turn",
+    role: str = "role",
+    text: str = "text",
+) -> DataFrame:
+    """From a row per message, a row per conversation of any length, with its ``key``, ``turns`` and ``rendered``.
+
+    A role may go by any of its usual names, and one that is null or unknown is decoded from the turns around it.
+    Messages are put in ``order``, nulls first and ties by role and text, and a repeated one counts once. A null text
+    is empty. Each message with a null key is a conversation of its own. Other columns are ignored; no rows give none.
+    """
+    name = F.regexp_replace(F.coalesce(role, F.lit("")), r"\P{L}", "")
+    message = F.struct(F.col(order).alias("order"), name.alias("role"), whole_text(text).alias("content"))
+    rows = messages.select(F.col(key).alias("key"), message.alias("message"))
+    keyed = rows.dropna(subset="key").groupBy("key").agg(F.sort_array(F.collect_set("message")).alias("messages"))
+    drafts = keyed.union(rows.where("key IS NULL").select("key", F.array("message")))
+    parsed = parse_transcripts(drafts.select("key", render(F.col("messages")).alias("text")), model)
+    return parsed.select(F.col("key").alias(key), "turns", "rendered")
+
+
 def render(turns: Column) -> Column:
     """Turns in the ChatML format. Its delimiters are broken up within content, so that no text can forge a turn."""
 
     def one(turn: Column) -> Column:
-        content = F.regexp_replace(F.coalesce(turn["content"], F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1| >")
+        content = F.regexp_replace(F.coalesce(turn["content"], F.lit("")), ESCAPABLE, "< $1 >")
         return F.concat(F.lit(TURN_START), turn["role"], F.lit("\n"), content, F.lit(f"{TURN_END}\n"))
 
     return F.array_join(F.transform(turns, one), "")
 
 
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / counts.sum(axis=0)
+
+
+def _prior_moves() -> np.ndarray:
+    system, user, assistant = range(N_STATES)[OPENING]
+    moves = np.where(np.arange(N_STATES) % 2, 8.0, 1.0) * IS_POSSIBLE
+    moves[[system, system + 1, assistant, assistant + 1, N_STATES], user] = moves[[user, user + 1], assistant] = 8
+    moves[N_STATES, system] = 3
+    return moves
+
+
+def _prior_cues() -> np.ndarray:
+    weights, own_role = np.zeros((cues.N_CUES, N_STATES)), 10 * np.eye(len(ROLES))
+    weights[cues.NAMED : cues.STRANGER, OPENING] = weights[cues.DELIMITED : cues.UNNAMED, OPENING] = own_role
+    # The first of the unknown speakers is taken for the user, and the second for the assistant.
+    weights[cues.STRANGER : cues.DELIMITED, OPENING] = [[0.01, 5, 0.01], [0.01, 0.01, 5], [0.01, 1, 1]]
+    weights[: cues.DELIMITED, CONTINUING] = weights[cues.INTACT :, OPENING] = 0.01
+    weights[cues.UNNAMED, OPENING] = 1
+    weights[cues.INTACT :, CONTINUING] = 10
+    return np.repeat(weights, cues.N_SPACINGS, axis=0) / cues.N_SPACINGS
+
+
 def _count_events(transcript: str, *openings: str) -> Counter:
-    """How often each cell of the table of counts occurs in a labelled transcript."""
+    """How often each cell of the table of counts occurs in a labelled transcript and in its paragraphed twin."""
     role_at = {line: role for line, _, role in (opening.partition(" ") for opening in openings)}
-    lines = read_lines(transcript.replace("\r\n", "\n").split("\n"))
-    events, before = Counter(), N_STATES
-    if lines and str(lines[0].number) in role_at and set(role_at.values()) <= set(ROLES):
-        first_rows = (N_STATES + 1 + FEATURE_STARTS[:-1]).tolist()
-        for line in lines:
-            role = role_at.get(str(line.number))
-            state = 2 * ROLES.index(role) if role else before | 1
+    texts = transcript.replace("\r\n", "\n").split("\n")
+    lines, states, events = read_lines("\n".join(texts)), [N_STATES], Counter()
+    if not (lines and str(lines[0].number) in role_at and set(role_at.values()) <= set(ROLES)):
+        return events
+    for line in lines:
+        role = role_at.get(str(line.number))
+        states.append(2 * ROLES.index(role) if role else states[-1] | 1)
+    twin = read_lines("\n".join(text if str(number) in role_at else f"\n{text}" for number, text in enumerate(texts)))
+    first_rows = (N_STATES + 1 + FEATURE_STARTS[:-1]).tolist()
+    for version in (lines, twin):
+        for line, (before, state) in zip(version, pairwise(states), strict=True):
             rows = [before, *(first + value for first, value in zip(first_rows, line.features, strict=True))]
             events.update(row * N_STATES + state for row in rows)
-            before = state
     return events
