@@ -1,3 +1,6 @@
+import math
+import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -77,6 +80,53 @@ def test_the_model_does_not_depend_on_partitioning(labelled):
     assert np.array_equal(one.weights, other.weights)
 
 
+def test_floods_of_null_letterless_and_repeated_texts_leave_the_model_unchanged(spark, labelled):
+    flooding = F.lit([None, "404", prose(0, 60, ALPHABETS["l4"])])[(F.col("id") % 3).cast("int")]
+    flood = spark.range(600_000).select(flooding, F.lit("l4"))
+    one, other = (fit_language_model(rows, max_rows=90) for rows in (labelled, labelled.union(flood)))
+    assert other.languages == tuple(ALPHABETS) and np.array_equal(one.weights, other.weights)
+
+
+def test_the_sample_is_each_languages_least_hashes_within_its_rows_and_bytes(spark):
+    rows = [(prose(seed, 5), "common") for seed in range(3000)] + [(prose(0, 50_000), "rare")]
+    table = local_frame(spark, rows, "text string, lang string")
+    least = table.where("lang = 'common'").orderBy(F.xxhash64("text", F.lit(0))).take(20)
+    profiles = [Profiles.of(pa.array([text])).buckets.tolist() for text, _ in [rows[-1], *least]]
+    for max_bytes, n_common in ((10**9, 20), (2 * 8 * sum(map(len, profiles[1:8])), 7)):
+        sample = language_id._profiled_sample(table, "text", "lang", 40, max_bytes, 0)
+        assert sorted(sample["buckets"].to_pylist()) == sorted(profiles[: 1 + n_common])
+
+
+def test_most_texts_in_a_language_that_was_never_learned_are_flagged(spark, corpus_folder):
+    docs = queries.read_table(spark, corpus_folder, "documents")
+    model = fit_language_model(docs.where("lang <> 'es' AND doc_id % 3 > 0"))
+    judged = identify_language(docs.where("lang = 'es' OR doc_id % 3 = 0"), model)
+    flagged = dict(judged.groupBy(F.col("lang") == "es").agg(F.avg(F.col("ambiguous").cast("int"))).collect())
+    assert flagged[True] > 0.85 and flagged[False] < 0.01
+
+
+def test_scores_equal_a_plain_reading_of_the_model(spark, model):
+    def bucket(ngram):
+        hashed = 0
+        for char in ngram:
+            hashed = (hashed ^ (language_id.WORD_GAP if char == " " else ord(char))) * 0x9E3779B1 % 2**32
+        return hashed >> (32 - language_id.BUCKET_BITS)
+
+    def judge(text):
+        words = [f" {word} " for word in re.findall("[a-z]+", text.lower())]
+        ngrams = [word[at : at + n] for word in words for n in range(1, 5) for at in range(len(word) - n + 1)]
+        counts = Counter(bucket(ngram) for ngram in ngrams if ngram != " ")
+        margins = [sum(bit[key] * math.sqrt(n / counts.total()) for key, n in counts.items()) for bit in model.weights]
+        odds = {
+            name: math.exp(-sum(trust * math.log1p(math.exp(-bit * got)) for trust, bit, got in zip(*own, margins)))
+            for name, *own in zip(model.languages, model.reliability, model.codewords)
+        }
+        return max(odds, key=odds.get), pytest.approx(max(odds.values()) / sum(odds.values()), abs=1e-3)
+
+    texts = [prose(seed, 1 + seed).title().replace(" ", ", ") for seed in range(20)]
+    assert [row[2:4] for row in identify_language(documents(spark, texts), model).collect()] == list(map(judge, texts))
+
+
 def test_odd_rows(spark, model):
     late_majority = f"{prose(1, 2000, ALPHABETS['l0'])} {prose(2, 150_000, ALPHABETS['l8'])}"
     docs = documents(spark, [*ODD_TEXTS, late_majority]).withColumns({"score": F.lit("old"), "note": F.lit(1)})

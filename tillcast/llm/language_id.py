@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.kernels import annotate, map_characters, offsets_of, sums_by_stretch, whole_text
 from tillcast.session import local_frame
+from tillcast.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -28,6 +29,9 @@ WORD_GAP = 1
 # Characters that are hashed at once, which bounds the memory that a very long text takes.
 WINDOW = 2**20
 
+# Ranking twice the lots needed and this many more falls short less than once in a billion billion times.
+SPARE_LOTS = 100
+
 EPOCHS = 3
 LEARNING_RATE = 0.5
 
@@ -70,10 +74,14 @@ class LanguageModel:
     reliability: np.ndarray
     weights: np.ndarray
 
+    def losses(self, margins: np.ndarray) -> np.ndarray:
+        """Texts by languages: the weighted logistic loss of taking the margins for that codeword."""
+        if_set = np.logaddexp(0, -margins) @ (self.reliability * (self.codewords > 0)).T
+        return if_set + np.logaddexp(0, margins) @ (self.reliability * (self.codewords < 0)).T
+
     def decode(self, margins: np.ndarray) -> np.ndarray:
-        """Each language's share of belief for each text: a softmax over its weighted logistic losses."""
-        losses = np.logaddexp(0, -margins) @ (self.reliability * (self.codewords > 0)).T
-        losses += np.logaddexp(0, margins) @ (self.reliability * (self.codewords < 0)).T
+        """Each language's share of belief for each text: a softmax over the losses."""
+        losses = self.losses(margins)
         odds = np.exp(losses.min(axis=1, keepdims=True) - losses)
         return odds / odds.sum(axis=1, keepdims=True)
 
@@ -90,15 +98,23 @@ def design_codewords(n_languages: int, seed: int = 0) -> np.ndarray:
 
 
 def fit_language_model(
-    labelled: DataFrame, text: str = "text", label: str = "lang", max_rows: int = 4000, seed: int = 0
+    labelled: DataFrame,
+    text: str = "text",
+    label: str = "lang",
+    max_rows: int = 4000,
+    max_bytes: int = 64 * 2**20,
+    seed: int = 0,
 ) -> LanguageModel:
-    """Learn the bit classifiers from the whole texts of at most ``max_rows`` rows, shared evenly among the languages.
+    """Learn the bit classifiers from a sample of whole texts, which the languages share evenly.
+
+    Of each language's distinct texts, those with the least hashes are taken, so the model depends neither on row
+    order nor on partitioning. There are at most ``max_rows``, and their n-gram profiles, which is all that the driver
+    holds, take at most ``max_bytes``. But every language keeps its first text, whose profile takes at most 1 MiB.
 
-    Rows are picked by a hash of their text, so the model does not depend on row order or partitioning. Rows
-    without a label or a letter teach nothing, and repeated rows count once. From no rows comes a model that knows
-    no language. More than ``MAX_LANGUAGES`` labels are refused, which bounds the size of the model.
+    Rows without a label or a letter teach nothing, and repeated rows count once, however many there are. From no rows
+    comes a model that knows no language. More than ``MAX_LANGUAGES`` labels are refused, which bounds its size.
     """
-    sample = _profiled_sample(labelled, text, label, max_rows, seed)
+    sample = _profiled_sample(labelled, text, label, max_rows, max_bytes, seed)
     languages, classes = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
     buckets, values = sample["buckets"].combine_chunks(), sample["values"].combine_chunks()
     offsets = offsets_of(buckets.value_lengths().to_numpy())
@@ -111,8 +127,13 @@ def fit_language_model(
     return LanguageModel(tuple(languages), codewords, reliability / reliability.mean(axis=1, keepdims=True), weights)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text", min_lead: float = 0.1) -> DataFrame:
-    """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous``: whether it leads by less than ``min_lead``.
+def identify_language(
+    docs: DataFrame, model: LanguageModel, text: str = "text", min_lead: float = 0.1, max_loss: float = 0.3
+) -> DataFrame:
+    """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous``.
+
+    A text is ambiguous if its language leads by less than ``min_lead``, or if even the nearest codeword has a loss of
+    over ``max_loss`` a bit, as for most texts in a language never learned. No evidence at all is a loss of 0.69.
 
     Every row is judged by its whole text alone, however long, so repeated rows stay and agree. A null text, a
     text without a letter, and any text under a model without languages is ``und``, ambiguous, with score 0. A
@@ -123,12 +144,14 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
         names, scores, leads = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts))
         profiles = Profiles.of(texts)
         known = np.diff(profiles.offsets) * len(model.languages) > 0
+        is_far = ~known
         if known.any():
-            belief = model.decode(profiles.margins(model.weights)[known])
+            margins = profiles.margins(model.weights)[known]
+            belief, is_far[known] = model.decode(margins), model.losses(margins).min(axis=1) > max_loss * len(margins.T)
             ranked = np.sort(np.pad(belief, [(0, 0), (1, 0)]), axis=1)
             names[known] = np.array(model.languages, object)[belief.argmax(axis=1)]
             scores[known], leads[known] = ranked[:, -1], ranked[:, -1] - ranked[:, -2]
-        return {"lang_pred": names, "score": scores.round(9), "ambiguous": ~known | (leads < min_lead)}
+        return {"lang_pred": names, "score": scores.round(9), "ambiguous": is_far | (leads < min_lead)}
 
     return annotate(docs, whole_text(text), predict, "lang_pred string, score double, ambiguous boolean")
 
@@ -152,26 +175,35 @@ def _count_ngrams(joined: str, text_starts: np.ndarray, first: int) -> tuple[np.
     return np.unique(np.concatenate(keys), return_counts=True)
 
 
-def _profiled_sample(labelled: DataFrame, text: str, label: str, max_rows: int, seed: int) -> pa.Table:
-    """Labels and profiles of the training rows, in a shuffled order."""
+@scratch_scope()
+def _profiled_sample(labelled: DataFrame, text: str, label: str, max_rows: int, max_bytes: int, seed: int) -> pa.Table:
+    """Labels and profiles of the training rows, in a shuffled order. Only the texts that are picked are shuffled."""
     rows = labelled.select(whole_text(text).alias("text"), F.col(label).cast("string").alias("label"))
-    rows = rows.where(F.col("label").isNotNull())
-    counts = rows.groupBy("label").count().orderBy("label").take(MAX_LANGUAGES + 1)
+    rows = rows.dropna(subset="label").withColumn("lot", F.xxhash64("text", F.lit(seed)))
+    lots = materialize(rows.where(F.col("text").rlike(r"\p{L}")).select("label", "lot").distinct())
+    counts = lots.groupBy("label").count().orderBy("label").take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"{label} has more than {MAX_LANGUAGES} values")
-    rates = [(name, max_rows / len(counts) / count) for name, count in counts]
-    rates = local_frame(labelled.sparkSession, rates, "label string, rate double")
-    draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(2**52)) / 2**52
-    picked = rows.join(F.broadcast(rates), "label").where(draw < F.col("rate")).select("label", "text")
-    picked = picked.where(F.col("text").rlike(r"\p{L}")).distinct()
+    row_quota, byte_quota = (max(limit // max(len(counts), 1), 1) for limit in (max_rows, max_bytes))
+
+    # Lots are uniform, so a language's least ones lie in a known share of their range. Only that share is ranked.
+    reaches = [(name, 2.0**64 * ((2 * row_quota + SPARE_LOTS) / count - 0.5)) for name, count in counts]
+    reaches = F.broadcast(local_frame(labelled.sparkSession, reaches, "label string, reach double"))
+    by_lot = Window.partitionBy("label").orderBy("lot")
+    ranked = lots.join(reaches, "label").where("lot <= reach").withColumn("rank", F.row_number().over(by_lot))
+    least = F.broadcast(ranked.where(F.col("rank") <= row_quota))
+    picked = rows.join(least, ["label", "lot"]).select("label", "lot", "rank", "text").distinct()
 
     def profile(texts: pa.Array) -> dict:
         found = Profiles.of(texts)
         return {name: pa.ListArray.from_arrays(found.offsets, getattr(found, name)) for name in ("buckets", "values")}
 
     profiled = annotate(picked, F.col("text"), profile, "buckets array<int>, values array<float>")
-    shuffled = profiled.select(F.xxhash64("text", "label").alias("turn"), "label", "buckets", "values")
-    return shuffled.orderBy("turn").limit(max_rows).toArrow()
+    # A bucket and its value take four bytes each.
+    fits = (F.sum(8 * F.size("buckets")).over(by_lot) <= byte_quota) | (F.col("rank") == 1)
+    sample = profiled.drop("text").withColumn("fits", fits).where("fits")
+    shuffled = sample.select(F.xxhash64("lot", "label").alias("turn"), "label", "buckets", "values")
+    return shuffled.orderBy("turn").limit(max(max_rows, len(counts))).toArrow()
 
 
 def _train_bits(profiles: Profiles, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
