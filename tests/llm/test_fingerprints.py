@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tests.helpers import plan_of
 from tests.llm.texts import ODD_TEXTS, documents, edit, prose, runs_python, shingles_of
 from tillcast.llm.fingerprints import DIRECT_PROBES, Fingerprinter, add_fingerprints, as_hex
-from tillcast.llm.queries import read_table
+from tillcast.llm.queries import document_fingerprints, read_table
 from tillcast.session import local_frame
 
 
@@ -72,3 +72,13 @@ def test_odd_rows_and_empty_tables(spark):
 def test_fingerprinting_needs_neither_python_nor_a_shuffle(spark, corpus_folder):
     printed = add_fingerprints(read_table(spark, corpus_folder, "documents"))
     assert not runs_python(printed) and "Exchange" not in plan_of(printed)
+
+
+def test_the_query_gives_equal_texts_one_fingerprint_and_unrelated_texts_their_own(spark, corpus_folder, corpus):
+    found = dict(document_fingerprints(spark, corpus_folder).collect())
+    assert found.keys() == corpus.keys() and {len(digits) for digits in found.values()} == {128}
+    assert len({(doc.text, found[key]) for key, doc in corpus.items()}) == len({doc.text for doc in corpus.values()})
+    examples = {found[key]: shingles_of(doc.text, 5) for key, doc in corpus.items()}
+    for key, doc in corpus.items():
+        own, alike = shingles_of(doc.text, 5), examples[found[key]]
+        assert len(own & alike) >= 0.9 * len(own | alike)

@@ -13,16 +13,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.expressions import words
 from tillcast.llm.id_sets import IdSet
-from tillcast.operators.joins import broadcast_if_small
+from tillcast.operators.joins import broadcast_if_small, join_lookup
 from tillcast.sources.scratch import materialize
 
 SLICES_PER_PARTITION = 8
 CELL_BITS = 10
+WORDS_PER_PARTITION = 2**23
 
 
 @dataclass(frozen=True)
@@ -31,10 +33,13 @@ class Mix:
     words of a document from ``first_word`` on, in pass ``epoch`` over its ``source``. All four count from 0.
 
     ``documents``: each input row with its ``source_size``, its source's ``target``, and the words ``taken`` of it.
+    These lie in ``n_blocks`` blocks from ``first_slot`` to ``last_slot``, which are null if nothing is taken.
     """
 
     segments: DataFrame
     documents: DataFrame
+    n_slots: int
+    block_words: int
 
 
 def measure_documents(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
@@ -81,21 +86,63 @@ def mix_sources(sized: DataFrame, targets: DataFrame, block_words: int = 2048, s
     figures = broadcast_if_small(sources.withColumnRenamed("source", "name"))
     numbered = sized.select("doc_id", "source", "size").join(figures, F.col("source").eqNullSafe(F.col("name")))
     laid = materialize(_lay_out_streams(numbered.drop("name", "first_block", "n_blocks"), seed))
-    segments = _cut_into_blocks(laid, block_words).join(_schedule(sources), ["source_no", "block"])
+    n_slots = sources.agg(F.sum("n_blocks")).first()[0] or 0
+    segments = _cut_into_blocks(laid, block_words).join(_schedule(sources, n_slots), ["source_no", "block"])
 
     place = ["source_no", "offset", "size"]
-    taken = segments.groupBy(*place).agg(F.sum("n_words").alias("taken"))
-    documents = laid.join(taken, place, "left").fillna({"taken": 0})
+    scheduled = segments.groupBy(*place).agg(
+        F.sum("n_words").alias("taken"),
+        F.min("slot").alias("first_slot"),
+        F.max("slot").alias("last_slot"),
+        F.count_distinct("slot").alias("n_blocks"),
+    )
+    documents = laid.join(scheduled, place, "left").fillna(0, ["taken", "n_blocks"])
     return Mix(
         segments.select("slot", "slot_offset", "source", "doc_id", "epoch", "first_word", "n_words"),
-        documents.select("doc_id", "source", "size", "source_size", "target", "taken"),
+        documents.select("doc_id", "source", "size", "source_size", "target", *scheduled.drop(*place).columns),
+        n_slots,
+        block_words,
     )
 
 
+def in_training_order(docs: DataFrame, mix: Mix, key: str = "doc_id") -> DataFrame:
+    """The rows of ``repeat_as_mixed``, sorted by the slot, and the word in it, at which the mix starts each of them.
+
+    Slots are equally full, so even ranges of them make even partitions without sampling. Once the result is written,
+    its files are in that order by name, and ``with_training_position`` tells each row's place.
+    """
+    start = F.min(F.struct("slot", "slot_offset")).alias("start")
+    starts = mix.segments.where("first_word = 0").groupBy("doc_id", "epoch").agg(start).select("doc_id", "start.*")
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("doc_id"))
+    n_tasks = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), mix.n_slots)
+    n_parts = max(n_tasks, mix.n_slots * mix.block_words // WORDS_PER_PARTITION + 1)
+    part = F.expr(f"CAST(slot * {n_parts} DIV {max(mix.n_slots, 1)} AS INT)")
+    placed = join_lookup(rows, materialize(starts), "doc_id").repartitionById(n_parts, part)
+    return placed.sortWithinPartitions("slot", "slot_offset").select("row.*")
+
+
+def with_training_position(stored: DataFrame) -> DataFrame:
+    """Add or replace ``position``: each row's place, from 0, when the table's Parquet files are read by name.
+
+    Spark deals files to tasks in any order, so this is how later steps keep the order without another shuffle. Rows
+    that do not come straight from files get positions that ascend as they stand, with gaps.
+    """
+    try:
+        found = stored.metadataColumn("_metadata")
+        rows = stored.select(F.struct("*"), found.file_path, found.row_index).toDF("row", "file", "index")
+    except AnalysisException:
+        return stored.withColumn("position", F.monotonically_increasing_id())
+    # Part numbers outgrow their padding, so shorter names come first.
+    first = _sum_before("count", Window.orderBy(F.length("file"), "file")).alias("first")
+    placed = rows.join(broadcast_if_small(materialize(rows.groupBy("file").count().select("file", first))), "file")
+    return placed.select(F.col("row").withField("position", F.expr("first + index")).alias("row")).select("row.*")
+
+
 def repeat_as_mixed(docs: DataFrame, mix: Mix, key: str = "doc_id") -> DataFrame:
     """Each row, whole and with its columns unchanged, once for every epoch that takes words of its key.
 
-    Rows that the mix does not take go, and so do rows with a null key, which cannot be told apart.
+    Rows that the mix does not take go, and so do rows with a null key, which cannot be told apart. The texts stay
+    where they are, which suits a mix that a later step shuffles anyway.
     """
     return IdSet(mix.segments.select("doc_id", "epoch"), "doc_id").repeat(docs, key)
 
@@ -147,13 +194,12 @@ def _cut_into_blocks(laid: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def _schedule(sources: DataFrame) -> DataFrame:
+def _schedule(sources: DataFrame, n_slots: int) -> DataFrame:
     """``slot``, ``source_no`` and ``block`` for every block of the mix.
 
     The first ``2 ** n_bits`` van der Corput points, scaled to integers, are the bit reversals of their indices
     and hit each integer once. Each source owns as many integers as it has blocks; points beyond them are skipped.
     """
-    n_slots = sources.agg(F.sum("n_blocks")).first()[0] or 0
     n_bits = max(n_slots - 1, 1).bit_length()
     reversed_index = F.expr(f"CAST(conv(reverse(lpad(bin(id), {n_bits}, '0')), 2, 10) AS BIGINT)")
     points = sources.sparkSession.range(2**n_bits).select(reversed_index.alias("point"))

@@ -1,7 +1,7 @@
 """Ready-made corpus queries: functions of ``(spark, folder)`` over a folder of Parquet tables.
 
 ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. ``labels`` has ``doc_id`` and a 0/1
-``quality``.
+``quality``. ``conversations`` has a row per message, with ``conv_id``, ``turn``, ``role`` and ``text``.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.byte_pairs import BytePairEncoder
+from tillcast.llm.chat_transcripts import format_conversations
+from tillcast.llm.fingerprints import add_fingerprints, as_hex
 from tillcast.llm.language_id import fit_language_model, identify_language
 from tillcast.llm.license_scan import label_list, scan_licenses
 from tillcast.llm.license_templates import BASE_PHRASES, TEMPLATES
@@ -73,6 +75,11 @@ def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.3) ->
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def canonical_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as turns and in ChatML, with the roles that its messages lack recovered."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The license labels of every document, with the similarity of its best span as ``score``.
 
@@ -92,15 +99,22 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, as 128 hexadecimal digits."""
+    docs = add_fingerprints(read_table(spark, folder, "documents"))
+    return docs.select("doc_id", as_hex(docs.fingerprint).alias("fingerprint"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, where texts that share 80% of their word pairs are linked."""
     return find_near_duplicates(read_table(spark, folder, "documents"), Likeness(shingle_words=2, threshold=0.8))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words ``cyclic_mix`` takes of every document."""
+    """How many words ``cyclic_mix`` takes of every document, and in which slots of its schedule."""
     mix = cyclic_mix(read_table(spark, folder, "documents"))
-    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+    scheduled = ["first_slot", "last_slot", "n_blocks"]
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source", *scheduled)
 
 
 def sentence_piece_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
