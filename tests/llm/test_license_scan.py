@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -6,8 +7,8 @@ from pyspark.sql import functions as F
 from tests.helpers import plan_of
 from tests.llm.texts import ODD_TEXTS, by_id, documents, lower_ascii, prose, runs_python
 from tillcast.llm import queries
-from tillcast.llm.license_scan import scan_licenses
-from tillcast.llm.license_templates import Template
+from tillcast.llm.license_scan import label_list, scan_licenses
+from tillcast.llm.license_templates import NOTICES, Template
 from tillcast.session import local_frame
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -74,6 +75,35 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
     }
 
 
+def labels_of(spark, texts, *templates):
+    scanned = scan_licenses(documents(spark, texts), *templates)
+    return [labels for _, labels in sorted(scanned.select("doc_id", label_list(scanned.spans)).collect())]
+
+
+def test_no_text_before_or_after_a_notice_removes_its_label(spark):
+    chance = random.Random(0)
+
+    def among_scraps(quoted, whole):
+        scraps = [" ".join(whole[at : at + chance.randint(3, 6)]) for at in chance.choices(range(len(whole)), k=16)]
+        return " ".join([*scraps[:8], *quoted, *scraps[8:]])
+
+    notices = NOTICES * 5
+    texts = [among_scraps(notice.text.split(), notice.text.split()) for notice in notices]
+    *found, repeated = labels_of(spark, [*texts, NOTICES[0].text + " in the software" * 600])
+    assert all(notice.label in labels.split(",") for notice, labels in zip(notices, found)) and repeated == "mit"
+
+    just_enough = [*NOTICE[:8], "x", "y", *NOTICE[8:15]]
+    texts = [among_scraps(just_enough, NOTICE) for _ in range(50)]
+    assert labels_of(spark, texts, [Template("own", " ".join(NOTICE), 0.75)]) == ["own"] * 50
+
+
+def test_licenses_that_are_worded_alike_are_told_apart(spark):
+    gnu = {notice.text: notice.label for notice in NOTICES if notice.family}
+    expected = gnu | {text.replace("This", "Our"): label for text, label in gnu.items()}
+    expected |= {"CC BY-NC-ND 4.0": "cc-by-nc,cc-by-nc-nd", "CC BY-NC-SA 4.0": "cc-by-nc,cc-by-nc-sa"}
+    assert labels_of(spark, expected) == list(expected.values())
+
+
 def test_null_keys_repeated_rows_clashing_columns_and_empty_tables(spark):
     rows = [(None, "cc by nc"), (1, "a cc by nc"), (1, "a cc by nc"), (1, "another text")]
     docs = local_frame(spark, rows, "doc_id long, text string")

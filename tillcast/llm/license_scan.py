@@ -3,7 +3,8 @@
 Every run of three words in a document is hashed and joined to the places where templates have that run. A match
 votes for the diagonal "place in the document minus place in the template". A verbatim quotation puts all its votes
 on one diagonal. Added or missing words move the later votes to a neighbouring diagonal, so neighbours are merged,
-and the merged span is then checked against its template.
+and the merged span is then checked against its template. Every stretch of the merged votes is checked and the best
+one counts, so stray matches before or after a notice cannot spoil it.
 
 Words are the runs of ASCII letters and digits and of non-ASCII characters, with A to Z lower-cased, counted from 0.
 Only votes are shuffled, and they are grouped by document, so a notice that most documents carry is no hot key.
@@ -32,7 +33,7 @@ MAX_DRIFT = 0.25
 
 _GRAM = [f"word_{place}" for place in range(GRAM_WORDS)]
 _DOCUMENT = ["key", "text_hash", "n_words"]
-_TEMPLATE = ["template", "label", "length", "drift", "min_similarity"]
+_TEMPLATE = ["template", "label", "family", "length", "drift", "min_similarity"]
 
 
 def scan_licenses(
@@ -43,18 +44,16 @@ def scan_licenses(
     A span has ``first_word`` and ``last_word``, the number and ``label`` of its ``template``, and its
     ``similarity``: the template's words found, over the length of the span or of the template, whichever is longer.
 
-    Whole texts are scanned, however long. Overlapping spans of different templates all count. Null and empty texts
-    have no words and no spans. A null key is a key like any other, and rows that repeat both key and text are
-    reported once. Other columns are ignored; no rows give no rows.
+    Whole texts are scanned, however long. Of overlapping spans of one template or family only the most similar counts,
+    and of equals the first, but a verbatim one always does. Null and empty texts have no words and no spans. A null
+    key is a key like any other, and rows that repeat both key and text are reported once. Other columns are ignored;
+    no rows give no rows.
     """
     votes = _cast_votes(docs, _template_grams(docs.sparkSession, templates), key, text)
     diagonals = votes.groupBy(*_DOCUMENT, *_TEMPLATE, "diagonal").agg(F.collect_set("place").alias("places"))
-    spans = _merge_neighbours(diagonals)
-
-    span_length = F.col("last_word") - F.col("first_word") + 1
-    similarity = F.least(F.size(_words_under("places")), span_length) / F.greatest("length", span_length)
-    span = F.struct("first_word", "last_word", "template", "label", similarity.alias("similarity"))
-    verified = F.sort_array(F.collect_list(F.when(similarity >= F.col("min_similarity"), span)))
+    runs = _runs(diagonals.repartition(*_DOCUMENT))
+    spans = _best_of_overlapping(_merge_neighbours(runs).withColumn("span", _best_stretch()).drop("chain"), templates)
+    verified = F.sort_array(F.collect_set("span"))
     return spans.groupBy(*_DOCUMENT).agg(verified.alias("spans")).select(F.col("key").alias(key), "n_words", "spans")
 
 
@@ -65,15 +64,16 @@ def label_list(spans: Column) -> Column:
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     rows = []
-    for number, (label, text, min_similarity) in enumerate(templates):
+    for number, (label, text, min_similarity, family) in enumerate(templates):
         found = re.findall(WORD, text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
         if len(found) < GRAM_WORDS:
             raise ValueError(f"The template {text!r} has fewer than {GRAM_WORDS} words")
-        about = (number, label, len(found), int(MAX_DRIFT * len(found)) * (min_similarity < 1), float(min_similarity))
+        drift = int(MAX_DRIFT * len(found)) * (min_similarity < 1)
+        about = (number, label, family or f"#{number}", len(found), drift, float(min_similarity))
         rows += [(*about, place, *found[place : place + GRAM_WORDS]) for place in range(len(found) - GRAM_WORDS + 1)]
     if len(rows) > MAX_TEMPLATE_GRAMS:
         raise ValueError(f"The templates are broadcast, and may hold at most {MAX_TEMPLATE_GRAMS} words")
-    layout = "template int, label string, length int, drift int, min_similarity double, place int, "
+    layout = "template int, label string, family string, length int, drift int, min_similarity double, place int, "
     grams = local_frame(spark, rows, layout + ", ".join(f"wanted_{word} string" for word in _GRAM))
     return grams.withColumn("wanted_hash", F.xxhash64(*(f"wanted_{word}" for word in _GRAM)))
 
@@ -93,17 +93,63 @@ def _cast_votes(docs: DataFrame, template_grams: DataFrame, key: str, text: str)
     return votes.withColumn("diagonal", F.col("start") - F.col("place"))
 
 
-def _merge_neighbours(diagonals: DataFrame) -> DataFrame:
-    """Chains of neighbouring diagonals, with the document's words that they span and the template's ``places``."""
-    ascending = Window.partitionBy(*_DOCUMENT, "template").orderBy("diagonal")
-    opens_chain = F.col("diagonal") - F.lag("diagonal").over(ascending) > F.col("drift")
-    chained = diagonals.withColumn("opens", opens_chain).withColumn("chain", F.count_if("opens").over(ascending))
-    return chained.groupBy(*_DOCUMENT, *_TEMPLATE, "chain").agg(
-        F.min(F.col("diagonal") + F.array_min("places")).cast("long").alias("first_word"),
-        F.max(F.col("diagonal") + F.array_max("places") + GRAM_WORDS - 1).cast("long").alias("last_word"),
-        F.flatten(F.collect_set("places")).alias("places"),
-    )
+def _runs(diagonals: DataFrame) -> DataFrame:
+    """A row for each ``run`` of unbroken votes on a diagonal, with the ``first`` and ``last`` word under it."""
+    places = F.col("places")
+    starts = F.filter(places, lambda place, at: ~F.get(places, at - 1).eqNullSafe(place - 1))
+    ends = F.filter(places, lambda place, at: ~F.get(places, at + 1).eqNullSafe(place + 1))
+
+    def run(start: Column, end: Column) -> Column:
+        shift = F.col("diagonal")
+        return F.struct((shift + start).alias("first"), (shift + end + GRAM_WORDS - 1).alias("last"), "diagonal")
+
+    ordered = diagonals.withColumn("places", F.sort_array("places"))
+    return ordered.select(*_DOCUMENT, *_TEMPLATE, F.explode_outer(F.zip_with(starts, ends, run)).alias("run"))
+
+
+def _merge_neighbours(runs: DataFrame) -> DataFrame:
+    """Add the ``chain`` of a run and the later ones on neighbouring diagonals. The template bounds its length."""
+    in_drifts = F.col("run.diagonal") / (F.col("drift") + 0.5)
+    neighbours = Window.partitionBy(*_DOCUMENT, "template").orderBy(in_drifts).rangeBetween(-1, 1)
+    merged = runs.withColumn("chain", F.collect_list("run").over(neighbours))
+    return merged.withColumn("chain", F.sort_array(F.filter("chain", lambda other: other >= F.col("run"))))
+
+
+def _best_stretch() -> Column:
+    """The most similar span from a run to the end of any in its chain; null if even that is not similar enough."""
+    first = F.col("run.first")
+
+    def span(last: Column, similarity: Column) -> Column:
+        words_spanned = first.cast("long").alias("first_word"), last.cast("long").alias("last_word")
+        return F.struct(*words_spanned, "template", "label", similarity.alias("similarity"))
+
+    def state(found: Column, last: Column, best: Column) -> Column:
+        return F.struct(found.alias("found"), last.alias("last"), best.alias("best"))
+
+    def extend(so_far: Column, run: Column) -> Column:
+        found = F.array_union(so_far.found, F.sequence(run.first - run.diagonal, run.last - run.diagonal))
+        last = F.greatest(so_far.last, run.last)
+        similarity = F.least(F.size(found), last - first + 1) / F.greatest("length", last - first + 1)
+        is_better = similarity > so_far.best.similarity
+        return state(found, last, F.when(is_better, span(last, similarity)).otherwise(so_far.best))
+
+    def verify(whole: Column) -> Column:
+        return F.when(whole.best.similarity >= F.col("min_similarity"), whole.best)
+
+    return F.aggregate("chain", state(F.array().cast("array<int>"), first, span(first, F.lit(0.0))), extend, verify)
+
+
+def _best_of_overlapping(spans: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """Set each ``span`` to null that overlaps a better one of its family."""
+    reach = 2 * max((len(re.findall(WORD, template.text.lower())) for template in templates), default=0)
+    nearby = Window.partitionBy(*_DOCUMENT, "family").orderBy("run.first").rangeBetween(-reach, reach)
+    own = F.col("span")
+
+    def rank(span: Column) -> Column:
+        return F.array(-span.similarity, span.first_word, span.template, span.last_word)
 
+    def beats(rival: Column) -> Column:
+        return (rival.first_word <= own.last_word) & (own.first_word <= rival.last_word) & (rank(rival) < rank(own))
 
-def _words_under(places: str) -> Column:
-    return F.array_distinct(F.flatten(F.transform(places, lambda place: F.sequence(place, place + GRAM_WORDS - 1))))
+    contested = spans.withColumn("rivals", F.collect_list("span").over(nearby))
+    return contested.withColumn("span", F.when((own.similarity == 1) | ~F.exists("rivals", beats), own))

@@ -6,11 +6,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A span counts as this wording if its similarity is at least ``min_similarity``. 1 asks for every word."""
+    """A span counts as this wording if its similarity is at least ``min_similarity``. 1 asks for every word.
+
+    The templates of a ``family`` are worded alike, so a span counts only as the one that it is most similar to.
+    """
 
     label: str
     text: str
     min_similarity: float = 1.0
+    family: str | None = None
 
 
 # Phrases by which documents name a license or reserve their rights.
@@ -31,6 +35,11 @@ OTHER_PHRASES = (
     Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Template("cc-by-nd", "CC BY-ND"),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    Template("cc-by-nc-sa", "CC BY-NC-SA"),
+    Template("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike"),
+    Template("cc-by-nc-nd", "CC BY-NC-ND"),
+    Template("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
+    Template("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivs"),
     Template("cc0", "CC0 1.0 Universal"),
     Template("all-rights-reserved", "All rights reserved"),
 )
@@ -55,11 +64,16 @@ NOTICES = (
         " that the following conditions are met",
         0.7,
     ),
-    Template(
-        "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation",
-        0.7,
+    *(
+        Template(
+            label,
+            f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {name}"
+            " Public License as published by the Free Software Foundation",
+            0.7,
+            family="gnu",
+        )
+        for label, name in {"gpl": "GNU General", "lgpl": "GNU Lesser General", "agpl": "GNU Affero General"}.items()
+        for work in ("program", "library")
     ),
     Template(
         "mpl-2",
