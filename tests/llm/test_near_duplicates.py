@@ -70,6 +70,48 @@ def test_groups_that_span_many_tiles_match_trying_all_pairs(spark, no_broadcasts
     assert_matches_all_pairs(find_near_duplicates(documents(spark, texts), Likeness(2)), dict(enumerate(texts)), 2)
 
 
+def templated_pages(own_lengths, first_seed=1):
+    """Made-up pages that share 150 words and then have some of their own."""
+    return [f"{prose(0, 150)} {prose(seed, n_words)}" for seed, n_words in enumerate(own_lengths, first_seed)]
+
+
+@pytest.fixture
+def comparisons(spark, monkeypatch):
+    """Counts the pairs that meet in any tile."""
+    counter = spark.sparkContext.accumulator(0)
+    estimate, meetings = near_duplicates._estimate, near_duplicates._meetings
+
+    def counting(tiles, likeness):
+        counter.add(meetings(tiles).shape[1])
+        return estimate(tiles, likeness)
+
+    monkeypatch.setattr(near_duplicates, "_estimate", counting)
+    return counter
+
+
+def test_pages_of_one_template_take_a_few_comparisons_each_and_copies_among_them_are_found(spark, comparisons):
+    pages = templated_pages([25, 50] * 2000)
+    copies = [edit(page, seed, 2) for seed, page in enumerate(pages[:100])]
+    found = find_near_duplicates(documents(spark, pages + copies), Likeness(2)).where("NOT kept")
+    assert dict(found.select("doc_id", "component_id").collect()) == {len(pages) + key: key for key in range(100)}
+    assert comparisons.value < 20 * len(pages)
+
+
+def test_crowds_on_either_side_of_the_threshold_match_trying_all_pairs(spark):
+    texts = templated_pages([16 + place % 23 for place in range(400)])
+    texts += [edit(page, seed, 1) for page in templated_pages([30, 30, 45], 1000) for seed in range(40)]
+    texts += [edit(prose(2000, 100), seed, 3 + (seed > 10)) for seed in range(300)]
+    random.Random(0).shuffle(texts)
+    assert_matches_all_pairs(find_near_duplicates(documents(spark, texts), Likeness(2)), dict(enumerate(texts)), 2)
+
+
+def test_a_key_with_two_texts_has_the_links_of_both(spark):
+    first, second = prose(0, 200), prose(1, 200)
+    rows = [(1, first), (1, second), (2, edit(first, 0, 1)), (3, edit(second, 0, 1)), (4, prose(2, 200))]
+    found = find_near_duplicates(local_frame(spark, rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id, row.component_id) for row in found) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_odd_texts_match_trying_all_pairs(spark):
     start = prose(0, 60_000)
     long_texts = [f"{start} {prose(1, 60_000)}", f"{start} {prose(2, 60_000)}", f"{start} {prose(2, 59_000)}"]

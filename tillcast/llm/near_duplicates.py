@@ -4,21 +4,26 @@
 2. Bands of sketch registers put similar documents into common buckets.
 3. Each bucket's members are compared with its most central member. That settles a group of near copies of any size
    with about one comparison per document.
-4. Whatever pairs of a bucket are not yet known to be connected are compared too, so no link is lost.
-5. The confirmed links are closed into components.
+4. A bucket that is still crowded, as by the pages of one template, is thinned by an exact filter on rare shingles.
+5. Whatever pairs of a bucket are still in doubt are compared too, so no link is lost.
+6. The confirmed links are closed into components.
 
 Comparing means estimating the similarity from the sketches and, unless that rules the pair out, counting it on the
 full sets. It happens in tiles of bounded size, and a tile passes on no more links than it has documents.
+
+The work is quadratic only in a crowd whose members just miss the threshold and even share their rarest shingles.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
+from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +36,7 @@ from tillcast.llm.components import connected_components
 from tillcast.llm.expressions import per_key
 from tillcast.llm.id_sets import IdSet
 from tillcast.llm.kernels import GOLDEN_GAMMA, Parts, annotate, offsets_of, scramble, whole_text
+from tillcast.llm.prefix_filter import prefix_entries, sift
 from tillcast.llm.set_sketch import N_REGISTERS, REGISTER, estimate_jaccard, sketch_sets
 from tillcast.operators.joins import broadcast_if_small
 from tillcast.sources.scratch import materialize, new_scratch, scratch_scope
@@ -72,6 +78,10 @@ class Likeness:
     def n_bands(self) -> int:
         return N_REGISTERS // self.band_registers
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(str(self.threshold))
+
     @property
     def least_estimate(self) -> float:
         return self.threshold - ESTIMATE_MARGIN * math.sqrt(self.threshold * (1 - self.threshold) / N_REGISTERS) - 1e-3
@@ -105,7 +115,8 @@ def find_near_duplicates(
     ``component_id`` is the least key that links lead to, and ``kept`` marks the document that has it. Whole texts
     are compared, however long, and a similarity equal to the threshold links. A null text or one without words has
     no shingles and is linked with nothing; nor is a row with a null key, which is kept. Rows with one key are taken
-    as one document: all are returned, with the same component. Other columns are ignored; no rows give no rows.
+    as one document, which has the links of all their texts: all are returned, with the same component. Other columns
+    are ignored; no rows give no rows.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), whole_text(text).alias("text"))
     result = new_scratch(docs.sparkSession, "near-duplicates")
@@ -149,9 +160,10 @@ def _sketch(rows: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _exact_copies(sketches: DataFrame) -> DataFrame:
-    """Each ``row`` whose text also stands under a smaller id, with the least such id as its ``partner``."""
-    firsts = per_key(sketches, "digest", F.min("id").alias("partner"), F.count("*").alias("n")).where("n > 1")
-    return sketches.join(firsts, "digest").where("id <> partner").select("row", "id", "partner")
+    """Each ``row`` of a text but the one with the least id, which is its ``partner``."""
+    first = F.min(F.struct("id", "row")).alias("first")
+    firsts = per_key(sketches, "digest", first, F.count("*").alias("n")).where("n > 1")
+    return sketches.join(firsts, "digest").where("row <> first.row").selectExpr("row", "id", "first.id AS partner")
 
 
 def _near_links(members: DataFrame, sketches: DataFrame, rows: DataFrame, likeness: Likeness) -> DataFrame:
@@ -164,13 +176,53 @@ def _near_links(members: DataFrame, sketches: DataFrame, rows: DataFrame, likene
 
     def compare(tiles: DataFrame) -> DataFrame:
         doubts = _by_tile(tiles.join(sketches, "id"), lambda tiles: _estimate(tiles, likeness), _DOUBTS)
-        return _by_tile(doubts.join(texts, "id"), lambda tiles: _confirm(tiles, likeness), "id long, partner long")
+        return materialize(_by_tile(doubts.join(texts, "id"), lambda tiles: _confirm(tiles, likeness), _LINKS))
 
-    to_centres = materialize(compare(_tiles_around_centres(members, centrality)))
-    ranked = to_centres.join(centrality.toDF("partner", "centrality"), "partner")
-    clusters = ranked.groupBy("id").agg(_most_central("partner").alias("cluster"))
-    clustered = members.join(clusters, "id", "left").withColumn("cluster", F.coalesce("cluster", "id"))
-    return to_centres.union(compare(_tiles_between_clusters(materialize(clustered))))
+    centres = per_key(members.join(centrality, "id"), "bucket", _most_central("id").alias("centre"))
+    links = compare(_tiles_around_centres(members.join(centres, "bucket")))
+    ranked = links.join(centrality.toDF("partner", "centrality"), "partner")
+    members = materialize(_in_clusters(members, ranked.groupBy("id").agg(_most_central("partner"))))
+    buckets = materialize(_count_blocks(members))
+    crowded = buckets.where("n_minor > 1").select("bucket")
+    if crowded.isEmpty():
+        return links.union(compare(_tiles_between_clusters(members, buckets)))
+
+    crowded = broadcast_if_small(crowded)
+    links, crowd = _thin_crowd(materialize(members.join(crowded, "bucket")), links, texts, compare, likeness)
+    members = members.join(crowded, "bucket", "left_anti").unionByName(crowd)
+    buckets = buckets.where("n_minor <= 1").unionByName(_count_blocks(crowd))
+    return links.union(compare(_tiles_between_clusters(members, buckets)))
+
+
+def _thin_crowd(
+    members: DataFrame, links: DataFrame, texts: DataFrame, compare: Callable, likeness: Likeness
+) -> tuple[DataFrame, DataFrame]:
+    """The ``links`` with those that rare shingles lead to, and the ``members`` that may still hide another."""
+
+    def shingle(some: pa.Array) -> dict:
+        hashes, sizes = likeness.shingle_hashes(some)
+        return {"elements": pa.ListArray.from_arrays(offsets_of(sizes), hashes.view(np.int64))}
+
+    figures = F.max("weight").alias("weight"), F.max("size").alias("crowd")
+    docs = materialize(members.groupBy("id", "cluster").agg(*figures))
+    chosen = texts.join(broadcast_if_small(docs), "id")
+    sets = annotate(chosen, F.col("text").cast("string"), shingle, "elements array<long>").drop("text")
+    entries = prefix_entries(sets, likeness.exact_threshold)
+    sifted = sift(entries, likeness.exact_threshold)
+    if not (unsettled := materialize(sifted.unsettled())).isEmpty():
+        # Long lists are mostly large groups of near copies, and once a group is one cluster its lists are settled.
+        links = links.union(compare(_tiles_around_centres(unsettled)))
+        clusters = connected_components(links.join(docs, "id", "left_semi"))
+        sifted = sift(_in_clusters(sifted.entries.select(entries.columns), clusters), likeness.exact_threshold)
+        members, unsettled = _in_clusters(members, clusters), materialize(sifted.unsettled())
+    links = links.union(compare(_tiles_around_centres(sifted.pairs())))
+    return links, materialize(members.join(unsettled, "id", "left_semi"))
+
+
+def _in_clusters(rows: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Give each row the ``cluster`` that a table of two columns has for its ``id``, or else one of its own."""
+    joined = rows.drop("cluster").join(clusters.toDF("id", "cluster"), "id", "left")
+    return joined.withColumn("cluster", F.coalesce("cluster", "id"))
 
 
 def _shared_buckets(sketches: DataFrame, likeness: Likeness) -> DataFrame:
@@ -187,11 +239,9 @@ def _most_central(member: str) -> Column:
     return F.min(F.struct(-F.col("centrality"), member))[member]
 
 
-def _tiles_around_centres(members: DataFrame, centrality: DataFrame) -> DataFrame:
-    """Tiles of one centre and a block of the documents that meet it in some bucket."""
-    centres = per_key(members.join(centrality, "id"), "bucket", _most_central("id").alias("centre"))
-    spokes = members.join(centres, "bucket").where("id <> centre").select("centre", "id", "weight")
-    spokes = materialize(spokes.distinct())
+def _tiles_around_centres(spokes: DataFrame) -> DataFrame:
+    """Tiles of one ``centre`` and a block of the documents, by ``id`` and ``weight``, that are to meet it."""
+    spokes = materialize(spokes.where("id <> centre").select("centre", "id", "weight").distinct())
     hubs = per_key(spokes, "centre", F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("n_blocks"))
     outer = spokes.join(hubs, "centre").selectExpr("centre", "pmod(xxhash64(id), n_blocks) AS block", "id")
     inner = hubs.selectExpr("centre", "explode(sequence(0, n_blocks - 1)) AS block", "centre AS id")
@@ -199,25 +249,28 @@ def _tiles_around_centres(members: DataFrame, centrality: DataFrame) -> DataFram
     return outer.union(inner).selectExpr("xxhash64(centre, block) AS tile", "0 AS band", "id", "id AS cluster", *sides)
 
 
-def _tiles_between_clusters(members: DataFrame) -> DataFrame:
-    """Tiles in which any two members of a bucket meet, unless both are in its largest ``cluster``.
-
-    A cluster's members are known to be connected. The others fill the bucket's first ``n_minor`` blocks, the
-    largest cluster fills the rest, and each minor block is laid beside itself and every later block.
-    """
+def _count_blocks(members: DataFrame) -> DataFrame:
+    """For each bucket of several clusters: the largest as ``major``, and the blocks that it and the others fill."""
     clusters = members.groupBy("bucket", "cluster").agg(F.sum("weight").alias("weight"))
     largest = F.max(F.struct("weight", "cluster"))
-    buckets = per_key(
-        clusters,
-        "bucket",
+    buckets = clusters.groupBy("bucket").agg(
         largest["cluster"].alias("major"),
         F.ceil(largest["weight"] / BLOCK_WEIGHT).alias("n_major"),
         F.ceil((F.sum("weight") - largest["weight"]) / BLOCK_WEIGHT).alias("n_minor"),
     )
+    return buckets.where("n_minor > 0")
+
+
+def _tiles_between_clusters(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Tiles in which any two members of a bucket meet, unless both are in its largest ``cluster``.
+
+    A cluster's members are known to be connected. The others fill the bucket's first ``n_minor`` blocks, the
+    largest cluster fills the rest, and each minor block is laid beside itself and every later block.
+    """
     lot, is_major = F.xxhash64("bucket", "id"), F.col("cluster") == F.col("major")
     own_block = F.when(is_major, F.col("n_minor") + F.pmod(lot, "n_major")).otherwise(F.pmod(lot, "n_minor"))
     n_others = F.col("n_minor") + F.when(is_major, 0).otherwise(F.col("n_major"))
-    placed = members.join(buckets.where("n_minor > 0"), "bucket").withColumn("block", own_block)
+    placed = members.join(buckets, "bucket").withColumn("block", own_block)
     return placed.withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1))).selectExpr(
         "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
         "band",
@@ -251,6 +304,7 @@ def _tile_offsets(tiles: pa.RecordBatch) -> np.ndarray:
 
 
 _DOUBTS = "tile long, id long, cluster long, partners array<long>"
+_LINKS = "id long, partner long"
 
 
 def _estimate(tiles: pa.RecordBatch, likeness: Likeness) -> pa.RecordBatch:
@@ -287,17 +341,20 @@ def _meetings(tiles: pa.RecordBatch) -> np.ndarray:
 
 def _confirm(tiles: pa.RecordBatch, likeness: Likeness) -> pa.RecordBatch:
     """The listed pairs that are similar on their full sets. Pairs that a tile has already connected are skipped."""
-    threshold, offsets, links = Fraction(str(likeness.threshold)), _tile_offsets(tiles), []
+    threshold, offsets, links = likeness.exact_threshold, _tile_offsets(tiles), []
+
+    def are_similar(first: set[bytes], second: set[bytes]) -> bool:
+        n_common = len(first & second)
+        return n_common * threshold.denominator >= threshold.numerator * (len(first) + len(second) - n_common)
+
     for start, stop in zip(offsets, offsets[1:]):
-        docs = tiles[start:stop].to_pylist()
-        sets = {doc["id"]: likeness.shingle_set(doc["text"]) for doc in sorted(docs, key=lambda doc: doc["text"])}
+        docs, sets = tiles[start:stop].to_pylist(), defaultdict(list)
+        for key, text in {(doc["id"], doc["text"]) for doc in docs}:
+            sets[key].append(likeness.shingle_set(text))
         clusters = {doc["id"]: doc["cluster"] for doc in docs}
-        for one, other in ((doc["id"], partner) for doc in docs for partner in doc["partners"]):
+        for one, other in dict.fromkeys((doc["id"], partner) for doc in docs for partner in doc["partners"]):
             absorbed, absorbing = clusters[one], clusters[other]
-            if absorbed == absorbing:
-                continue
-            n_common = len(sets[one] & sets[other])
-            if n_common * threshold.denominator >= threshold.numerator * (len(sets[one]) + len(sets[other]) - n_common):
+            if absorbed != absorbing and any(starmap(are_similar, product(sets[one], sets[other]))):
                 links.append({"id": one, "partner": other})
                 clusters = {member: absorbing if label == absorbed else label for member, label in clusters.items()}
     return pa.RecordBatch.from_pylist(links, pa.schema({"id": pa.int64(), "partner": pa.int64()}))
