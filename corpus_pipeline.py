@@ -3,76 +3,106 @@
 A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. It works on
 all that the stage before it kept. All but the last return the columns of ``documents``.
 
+The folder may hold a ``pipeline.json`` with any of the fields of ``Settings``.
+
 From the command line: ``python corpus_pipeline.py <input folder> <output folder>``.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 from argparse import ArgumentParser
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.language_id import fit_language_model, identify_language
-from tillcast.llm.mixing import repeat_as_mixed
-from tillcast.llm.near_duplicates import drop_near_duplicates
+from tillcast.llm.language_id import LanguageModel, fit_language_model, identify_language
+from tillcast.llm.mixing import in_training_order, with_training_position
+from tillcast.llm.model_files import read_model, write_model
+from tillcast.llm.near_duplicates import Likeness, drop_near_duplicates
 from tillcast.llm.piece_vocabulary import PieceVocabulary
-from tillcast.llm.quality_rules import apply_quality_rules, fit_quality_rules
+from tillcast.llm.quality_rules import Forest, apply_quality_rules, fit_quality_rules
 from tillcast.llm.queries import PIECE_MODEL, cyclic_mix, read_table, tokenizer_file
 from tillcast.llm.sentence_pieces import encode_pieces
 from tillcast.operators.joins import stack
 from tillcast.session import build_session, local_frame
+from tillcast.sources import filesystem
 from tillcast.sources.outputs import publish_parquet
 from tillcast.sources.scratch import materialize, new_scratch, scratch_scope
 from tillcast.sources.versioned import CommitLog
 
 INPUT_TABLES = ("documents", "labels")
+SETTINGS_FILE = "pipeline.json"
+
+
+@dataclass(frozen=True)
+class Settings:
+    """The paths of saved models to use instead of fitting new ones, and what makes two documents near copies."""
+
+    language_model: str | None = None
+    quality_model: str | None = None
+    shingle_words: int = 5
+    min_similarity: float = 0.8
+
+    @classmethod
+    def read(cls, spark: SparkSession, sf_dir: str) -> Settings:
+        path = f"{sf_dir}/{SETTINGS_FILE}"
+        return cls(**json.loads(filesystem.read_text(spark, path))) if filesystem.exists(spark, path) else cls()
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language is ambiguous, among them null texts and texts without a letter.
+    """Drop documents whose language is ambiguous or unknown, among them null texts and texts without a letter.
 
-    The languages are learned from the rows that have a ``lang``; if none has, no document is identified. Kept
-    rows are unchanged, whatever their other columns are called, and repeated rows share their fate.
+    Without a saved model, the languages are learned from the rows that have a ``lang``. If there are texts to judge
+    and none to learn from, the stage refuses rather than drop them all. Whole texts are judged, however long, and a
+    tie is ambiguous. Kept rows are unchanged, whatever their other columns are called, and repeated rows share their
+    fate.
     """
-    judged = identify_language(_with_original(docs), fit_language_model(docs))
+    judged = identify_language(_with_original(docs), _language_model(spark, docs, sf_dir))
     return judged.where(~F.col("ambiguous")).select("original.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the fixed rules, or trees fitted to the table ``labels``, reject; so null and empty ones.
+    """Drop documents that the fixed rules or the trees reject; so null and empty ones.
 
-    Kept rows are unchanged, whatever their other columns are called, and repeated rows share their fate.
+    Without a saved model, the trees are fitted to the table ``labels``. Whole texts are judged, however long, and a
+    figure exactly on its limit passes. Kept rows are unchanged, whatever their other columns are called, and repeated
+    rows share their fate.
     """
-    forest = fit_quality_rules(docs, read_table(spark, sf_dir, "labels"))
-    return apply_quality_rules(_with_original(docs), forest).where("kept").select("original.*")
+    judged = apply_quality_rules(_with_original(docs), _quality_model(spark, docs, sf_dir))
+    return judged.where("kept").select("original.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80% of their five-word shingles, keep the one with the least id.
+    """Of documents linked by sharing, by default, 80% of their five-word shingles, keep the one with the least id.
 
-    Documents without words or without an id are linked with nothing and stay. Rows that repeat an id share
-    its fate, and kept rows are unchanged.
+    Whole texts are compared, however long, and a similarity exactly on the limit links. Documents without words or
+    without an id are linked with nothing and stay. Rows that repeat an id share its fate, and kept rows are unchanged.
     """
-    return drop_near_duplicates(docs)
+    settings = Settings.read(spark, sf_dir)
+    return drop_near_duplicates(docs, Likeness(settings.shingle_words, settings.min_similarity))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document, whole and unchanged, as often as the mix takes it: never, once or twice.
+    """Return each document as often as the mix takes it, never, once or twice, in the order of the mix's slots.
 
-    Null is a source of its own. Documents without words or without an id are never taken. Rows that repeat an
-    id are each returned for every epoch that takes any of them.
+    A document of any length stands whole and unchanged where its first word is scheduled. Null is a source of its own.
+    Documents without words or without an id take no part. Rows that repeat an id are returned side by side, for every
+    epoch that takes any of them.
     """
-    return repeat_as_mixed(docs, cyclic_mix(docs))
+    return in_training_order(docs, cyclic_mix(docs.where(F.col("doc_id").isNotNull())))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's whole ``text`` by its SentencePiece ``token_ids`` and their number ``n_tokens``.
 
-    Null and empty texts have no ids. Columns that already have these two names are replaced.
+    ``position`` numbers the rows, repeated ones too, in the order in which the stage before wrote them. Null and empty
+    texts have no ids. Columns that already have these three names are replaced.
     """
-    encoded = encode_pieces(docs, PieceVocabulary.read(tokenizer_file(PIECE_MODEL)))
+    encoded = encode_pieces(with_training_position(docs), PieceVocabulary.read(tokenizer_file(PIECE_MODEL)))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
@@ -106,10 +136,10 @@ def publish(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     """Apply the stages, keep each result as the table ``<output>/<stage>``, and report the rows in and out of each.
 
     A run that was stopped goes on after its last finished stage. If an input file has been added, removed or
-    rewritten since, all stages run again.
+    rewritten since, or a setting or a saved model has changed, all stages run again.
     """
-    log, inputs = CommitLog(spark, output), _input_digest(spark, sf_dir)
     docs = read_table(spark, sf_dir, "documents")
+    log, inputs = CommitLog(spark, output), _input_digest(spark, sf_dir)
     if log.entry.get("inputs") != inputs:
         log.commit({"inputs": inputs, "rows": {"documents": docs.count()}})
     for name, stage in STAGES:
@@ -122,19 +152,57 @@ def publish(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     return local_frame(spark, zip(names[1:], counts, counts[1:]), "stage string, rows_in long, rows_out long")
 
 
+def save_models(spark: SparkSession, sf_dir: str, folder: str) -> Settings:
+    """Save the models that the stages use on this corpus to a new folder, with a ``pipeline.json`` that names them.
+
+    A corpus that has a copy of that file is judged alike, and needs neither ``lang`` values nor ``labels``.
+    """
+    folder, docs = filesystem.qualify(spark, folder), read_table(spark, sf_dir, "documents")
+    paths = {"language_model": f"{folder}/languages.json", "quality_model": f"{folder}/quality.json"}
+    settings = replace(Settings.read(spark, sf_dir), **paths)
+    write_model(spark, _language_model(spark, docs, sf_dir), settings.language_model)
+    identified = keep_identified_languages(spark, docs, sf_dir)
+    write_model(spark, _quality_model(spark, identified, sf_dir), settings.quality_model)
+    filesystem.write_text(spark, f"{folder}/{SETTINGS_FILE}", json.dumps(asdict(settings), indent=2))
+    return settings
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description="Turn raw documents into a tokenized training mix.")
-    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("input", help=f"folder with documents.parquet, and labels.parquet or {SETTINGS_FILE}")
     parser.add_argument("output", help="folder for the result of each stage; a stopped run goes on from there")
+    parser.add_argument("--models-only", action="store_true", help="only fit the models, and save them to the output")
     options = parser.parse_args(arguments)
-    publish(build_session(), options.input, options.output).show()
+    if options.models_only:
+        save_models(build_session(), options.input, options.output)
+    else:
+        publish(build_session(), options.input, options.output).show()
+
+
+def _language_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> LanguageModel:
+    if path := Settings.read(spark, sf_dir).language_model:
+        return read_model(spark, LanguageModel, path)
+    model = fit_language_model(docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None)))
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError(f"No text has a lang to learn from; name a language_model in {sf_dir}/{SETTINGS_FILE}")
+    return model
+
+
+def _quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Forest:
+    if path := Settings.read(spark, sf_dir).quality_model:
+        return read_model(spark, Forest, path)
+    return fit_quality_rules(docs, read_table(spark, sf_dir, "labels"))
 
 
-def _input_digest(spark: SparkSession, sf_dir: str) -> int:
-    """A checksum of the paths, sizes and times of the input files that hold rows."""
+def _input_digest(spark: SparkSession, sf_dir: str) -> str:
+    """A checksum of the settings, the saved models, and the paths, sizes and times of the files that hold rows."""
+    settings = Settings.read(spark, sf_dir)
+    tables = [name for name in INPUT_TABLES if filesystem.exists(spark, f"{sf_dir}/{name}.parquet")]
     file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
-    files = stack(read_table(spark, sf_dir, name).select(file) for name in INPUT_TABLES).distinct()
-    return files.agg(F.bit_xor("file")).first()[0] or 0
+    files = stack(read_table(spark, sf_dir, name).select(file) for name in tables).distinct()
+    models = [filesystem.read_text(spark, path) for path in (settings.language_model, settings.quality_model) if path]
+    inputs = [asdict(settings), models, files.agg(F.bit_xor("file")).first()[0]]
+    return hashlib.sha256(json.dumps(inputs).encode()).hexdigest()
 
 
 def _with_original(docs: DataFrame) -> DataFrame:

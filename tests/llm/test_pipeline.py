@@ -1,5 +1,7 @@
+import shutil
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.helpers import rows_of, stopped_at
 from tests.llm.failures import losing_shuffle_files
-from tests.llm.texts import ODD_TEXTS, documents, edit, near_duplicate_components, prose, rule_counts
+from tests.llm.texts import ODD_TEXTS, documents, edit, near_duplicate_components, prose, rule_counts, words_of
 from tillcast.llm.queries import PIECE_MODEL, read_table, tokenizer_file
 from tillcast.session import local_frame
 from tillcast.sources.scratch import materialize
@@ -62,6 +64,32 @@ def test_the_mix_drops_and_repeats_documents_and_all_of_it_is_encoded(after):
     assert sorted((row.doc_id, row.token_ids) for row in after["sentence_pieces"]) == expected
 
 
+def test_every_prefix_of_the_output_holds_the_sources_in_their_shares(after, corpus):
+    ordered = sorted(after["sentence_pieces"], key=lambda row: row.position)
+    assert [row.position for row in ordered] == list(range(len(ordered)))
+    sizes = np.array([len(words_of(corpus[row.doc_id].text)) for row in ordered])
+    for name in {row.source for row in ordered}:
+        own = sizes * [row.source == name for row in ordered]
+        assert np.abs(np.cumsum(own - sizes * own.sum() / sizes.sum())).max() <= 3 * 2048 + own.max()
+
+
+def test_saved_models_judge_a_corpus_without_languages_or_labels_alike(spark, corpus_folder, after, tmp_path):
+    docs, new = read_table(spark, corpus_folder, "documents").drop("lang"), str(tmp_path)
+    with pytest.raises(ValueError, match="name a language_model"):
+        corpus_pipeline.keep_identified_languages(spark, docs, new)
+    corpus_pipeline.main([corpus_folder, f"{tmp_path}/models", "--models-only"])
+    shutil.copy(tmp_path / "models" / "pipeline.json", new)
+    kept = corpus_pipeline.keep_good_quality(spark, corpus_pipeline.keep_identified_languages(spark, docs, new), new)
+    assert rows_of(kept.select("doc_id")) == sorted((row.doc_id,) for row in after["quality_rules"])
+
+
+def test_the_likeness_of_near_copies_is_a_setting(spark, tmp_path):
+    docs = documents(spark, [prose(0, 100), edit(prose(0, 100), 0, 4)])
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path)).count() == 2
+    (tmp_path / "pipeline.json").write_text('{"shingle_words": 2}')
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path)).count() == 1
+
+
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     rows = [(100 + key, text, "xx", "web") for key, text in enumerate(ODD_TEXTS)]
     rows += [(1, prose(1, 200), "xx", "web")] * 2 + [(2, edit(prose(1, 200), 0, 1), "xx", "web")]
@@ -106,3 +134,7 @@ def test_a_stopped_run_goes_on_and_new_input_starts_it_afresh(spark, tmp_path, m
     docs.write.mode("append").parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(corpus_pipeline.publish(spark, str(tmp_path), output)) == [("by_2", 24, 12), ("by_3", 12, 4)]
     assert spark.read.parquet(f"{output}/by_3").count() == 4
+
+    (tmp_path / "pipeline.json").write_text('{"min_similarity": 0.9}')
+    corpus_pipeline.publish(spark, str(tmp_path), output)
+    assert calls == [2, 3, 3, 2, 3, 2, 3]
