@@ -38,7 +38,7 @@ from tillcast.llm.id_sets import IdSet
 from tillcast.llm.kernels import GOLDEN_GAMMA, Parts, annotate, offsets_of, scramble, whole_text
 from tillcast.llm.prefix_filter import prefix_entries, sift
 from tillcast.llm.set_sketch import N_REGISTERS, REGISTER, estimate_jaccard, sketch_sets
-from tillcast.operators.joins import broadcast_if_small
+from tillcast.operators.joins import broadcast_if_small, join_lookup
 from tillcast.sources.scratch import materialize, new_scratch, scratch_scope
 
 # For a pair exactly at the threshold: the chance of sharing no bucket, and the standard errors by which its
@@ -184,39 +184,41 @@ def _near_links(members: DataFrame, sketches: DataFrame, rows: DataFrame, likene
     members = materialize(_in_clusters(members, ranked.groupBy("id").agg(_most_central("partner"))))
     buckets = materialize(_count_blocks(members))
     crowded = buckets.where("n_minor > 1").select("bucket")
-    if crowded.isEmpty():
-        return links.union(compare(_tiles_between_clusters(members, buckets)))
-
-    crowded = broadcast_if_small(crowded)
-    links, crowd = _thin_crowd(materialize(members.join(crowded, "bucket")), links, texts, compare, likeness)
-    members = members.join(crowded, "bucket", "left_anti").unionByName(crowd)
-    buckets = buckets.where("n_minor <= 1").unionByName(_count_blocks(crowd))
+    if not crowded.isEmpty():
+        figures = F.max("weight").alias("weight"), F.max("size").alias("crowd")
+        crowd = materialize(join_lookup(members, crowded, "bucket").groupBy("id", "cluster").agg(*figures))
+        links, unsettled = _settle_crowd(crowd, links, texts, compare, likeness)
+        members = materialize(_without_settled(members, crowd, unsettled))
+        buckets = materialize(_count_blocks(members))
     return links.union(compare(_tiles_between_clusters(members, buckets)))
 
 
-def _thin_crowd(
-    members: DataFrame, links: DataFrame, texts: DataFrame, compare: Callable, likeness: Likeness
+def _settle_crowd(
+    crowd: DataFrame, links: DataFrame, texts: DataFrame, compare: Callable, likeness: Likeness
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``links`` with those that rare shingles lead to, and the ``members`` that may still hide another."""
+    """The ``links`` with those that rare shingles lead to, and the documents between which the crowd may hide more."""
 
     def shingle(some: pa.Array) -> dict:
         hashes, sizes = likeness.shingle_hashes(some)
         return {"elements": pa.ListArray.from_arrays(offsets_of(sizes), hashes.view(np.int64))}
 
-    figures = F.max("weight").alias("weight"), F.max("size").alias("crowd")
-    docs = materialize(members.groupBy("id", "cluster").agg(*figures))
-    chosen = texts.join(broadcast_if_small(docs), "id")
+    chosen = texts.join(broadcast_if_small(crowd), "id")
     sets = annotate(chosen, F.col("text").cast("string"), shingle, "elements array<long>").drop("text")
     entries = prefix_entries(sets, likeness.exact_threshold)
     sifted = sift(entries, likeness.exact_threshold)
-    if not (unsettled := materialize(sifted.unsettled())).isEmpty():
+    if not sifted.unsettled().isEmpty():
         # Long lists are mostly large groups of near copies, and once a group is one cluster its lists are settled.
-        links = links.union(compare(_tiles_around_centres(unsettled)))
-        clusters = connected_components(links.join(docs, "id", "left_semi"))
+        links = links.union(compare(_tiles_around_centres(sifted.unsettled())))
+        clusters = connected_components(links.join(crowd, "id", "left_semi"))
         sifted = sift(_in_clusters(sifted.entries.select(entries.columns), clusters), likeness.exact_threshold)
-        members, unsettled = _in_clusters(members, clusters), materialize(sifted.unsettled())
-    links = links.union(compare(_tiles_around_centres(sifted.pairs())))
-    return links, materialize(members.join(unsettled, "id", "left_semi"))
+    return links.union(compare(_tiles_around_centres(sifted.pairs()))), sifted.unsettled().select("id", "cluster")
+
+
+def _without_settled(members: DataFrame, crowd: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """A bucket with anyone from outside the crowd is small and stays whole. The others keep only the unsettled."""
+    mixed = materialize(members.join(crowd, "id", "left_anti").select("bucket").distinct())
+    thinned = join_lookup(members.drop("cluster").join(unsettled, "id"), mixed, "bucket", "left_anti")
+    return join_lookup(members, mixed, "bucket", "left_semi").unionByName(thinned)
 
 
 def _in_clusters(rows: DataFrame, clusters: DataFrame) -> DataFrame:

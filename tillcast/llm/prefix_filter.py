@@ -42,12 +42,12 @@ class Sifted:
         return met.where(is_close).select("centre", "id", "weight")
 
     def unsettled(self) -> DataFrame:
-        """``id`` and ``weight`` of the sets on long lists, each with the smallest set of its longest as ``centre``.
+        """``id``, ``cluster`` and ``weight`` of each set on a long list, and as ``centre`` the hub of its longest.
 
-        If anything on a list is similar to a set only for what the whole list shares, then that smallest set is.
+        If anything on a list is similar to a set only for what the whole list shares, then the hub is.
         """
         longest = F.max(F.struct("n_members", "hub"))["hub"].alias("centre")
-        return self.entries.where("is_long").groupBy("id").agg(longest, F.max("weight").alias("weight"))
+        return self.entries.where("is_long").groupBy("id", "cluster").agg(longest, F.max("weight").alias("weight"))
 
 
 def prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
