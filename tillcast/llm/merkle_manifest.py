@@ -24,7 +24,8 @@ from tillcast.sources import filesystem
 from tillcast.sources.outputs import publishing
 from tillcast.sources.scratch import materialize
 
-RUNS_PER_WINDOW = 128
+# Small windows spread evenly over the tasks, also on the narrow upper levels.
+RUNS_PER_WINDOW = 4
 
 # Per level from the leaf upwards, the digests of the run's other nodes: those before the node and those after it.
 PROOF = "array<struct<before: string, after: string>>"
