@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.failures import losing_shuffle_files
 from tests.llm.texts import ODD_TEXTS, documents, prose
-from tillcast.llm import queries
+from tillcast.llm import queries, token_shards
 from tillcast.llm.byte_pairs import SPLIT_PATTERN, BytePairEncoder
 from tillcast.llm.feistel import FeistelPermutation
 from tillcast.llm.token_shards import ShardFormat, iterate_sequences, read_shards, write_shards
@@ -118,3 +118,20 @@ def test_lost_machines_leave_every_sequence_in_its_slot(spark, no_broadcasts, tm
     sequences, _ = packed(library, texts, 64)
     in_slots = sequences[layout.permutation.invert(np.arange(len(sequences)))]
     assert np.array_equal(list(iterate_sequences(folder)), in_slots)
+
+
+class ByteEncoder:
+    def encode(self, texts):
+        return pa.array([list(text.encode()) for text in texts.to_pylist()], pa.list_(pa.int32()))
+
+
+@pytest.mark.parametrize("is_stored_by_id", [True, False])
+def test_gaps_in_the_ids_split_runs_only_where_those_interleave(spark, tmp_path, monkeypatch, is_stored_by_id):
+    n_runs, cut = [], token_shards._cut_at_sequences
+    monkeypatch.setattr(token_shards, "_cut_at_sequences", lambda *both: n_runs.append(both[0].count()) or cut(*both))
+    docs = spark.range(0, 900, 1, 3).where("id % 3 > 0").selectExpr("id AS doc_id", "repeat(id, id % 4) AS text")
+    stored = docs if is_stored_by_id else docs.repartition(4, F.expr("doc_id DIV 3")).sortWithinPartitions("doc_id")
+    write_shards(stored, f"{tmp_path}/shards", ByteEncoder(), ShardFormat(separator_id=0, sequence_length=4096))
+    expected = [byte for _, text in sorted(docs.collect()) for byte in f"{text}\0".encode()]
+    assert next(iterate_sequences(f"{tmp_path}/shards"))[: len(expected)].tolist() == expected
+    assert n_runs == [3 if is_stored_by_id else 300]

@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from pathlib import Path
 from typing import Protocol
@@ -24,6 +24,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillcast.llm.feistel import FeistelPermutation
 from tillcast.llm.kernels import chunks, offsets_of, once_per_worker, use_small_batches, whole_text
@@ -35,6 +37,11 @@ from tillcast.sources.scratch import new_scratch, scratch_scope
 LAYOUT_FILE = "_layout.json"
 RECORDS_PER_BATCH = 256
 
+RUNS = (
+    "first_id long, last_id long, n_tokens long, "
+    "gapless array<struct<first_id: long, offset: long, n_tokens: long>>, tokens binary"
+)
+
 # Runs of tokens are large values. Small row groups keep the batches in which they are read again small.
 RUN_TABLE_OPTIONS = {
     "compression": "zstd",
@@ -111,7 +118,10 @@ def write_shards(
     with scratch_scope():
         rows = docs.select(F.col(key).cast("long").alias("id"), whole_text(text).alias("text"))
         runs = _tokenize_runs(rows, encoder, shard_format)
-        totals = with_running_total(runs.drop("tokens"), [], ["first_id", "digest", "run"], "n_tokens")
+        if _any_interleave(runs):
+            runs = _split_at_gaps(runs, shard_format)
+        order = ["first_id", "digest", "run"]
+        totals = with_running_total(runs.select(*order, "n_tokens"), [], order, "n_tokens")
         starts = totals.select("run", F.col("weight_before").alias("start"))
         layout = ShardLayout(**asdict(shard_format) | {"n_tokens": runs.agg(F.sum("n_tokens")).first()[0] or 0})
 
@@ -159,10 +169,10 @@ def iterate_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
 
 
 def _tokenize_runs(docs: DataFrame, encoder: Encoder, shard_format: ShardFormat) -> DataFrame:
-    """Store the tokens of each ``run`` of neighbouring rows with consecutive ids.
+    """Store the tokens of each ``run`` of neighbouring rows with ascending ids, from ``first_id`` to ``last_id``.
 
-    No other document can come between those, so it is enough to order the runs. A table that is stored by id has
-    hundreds of times fewer runs than rows.
+    Unless runs interleave, it is enough to order them. A table that is stored by id has hundreds of times fewer runs
+    than rows, whatever gaps filtering has left in the ids. ``gapless`` lists a run's parts with consecutive ids.
     """
     spark, shared_encoder = docs.sparkSession, once_per_worker(docs.sparkSession, encoder)
 
@@ -173,19 +183,48 @@ def _tokenize_runs(docs: DataFrame, encoder: Encoder, shard_format: ShardFormat)
             tokens = np.insert(encoded.flatten().to_numpy(), offsets[1:], shard_format.separator_id)
             if tokens.min() < 0 or tokens.max() > np.iinfo(shard_format.id_type).max:
                 raise ValueError(f"A token id does not fit in {shard_format.id_bytes} bytes")
-            keys = ids.to_pylist()
-            firsts = [at for at, own in enumerate(keys) if at == 0 or own is None or keys[at - 1] != own - 1]
-            runs = np.split(tokens.astype(shard_format.id_type), (offsets[firsts] + firsts)[1:])
-            columns = [ids.take(firsts), [len(run) for run in runs], [run.tobytes() for run in runs]]
-            yield pa.record_batch(columns, ["first_id", "n_tokens", "tokens"])
+            starts = (offsets + np.arange(len(offsets))).tolist()
+            runs = _ascending_runs(ids.to_pylist(), starts, tokens.astype(shard_format.id_type))
+            yield pa.RecordBatch.from_pylist(list(runs), layout)
 
-    runs = docs.mapInArrow(tokenize, "first_id long, n_tokens long, tokens binary")
+    layout = to_arrow_schema(StructType.fromDDL(RUNS))
+    runs = docs.mapInArrow(tokenize, RUNS)
     runs = runs.withColumns({"digest": F.xxhash64("tokens"), "run": F.monotonically_increasing_id()})
     path = f"{new_scratch(spark, 'tokens').path}/runs"
     runs.write.options(**RUN_TABLE_OPTIONS).parquet(path)
     return spark.read.schema(runs.schema).parquet(path)
 
 
+def _ascending_runs(keys: list[int | None], starts: list[int], tokens: np.ndarray) -> Iterator[dict]:
+    """Rows of ``RUNS``, given where each document's tokens start and the last end. A null key is a run of its own."""
+    breaks = [at for at, pair in enumerate(pairwise(keys), 1) if None in pair or pair[0] >= pair[1]]
+    for first, stop in pairwise([0, *breaks, len(keys)]):
+        gaps = [at for at in range(first + 1, stop) if keys[at] > keys[at - 1] + 1]
+        parts = pairwise([first, *gaps, stop])
+        yield {
+            "first_id": keys[first],
+            "last_id": keys[stop - 1],
+            "n_tokens": starts[stop] - starts[first],
+            "gapless": [(keys[at], starts[at] - starts[first], starts[end] - starts[at]) for at, end in parts],
+            "tokens": tokens[starts[first] : starts[stop]].tobytes(),
+        }
+
+
+def _any_interleave(runs: DataFrame) -> bool:
+    """Whether some run opens, in the order of the ids, before another has closed."""
+    events = runs.dropna(subset="first_id").selectExpr("stack(2, first_id, false, 1, last_id, true, -1)")
+    counted = with_running_total(events.toDF("id", "closes", "n_open"), [], ["id", "closes"], "n_open")
+    return not counted.where("weight_before > 1").isEmpty()
+
+
+def _split_at_gaps(runs: DataFrame, shard_format: ShardFormat) -> DataFrame:
+    """Runs of consecutive ids, between which no other document can come."""
+    parts = runs.select("run", "digest", "tokens", F.inline("gapless"))
+    first_byte, n_bytes = ((F.col(name) * shard_format.id_bytes).cast("int") for name in ("offset", "n_tokens"))
+    own = {"run": F.struct("run", "offset"), "tokens": F.substring("tokens", first_byte + 1, n_bytes)}
+    return parts.withColumns(own).drop("offset")
+
+
 def _cut_at_sequences(runs: DataFrame, layout: ShardLayout) -> DataFrame:
     """Cut runs where sequences end, and give each piece its ``slot``.
 
