@@ -97,11 +97,12 @@ def test_the_sample_is_each_languages_least_hashes_within_its_rows_and_bytes(spa
         assert sorted(sample["buckets"].to_pylist()) == sorted(profiles[: 1 + n_common])
 
 
-def test_most_texts_in_a_language_that_was_never_learned_are_flagged(spark, corpus_folder):
-    docs = queries.read_table(spark, corpus_folder, "documents")
-    model = fit_language_model(docs.where("lang <> 'es' AND doc_id % 3 > 0"))
-    judged = identify_language(docs.where("lang = 'es' OR doc_id % 3 = 0"), model)
-    flagged = dict(judged.groupBy(F.col("lang") == "es").agg(F.avg(F.col("ambiguous").cast("int"))).collect())
+@pytest.mark.parametrize("left_out", ["de", "en", "es", "fr"])
+def test_most_texts_in_a_language_that_was_never_learned_are_flagged(spark, corpus_folder, left_out):
+    docs, is_unknown = queries.read_table(spark, corpus_folder, "documents"), F.col("lang") == left_out
+    model = fit_language_model(docs.where(~is_unknown).where("doc_id % 3 > 0"))
+    judged = identify_language(docs.where(is_unknown | (docs.doc_id % 3 == 0)), model)
+    flagged = dict(judged.groupBy(is_unknown).agg(F.avg(F.col("ambiguous").cast("int"))).collect())
     assert flagged[True] > 0.85 and flagged[False] < 0.01
 
 

@@ -1 +1,5 @@
-"""Preparing text corpora for language-model training: filtering, deduplication, mixing and tokenizing."""
+"""Preparing text corpora for language-model training: filtering, deduplication, mixing and tokenizing.
+
+Every operator that runs Python on executors lowers ``spark.sql.execution.arrow.maxBytesPerBatch`` to 3 MiB for the rest
+of the session, unless the session has a value of its own.
+"""

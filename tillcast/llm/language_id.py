@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ WINDOW = 2**20
 # Ranking twice the lots needed and this many more falls short less than once in a billion billion times.
 SPARE_LOTS = 100
 
+# The share of unseen n-grams that any text may have, for the names, codes and quotations in it.
+SPARE_NOVELTY = 0.05
+
 EPOCHS = 3
 LEARNING_RATE = 0.5
 
@@ -64,15 +68,24 @@ class Profiles:
         per_bit = [sums_by_stretch(bit.take(self.buckets) * self.values, self.offsets) for bit in weights]
         return np.stack(per_bit, axis=1)
 
+    def share_in(self, is_chosen: np.ndarray) -> np.ndarray:
+        """The share of each text's n-grams that fall in the chosen buckets."""
+        places = np.flatnonzero(is_chosen[self.buckets])
+        return sums_by_stretch(self.values[places] ** 2, np.searchsorted(places, self.offsets))
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codewords`` (of -1 and 1) and ``reliability`` are languages by bits; ``weights`` is bits by buckets."""
+    """``codewords`` (of -1 and 1) and ``reliability`` are languages by bits; ``weights`` is bits by buckets.
+
+    ``max_novelty`` is the largest share of unseen n-grams that a text in one of the languages is expected to have.
+    """
 
     languages: tuple[str, ...]
     codewords: np.ndarray
     reliability: np.ndarray
     weights: np.ndarray
+    max_novelty: float = 1.0
 
     def losses(self, margins: np.ndarray) -> np.ndarray:
         """Texts by languages: the weighted logistic loss of taking the margins for that codeword."""
@@ -124,7 +137,8 @@ def fit_language_model(
     weights, was_right = _train_bits(profiles, codewords[classes])
     reliability = np.ones(codewords.shape)
     np.add.at(reliability, classes, was_right)
-    return LanguageModel(tuple(languages), codewords, reliability / reliability.mean(axis=1, keepdims=True), weights)
+    reliability /= reliability.mean(axis=1, keepdims=True)
+    return LanguageModel(tuple(languages), codewords, reliability, weights, _max_novelty(profiles))
 
 
 def identify_language(
@@ -132,13 +146,15 @@ def identify_language(
 ) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous``.
 
-    A text is ambiguous if its language leads by less than ``min_lead``, or if even the nearest codeword has a loss of
-    over ``max_loss`` a bit, as for most texts in a language never learned. No evidence at all is a loss of 0.69.
+    A text is ambiguous if its language leads by less than ``min_lead``, or if it seems to be in one never learned:
+    even the nearest codeword has a loss of over ``max_loss`` a bit, where no evidence at all would be 0.69, or too
+    many of its n-grams were in no training text.
 
     Every row is judged by its whole text alone, however long, so repeated rows stay and agree. A null text, a
     text without a letter, and any text under a model without languages is ``und``, ambiguous, with score 0. A
     tie goes to the language that sorts first. Columns with the three names are replaced; no rows give no rows.
     """
+    is_unseen = ~model.weights.any(axis=0)
 
     def predict(texts: pa.Array) -> dict:
         names, scores, leads = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts))
@@ -151,6 +167,7 @@ def identify_language(
             ranked = np.sort(np.pad(belief, [(0, 0), (1, 0)]), axis=1)
             names[known] = np.array(model.languages, object)[belief.argmax(axis=1)]
             scores[known], leads[known] = ranked[:, -1], ranked[:, -1] - ranked[:, -2]
+        is_far |= profiles.share_in(is_unseen) > model.max_novelty
         return {"lang_pred": names, "score": scores.round(9), "ambiguous": is_far | (leads < min_lead)}
 
     return annotate(docs, whole_text(text), predict, "lang_pred string, score double, ambiguous boolean")
@@ -206,6 +223,15 @@ def _profiled_sample(labelled: DataFrame, text: str, label: str, max_rows: int,
     return shuffled.orderBy("turn").limit(max(max_rows, len(counts))).toArrow()
 
 
+def _max_novelty(profiles: Profiles) -> float:
+    """Leave each training text out in turn, and allow well over the share of unseen n-grams that nearly all have."""
+    n_texts = np.zeros(2**BUCKET_BITS, np.int32)
+    for start, stop in pairwise(profiles.offsets):
+        n_texts[profiles.buckets[start:stop]] += 1
+    novelty = profiles.share_in(n_texts == 1)
+    return 2 * float(np.quantile(novelty, 0.95)) + SPARE_NOVELTY if len(novelty) else 1.0
+
+
 def _train_bits(profiles: Profiles, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Logistic regression for all bits at once, by AdaGrad.
 
