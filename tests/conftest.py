@@ -3,9 +3,10 @@ from uuid import uuid4
 
 import hypothesis
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import tiny_chain
-from tests.helpers import retail_data, session_settings, write_snapshot
+from tests.helpers import plan_of, retail_data, session_settings, write_snapshot
 from tests.odd_chain import odd_tables
 from tillcast.operators import joins
 from tillcast.session import build_session
@@ -41,6 +42,19 @@ def no_broadcasts(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The physical plan of every Parquet table that is written during the test, intermediate ones too."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture
 def tiny(spark):
     return retail_data(spark, **tiny_chain.TABLES)

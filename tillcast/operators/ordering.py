@@ -1,4 +1,4 @@
-"""Row numbers, running totals and ordered values of groups of any size.
+"""Row numbers, running totals, neighbours and ordered values of groups of any size.
 
 A window sorts each group in one task. Here the rows are range-partitioned into slices instead, so a large
 group spans many tasks, and only one summary row per group and slice goes through a group-wide window.
@@ -6,7 +6,8 @@ group spans many tasks, and only one summary row per group and slice goes throug
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,52 @@ from tillcast.operators.joins import broadcast_if_small
 from tillcast.sources.scratch import materialize
 
 
+@dataclass(frozen=True)
+class Scan:
+    """An ``aggregate`` of a ``value`` over the rows of a group that come before a row, or ``backwards``, after it.
+
+    ``merge`` makes one result of those for two stretches of rows. Either is null if its stretch has no value.
+    """
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+    backwards: bool = False
+
+    def over(self, values: Column, by: Sequence[str], order: Sequence[str]) -> Column:
+        # Spark takes quadratic time for a frame that is open at its end, so the order is reversed instead.
+        window = Window.partitionBy(*by).orderBy(*map(F.desc if self.backwards else F.asc, order))
+        return self.aggregate(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def sum_before(value: Column) -> Scan:
+    """The sum over the earlier rows; 0 if none has a value."""
+    return Scan(value, F.sum, lambda one, other: F.coalesce(one + other, one, other, F.lit(0)))
+
+
+def greatest_before(value: Column) -> Scan:
+    """The greatest value of the earlier rows. Of values that ascend with the order, that is the nearest."""
+    return Scan(value, F.max, F.greatest)
+
+
+def least_after(value: Column) -> Scan:
+    """The least value of the later rows. Of values that ascend with the order, that is the nearest."""
+    return Scan(value, F.min, F.least, backwards=True)
+
+
+def with_scans(rows: DataFrame, by: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+    """Add a column for each scan. ``order`` ascends with nulls first, and should tell all rows of a group apart."""
+    sliced, slices = _freeze_slices(rows.repartitionByRange(*by, *order)), [*by, "_slice"]
+    outside = dict.fromkeys(scans, F.lit(None))
+    if len(sliced.inputFiles()) > 1:
+        totals = sliced.groupBy(*slices).agg(*(scan.aggregate(scan.value).alias(name) for name, scan in scans.items()))
+        carried = (scan.over(F.col(name), by, ["_slice"]).alias(name) for name, scan in scans.items())
+        sliced = _join_slices(sliced, totals.select(*slices, F.struct(*carried).alias("_outside")), by)
+        outside = {name: F.col("_outside")[name] for name in scans}
+    merged = (scan.merge(outside[name], scan.over(scan.value, slices, order)) for name, scan in scans.items())
+    return sliced.select(*rows.columns, *merged).toDF(*rows.columns, *scans)
+
+
 def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``position``, counted from 0 in ``order`` within each group, and ``group_size``."""
     return _place(_sort_and_number(rows, by, order), by, F.count("*"))
@@ -85,6 +132,11 @@ def _join_slice_totals(sliced: DataFrame, by: Sequence[str], size: Column, **ext
             "_total": F.sum("_size").over(group),
         }
     )
+    return _join_slices(sliced, totals, by)
+
+
+def _join_slices(sliced: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each row the figures of its group and slice."""
     renamed = {key: f"_of_{key}" for key in (*by, "_slice")}
     same_slice = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return sliced.join(broadcast_if_small(materialize(totals).withColumnsRenamed(renamed)), same_slice)
