@@ -2,20 +2,30 @@ import random
 from itertools import combinations
 
 from tests.helpers import retail_data, rows_of
-from tillcast.operators.duplicate_shops import name_blocks, propose_shop_merges
+from tillcast.operators.duplicate_shops import judge_pairs, name_blocks, propose_shop_merges, shop_profiles
 from tillcast.queries.audits import find_duplicate_shops
 from tillcast.rules import SHOP_MERGES
 from tillcast.session import local_frame
+from tillcast.sources.retail_data import RetailData
 
 
-def proposals_for(spark, postings_per_month):
+def chain_of(spark, postings_per_month):
     sales = [
         (0, None, month, shop_id, 1, 1.0, 1)
         for (shop_id, _), counts in postings_per_month.items()
         for month, count in enumerate(counts)
         for _ in range(count)
     ]
-    return propose_shop_merges(retail_data(spark, shops=list(postings_per_month), sales_train=sales))
+    return retail_data(spark, shops=list(postings_per_month), sales_train=sales)
+
+
+def proposals_for(spark, postings_per_month):
+    return propose_shop_merges(chain_of(spark, postings_per_month))
+
+
+def proposals_from_all_pairs(spark, data):
+    pairs = combinations(sorted(shop.shop_id for shop in data.shops.collect()), 2)
+    return judge_pairs(local_frame(spark, pairs, "left_id long, right_id long"), shop_profiles(data), data.rules)
 
 
 def merges_of(proposals):
@@ -42,6 +52,19 @@ def test_many_shops_of_one_name_are_not_all_paired_yet_their_hand_over_is_found(
     assert merges_of(proposals) == [(600, 602)]
 
 
+def test_hand_overs_in_a_block_that_spans_many_tasks_are_those_among_all_pairs(spark, no_broadcasts):
+    # Made-up names of one word, which all share a block. Every fifth shop goes on under a misspelled name.
+    pick, shops, planted = random.Random(3), {}, []
+    for n in range(150):
+        name, months = "".join(pick.choices("абвгдежзиклмнопрстуф", k=12)), pick.randint(3, 8)
+        shops[n, name] = [20] * months
+        if n % 5 == 0:
+            shops[1000 + n, name[:-1] + "я"] = [0] * months + [20] * 9
+            planted.append((n, 1000 + n))
+    data = chain_of(spark, shops)
+    assert merges_of(propose_shop_merges(data)) == merges_of(proposals_from_all_pairs(spark, data)) == planted
+
+
 def test_short_names_that_differ_in_a_word_merge_on_a_hand_over_only_if_spelled_alike(spark):
     before, after, throughout = [8] * 5, [0] * 5 + [8] * 7, [40] * 12
     shops = {
@@ -86,6 +109,11 @@ def test_the_known_merges_are_found_in_the_sample_chain(spark, training_snapshot
     assert all(row.already_merged == (row.proposal == "merge") for row in proposals)
 
 
+def test_the_sample_chain_has_no_further_merge_among_all_pairs(spark, training_snapshot):
+    data = RetailData.from_snapshot(spark, training_snapshot)
+    assert merges_of(proposals_from_all_pairs(spark, data)) == sorted(SHOP_MERGES.items())
+
+
 def test_odd_and_missing_shops_do_not_fail_the_job(spark, odd_snapshot, empty_snapshot):
     proposals = find_duplicate_shops(spark, odd_snapshot)
     assert rows_of(proposals.select("shop_id", "merge_into_id")) == [(11, 10), (62, 63)]

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.mappings import replace_ids
 from tillcast.functions.text import word_set
 from tillcast.operators.joins import join_lookup
+from tillcast.operators.ordering import greatest_before, least_after, with_scans
+from tillcast.rules import RetailRules
 from tillcast.schemas import MONTH
 from tillcast.sources.retail_data import RetailData
 from tillcast.sources.scratch import materialize
@@ -63,6 +65,12 @@ def trading_histories(sales: DataFrame) -> DataFrame:
     )
 
 
+def shop_profiles(data: RetailData) -> DataFrame:
+    """A stored table of the shops whose names have any ``words``, each with its trading history."""
+    named = data.shops.withColumn("words", word_set(F.col("shop_name"))).where(F.size("words") > 0)
+    return materialize(named.join(trading_histories(data.sales), "shop_id", "left").fillna(0, "n_rows"))
+
+
 def name_blocks(named: DataFrame) -> DataFrame:
     """``words`` and ``block``. Two names share a block if one contains the other or they differ in one word.
 
@@ -81,22 +89,29 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     """Pairs ``left_id`` < ``right_id`` to compare: a few per shop and name block, however large the block.
 
     In a block, a shop meets the one with the shortest name and most postings, its neighbours by name, and the
-    shops that closed nearest to its opening or opened nearest to its closing.
+    shops that closed nearest to its opening or opened nearest to its closing. A large block, such as that of all
+    one-word names, is cut into ranges and spans many tasks.
     """
-    members = join_lookup(profiles.drop("shop_name", "strays"), name_blocks(profiles), "words")
-    block = Window.partitionBy("block")
-    leader = F.first("shop_id").over(block.orderBy(F.size("words"), F.desc("n_rows"), "shop_id"))
-    by_name = members.select("shop_id", F.array(leader, F.lag("shop_id").over(block.orderBy("words", "shop_id"))))
+    members = materialize(join_lookup(profiles.drop("shop_name", "strays"), name_blocks(profiles), "words"))
+    leader = F.min(F.struct(F.size("words"), -F.col("n_rows"), "shop_id")).alias("leader")
+    led = join_lookup(members, members.groupBy("block").agg(leader, F.count("*").alias("n")), "block", counts="n")
+    lined_up = with_scans(led, ["block"], ["words", "shop_id"], previous=greatest_before(F.struct("words", "shop_id")))
+    by_name = lined_up.select("shop_id", F.array("leader.shop_id", "previous.shop_id"))
 
     events = members.dropna().selectExpr("*", "stack(2, opened, true, closed + 1, false) AS (time, opens)")
-    order = ["time", "words", "opens", "shop_id"]
-
-    def nearest_opposite(direction: list[Column]) -> Column:
-        so_far = block.orderBy(direction)
-        opening, closing = (F.last(F.when(F.col("opens") == kind, F.col("shop_id")), True) for kind in (True, False))
-        return F.when(F.col("opens"), closing.over(so_far)).otherwise(opening.over(so_far))
-
-    by_period = events.select("shop_id", F.array(*(nearest_opposite(list(map(way, order))) for way in (F.asc, F.desc))))
+    order, opens = ["time", "words", "opens", "shop_id"], F.col("opens")
+    opening, closing = F.when(opens, F.struct(*order)), F.when(~opens, F.struct(*order))
+    timeline = with_scans(
+        events,
+        ["block"],
+        order,
+        last_opening=greatest_before(opening),
+        next_opening=least_after(opening),
+        last_closing=greatest_before(closing),
+        next_closing=least_after(closing),
+    )
+    closings, openings = (F.array(f"last_{kind}.shop_id", f"next_{kind}.shop_id") for kind in ("closing", "opening"))
+    by_period = timeline.select("shop_id", F.when(opens, closings).otherwise(openings))
     met = by_name.union(by_period).toDF("one", "others").select("one", F.explode("others").alias("other"))
     return met.where("one <> other").selectExpr("least(one, other) left_id", "greatest(one, other) right_id").distinct()
 
@@ -109,9 +124,12 @@ def propose_shop_merges(data: RetailData) -> DataFrame:
     other traded. A hand-over weighs less across a long pause and between thin histories. ``already_merged`` tells
     whether the rules treat the two as one shop.
     """
-    named = data.shops.withColumn("words", word_set(F.col("shop_name"))).where(F.size("words") > 0)
-    profiles = materialize(named.join(trading_histories(data.sales), "shop_id", "left").fillna(0, "n_rows"))
-    pairs = candidate_pairs(profiles)
+    profiles = shop_profiles(data)
+    return judge_pairs(candidate_pairs(profiles), profiles, data.rules)
+
+
+def judge_pairs(pairs: DataFrame, profiles: DataFrame, rules: RetailRules) -> DataFrame:
+    """The rows of ``propose_shop_merges`` for any pairs ``left_id`` < ``right_id``, such as ones named by hand."""
     for side in ("left", "right"):
         pairs = pairs.join(profiles.select("shop_id", F.struct("*")).toDF(f"{side}_id", side), f"{side}_id")
     left, right = F.col("left"), F.col("right")
@@ -136,7 +154,7 @@ def propose_shop_merges(data: RetailData) -> DataFrame:
     by_name = F.when(is_extended, EXTENDED_NAME_EVIDENCE).otherwise(NAME_EVIDENCE)
     evidence = 1 - (1 - by_name) * (1 - handover) * F.pow(1 - STRAY_MONTH_EVIDENCE, strays)
     best_score = F.pow("name_similarity", 2)
-    score, merges = F.round(best_score * evidence, 4), data.rules.shop_merges
+    score, merges = F.round(best_score * evidence, 4), rules.shop_merges
     return pairs.where(best_score >= MERGE_SCORE).select(
         second.shop_id.alias("shop_id"),
         second.shop_name.alias("shop_name"),
