@@ -5,8 +5,8 @@ asks, and the stream is cut into blocks. Van der Corput points, mapped through t
 each slot of the mix a source, and a source's n-th slot gets its n-th block. So every source gets its target to the
 word, and every stretch of the mix holds the sources in nearly their final shares.
 
-Everything is column arithmetic, joins and windows. No window spans a source's documents or slots; only the table
-of sources, with one row each, is ordered as a whole.
+Everything is column arithmetic, joins and windows. No window spans a source's documents or slots, nor all the
+sources, so these may be as many as the hosts of a crawl.
 """
 
 from __future__ import annotations
@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.expressions import words
 from tillcast.llm.id_sets import IdSet
-from tillcast.operators.joins import broadcast_if_small, join_lookup
+from tillcast.operators.joins import broadcast_if_small, join_groups, join_lookup
+from tillcast.operators.ordering import sum_before, with_scans
 from tillcast.sources.scratch import materialize
 
 SLICES_PER_PARTITION = 8
-CELL_BITS = 10
+MIN_CELLS = 512
+SOURCES_PER_CELL = 16
 WORDS_PER_PARTITION = 2**23
 
 
@@ -56,23 +58,27 @@ def set_targets(sized: DataFrame, weights: DataFrame, scale: float = 1.0, max_ep
 
     Returns ``source``, ``source_size`` and ``target``. No target is above ``max_epochs`` times its source's size;
     the excess is shared again among the others, and lapses if all are full. Null is a source like any other.
-    Repeated weights add up, and a source whose weight is missing, null or not positive gets nothing.
+    Repeated weights add up, and a source whose weight is missing, null or not positive gets nothing. Weights count
+    to 18 decimal places, so that their sum does not depend on the order of adding.
     """
-    usable = F.when(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)) > 0, F.col("weight").cast("double"))
+    usable = F.when(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)) > 0, F.col("weight").cast("decimal(38, 18)"))
     stacked = sized.select("source", "size").unionByName(weights.select("source", usable.alias("weight")), True)
-    sources = stacked.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight")
-    )
-    sources = sources.dropna(subset="source_size").withColumn("cap", F.col("source_size") * float(max_epochs))
-
-    # Sources fill up in the order of cap over weight. Supposing that those before some source are full gives a
-    # number of words per unit of weight that is never too high, and the right supposition gives the highest.
-    filling = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
-    to_share = F.sum("source_size").over(Window.partitionBy()) * float(scale) - _sum_before("cap", filling)
-    level = F.try_divide(to_share, F.sum("weight").over(Window.partitionBy()) - _sum_before("weight", filling))
-    levelled = sources.withColumn("level", F.when(F.col("weight") > 0, level).otherwise(0))
-    target = F.least("cap", F.col("weight") * F.max("level").over(Window.partitionBy()))
-    return levelled.select("source", "source_size", target.alias("target"))
+    sums = stacked.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum("weight").alias("weight"))
+    sources = materialize(sums.dropna(subset="source_size").fillna(0, "weight"))
+    size, weight = F.col("source_size"), F.col("weight")
+    cap = size * float(max_epochs)
+
+    # The words per unit of weight rise until no further source is full. This is Newton's method on a concave
+    # function, so a few sums over the sources are enough, however many of them there are.
+    level, higher = -1.0, 0.0
+    while higher > level:
+        level = higher
+        is_full = cap <= weight * level
+        parts = size, F.when(is_full, size), F.when(~is_full, weight)
+        n_words, n_full_words, open_weight = (total or 0 for total in sources.agg(*map(F.sum, parts)).first())
+        if open_weight:
+            higher = (scale * n_words - max_epochs * n_full_words) / float(open_weight)
+    return sources.select("source", "source_size", F.least(cap, weight * level).alias("target"))
 
 
 def mix_sources(sized: DataFrame, targets: DataFrame, block_words: int = 2048, seed: int = 0) -> Mix:
@@ -83,11 +89,11 @@ def mix_sources(sized: DataFrame, targets: DataFrame, block_words: int = 2048, s
     document. Other columns are ignored; no rows give no rows.
     """
     sources = materialize(_number_blocks(targets, block_words))
-    figures = broadcast_if_small(sources.withColumnRenamed("source", "name"))
-    numbered = sized.select("doc_id", "source", "size").join(figures, F.col("source").eqNullSafe(F.col("name")))
-    laid = materialize(_lay_out_streams(numbered.drop("name", "first_block", "n_blocks"), seed))
-    n_slots = sources.agg(F.sum("n_blocks")).first()[0] or 0
-    segments = _cut_into_blocks(laid, block_words).join(_schedule(sources, n_slots), ["source_no", "block"])
+    figures = sources.drop("first_block", "n_blocks")
+    numbered = join_groups(sized.select("doc_id", "source", "size"), figures, ["source"])
+    laid = materialize(_lay_out_streams(numbered, seed))
+    n_sources, n_slots = (total or 0 for total in sources.agg(F.count("*"), F.sum("n_blocks")).first())
+    segments = _cut_into_blocks(laid, block_words).join(_schedule(sources, n_sources, n_slots), ["source_no", "block"])
 
     place = ["source_no", "offset", "size"]
     scheduled = segments.groupBy(*place).agg(
@@ -155,10 +161,8 @@ def _number_blocks(targets: DataFrame, block_words: int) -> DataFrame:
     """Add ``source_no``, the ``quota`` of whole words, its ``n_blocks``, and the blocks of earlier sources."""
     quotas = targets.select("source", "source_size", "target", F.round("target").cast("long").alias("quota"))
     counted = quotas.withColumn("n_blocks", F.expr(f"(quota + {block_words - 1}) DIV {block_words}"))
-    by_name = Window.orderBy("source")
-    return counted.withColumns(
-        {"source_no": F.row_number().over(by_name), "first_block": _sum_before("n_blocks", by_name)}
-    )
+    earlier = {"source_no": sum_before(F.lit(1)), "first_block": sum_before(F.col("n_blocks"))}
+    return with_scans(counted, [], ["source"], **earlier)
 
 
 def _lay_out_streams(docs: DataFrame, seed: int) -> DataFrame:
@@ -194,7 +198,7 @@ def _cut_into_blocks(laid: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def _schedule(sources: DataFrame, n_slots: int) -> DataFrame:
+def _schedule(sources: DataFrame, n_sources: int, n_slots: int) -> DataFrame:
     """``slot``, ``source_no`` and ``block`` for every block of the mix.
 
     The first ``2 ** n_bits`` van der Corput points, scaled to integers, are the bit reversals of their indices
@@ -205,7 +209,7 @@ def _schedule(sources: DataFrame, n_slots: int) -> DataFrame:
     points = sources.sparkSession.range(2**n_bits).select(reversed_index.alias("point"))
 
     # Cells of equal width turn the search for a point's range into an equi-join.
-    shift = max(n_bits - CELL_BITS, 0)
+    shift = max(n_bits - max(MIN_CELLS, n_sources // SOURCES_PER_CELL).bit_length(), 0)
     ranges = sources.where("n_blocks > 0").selectExpr("source_no", "first_block AS low", "low + n_blocks AS high")
     cells = ranges.withColumn("cell", F.expr(f"explode(sequence(low >> {shift}, (high - 1) >> {shift}))"))
     owned = points.withColumn("cell", F.shiftright("point", shift)).join(broadcast_if_small(cells), "cell")

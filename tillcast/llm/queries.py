@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.byte_pairs import BytePairEncoder
@@ -27,6 +27,7 @@ from tillcast.llm.sentence_pieces import encode_pieces
 from tillcast.llm.sharding import ShardLayout, shard_by_bytes
 from tillcast.llm.spelling_variants import VariantRules, group_spellings, word_occurrences
 from tillcast.llm.token_shards import ShardFormat, read_shards, write_shards
+from tillcast.operators.ordering import sum_before, with_scans
 from tillcast.sources.scratch import new_scratch
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -54,9 +55,9 @@ def fold(key: str, n_folds: int) -> Column:
 def cyclic_mix(docs: DataFrame) -> Mix:
     """Weigh the sources 5, 2, 1, 5, ... in the order of their names, and mix 150% of all words in up to 2 epochs."""
     sized = measure_documents(docs)
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit(list(SOURCE_WEIGHTS))[place % len(SOURCE_WEIGHTS)]
-    weights = sized.select("source").distinct().withColumn("weight", weight)
+    names = sized.select("source", F.col("source").isNull().alias("unnamed")).distinct()
+    placed = with_scans(names, [], ["unnamed", "source"], place=sum_before(F.lit(1)))
+    weights = placed.withColumn("weight", F.lit(list(SOURCE_WEIGHTS))[F.col("place") % len(SOURCE_WEIGHTS)])
     return mix_sources(sized, set_targets(sized, weights, MIX_SCALE, MAX_EPOCHS))
 
 
