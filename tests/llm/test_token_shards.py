@@ -135,3 +135,17 @@ def test_gaps_in_the_ids_split_runs_only_where_those_interleave(spark, tmp_path,
     expected = [byte for _, text in sorted(docs.collect()) for byte in f"{text}\0".encode()]
     assert next(iterate_sequences(f"{tmp_path}/shards"))[: len(expected)].tolist() == expected
     assert n_runs == [3 if is_stored_by_id else 300]
+
+
+@pytest.mark.parametrize(("runs_per_block", "n_stretches"), [(1024, 4), (4, 8)])
+def test_starts_are_joined_per_file_split_and_not_per_run(spark, tmp_path, monkeypatch, runs_per_block, n_stretches):
+    sizes = []
+    monkeypatch.setattr(token_shards, "RUNS_PER_BLOCK", runs_per_block)
+    monkeypatch.setattr(token_shards, "broadcast_if_small", lambda lookup: sizes.append(lookup.count()) or lookup)
+    # Four splits of five runs each. One task reads the first and the third, and the other the fourth and the second.
+    ids = spark.range(0, 4 * 5120, 1, 2).selectExpr("array(0, 2, 3, 1)[int(id DIV 5120)] * 5120 + id % 5120 AS id")
+    docs = ids.selectExpr("2 * id AS doc_id", "repeat(id, id % 3) AS text")
+    write_shards(docs, f"{tmp_path}/shards", ByteEncoder(), ShardFormat(separator_id=0, sequence_length=2**17))
+    expected = [byte for _, text in sorted(docs.collect()) for byte in f"{text}\0".encode()]
+    assert next(iterate_sequences(f"{tmp_path}/shards"))[: len(expected)].tolist() == expected
+    assert sizes == [n_stretches]

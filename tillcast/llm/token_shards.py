@@ -22,7 +22,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,9 +36,11 @@ from tillcast.sources.scratch import new_scratch, scratch_scope
 
 LAYOUT_FILE = "_layout.json"
 RECORDS_PER_BATCH = 256
+# A run looks for its start among those of its block, so this bounds that search.
+RUNS_PER_BLOCK = 1024
 
 RUNS = (
-    "first_id long, last_id long, n_tokens long, "
+    "first_id long, last_id long, place long, n_tokens long, "
     "gapless array<struct<first_id: long, offset: long, n_tokens: long>>, tokens binary"
 )
 
@@ -120,12 +122,9 @@ def write_shards(
         runs = _tokenize_runs(rows, encoder, shard_format)
         if _any_interleave(runs):
             runs = _split_at_gaps(runs, shard_format)
-        order = ["first_id", "digest", "run"]
-        totals = with_running_total(runs.select(*order, "n_tokens"), [], order, "n_tokens")
-        starts = totals.select("run", F.col("weight_before").alias("start"))
         layout = ShardLayout(**asdict(shard_format) | {"n_tokens": runs.agg(F.sum("n_tokens")).first()[0] or 0})
 
-        pieces = _cut_at_sequences(runs.join(broadcast_if_small(starts), "run").select("start", "tokens"), layout)
+        pieces = _cut_at_sequences(_with_starts(runs), layout)
         shard = F.expr(f"CAST(slot DIV {layout.sequences_per_shard} AS INT)")
         ranges = pieces.repartitionById(max(layout.n_shards, 1), shard).sortWithinPartitions("slot", "start")
         writer = _join_records(ranges, layout).write.option("maxRecordsPerFile", 0)
@@ -169,14 +168,16 @@ def iterate_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
 
 
 def _tokenize_runs(docs: DataFrame, encoder: Encoder, shard_format: ShardFormat) -> DataFrame:
-    """Store the tokens of each ``run`` of neighbouring rows with ascending ids, from ``first_id`` to ``last_id``.
+    """Store the tokens of each run of neighbouring rows with ascending ids, from ``first_id`` to ``last_id``.
 
     Unless runs interleave, it is enough to order them. A table that is stored by id has hundreds of times fewer runs
     than rows, whatever gaps filtering has left in the ids. ``gapless`` lists a run's parts with consecutive ids.
+    ``place`` counts the tokens that the same task made before, and a ``block`` is some neighbouring runs of one task.
     """
     spark, shared_encoder = docs.sparkSession, once_per_worker(docs.sparkSession, encoder)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = 0
         for ids, texts in (batch[stretch].columns for batch in batches for stretch in chunks(batch[1])):
             encoded = shared_encoder().encode(texts)
             offsets = offsets_of(encoded.value_lengths().to_numpy())
@@ -184,18 +185,19 @@ def _tokenize_runs(docs: DataFrame, encoder: Encoder, shard_format: ShardFormat)
             if tokens.min() < 0 or tokens.max() > np.iinfo(shard_format.id_type).max:
                 raise ValueError(f"A token id does not fit in {shard_format.id_bytes} bytes")
             starts = (offsets + np.arange(len(offsets))).tolist()
-            runs = _ascending_runs(ids.to_pylist(), starts, tokens.astype(shard_format.id_type))
+            runs = _ascending_runs(ids.to_pylist(), starts, tokens.astype(shard_format.id_type), place)
             yield pa.RecordBatch.from_pylist(list(runs), layout)
+            place += len(tokens)
 
     layout = to_arrow_schema(StructType.fromDDL(RUNS))
-    runs = docs.mapInArrow(tokenize, RUNS)
-    runs = runs.withColumns({"digest": F.xxhash64("tokens"), "run": F.monotonically_increasing_id()})
+    block = F.expr(f"monotonically_increasing_id() DIV {RUNS_PER_BLOCK}")
+    runs = docs.mapInArrow(tokenize, RUNS).withColumns({"digest": F.xxhash64("tokens"), "block": block})
     path = f"{new_scratch(spark, 'tokens').path}/runs"
     runs.write.options(**RUN_TABLE_OPTIONS).parquet(path)
     return spark.read.schema(runs.schema).parquet(path)
 
 
-def _ascending_runs(keys: list[int | None], starts: list[int], tokens: np.ndarray) -> Iterator[dict]:
+def _ascending_runs(keys: list[int | None], starts: list[int], tokens: np.ndarray, place: int) -> Iterator[dict]:
     """Rows of ``RUNS``, given where each document's tokens start and the last end. A null key is a run of its own."""
     breaks = [at for at, pair in enumerate(pairwise(keys), 1) if None in pair or pair[0] >= pair[1]]
     for first, stop in pairwise([0, *breaks, len(keys)]):
@@ -204,6 +206,7 @@ def _ascending_runs(keys: list[int | None], starts: list[int], tokens: np.ndarra
         yield {
             "first_id": keys[first],
             "last_id": keys[stop - 1],
+            "place": place + starts[first],
             "n_tokens": starts[stop] - starts[first],
             "gapless": [(keys[at], starts[at] - starts[first], starts[end] - starts[at]) for at, end in parts],
             "tokens": tokens[starts[first] : starts[stop]].tobytes(),
@@ -218,13 +221,29 @@ def _any_interleave(runs: DataFrame) -> bool:
 
 
 def _split_at_gaps(runs: DataFrame, shard_format: ShardFormat) -> DataFrame:
-    """Runs of consecutive ids, between which no other document can come."""
-    parts = runs.select("run", "digest", "tokens", F.inline("gapless"))
+    """Runs of consecutive ids, between which no other document can come. The parts of one run make a block."""
+    parts = runs.select(F.struct("block", "place").alias("block"), "place", "digest", "tokens", F.inline("gapless"))
     first_byte, n_bytes = ((F.col(name) * shard_format.id_bytes).cast("int") for name in ("offset", "n_tokens"))
-    own = {"run": F.struct("run", "offset"), "tokens": F.substring("tokens", first_byte + 1, n_bytes)}
+    own = {"place": F.col("place") + F.col("offset"), "tokens": F.substring("tokens", first_byte + 1, n_bytes)}
     return parts.withColumns(own).drop("offset")
 
 
+def _with_starts(runs: DataFrame) -> DataFrame:
+    """Each run's ``tokens`` and their ``start`` among those of all documents.
+
+    Runs that follow each other both in their task and by id are shifted alike from ``place`` to ``start``. Only the
+    places where the shift changes are joined back. For a table that is stored by id, that is about a row per file
+    split, few enough to broadcast even when the runs are not, so the tokens are spared a shuffle.
+    """
+    order, in_block = ["first_id", "digest", "block", "place"], Window.partitionBy("block").orderBy("since")
+    totals = with_running_total(runs.select(*order, "n_tokens"), [], order, "n_tokens")
+    shifts = totals.selectExpr("block", "place AS since", "weight_before - place AS shift")
+    changes = shifts.withColumn("earlier", F.lag("shift").over(in_block)).where("NOT shift <=> earlier")
+    stretches = changes.select("block", "since", F.lead("since").over(in_block).alias("until"), "shift")
+    placed = runs.join(broadcast_if_small(stretches), "block").where("since <= place AND ifnull(place < until, true)")
+    return placed.selectExpr("place + shift AS start", "tokens")
+
+
 def _cut_at_sequences(runs: DataFrame, layout: ShardLayout) -> DataFrame:
     """Cut runs where sequences end, and give each piece its ``slot``.
 
