@@ -148,6 +148,24 @@ def test_namesakes_in_different_sub_folders_are_all_loaded_and_every_file_is_lis
     assert dict(listed.collect()) == {"sales_train.csv": 12, "bare.csv": 0, "void": 0} | days
 
 
+def test_files_that_no_load_reads_are_listed_one_by_one_with_a_reason(database, tmp_path):
+    hidden = ["_sales_train.csv", "sales_train/.day.csv", "sales_train/_late/day.csv", "sales_train/day.csv._COPYING_"]
+    expected = dict.fromkeys(hidden, "hidden_name") | dict.fromkeys(["october/a.csv", "october/b/c.csv"], "no_feed")
+    markers = dict.fromkeys(["_SUCCESS", "sales_train/_SUCCESS", "october/.DS_Store"], [])
+    files = tiny_chain.FILES | markers | dict.fromkeys(expected, sales_file(1))
+    build_database(database, write_files(tmp_path / "in", files))
+    assert sorted(expected.items()) == rows_of(database.table("unmatched_files"))
+    assert sorted(row.file_name for row in database.table("applied_files").collect()) == sorted(tiny_chain.FILES)
+
+
+def test_a_file_that_is_passed_over_holds_no_key_against_a_corrected_line(stocked, tmp_path):
+    folder = write_files(tmp_path / "in", {"items_1.csv": ["header", "unknown category,5,999"]})
+    append_delivery(stocked, folder)
+    report = append_delivery(stocked, write_files(folder, {"items_2.csv": ["header", "corrected,5,40", "again,5,40"]}))
+    assert rows_of(report.where("feed = 'catalog_items'")) == [("catalog_items", 4, 0, 0, 1, 0, 1, 5)]
+    assert (5, "corrected", 40) in rows_of(stocked.table("catalog_items"))
+
+
 def test_a_purge_rewrites_only_the_months_that_lose_rows(stocked):
     before = set(stocked.table("sales_train").inputFiles())
     assert stocked.log.superseded() == []

@@ -58,13 +58,16 @@ def append_delivery(database: Database, csv_folder: str) -> DataFrame:
 
 
 def _receive_new(database: Database, csv_folder: str, feed: Feed) -> tuple[DataFrame, DataFrame]:
-    """The checked lines of the files that have not been applied yet, and the list of those files."""
+    """The checked lines of the files that have not been applied yet, and the list of those files.
+
+    Keys are checked among these lines alone, so a line that was rejected earlier cannot block its own correction.
+    """
     received = receive_feed(database.spark, csv_folder, feed)
-    lines, files = check_records(received.records, feed), received.files
-    if not database.has_table(APPLIED_FILES):
-        return lines, files
-    new = materialize(files.join(database.table(APPLIED_FILES), ["feed", "file_name", "digest"], "left_anti"))
-    return join_lookup(lines, new.select("file_name"), "file_name", "left_semi"), new.select(files.columns)
+    records, new = received.records, received.files
+    if database.has_table(APPLIED_FILES):
+        new = materialize(new.join(database.table(APPLIED_FILES), ["feed", "file_name", "digest"], "left_anti"))
+        records = join_lookup(records, new.select("file_name"), "file_name", "left_semi")
+    return check_records(records, feed), new.select(received.files.columns)
 
 
 def _check_stored_keys(lines: DataFrame, feed: Feed, stored: DataFrame) -> DataFrame:

@@ -43,6 +43,12 @@ DECLARED_FILE_TAIL = r"[\W\d_]*\.csv(?-i:\.gz|\.bz2)?"
 # What Spark calls the folder of a partition whose value is empty.
 EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# The markers and checksums that writers and file managers leave beside data files.
+MARKER_FILE = r"_SUCCESS|_PUBLISHED|\.DS_Store|\..*\.crc"
+
+NO_FEED = "no_feed"
+HIDDEN_NAME = "hidden_name"
+
 
 @dataclass(frozen=True)
 class DeliveredFeed:
@@ -62,7 +68,7 @@ def find_files(spark: SparkSession, folder: str, feed: Feed) -> dict[str, str]:
     files = {}
     for relative in filesystem.list_files(spark, folder):
         entry, _, below = relative.partition("/")
-        if not (_is_folder_of(feed, entry) or _is_file_of(feed, entry)):
+        if not _belongs_to(feed, entry):
             continue
         name, path = below if below and _is_folder_of(feed, entry) else relative, f"{folder}/{relative}"
         if in_parts := re.match("(?s)(.*/file_name=([^/]+))/", relative):
@@ -73,14 +79,28 @@ def find_files(spark: SparkSession, folder: str, feed: Feed) -> dict[str, str]:
 
 
 def check_delivery(spark: SparkSession, folder: str, required: Iterable[Feed] = ()) -> DataFrame:
-    """Refuse a delivery without files of a ``required`` feed. Log and return each ``file_name`` of no feed."""
-    names = [name for name in filesystem.list_names(spark, folder) if name[0] not in "._"]
-    unmatched = [name for name in names if not any(_is_folder_of(f, name) or _is_file_of(f, name) for f in FEEDS)]
-    if unmatched:
-        logger.warning("Not loaded from %s, because they are named after no feed: %s", folder, ", ".join(unmatched))
-    if missing := [feed.name for feed in required if not find_files(spark, folder, feed)]:
+    """Refuse a delivery without files of a ``required`` feed. Log and return the files that no load reads.
+
+    Each has its path below the folder as ``file_name``, and the ``reason`` ``no_feed`` or ``hidden_name``. Markers
+    such as ``_SUCCESS`` are not listed.
+    """
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    delivered, unread = set(), {}
+    for relative in filesystem.list_files(spark, folder, with_hidden=True):
+        if re.fullmatch(MARKER_FILE, relative.rpartition("/")[2]):
+            continue
+        if filesystem.is_hidden(relative):
+            unread[relative] = HIDDEN_NAME
+        elif feeds := {feed.name for feed in FEEDS if _belongs_to(feed, relative.partition("/")[0])}:
+            delivered |= feeds
+        else:
+            unread[relative] = NO_FEED
+    if unread:
+        logger.warning("Not loaded from %s: %s", folder, ", ".join(f"{name} ({why})" for name, why in unread.items()))
+    if missing := [feed.name for feed in required if feed.name not in delivered]:
         raise FileNotFoundError(f"{folder} has no files of {', '.join(missing)}")
-    return local_frame(spark, [(name,) for name in unmatched], "file_name string")
+    return local_frame(spark, unread.items(), "file_name string, reason string")
 
 
 def scan_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
@@ -233,6 +253,10 @@ def _origin(uri: Column, root: str | None = None) -> dict[str, Column]:
     return {"file_name": name, "feed": F.coalesce(label("feed"), by_folder, F.regexp_replace(name, FILE_NAME_TAIL, ""))}
 
 
+def _belongs_to(feed: Feed, entry: str) -> bool:
+    return _is_folder_of(feed, entry) or _is_file_of(feed, entry)
+
+
 def _is_folder_of(feed: Feed, entry: str) -> bool:
     return entry.lower() in (feed.name, f"feed={feed.name}")
 

@@ -31,15 +31,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted relative paths of the files at any depth, but for those that Spark hides: under ``.*`` or ``_*``."""
+def is_hidden(relative: str) -> bool:
+    """Whether readers pass over a path, because a name in it is ``.*`` or ``_*``, or marks an unfinished upload."""
+    return any(name.startswith((".", "_")) or name.endswith("._COPYING_") for name in relative.split("/"))
+
+
+def list_files(spark: SparkSession, folder: str, with_hidden: bool = False) -> list[str]:
+    """Sorted relative paths of the files at any depth; hidden ones only on request."""
     system, location = _resolve(spark, folder)
     found = []
     for status in system.listStatus(location):
-        if (name := status.getPath().getName())[0] in "._":
+        if is_hidden(name := status.getPath().getName()) and not with_hidden:
             continue
         if status.isDirectory():
-            found += [f"{name}/{inner}" for inner in list_files(spark, f"{folder}/{name}")]
+            found += [f"{name}/{inner}" for inner in list_files(spark, f"{folder}/{name}", with_hidden)]
         else:
             found.append(name)
     return sorted(found)
