@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tests import tiny_chain
 from tests.helpers import plan_of, retail_data, rows_of, stopped_at, write_files
-from tillcast.operators.keys import find_orphans
+from tillcast.operators import keys
+from tillcast.operators.keys import find_orphans, mark_cascade
 from tillcast.plans.appending import append_delivery
 from tillcast.plans.incremental import MonthlyBaseStore
 from tillcast.plans.loading import build_database, load_feed
-from tillcast.plans.maintenance import delete_with_cascade, purge_incomplete_sales, upsert_items
+from tillcast.plans.maintenance import delete_with_cascade, preview_cascade, purge_incomplete_sales, upsert_items
 from tillcast.plans.net_reports import publish_net_reports
 from tillcast.schemas import FEEDS, ITEMS
 from tillcast.sources.database import Database
@@ -248,6 +249,26 @@ def test_a_cascade_can_empty_a_month_and_reach_sales_without_one(spark, stocked)
     assert keys_of(Database(spark, stocked.name), "sales_train") == [*range(1, 12), 14]
 
 
+@pytest.mark.parametrize("max_filter_keys", [0, 1, 1000])
+def test_a_cascade_marks_the_same_sales_by_filters_as_by_joins(spark, monkeypatch, max_filter_keys):
+    monkeypatch.setattr(keys, "MAX_FILTER_KEYS", max_filter_keys)
+    ids = [(None, None), (None, 2), (24, None), (10, None), (None, 1), (77, 77), (10, 1), (10, 2), (55, 1), (24, 2)]
+    sales = [(number, None, 0, shop, item, 1.0, 1) for number, (shop, item) in enumerate(ids)]
+    conditions = {"item_categories": F.col("item_category_id") == 40, "shops": F.col("shop_id").isin(24, 55, 77)}
+    marked = mark_cascade(retail_data(spark, **tiny_chain.TABLES | {"sales_train": sales}), conditions)["sales_train"]
+    expected = [shop in (24, 55) or item == 2 for shop, item in ids]
+    assert rows_of(marked.select("row_no", "deleted")) == list(enumerate(expected))
+
+
+def test_a_preview_writes_nothing_and_its_keys_reach_the_scan_of_the_sales(stocked):
+    version = stocked.log.version
+    preview = preview_cascade(stocked, {"catalog_items": F.col("item_id") == 4, "shops": F.col("shop_id") == 39})
+    assert rows_of(preview.where("table_name = 'sales_train'")) == [("sales_train", 30, 1), ("sales_train", 33, 1)]
+    plan = plan_of(preview)
+    assert "Join" not in plan and re.search(r"sales_train.*PushedFilters: \[Or\(.*EqualTo\(shop_id,39\)", plan)
+    assert stocked.log.version == version
+
+
 def test_a_delete_from_an_unknown_table_is_refused(stocked):
     with pytest.raises(ValueError, match="No such tables"):
         delete_with_cascade(stocked, {"shop": F.lit(True)})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,9 @@ from tillcast.sources.scratch import materialize
 NULL_KEY = "null_key"
 REPEATED_KEY = "repeated_key"
 
+# Up to this many deleted keys of a table become a filter on its children. More are joined to them.
+MAX_FILTER_KEYS = 1000
+
 
 def flag_key_violations(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``violation``, which is null for the first row of each complete key in the unique ``order``.
@@ -78,19 +81,31 @@ def _orphans_of(data: RetailData, feed: Feed) -> DataFrame:
 def mark_cascade(data: RetailData, conditions: Mapping[str, Column]) -> dict[str, DataFrame]:
     """The tables that a delete reaches, with ``deleted`` true for matching rows and all their descendants.
 
+    Where few parents go, a filter on ``deleted`` reaches the scan of their children, and Parquet skips the row groups
+    that hold none of those keys.
+
     Args:
         conditions: Table name -> which of its rows to delete.
     """
     if unknown := conditions.keys() - {feed.name for feed in FEEDS}:
         raise ValueError(f"No such tables: {sorted(unknown)}")
     marked: dict[str, DataFrame] = {}
+
+    @cache
+    def first_deleted_keys(name: str, key: str) -> list[int]:
+        return [row[key] for row in marked[name].where("deleted").select(key).dropna().take(MAX_FILTER_KEYS + 1)]
+
     for feed in FEEDS:
         reached_parents = [parent for parent in feed.parents if parent.name in marked]
         if feed.name not in conditions and not reached_parents:
             continue
         rows = data.table(feed.name).withColumn("deleted", conditions.get(feed.name, F.lit(False)).eqNullSafe(True))
         for parent in reached_parents:
-            rows = flag_matches(rows, marked[parent.name].where("deleted"), parent.primary_key, "_inherited")
+            key = parent.primary_key
+            if len(gone := first_deleted_keys(parent.name, key)) <= MAX_FILTER_KEYS:
+                rows = rows.withColumn("_inherited", F.col(key).isNotNull() & F.col(key).isin(gone))
+            else:
+                rows = flag_matches(rows, marked[parent.name].where("deleted"), key, "_inherited")
             rows = rows.withColumn("deleted", F.col("deleted") | F.col("_inherited")).drop("_inherited")
         marked[feed.name] = rows
     return marked

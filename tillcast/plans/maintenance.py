@@ -48,11 +48,8 @@ def delete_with_cascade(database: Database, conditions: Mapping[str, Column]) ->
     Args:
         conditions: Table name -> which of its rows to delete.
     """
-    if not conditions:
-        raise ValueError("Nothing to delete: no table was given a condition")
-    marked = mark_cascade(RetailData(database.table), conditions)
-    doomed = materialize(stack(_list_marked(marked[feed.name], feed) for feed in FEEDS if feed.name in marked))
-    losing = defaultdict(set)
+    marked, listed = _trace_cascade(database, conditions)
+    doomed, losing = materialize(listed), defaultdict(set)
     for name, partition in doomed.select("table_name", "partition").distinct().collect():
         losing[name].add(partition)
     if not losing:
@@ -62,6 +59,16 @@ def delete_with_cascade(database: Database, conditions: Mapping[str, Column]) ->
     return database.table(DELETED_ROWS)
 
 
+def preview_cascade(database: Database, conditions: Mapping[str, Column]) -> DataFrame:
+    """What ``delete_with_cascade`` would do, without writing anything.
+
+    There is a row for each ``table_name`` that would be rewritten, or for each month of the sales, with its number of
+    ``rows_deleted``.
+    """
+    _, listed = _trace_cascade(database, conditions)
+    return listed.groupBy("table_name", F.col("partition").alias(MONTH)).agg(F.count("*").alias("rows_deleted"))
+
+
 def upsert_items(database: Database, csv_folder: str) -> DataFrame:
     """Merge a delivery's item files into the stored catalog; return every item with its ``outcome``."""
     check_delivery(database.spark, csv_folder)
@@ -74,6 +81,14 @@ def upsert_items(database: Database, csv_folder: str) -> DataFrame:
     return merged
 
 
+def _trace_cascade(database: Database, conditions: Mapping[str, Column]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The marked tables, and the ``table_name``, ``row_key`` and ``partition`` of each row that is to go."""
+    if not conditions:
+        raise ValueError("Nothing to delete: no table was given a condition")
+    marked = mark_cascade(RetailData(database.table), conditions)
+    return marked, stack(_list_marked(marked[feed.name], feed) for feed in FEEDS if feed.name in marked)
+
+
 def _list_marked(rows: DataFrame, feed: Feed) -> DataFrame:
     partition = F.col(PARTITION_COLUMNS[feed.name]) if feed.name in PARTITION_COLUMNS else F.lit(None).cast("int")
     listed = rows.where("deleted").select(F.lit(feed.name), feed.row_key, partition)
