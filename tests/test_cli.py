@@ -37,6 +37,7 @@ def test_from_files_to_reports(run, read):
     assert "unchanged" in run(f"upsert-items @delivery {name}")
     assert "rows_added" in run(f"append @delivery {name}")
     run(f"purge {name}")
+    assert "rows_deleted" in run(f"delete {name} --shops 10 --dry-run")
     run(f"delete {name} --categories 8 84 --shops 23 24")
     run(f"publish-reports {name} @reports")
     assert rows_of(read("reports/total")) == [(0, 259.97), (33, 90.0)]
@@ -90,3 +91,11 @@ def test_a_query_can_be_saved_but_takes_no_rules(run, read):
     assert read("result").count() == 5
     with pytest.raises(SystemExit, match="default rules"):
         run("--rules @rules.json query net_sales_by_month @snapshot")
+
+
+def test_a_delivery_without_some_feed_is_processed_only_on_request(run, read, tmp_path):
+    write_files(tmp_path / "partial", {name: lines for name, lines in tiny_chain.FILES.items() if name != "shops.csv"})
+    with pytest.raises(FileNotFoundError, match="no files of shops"):
+        run("process @partial @out")
+    run("process @partial @out --allow-missing")
+    assert not read("out/monthly_total").isEmpty()

@@ -19,7 +19,7 @@ from tillcast.plans.appending import append_delivery
 from tillcast.plans.forecast_scoring import evaluate_forecasts
 from tillcast.plans.incremental import CategoryRollupStore, MonthlyBaseStore, NetSalesLedger
 from tillcast.plans.loading import build_database, load_feed, load_inferred
-from tillcast.plans.maintenance import delete_with_cascade, purge_incomplete_sales, upsert_items
+from tillcast.plans.maintenance import delete_with_cascade, preview_cascade, purge_incomplete_sales, upsert_items
 from tillcast.plans.net_reports import publish_net_reports
 from tillcast.plans.processing import process_delivery
 from tillcast.queries import (
@@ -35,7 +35,7 @@ from tillcast.queries import (
     streams,
 )
 from tillcast.rules import DEFAULT_RULES, RetailRules
-from tillcast.schemas import CATEGORIES, FEEDS, ITEMS, SHOPS
+from tillcast.schemas import CATEGORIES, FEEDS, ITEMS, MONTH, SHOPS
 from tillcast.session import build_session, local_frame
 from tillcast.sources import filesystem
 from tillcast.sources.database import Database
@@ -107,6 +107,7 @@ def _build_parser() -> ArgumentParser:
     delete = command("delete", _delete, "database")
     for flag, feed in (("--categories", CATEGORIES), ("--shops", SHOPS), ("--items", ITEMS)):
         delete.add_argument(flag, dest=feed.name, type=int, nargs="+", metavar="ID")
+    delete.add_argument("--dry-run", action="store_true", help="only count what each table and month would lose")
     command("publish-reports", _publish_reports, "database", "output")
     process = command("process", _process, "csv_folder", "output")
     process.add_argument("--lookups", help="folder with glossary.parquet and gazetteer.parquet")
@@ -216,6 +217,8 @@ def _delete(spark: SparkSession, arguments: Namespace) -> DataFrame:
     conditions = {
         feed.name: F.col(feed.primary_key).isin(ids) for feed in FEEDS if (ids := getattr(arguments, feed.name, None))
     }
+    if arguments.dry_run:
+        return preview_cascade(_database(spark, arguments), conditions).orderBy("table_name", MONTH)
     return delete_with_cascade(_database(spark, arguments), conditions).groupBy("table_name").count()
 
 
@@ -226,8 +229,8 @@ def _publish_reports(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _process(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Turn CSV files into clean sales, dashboard tables and stationarity results."""
-    rules = _rules(spark, arguments)
-    return process_delivery(spark, arguments.csv_folder, arguments.output, arguments.lookups, rules)["monthly_total"]
+    folders = arguments.csv_folder, arguments.output, arguments.lookups
+    return process_delivery(spark, *folders, _rules(spark, arguments), arguments.allow_missing)["monthly_total"]
 
 
 def _train_encoded(spark: SparkSession, arguments: Namespace) -> DataFrame:
