@@ -93,9 +93,11 @@ def test_a_query_can_be_saved_but_takes_no_rules(run, read):
         run("--rules @rules.json query net_sales_by_month @snapshot")
 
 
-def test_a_delivery_without_some_feed_is_processed_only_on_request(run, read, tmp_path):
+def test_a_delivery_without_some_feed_is_processed_only_on_request(spark, run, read, tmp_path):
     write_files(tmp_path / "partial", {name: lines for name, lines in tiny_chain.FILES.items() if name != "shops.csv"})
     with pytest.raises(FileNotFoundError, match="no files of shops"):
         run("process @partial @out")
     run("process @partial @out --allow-missing")
-    assert not read("out/monthly_total").isEmpty()
+    # Clean sales stay despite an unknown shop, while the rollups count listed shops only.
+    assert spark.read.csv(f"{tmp_path}/out/clean_sales", header=True).count() == 9
+    assert read("out/monthly_total").isEmpty()
