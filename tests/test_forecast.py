@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from itertools import product
 
@@ -6,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import retail_data, rows_of
+from tests.helpers import plan_of, retail_data, rows_of
 from tillcast.models.forecast import MonthlyForecaster
 from tillcast.operators.cleaning import reporting_shops
 from tillcast.plans.modelling import publish_forecast
@@ -104,3 +105,12 @@ def test_odd_rows_give_each_pair_a_finite_forecast(spark, odd_snapshot):
     forecast = models.forecast_next_month_units(spark, odd_snapshot).toPandas()
     assert forecast.pair_id.nunique() == len(forecast) == 400
     assert (np.isfinite(forecast.forecast_units) & (forecast.forecast_units >= 0)).all()
+
+
+def test_a_backtest_joins_item_and_pair_histories_once_and_broadcasts_neither(spark):
+    postings = [(month, 1, item, 2) for month in range(28, 34) for item in range(month - 27)]
+    forecaster = MonthlyForecaster(chain(spark, postings, [(1, 0), (1, 4), (2, 5), (None, None)]))
+    one, three = (re.findall(r"(\w+Join) \[[^]]*\bitem_id", plan_of(forecaster.backtest(n))) for n in (1, 3))
+    assert one == three and set(three) == {"SortMergeJoin"}
+    alone = [forecaster.forecast(month).agg(F.sum("forecast_units")).first()[0] for month in (31, 32, 33)]
+    assert [row[3] for row in rows_of(forecaster.backtest())] == pytest.approx(alone)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import block_to_month_end
 from tillcast.operators.cleaning import merge_shops
-from tillcast.operators.joins import broadcast_if_small, join_lookup, stack
+from tillcast.operators.joins import broadcast_if_small, join_lookup, salted_join, stack
 from tillcast.operators.rollups import add_up, monthly_sums, reported_items
 from tillcast.schemas import MONTH
 from tillcast.session import run_together
@@ -78,37 +78,7 @@ class MonthlyForecaster:
         ``basis`` tells what stands behind it: the ``pair``'s own sales, those of its ``shop_and_item`` apart,
         the shop's and earlier launches for a ``new_item``, or ``none``, in which case the forecast is 0.
         """
-        settings, chain = self._settings, self._chain
-        rows = self._pairs
-        for lookup, key in zip(self._recent_sales(month), ("item_id", "shop_id", PAIR), strict=True):
-            rows = join_lookup(rows, lookup, key, "left")
-
-        usual_share = F.try_divide("shop_postings", F.lit(chain.recent_postings(month, settings.decay)))
-        latest_share = F.try_divide("latest_postings", F.lit(chain.recent_postings(month, settings.shop_decay)))
-        # Credibility grows with the expected postings. Going by the actual ones would reward lucky months.
-        signal_to_noise = F.col("item_postings") * usual_share * chain.affinity_variance(month)
-        credibility = signal_to_noise / (signal_to_noise + 1)
-        own_ratio = F.try_divide(F.coalesce("own_units", F.lit(0.0)), F.col("item_units") * usual_share)
-        affinity = F.coalesce(1 + credibility * (own_ratio - 1), F.lit(1.0))
-
-        age = F.least(month - F.col("launch").cast("bigint"), F.lit(settings.mature_age)).cast("int")
-        per_new_item = chain.launch_units(month) / max(self._n_items - chain.items_launched_before(month), 1)
-        item_units = F.coalesce(F.col("item_units") * F.get(F.lit(chain.carry_over(month)), age), F.lit(per_new_item))
-        units = F.when(F.col("listed"), item_units * latest_share * affinity)
-        basis = (
-            F.when(units.isNull(), "none")
-            .when(F.col("item_units").isNull(), "new_item")
-            .when(F.col("own_units").isNull(), "shop_and_item")
-            .otherwise("pair")
-        )
-        return rows.select(
-            "pair_id",
-            *PAIR,
-            F.lit(month).alias(MONTH),
-            block_to_month_end(F.lit(month), self._rules.first_month).alias("month_end"),
-            basis.alias("basis"),
-            F.round(F.coalesce(units, F.lit(0.0)), 6).alias("forecast_units"),
-        )
+        return self._forecasts([month])
 
     def backtest(self, n_months: int = 3, end_month: date | None = None, by_basis: bool = False) -> DataFrame:
         """Forecast each of the months before ``end_month``, beside repeating the month before and saying 0.
@@ -117,14 +87,14 @@ class MonthlyForecaster:
         """
         end = self._rules.month_number(end_month or self._rules.end_month)
         months = range(end - n_months, end)
-        forecasts = [self.forecast(month).select(MONTH, *PAIR, "basis", "forecast_units") for month in months]
+        forecasts = self._forecasts(months).select(MONTH, *PAIR, "basis", "forecast_units")
         past = self._own.where(F.col(MONTH) < months.stop)
         sold = [
             past.select((F.col(MONTH) + lag).alias(MONTH), *PAIR, F.col("units").alias(name))
             for name, lag in (("actual", 0), ("previous", 1))
         ]
         # One aggregation lines the three up, and counts a pair as often as it is listed.
-        pairs = stack([*forecasts, *sold]).where(F.col(MONTH).isin(*months)).groupBy(MONTH, *PAIR)
+        pairs = stack([forecasts, *sold]).where(F.col(MONTH).isin(*months)).groupBy(MONTH, *PAIR)
         figures = [F.max(name).alias(name) for name in ("basis", "forecast_units", "actual", "previous")]
         compared = pairs.agg(F.count("forecast_units").alias("n"), *figures).where("n > 0").fillna(0)
 
@@ -140,20 +110,69 @@ class MonthlyForecaster:
             *(F.sqrt(error).alias(f"{name}_rmse") for name, error in errors.items()),
         )
 
-    def _recent_sales(self, month: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Weighted sales before ``month`` of each listed item, of each shop and of each pair to forecast."""
-        earlier = F.col(MONTH) < month
+    def _forecasts(self, months: Sequence[int]) -> DataFrame:
+        """The rows of ``forecast`` for several months, from one join to each kind of history."""
+        items, shops, own = self._recent_sales(months)
+        # Item and pair histories grow with the catalog and with the months, so they never pass through the driver.
+        rows = salted_join(self._pairs, own.hint("merge"), PAIR, "left")
+        rows = salted_join(rows, items.hint("merge"), ["item_id"], "left")
+        rows = join_lookup(rows, shops, "shop_id", "left")
+        estimates = [self._estimate(month, index) for index, month in enumerate(months)]
+        return rows.select("pair_id", *PAIR, F.inline(F.array(*estimates))).select(
+            "pair_id",
+            *PAIR,
+            MONTH,
+            block_to_month_end(F.col(MONTH), self._rules.first_month).alias("month_end"),
+            "basis",
+            "forecast_units",
+        )
+
+    def _estimate(self, month: int, index: int) -> Column:
+        """A pair's month, basis and units, from the figures at ``index`` in its recent sales."""
+        settings, chain = self._settings, self._chain
+        item_units, item_postings, shop_postings, latest_postings, own_units = (
+            F.col(name)[index]
+            for name in ("item_units", "item_postings", "shop_postings", "latest_postings", "own_units")
+        )
+        usual_share = F.try_divide(shop_postings, F.lit(chain.recent_postings(month, settings.decay)))
+        latest_share = F.try_divide(latest_postings, F.lit(chain.recent_postings(month, settings.shop_decay)))
+        # Credibility grows with the expected postings. Going by the actual ones would reward lucky months.
+        signal_to_noise = item_postings * usual_share * chain.affinity_variance(month)
+        credibility = signal_to_noise / (signal_to_noise + 1)
+        own_ratio = F.try_divide(F.coalesce(own_units, F.lit(0.0)), item_units * usual_share)
+        affinity = F.coalesce(1 + credibility * (own_ratio - 1), F.lit(1.0))
+
+        age = F.least(month - F.col("launch").cast("bigint"), F.lit(settings.mature_age)).try_cast("int")
+        per_new_item = chain.launch_units(month) / max(self._n_items - chain.items_launched_before(month), 1)
+        in_all_shops = F.coalesce(item_units * F.get(F.lit(chain.carry_over(month)), age), F.lit(per_new_item))
+        units = F.when(F.col("listed"), in_all_shops * latest_share * affinity)
+        basis = (
+            F.when(units.isNull(), "none")
+            .when(item_units.isNull(), "new_item")
+            .when(own_units.isNull(), "shop_and_item")
+            .otherwise("pair")
+        )
+        rounded = F.round(F.coalesce(units, F.lit(0.0)), 6)
+        return F.struct(F.lit(month).alias(MONTH), basis.alias("basis"), rounded.alias("forecast_units"))
+
+    def _recent_sales(self, months: Sequence[int]) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Weighted sales of each listed item, of each shop and of each pair to forecast.
+
+        A figure is a list with an entry for each of ``months``, which is null without sales before that month.
+        """
+        booked = F.col(MONTH).cast("bigint")
 
         def recent(measure: str, name: str, decay: float = self._settings.decay) -> Column:
-            return F.sum(F.col(measure) * F.pow(decay, month - 1 - F.col(MONTH).cast("bigint"))).alias(name)
+            terms = (F.when(booked < month, F.col(measure) * F.pow(decay, month - 1 - booked)) for month in months)
+            return F.array(*map(F.sum, terms)).alias(name)
 
-        sold = self._items.where(earlier).groupBy("item_id", "launch")
+        sold = self._items.groupBy("item_id", "launch")
         items = sold.agg(recent("units", "item_units"), recent("n_rows", "item_postings"))
         latest = recent("n_rows", "latest_postings", self._settings.shop_decay)
         return (
-            self._catalog.withColumn("listed", F.lit(True)).join(items, "item_id", "left"),
-            self._shops.where(earlier).groupBy("shop_id").agg(recent("n_rows", "shop_postings"), latest),
-            self._own.where(earlier).groupBy(PAIR).agg(recent("units", "own_units")),
+            self._catalog.withColumn("listed", F.lit(True)).join(items.hint("merge"), "item_id", "left"),
+            self._shops.groupBy("shop_id").agg(recent("n_rows", "shop_postings"), latest),
+            self._own.groupBy(PAIR).agg(recent("units", "own_units")),
         )
 
 
