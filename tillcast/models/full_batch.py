@@ -63,7 +63,8 @@ def _evaluate(shards: Shards, sizes: tuple[int, ...], weights: np.ndarray) -> tu
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, _ in read(batches):
             arrays = (shard.features, shard.labels, shard.counts)
-            train_error, gradient, _ = backpropagate(weights, sizes, *(array[shard.train] for array in arrays))
+            training = (array[shard.train] for array in arrays)
+            train_error, gradient, _ = backpropagate(weights, sizes, *training, n_learned=0)
             features, labels, counts = (array[shard.valid] for array in arrays)
             valid_error = np.square(forward(weights, sizes, features) - labels) @ counts
             yield pa.record_batch({"shard": [shard.number], "totals": [np.r_[train_error, valid_error, gradient]]})
