@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import tiny_chain
@@ -34,6 +35,18 @@ def test_no_feature_sees_its_own_month_and_the_spread_rows_are_not_shuffled(tiny
     assert rows_of(one) == rows_of(other) != []
 
 
+def test_the_spread_rows_are_written_without_being_sorted_by_split(spark, tiny, tmp_path, monkeypatch):
+    spark.sql("CREATE TABLE by_split (n long, split string) USING parquet PARTITIONED BY (split)")
+    sorts, write = [], DataFrameWriter.parquet
+
+    def would_sort():
+        return "Sort" in spark.sql("EXPLAIN INSERT INTO by_split SELECT id, string(id) FROM range(3)").first()[0]
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *arguments: sorts.append(would_sort()) or write(*arguments))
+    publish_monthly_table(tiny, f"{tmp_path}/out")
+    assert (sorts[-1], would_sort()) == (False, True)
+
+
 def test_lines_are_rejected_with_a_reason_or_scored(spark, tiny, tmp_path):
     lines = ["Forecast,item_id,shop_id", "1.5,1,10", "5e-1,1,11", "700,2,23", "", "1,1,99", "1,,10", "NaN,1,10", '"1,1']
     folder = write_files(tmp_path / "in", {"north/2013-02.csv": lines, "date_block_num=33/empty.csv": []})

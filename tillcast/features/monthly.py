@@ -6,6 +6,7 @@ while a pair is still one row, and only then spread over its months, so the larg
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,9 @@ from tillcast.sources.scratch import materialize
 SCORE = "score"
 PAIR = ("shop_id", "item_id")
 
+# Monthly sums that one task gathers into maps, which it does by sorting them.
+SUMS_PER_TASK = 1_000_000
+
 
 def monthly_table(data: RetailData, lags: Sequence[int] = (1, 2, 3, 12), valid_months: int = 3) -> DataFrame:
     """A row per pair and month after its first clean sale, sold or not, up to the month after the calendar.
@@ -40,9 +44,13 @@ def monthly_table(data: RetailData, lags: Sequence[int] = (1, 2, 3, 12), valid_m
     end, month = data.rules.calendar_months, F.col(MONTH)
     on_calendar = data.replacing(sales_train=data.sales.where(month.between(0, end - 1)))
     history = materialize(monthly_sums(on_calendar, *PAIR).select(MONTH, *PAIR, "units"))
-    pairs = _units_by_month(stack([history, merge_shops(data.pairs, data.rules).select(*PAIR).dropna()]), "own", *PAIR)
-    for name, key in (("shop", "shop_id"), ("item", "item_id")):
-        pairs = join_lookup(pairs, _units_by_month(add_up(history, key), name, key), key, "left")
+    n_tasks = max(history.sparkSession.sparkContext.defaultParallelism, math.ceil(history.count() / SUMS_PER_TASK))
+    sums = stack([history, merge_shops(data.pairs, data.rules).select(*PAIR).dropna()])
+    pairs = _units_by_month(sums.repartition(n_tasks, *PAIR), "own", *PAIR)
+    # Items come first: their join may take a shuffle, through which no pair should carry its shop's history.
+    by_item = add_up(history.repartition(n_tasks, "item_id"), "item_id")
+    for name, key, totals in (("item", "item_id", by_item), ("shop", "shop_id", add_up(history, "shop_id"))):
+        pairs = join_lookup(pairs, _units_by_month(totals, name, key), key, "left")
 
     def units(whose: str, months_back: int) -> Column:
         return F.coalesce(F.try_element_at(whose, month - months_back), F.lit(0))

@@ -17,7 +17,7 @@ from tillcast.models.forecast import MonthlyForecaster
 from tillcast.models.full_batch import fine_tune
 from tillcast.models.settings import EMBEDDING_SETTINGS, ENCODED_SETTINGS, TrainingSettings
 from tillcast.operators.cleaning import merge_shops
-from tillcast.session import run_together
+from tillcast.session import run_together, unsorted_writes
 from tillcast.sources.outputs import publish_csv, publish_parquet, publishing
 from tillcast.sources.retail_data import RetailData
 from tillcast.sources.scratch import materialize, scratch_scope
@@ -109,7 +109,8 @@ def publish_forecast(data: RetailData, output_folder: str, month: date | None =
 def publish_monthly_table(data: RetailData, output_folder: str) -> DataFrame:
     """Write ``monthly_table``, with a folder ``split=<name>`` for each of training, validation and scoring."""
     rows = monthly_table(data)
-    return publish_parquet(rows, f"{output_folder}/monthly_table", ["split"]).select(rows.columns)
+    with unsorted_writes(rows.sparkSession, n_folders=3):
+        return publish_parquet(rows, f"{output_folder}/monthly_table", ["split"]).select(rows.columns)
 
 
 def _publish_training(model: Model, split_rows: DataFrame, output_folder: str, **tables: DataFrame) -> DataFrame:
