@@ -21,9 +21,13 @@ def clean_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def export_sales_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Export the clean sales with shop and item names as CSV, and read them back."""
+    """Export the clean sales with shop and item names as CSV, and read them back.
+
+    Every line repeats two names, which makes the text over ten times as large as the sales. The files are therefore
+    gzipped. That costs no parallelism, since files whose names hold line feeds are read whole anyway.
+    """
     path = scratch_path(spark, "named_sales")
-    publish_csv(named_clean_sales(RetailData.from_snapshot(spark, sf_dir)), path)
+    publish_csv(named_clean_sales(RetailData.from_snapshot(spark, sf_dir)), path, compression="gzip")
     return read_published_csv(spark, path, NAMED_SALES_SCHEMA, multi_line=True)
 
 
