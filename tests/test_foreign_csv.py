@@ -1,5 +1,6 @@
 """CSV files from other tools. All files, broken lines included, are made up for the tests."""
 
+import re
 from datetime import date
 
 import pytest
@@ -10,6 +11,7 @@ from tillcast.models.settings import TrainingSettings
 from tillcast.operators.cleaning import clean_sales
 from tillcast.plans.loading import load_inferred
 from tillcast.plans.modelling import train_embedding_model, train_encoded_model
+from tillcast.sources import training_files
 from tillcast.sources.outputs import publish_csv
 from tillcast.sources.training_files import read_training_files
 
@@ -38,6 +40,16 @@ def test_training_files_are_read_by_their_own_headers(spark, tmp_path):
         assert rows_of(read_training_files(spark, str(tmp_path)).rows) == expected
 
 
+def test_training_files_are_parsed_by_code_that_the_jvm_compiles(spark, tmp_path, monkeypatch, capsys):
+    """The JVM only interprets a method of more than 8,000 bytes, however often it runs."""
+    stored, store = [], training_files.materialize
+    monkeypatch.setattr(training_files, "materialize", lambda rows: stored.append(rows) or store(rows))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        read_training_files(spark, write_files(tmp_path, TRAINING_FILES))
+        stored[-1].explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_a_training_file_without_a_needed_column_is_refused_by_name(spark, tmp_path):
     folder = write_files(tmp_path, TRAINING_FILES | {"c.csv": ["date,date_block_num,Shop_ID,item_id,item_cnt_day"]})
     with pytest.raises(ValueError, match="c.csv .* no column named shop_id$"):
