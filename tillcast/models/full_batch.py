@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.models.network import Network
 from tillcast.models.perceptron import adam_update, backpropagate, forward
@@ -20,6 +21,7 @@ from tillcast.session import local_frame
 from tillcast.sources.versioned import CommitLog
 
 LOSSES_SCHEMA = "n_updates int, loss double, val_loss double"
+LABEL_VARIANCE = "label_variance"
 
 
 def fine_tune(
@@ -32,12 +34,15 @@ def fine_tune(
 ) -> tuple[Network, DataFrame]:
     """Return the network after ``n_updates``, and both losses before the first update and after each.
 
-    ``inputs`` are transformed rows of ``pool_alike``. Weights and optimizer state are checkpointed after every
+    ``inputs`` are transformed pools of rows with equal features: ``label`` is their mean, and ``LABEL_VARIANCE``
+    may be left out if all rows of a pool have that label. Weights and optimizer state are checkpointed after every
     update. A run with the same rows, start and rate goes on from there; that of another run is passed over.
     """
     spark = inputs.sparkSession
     log = CommitLog(spark, checkpoint_folder)
-    with packed_shards(inputs, features, dtype=np.float64) as shards:
+    if LABEL_VARIANCE not in inputs.columns:
+        inputs = inputs.withColumn(LABEL_VARIANCE, F.lit(0.0))
+    with packed_shards(inputs, [*features, LABEL_VARIANCE], dtype=np.float64) as shards:
         if shards.train.n_rows == 0:
             return start, local_frame(spark, [(n, None, None) for n in range(n_updates + 1)], LOSSES_SCHEMA)
 
@@ -57,17 +62,22 @@ def fine_tune(
 
 
 def _evaluate(shards: Shards, sizes: tuple[int, ...], weights: np.ndarray) -> tuple[float, float | None, np.ndarray]:
-    """Training loss, validation loss and the gradient of the training loss, from one pass."""
+    """Training loss, validation loss and the gradient of the training loss, from one pass.
+
+    A pool's mean squared error is that of its mean label plus its labels' variance, which has no gradient.
+    """
     read = shards.reader()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, _ in read(batches):
-            arrays = (shard.features, shard.labels, shard.counts)
+            arrays, variances = (shard.features[:, :-1], shard.labels, shard.counts), shard.features[:, -1]
             training = (array[shard.train] for array in arrays)
             train_error, gradient, _ = backpropagate(weights, sizes, *training, n_learned=0)
             features, labels, counts = (array[shard.valid] for array in arrays)
             valid_error = np.square(forward(weights, sizes, features) - labels) @ counts
-            yield pa.record_batch({"shard": [shard.number], "totals": [np.r_[train_error, valid_error, gradient]]})
+            scatter = [variances[split] @ shard.counts[split] for split in (shard.train, shard.valid)]
+            errors = np.add([train_error, valid_error], scatter)
+            yield pa.record_batch({"shard": [shard.number], "totals": [np.r_[errors, gradient]]})
 
     totals = shards.add_up(shards.packed.drop("ids").mapInArrow(measure, "shard bigint, totals array<double>"))
     return shards.train.loss(totals[0]), shards.valid.loss(totals[1]), totals[2:] / shards.train.n_rows
