@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import plan_of, rows_of
+from tillcast.operators import neighbours
 from tillcast.operators.neighbours import nearest_neighbours
 from tillcast.session import local_frame
 
@@ -40,3 +41,25 @@ def test_neighbours_equal_those_from_comparing_all_pairs(spark, cloud):
     found = nearest_neighbours(points, "id", axes, k=5)
     assert rows_of(found.drop(*axes)) == list(compare_all_pairs(ids, vectors, 5))
     assert "Cartesian" not in plan_of(found)
+
+
+def points_of(spark, ids, vectors):
+    rows = [(own, *vector) for own, vector in zip(ids, vectors)]
+    return local_frame(spark, rows, "id string, e1 double, e2 double, e3 double")
+
+
+def test_no_point_is_copied_for_each_cell_or_size_of_cell(spark, stored_plans):
+    points = points_of(spark, map(str, range(1500)), CLOUDS["even"])
+    assert nearest_neighbours(points, "id", ["e1", "e2", "e3"], k=5).count() == 5 * 1500
+    assert stored_plans and not any("explode" in plan for plan in stored_plans)
+
+
+def test_searches_cross_stretches_of_the_curve_also_where_it_cannot_tell_points_apart(spark, monkeypatch):
+    for name, value in {"POINTS_PER_STRETCH": 60, "CHUNK_SEARCHES": 50, "CHUNK_PAIRS": 500}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    crowd = 3 + np.random.default_rng(7).normal(0, 1e-9, (300, 3))
+    vectors = np.vstack([crowd, *(CLOUDS[name] for name in ("a third identical", "lattice of ties")), [[90, -70, 0]]])
+    ids = [str(number) for number in np.random.default_rng(6).permutation(len(vectors))]
+
+    found = nearest_neighbours(points_of(spark, ids, vectors), "id", ["e1", "e2", "e3"], k=5)
+    assert rows_of(found.drop("e1", "e2", "e3")) == list(compare_all_pairs(ids, vectors, 5))

@@ -4,54 +4,102 @@ Points that are close on a Z-order curve are close in space, so the k-th nearest
 the curve gives a radius that holds its k nearest neighbours. The point then searches the few grid cells that
 the radius touches, on a grid whose cells are about that size: fine where points are dense and coarse where
 they are sparse. Identical vectors are searched for once, so a pile of them costs no more than a few.
+
+A cell of any size is one interval of the curve. Spark therefore deals the points into stretches of the curve, and
+sends each search to the stretches that its cells overlap, which for most is just its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from tillcast.operators.joins import join_lookup, salted_join
+from tillcast.operators.joins import salted_join
 from tillcast.sources.scratch import materialize
 
 # Three axes of 21 bits fill a long. Further axes count in distances but do not narrow the search.
 GRID_AXES = 3
 GRID_BITS = 21
+CELLS_PER_AXIS = 3
 
 CURVE_COMPANIONS_PER_NEIGHBOUR = 3
 ROUNDING_MARGIN = 1 + 1e-9
 
+# A sample only decides where the curve is cut; every point is searched. Beyond ``MAX_STRETCHES`` they grow longer.
+POINTS_PER_STRETCH = 32_768
+SAMPLES_PER_STRETCH = 32
+MAX_STRETCHES = 16_384
 
-@dataclass(frozen=True)
-class _Grid:
-    """Nested cubic cells over the points' bounding box; a cell of ``level`` is ``2**level`` units wide."""
+# What a task works on at once.
+CHUNK_SEARCHES = 4096
+CHUNK_PAIRS = 2**18
 
-    origin: dict[str, float]
-    unit: float
+# Entry n has the bits of n with two free ones after each, for the other axes.
+_SPREAD_BITS = 7
+_SPREAD = np.array([int(f"{number:b}", 8) for number in range(2**_SPREAD_BITS)])
 
-    @classmethod
-    def around(cls, points: DataFrame, axes: Sequence[str]) -> _Grid:
-        ranges = points.agg(*(F.array(F.min(axis), F.max(axis)) for axis in axes)).first()
-        if ranges[0][0] is None:
-            return cls(dict.fromkeys(axes, 0.0), 1.0)
-        span = max(high - low for low, high in ranges) or 1.0
-        return cls({axis: low for axis, (low, _) in zip(axes, ranges)}, span / 2**GRID_BITS)
 
-    def cell(self, axis: str, coordinate: Column, level: Column) -> Column:
-        units = F.least(F.greatest((coordinate - self.origin[axis]) / self.unit, F.lit(0)), F.lit(2**GRID_BITS - 1))
-        return F.call_function("shiftright", units.cast("int"), level)
+@dataclass(frozen=True, eq=False)
+class _Curve:
+    """A Z-order curve over the points' bounding box, and the positions at which it is cut into stretches.
+
+    Coordinates come as an array with a row per axis.
+    """
 
-    def level_for(self, radius: Column) -> Column:
-        units = F.least(F.greatest(radius / self.unit, F.lit(1)), F.lit(2**GRID_BITS))
-        return F.ceil(F.log2(units)).cast("int")
+    origin: np.ndarray
+    unit: float
+    cuts: np.ndarray
 
-    def curve_position(self, site: Column) -> Column:
-        # Reading binary digits as octal ones leaves two free bits after each, for the other axes.
-        spread = [F.conv(F.bin(self.cell(axis, site[axis], F.lit(0))), 8, 10) for axis in self.origin]
-        return sum(F.shiftleft(bits.cast("bigint"), shift) for shift, bits in enumerate(spread))
+    @classmethod
+    def through(cls, members: DataFrame, axes: Sequence[str]) -> _Curve:
+        extremes = [F.array(F.min(value), F.max(value)) for value in (F.col("site")[axis] for axis in axes[:GRID_AXES])]
+        n_points, *ranges = members.agg(F.count("*"), *extremes).first()
+        low, high = np.array(ranges, float).T if n_points else np.zeros((2, len(ranges)))
+        curve = cls(low[:, None], ((high - low).max() or 1.0) / 2**GRID_BITS, np.empty(0, np.int64))
+        n_stretches = min(math.ceil(n_points / POINTS_PER_STRETCH), MAX_STRETCHES)
+        if n_stretches < 2:
+            return curve
+        sample = members.select("site").sample(min(n_stretches * SAMPLES_PER_STRETCH / n_points, 1.0), seed=0)
+        positions = np.sort(curve.positions(_coordinates(sample.toArrow()["site"])))
+        return replace(curve, cuts=positions[SAMPLES_PER_STRETCH::SAMPLES_PER_STRETCH])
+
+    def units(self, coordinates: np.ndarray) -> np.ndarray:
+        units = (coordinates[:GRID_AXES] - self.origin) / self.unit
+        return units.clip(0, 2**GRID_BITS - 1).astype(np.int64)
+
+    def positions(self, coordinates: np.ndarray) -> np.ndarray:
+        return sum(_spread(units) << axis for axis, units in enumerate(self.units(coordinates)))
+
+    def stretch(self, site: Column, spread: Column) -> Column:
+        """A point's stretch. Points that crowd one position are dealt over all stretches that are cut there."""
+
+        def locate(sites: pa.Array, spreads: pa.Array) -> pa.Array:
+            positions = self.positions(_coordinates(sites))
+            first, last = (self.cuts.searchsorted(positions, side) for side in ("left", "right"))
+            return pa.array(first + spreads.to_numpy() % (last - first + 1))
+
+        return F.arrow_udf(locate, "bigint")(site, spread)
+
+    def intervals(self, coordinates: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every cell that a search touches: the search's index, and the cell's first and last position."""
+        low, high = (self.units(coordinates + sign * ROUNDING_MARGIN * radii) for sign in (-1, 1))
+        # Cells of this level are over half as wide as the search, so it touches no more than three along an axis.
+        level = np.maximum(np.frexp((high - low).max(axis=0))[1].astype(np.int64) - 1, 0)[:, None]
+        starts, touched = np.zeros_like(level), np.ones_like(level, bool)
+        for axis in range(len(low)):
+            corners = ((low[axis, :, None] >> level) + np.arange(CELLS_PER_AXIS)) << level
+            starts = (starts[:, :, None] | (_spread(corners) << axis)[:, None]).reshape(len(radii), -1)
+            touched = (touched[:, :, None] & (corners <= high[axis, :, None])[:, None]).reshape(len(radii), -1)
+        search, starts = touched.nonzero()[0], starts[touched]
+        return search, starts, starts | ((1 << GRID_AXES * level[search, 0]) - 1)
 
 
 def nearest_neighbours(points: DataFrame, id_column: str, axes: Sequence[str], k: int) -> DataFrame:
@@ -60,59 +108,109 @@ def nearest_neighbours(points: DataFrame, id_column: str, axes: Sequence[str], k
     Ids must be unique and coordinates finite. The result has the id, ``neighbour_rank``, ``neighbour_id``,
     ``distance`` and the point's own coordinates.
     """
-    stored = materialize(points.select(id_column, *axes))
-    grid = _Grid.around(stored, axes[:GRID_AXES])
-    located = stored.withColumn("site", F.struct(*axes))
-    searches = materialize(_search_radii(located.select("site").distinct(), grid, axes, k))
+    located = materialize(points.select(id_column, *axes)).withColumn("site", F.struct(*axes))
 
     # One more than k is kept throughout, because a point will find itself.
-    candidates = _first(located, "site", [id_column], k + 1).select(
-        F.col(id_column).alias("neighbour_id"), F.col("site").alias("other")
-    )
-    found = _first(_search(searches, candidates, grid, axes), "site", ["distance", "neighbour_id"], k + 1)
-    nearest = F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))).alias("nearest")
-    answered = join_lookup(located, materialize(found.groupBy("site").agg(nearest)), "site")
+    rank = F.row_number().over(Window.partitionBy("site").orderBy(id_column))
+    ranked = located.select(F.col(id_column).alias("neighbour_id"), "site", rank.alias("rank_at_site"))
+    members = materialize(ranked.where(F.col("rank_at_site") <= k + 1))
+    found = _search(members, _Curve.through(members, axes), k + 1)
+
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k + 1).alias("nearest")
+    answered = salted_join(located, materialize(found.groupBy("site").agg(nearest)), ["site"])
     others = F.slice(F.filter("nearest", lambda hit: hit["neighbour_id"] != F.col(id_column)), 1, k)
     return answered.select(id_column, *axes, F.posexplode(others).alias("index", "hit")).select(
         id_column, (F.col("index") + 1).alias("neighbour_rank"), "hit.neighbour_id", "hit.distance", *axes
     )
 
 
-def _distance(site: Column, other: Column, axes: Sequence[str]) -> Column:
-    return F.sqrt(sum((site[axis] - other[axis]) * (site[axis] - other[axis]) for axis in axes))
+def _search(members: DataFrame, curve: _Curve, n: int) -> DataFrame:
+    """For each distinct ``site`` and stretch within its radius, the stretch's ``n`` nearest members as ``hits``."""
+
+    def route(stretch: pa.Table) -> pa.Table:
+        return _route(stretch, curve, n)
+
+    def answer(stretch: pa.Table, searches: pa.Table) -> pa.Table:
+        return _answer(stretch, searches, curve, n)
+
+    site, hit = members.schema["site"], StructType().add("distance", "double").add(members.schema["neighbour_id"])
+    search_schema = StructType().add("stretch", "long").add(site).add("radius", "double")
+    found_schema = StructType().add(site).add("hits", ArrayType(hit))
+    stretches = members.withColumn("stretch", curve.stretch(F.col("site"), F.xxhash64("neighbour_id")))
+    searches = materialize(stretches.groupBy("stretch").applyInArrow(route, search_schema))
+    return stretches.groupBy("stretch").cogroup(searches.groupBy("stretch")).applyInArrow(answer, found_schema)
+
+
+def _route(stretch: pa.Table, curve: _Curve, n: int) -> pa.Table:
+    """For each distinct vector, a ``radius`` that holds ``n`` members, once for every stretch that it reaches."""
+    stretch, coordinates, _ = _along(curve, stretch)
+    reach = CURVE_COMPANIONS_PER_NEIGHBOUR * n
+    padded = np.pad(coordinates, [(0, 0), (reach, reach)], constant_values=np.inf)
+    companions = np.lib.stride_tricks.sliding_window_view(padded, 2 * reach + 1, axis=1)
+    radii = np.partition(_distances(coordinates[:, :, None], companions), n - 1)[:, n - 1]
+
+    searching, n_stretches = np.flatnonzero(stretch["rank_at_site"].to_numpy() == 1), len(curve.cuts) + 1
+    pairs = _pairs(curve, coordinates[:, searching], radii[searching], curve.cuts, n_beyond=1)
+    routes = [np.unique(searching[search] * n_stretches + reached) for search, reached in pairs]
+    point, reached = np.divmod(np.concatenate([np.empty(0, np.int64), *routes]), n_stretches)
+    return pa.table({"stretch": reached, "site": stretch["site"].take(point), "radius": radii[point]})
+
+
+def _answer(stretch: pa.Table, searches: pa.Table, curve: _Curve, n: int) -> pa.Table:
+    """For each search, up to ``n`` members of the stretch within its radius, the nearest first."""
+    stretch, others, positions = _along(curve, stretch)
+    ids = stretch["neighbour_id"].combine_chunks()
+    id_order = pc.rank(ids).to_numpy()
+    coordinates, radii = _coordinates(searches["site"]), searches["radius"].to_numpy()
+
+    hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for search, member in _pairs(curve, coordinates, radii, positions):
+        distances = _distances(coordinates.take(search, axis=1), others.take(member, axis=1))
+        near = np.flatnonzero(distances <= radii[search])
+        near = near[np.lexsort((id_order[member[near]], distances[near], search[near]))]
+        near = near[np.arange(len(near)) - search[near].searchsorted(search[near]) < n]
+        hits.append((search[near], member[near], distances[near]))
+    search, member, distances = map(np.concatenate, zip(*hits))
+    listed = pa.StructArray.from_arrays([distances, ids.take(member)], ["distance", "neighbour_id"])
+    offsets = search.searchsorted(np.arange(len(searches) + 1))
+    return pa.table({"site": searches["site"], "hits": pa.ListArray.from_arrays(offsets, listed)})
+
+
+def _pairs(
+    curve: _Curve, coordinates: np.ndarray, radii: np.ndarray, positions: np.ndarray, n_beyond: int = 0
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indices of searches and of the sorted ``positions`` in each of their cells, plus ``n_beyond`` that follow it.
+
+    They come in the order of the searches, in chunks of bounded size that never part the pairs of one search.
+    """
+    for offset in range(0, len(radii), CHUNK_SEARCHES):
+        chunk = slice(offset, offset + CHUNK_SEARCHES)
+        search, starts, ends = curve.intervals(coordinates[:, chunk], radii[chunk])
+        first = positions.searchsorted(starts)
+        counts = positions.searchsorted(ends, "right") - first + n_beyond
+        piece = (np.bincount(search, counts).cumsum() // CHUNK_PAIRS)[search]
+        for cells in np.split(np.arange(len(search)), np.flatnonzero(np.diff(piece)) + 1):
+            sizes = counts[cells]
+            found = np.arange(sizes.sum()) + (first[cells] - sizes.cumsum() + sizes).repeat(sizes)
+            yield offset + search[cells].repeat(sizes), found
+
 
+def _along(curve: _Curve, stretch: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """A stretch's rows, coordinates and positions, in the order of the curve."""
+    coordinates = _coordinates(stretch["site"])
+    positions = curve.positions(coordinates)
+    order = np.lexsort((*coordinates, positions))
+    return stretch.take(order), coordinates.take(order, axis=1), positions[order]
 
-def _first(rows: DataFrame, group: str, order: Sequence[str], n: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
 
+def _coordinates(sites: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.array([axis.to_numpy() for axis in sites.flatten()], float)
 
-def _search_radii(sites: DataFrame, grid: _Grid, axes: Sequence[str], k: int) -> DataFrame:
-    """For each distinct vector, a ``radius`` that holds ``k`` others, and the grid ``level`` to search on."""
-    site = F.col("site")
-    on_curve = sites.withColumn("curve", grid.curve_position(site)).repartitionByRange("curve", "site")
-    reach = CURVE_COMPANIONS_PER_NEIGHBOUR * k
-    nearby = Window.partitionBy("stretch").orderBy("curve", "site").rowsBetween(-reach, reach)
-    accompanied = on_curve.withColumn("stretch", F.spark_partition_id()).withColumn(
-        "companions", F.collect_list(site).over(nearby)
-    )
-    distances = F.sort_array(F.transform("companions", lambda other: _distance(site, other, axes)))
-    bounded = accompanied.select(site, F.coalesce(F.get(distances, k), F.lit(float("inf"))).alias("radius"))
-    return bounded.withColumn("level", grid.level_for(F.col("radius")))
-
-
-def _search(searches: DataFrame, candidates: DataFrame, grid: _Grid, axes: Sequence[str]) -> DataFrame:
-    """Every candidate within the radius of each search, with its ``distance``."""
-    site, other, level = F.col("site"), F.col("other"), F.col("level")
-    levels_in_use = [row.level for row in searches.select(level).distinct().collect()]
-    members = candidates.withColumn("level", F.explode(F.lit(levels_in_use).cast("array<int>")))
-    reach = F.col("radius") * ROUNDING_MARGIN
-    probes = searches
-    for axis in grid.origin:
-        touched = F.sequence(grid.cell(axis, site[axis] - reach, level), grid.cell(axis, site[axis] + reach, level))
-        probes = probes.withColumn(f"cell_{axis}", F.explode(touched))
-        members = members.withColumn(f"cell_{axis}", grid.cell(axis, other[axis], level))
-    # Spark cannot tell how far exploding has grown either side, so it is told not to broadcast one.
-    met = salted_join(members, probes.hint("merge"), ["level", *(f"cell_{axis}" for axis in grid.origin)])
-    measured = met.withColumn("distance", _distance(site, other, axes))
-    return measured.where(F.col("distance") <= F.col("radius")).select(site, "neighbour_id", "distance")
+
+def _distances(coordinates: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.sqrt(sum(np.square(own - other) for own, other in zip(coordinates, others)))
+
+
+def _spread(units: np.ndarray) -> np.ndarray:
+    shifts = range(0, GRID_BITS, _SPREAD_BITS)
+    return sum(_SPREAD[(units >> shift) % len(_SPREAD)] << GRID_AXES * shift for shift in shifts)
