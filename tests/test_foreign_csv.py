@@ -5,13 +5,13 @@ from datetime import date
 
 import pytest
 
-from tests.helpers import rows_of, session_settings, write_files
+from tests.helpers import plan_of, rows_of, session_settings, write_files
 from tillcast.features.rows import model_rows
 from tillcast.models.settings import TrainingSettings
 from tillcast.operators.cleaning import clean_sales
 from tillcast.plans.loading import load_inferred
 from tillcast.plans.modelling import train_embedding_model, train_encoded_model
-from tillcast.sources import training_files
+from tillcast.sources import delivery, training_files
 from tillcast.sources.outputs import publish_csv
 from tillcast.sources.training_files import read_training_files
 
@@ -40,13 +40,39 @@ def test_training_files_are_read_by_their_own_headers(spark, tmp_path):
         assert rows_of(read_training_files(spark, str(tmp_path)).rows) == expected
 
 
+def test_training_lines_are_stored_once_and_reported_without_another_pass(spark, tmp_path, stored_plans):
+    files = read_training_files(spark, write_files(tmp_path, TRAINING_FILES))
+    assert not any(re.search(r"FileScan parquet \[[^]]*line_text", plan) for plan in stored_plans)
+    assert not any("SortAggregate" in plan for plan in stored_plans)
+    assert "item_cnt_day" not in plan_of(files.report)
+
+
+@pytest.mark.parametrize("route", ["spark", "no_broadcasts"])
+def test_odd_training_files_keep_their_numbers_and_report(spark, tmp_path, request, route):
+    request.getfixturevalue(route)
+    header, sale = TRAINING_FILES["a.csv"][:2]
+    odd = {
+        "a.csv": [header, "", header, '"open,0,10,1,2', ",,,,", *[sale] * 30],
+        "again/a.csv": [header, sale],
+        "bare.csv": [header],
+        "blank.csv": [header, "", "\r"],
+        "empty.csv": [],
+    }
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "99", "spark.sql.files.openCostInBytes": "1"}):
+        files = read_training_files(spark, write_files(tmp_path, odd))
+    assert rows_of(files.rows) == [(row_no, date(2013, 1, 2), 0, 10, 1, 2) for row_no in range(5, 36)]
+    assert rows_of(files.report) == [("a.csv", 34, 3)]
+
+
 def test_training_files_are_parsed_by_code_that_the_jvm_compiles(spark, tmp_path, monkeypatch, capsys):
     """The JVM only interprets a method of more than 8,000 bytes, however often it runs."""
     stored, store = [], training_files.materialize
-    monkeypatch.setattr(training_files, "materialize", lambda rows: stored.append(rows) or store(rows))
+    for module in (training_files, delivery):
+        monkeypatch.setattr(module, "materialize", lambda rows: stored.append(rows) or store(rows))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         read_training_files(spark, write_files(tmp_path, TRAINING_FILES))
-        stored[-1].explain("codegen")
+        (parsed,) = (rows for rows in stored if "sale_date" in rows.columns)
+        parsed.explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
 
 

@@ -62,7 +62,7 @@ def read_forecast_lines(spark: SparkSession, folder: str, files: Mapping[int, Se
     number of fields is not the header's. A file whose header lacks a needed column is refused.
     """
     scanned = stack(scan_lines(spark, paths).withColumn(MONTH, F.lit(month)) for month, paths in files.items())
-    lines = number_lines(scanned.withColumn("file_id", F.xxhash64("path")), folder)
+    lines = number_lines(scanned.withColumn("file_id", F.xxhash64("path")), folder).lines
     lines = lines.withColumn("fields", split_fields(F.col("line_text")))
     layouts = materialize(_layouts(lines.where("line_no = 1")))
     if unfit := layouts.where("forecast_at IS NULL OR by_id AND pair_id_at IS NULL").orderBy("file_name").first():

@@ -54,12 +54,12 @@ def infer_feed_schemas(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_inferred_feeds(spark: SparkSession, folder: str) -> dict[str, InferredFeed]:
     """Every feed in a delivery, by name, with the names and types of ``infer_feed_schemas``."""
-    return _read_feeds(number_lines(scan_lines(spark, [folder])))
+    return _read_feeds(number_lines(scan_lines(spark, [folder])).lines)
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files of one layout, with names from the header and inferred types. Malformed lines go."""
-    lines = number_lines(scan_lines(spark, [path])).withColumn("feed", F.lit(""))
+    lines = number_lines(scan_lines(spark, [path])).lines.withColumn("feed", F.lit(""))
     return _read_feeds(lines).get("", _read_feed(lines, [], [])).rows.drop(*ORIGIN_COLUMNS)
 
 
