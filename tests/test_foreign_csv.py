@@ -12,6 +12,7 @@ from tillcast.operators.cleaning import clean_sales
 from tillcast.plans.loading import load_inferred
 from tillcast.plans.modelling import train_embedding_model, train_encoded_model
 from tillcast.sources import delivery, training_files
+from tillcast.sources.inference import read_inferred, read_inferred_feeds
 from tillcast.sources.outputs import publish_csv
 from tillcast.sources.training_files import read_training_files
 
@@ -113,3 +114,39 @@ def test_undeclared_feeds_are_stored_typed_whatever_their_line_ends(spark, tmp_p
     ]
     assert (feeds["codes"].header, feeds["codes"].rows.columns[2:]) == (["", "a", "A"], ["_1", "a_2", "A_3"])
     assert (feeds["broken"].rows.count(), feeds["broken"].rejected.count()) == (0, 1)
+
+
+def test_reading_one_undeclared_feed_skips_the_lines_of_the_others(spark, tmp_path):
+    files = {"prices.csv": ["id,price", "1,2.5"], "codes.csv": ["code", "7"]}
+    prices = read_inferred_feeds(spark, write_files(tmp_path, files))["prices"]
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        for frame in (prices.rows, prices.rejected):
+            (scan,) = re.findall(r"FileScan parquet \[[^]]*line_text.*", plan_of(frame))
+            assert re.search(r"PushedFilters: \[[^]]*EqualTo\(\w+,prices\)", scan)
+
+
+@pytest.mark.parametrize("route", ["spark", "no_broadcasts"])
+def test_odd_undeclared_feeds_keep_their_lines_and_numbers(spark, tmp_path, request, route):
+    request.getfixturevalue(route)
+    files = {
+        "ids_1.csv": ["", "5,5", "", "6"],
+        "ids_2.csv": ["id,n", *["1,"] * 40],
+        "bare.csv": ["only"],
+        "nameless.csv": ["", "1"],
+        "empty.csv": [],
+        "7.csv": ["x", "y"],
+    }
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50", "spark.sql.files.openCostInBytes": "1"}):
+        feeds = read_inferred_feeds(spark, write_files(tmp_path, files))
+    assert {name: (feed.header, rows_of(feed.rows), rows_of(feed.rejected)) for name, feed in feeds.items()} == {
+        "": (["x"], [("7.csv", 2, "y")], []),
+        "bare": (["only"], [], []),
+        "ids": (
+            ["id", "n"],
+            [("ids_1.csv", 2, 5, 5), *(("ids_2.csv", line_no, 1, None) for line_no in range(2, 42))],
+            [("ids_1.csv", 4, "wrong_field_count", "6")],
+        ),
+        "nameless": ([], [], [("nameless.csv", 2, "wrong_field_count", "1")]),
+    }
+    nothing = read_inferred(spark, f"{tmp_path}/empty.csv")
+    assert (nothing.columns, nothing.count()) == ([], 0)

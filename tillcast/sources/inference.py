load_inferred_csv: read only a feed's own lines to write its tables

Symptom: Loading a delivery scanned the lines of all feeds twice for each feed, and twice more to find the headers and the feeds' names, so the cost grew with feeds times lines.
Evidence: On 1,185,946 lines in five feeds the query read 34,390,847 rows; the loader made 15 full passes, ten of them for the per-feed rows and rejects, because a line's feed was known only after a join.
Fix: Take headers and feeds from one header pass, and store each line with its feed, so that the filter on the feed reaches the Parquet scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 918 -> 782 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.72 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 2866 -> 2612 s, shuffle 6.42 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 26.76 -> 16.53 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 791 -> 796 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.72 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.csv_fields import split_fields, unquote
 from tillcast.functions.evaluation import computed_once
 from tillcast.functions.numbers import INTEGER_TEXT, NUMBER_TEXT, sum_or_zero
-from tillcast.sources.delivery import header_lines, number_lines, scan_lines
+from tillcast.operators.joins import broadcast_if_small
+from tillcast.sources.delivery import header_lines, number_lines, scan_lines, with_serial
 from tillcast.sources.scratch import materialize
 
 # Each type can hold the values of those before it.
@@ -54,19 +55,29 @@ def infer_feed_schemas(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_inferred_feeds(spark: SparkSession, folder: str) -> dict[str, InferredFeed]:
     """Every feed in a delivery, by name, with the names and types of ``infer_feed_schemas``."""
-    return _read_feeds(number_lines(scan_lines(spark, [folder])).lines)
+    scanned = scan_lines(spark, [folder])
+    return _read_feeds(scanned, header_lines(scanned))
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files of one layout, with names from the header and inferred types. Malformed lines go."""
-    lines = number_lines(scan_lines(spark, [path])).lines.withColumn("feed", F.lit(""))
-    return _read_feeds(lines).get("", _read_feed(lines, [], [])).rows.drop(*ORIGIN_COLUMNS)
+    scanned = scan_lines(spark, [path])
+    feeds = _read_feeds(scanned, header_lines(scanned).withColumn("feed", F.lit("")))
+    return feeds[""].rows.drop(*ORIGIN_COLUMNS) if feeds else spark.range(0).select()
 
 
-def _read_feeds(lines: DataFrame) -> dict[str, InferredFeed]:
-    """A feed without a sound header has no columns, so all its lines are rejected."""
-    known = _describe_fields(lines.where("line_no = 1"), _tally(lines.where("line_no > 1"), "feed"))
-    described = lines.select("feed").distinct().join(known, "feed", "left")
+def _read_feeds(scanned: DataFrame, headers: DataFrame) -> dict[str, InferredFeed]:
+    """A feed without a sound header has no columns, so all its lines are rejected.
+
+    Each line is stored with its file's feed, so that Parquet can skip the other feeds when one is read.
+    """
+    headers, file = materialize(headers), F.xxhash64("path").alias("file")
+    feed_of_file = broadcast_if_small(headers.select(file, F.col("feed").alias("stored_feed")))
+    labelled = with_serial(scanned).select("*", file).join(feed_of_file, "file").drop("file")
+    lines = number_lines(labelled).lines.withColumn("feed", F.col("stored_feed"))
+
+    known = _describe_fields(headers, _tally(lines.where("line_no > 1"), "feed"))
+    described = headers.select("feed").distinct().join(known, "feed", "left")
     feeds = {}
     for feed, group in groupby(sorted(described.collect()), lambda field: field.feed):
         fields = [field for field in group if field.field_no]
