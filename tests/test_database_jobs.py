@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import tiny_chain
-from tests.helpers import plan_of, retail_data, rows_of, stopped_at, write_files
+from tests.helpers import plan_of, retail_data, rows_of, session_settings, stopped_at, write_files
 from tillcast.operators import keys
 from tillcast.operators.keys import find_orphans, mark_cascade
+from tillcast.operators.net_sales import tally_shops
 from tillcast.plans.appending import append_delivery
 from tillcast.plans.incremental import MonthlyBaseStore
 from tillcast.plans.loading import build_database, load_feed
@@ -17,6 +18,7 @@ from tillcast.plans.net_reports import publish_net_reports
 from tillcast.schemas import FEEDS, ITEMS
 from tillcast.sources.database import Database
 from tillcast.sources.retail_data import RetailData
+from tillcast.sources.scratch import materialize
 from tillcast.sources.versioned import CommitLog, VersionedTable
 
 # Faulty lines, made up for the tests.
@@ -197,6 +199,12 @@ def test_a_second_purge_deletes_and_writes_nothing(stocked):
     assert (stocked.log.version, stocked.table("sales_train").schema) == (version, schema)
 
 
+def test_a_purge_that_is_given_counts_by_shop_reports_by_month(stocked):
+    counts = materialize(tally_shops(stocked.table("sales_train")))
+    lost = purge_incomplete_sales(stocked, counts).where("rows_deleted > 0")
+    assert rows_of(lost) == [(1, 4, 1, 0, 1, 3), (30, 2, 0, 1, 1, 1)]
+
+
 @either_side_of_the_commit
 def test_a_stopped_purge_loses_no_row(spark, stocked, stop):
     with stopped_at(*stop):
@@ -294,3 +302,35 @@ def test_publishing_again_replaces_the_reports(spark, stocked, tmp_path):
     delete_with_cascade(stocked, {"sales_train": F.col("date_block_num") > 0})
     publish_net_reports(stocked, f"{tmp_path}/out")
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/total")) == [(0, 259.97)]
+
+
+def test_only_the_reports_with_items_read_the_sums_by_item(spark, stocked, tmp_path, stored_plans):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        publish_net_reports(stocked, f"{tmp_path}/out")
+    reports = [plan for plan in stored_plans if "round(sales" in plan]
+    sources = [(re.search(r"tillcast-step-\w+", plan)[0], "item_id" in plan) for plan in reports]
+    with_items, without = ({folder for folder, has_items in sources if has_items == kind} for kind in (True, False))
+    assert len(reports) == 4
+    assert with_items.isdisjoint(without)
+
+
+def test_reports_keep_null_keys_and_repeats_but_no_group_of_incomplete_sales(spark, database, tmp_path):
+    sales = [
+        *[(1, None, 0, 10, 1, 2.5, 2)] * 2,
+        (2, None, 0, 10, 1, float("inf"), 1),
+        (3, None, 0, 11, 1, float("nan"), 1),
+        (4, None, 1, 10, 1, 1.0, None),
+        (5, None, None, None, None, 3.0, -1),
+        (6, None, None, None, None, None, 1),
+        (7, None, 2, 12, 1, 4.0, 0),
+    ]
+    chain = retail_data(spark, sales_train=sales, shops=[(10, "ten")], catalog_items=[(1, None, 40)])
+    database.rebuild({feed.name: chain.table(feed.name) for feed in FEEDS})
+    reports = publish_net_reports(database, f"{tmp_path}/out")
+    assert {name: rows_of(report) for name, report in reports.items()} == {
+        "shop_item": [(None, None, None, None, None, -3.0), (0, 10, 1, None, 40, 10.0), (2, 12, 1, None, 40, 0.0)],
+        "shop": [(None, None, None, -3.0), (0, 10, "ten", 10.0), (2, 12, None, 0.0)],
+        "item": [(None, None, None, None, -3.0), (0, 1, None, 40, 10.0), (2, 1, None, 40, 0.0)],
+        "total": [(None, -3.0), (0, 10.0), (2, 0.0)],
+    }
+    assert keys_of(database, "sales_train") == [1, 1, 5, 7]

@@ -6,6 +6,8 @@ form groups of their own. Names are joined after summing, when no key is hot any
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,25 +24,33 @@ REPORTS = {
     "total": ((MONTH,), None),
 }
 
+INCOMPLETE_COUNTS = ("rows_before", "no_price", "no_count", "rows_deleted")
+
 
 def is_complete() -> Column:
     """True for a posting with a count and a finite price."""
     return F.col("item_cnt_day").isNotNull() & is_finite(F.col("item_price"))
 
 
-def count_incomplete(sales: DataFrame) -> DataFrame:
-    """Per month, how many postings there are and how many lack a price, a count or either."""
-    return sales.groupBy(MONTH).agg(
+def count_incomplete(sales: DataFrame, *keys: str, figures: Sequence[Column] = ()) -> DataFrame:
+    """Per month and keys, the number of postings, how many lack a price, a count or either, and further ``figures``."""
+    return sales.groupBy(MONTH, *keys).agg(
         F.count("*").alias("rows_before"),
         (F.count("*") - F.count_if(is_finite(F.col("item_price")))).alias("no_price"),
         F.count_if(F.col("item_cnt_day").isNull()).alias("no_count"),
         (F.count("*") - F.count_if(is_complete())).alias("rows_deleted"),
+        *figures,
     )
 
 
+def tally_shops(sales: DataFrame) -> DataFrame:
+    """``count_incomplete`` per month and shop, with the unrounded net ``sales``: null without a complete posting."""
+    return count_incomplete(sales, "shop_id", figures=[F.sum(F.when(is_complete(), _revenue())).alias("sales")])
+
+
 def net_lines(sales: DataFrame) -> DataFrame:
     """Complete postings with their revenue, which is negative for returns."""
-    return sales.where(is_complete()).withColumn("sales", F.col("item_price") * F.col("item_cnt_day"))
+    return sales.where(is_complete()).withColumn("sales", _revenue())
 
 
 def sum_net_sales(lines: DataFrame, *keys: str) -> DataFrame:
@@ -48,14 +58,25 @@ def sum_net_sales(lines: DataFrame, *keys: str) -> DataFrame:
     return lines.groupBy(MONTH, *keys).agg(F.sum("sales").alias("sales"))
 
 
-def net_report(data: RetailData, name: str, sums: DataFrame | None = None) -> DataFrame:
-    """One of ``REPORTS``, from a stored ``sum_net_sales`` that is at least as fine, or else from the daily sales."""
+def net_report(data: RetailData, name: str, sums: DataFrame | None = None, names: DataFrame | None = None) -> DataFrame:
+    """One of ``REPORTS``, from a stored ``sum_net_sales`` that is at least as fine, or else from the daily sales.
+
+    Reports that share a table of ``names`` may pass its ``broadcast_if_small``, so that it is measured only once.
+    """
     order, dimension = REPORTS[name]
     keys = [key for key in order if key != MONTH]
     report = net_lines(data.sales) if sums is None else sums
     if report.columns != [MONTH, *keys, "sales"]:
         report = sum_net_sales(report, *keys)
     if dimension:
-        report = report.join(broadcast_if_small(data.table(dimension.name)), dimension.primary_key, "left")
+        names = broadcast_if_small(data.table(dimension.name)) if names is None else names
+        report = report.join(names, dimension.primary_key, "left")
+    if not keys:
+        # One row per month fits one task, which spares the sort from summing twice to find its ranges.
+        report = report.repartition(1)
     details = [column for column in report.columns if column not in (*order, "sales")]
     return report.orderBy(*order).select(MONTH, *keys, *details, round_money(F.col("sales")).alias("sales"))
+
+
+def _revenue() -> Column:
+    return F.col("item_price") * F.col("item_cnt_day")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillcast.operators.catalog import merge_items
 from tillcast.operators.joins import stack
 from tillcast.operators.keys import mark_cascade
-from tillcast.operators.net_sales import count_incomplete, is_complete
+from tillcast.operators.net_sales import INCOMPLETE_COUNTS, count_incomplete, is_complete
 from tillcast.plans.loading import accepted, quarantine_name, read_checked, rejected
 from tillcast.schemas import FEEDS, ITEMS, MONTH, PARTITION_COLUMNS, SALES, Feed
 from tillcast.session import local_frame
@@ -23,13 +23,17 @@ from tillcast.sources.scratch import materialize, scratch_scope
 DELETED_ROWS = "deleted_rows"
 
 
-def purge_incomplete_sales(database: Database) -> DataFrame:
+def purge_incomplete_sales(database: Database, counts: DataFrame | None = None) -> DataFrame:
     """Delete stored sales without a count or a finite price, and report what each month lost.
 
-    Only the months that lose a row are rewritten.
+    Only the months that lose a row are rewritten. A stored ``count_incomplete`` of the present sales, by any keys,
+    may be given as ``counts``, which saves the scan that finds those months.
     """
     sales = database.table(SALES.name)
-    before = materialize(count_incomplete(sales))
+    if counts is None:
+        before = materialize(count_incomplete(sales))
+    else:
+        before = counts.groupBy(MONTH).agg(*(F.sum(name).alias(name) for name in INCOMPLETE_COUNTS))
     if months := [row[MONTH] for row in before.where(F.col("rows_deleted") > 0).collect()]:
         database.store({SALES.name: sales.where(is_complete())}, changed_partitions={SALES.name: months})
     after = database.table(SALES.name).groupBy(F.col(MONTH).alias("month_after")).agg(F.count("*").alias("rows_after"))

@@ -6,8 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillcast.operators.net_sales import REPORTS, net_lines, net_report, sum_net_sales
+from tillcast.operators.joins import broadcast_if_small
+from tillcast.operators.net_sales import net_lines, net_report, sum_net_sales, tally_shops
 from tillcast.plans.maintenance import purge_incomplete_sales
+from tillcast.schemas import MONTH
 from tillcast.session import run_together
 from tillcast.sources.database import Database
 from tillcast.sources.outputs import publish_parquet
@@ -19,10 +21,21 @@ from tillcast.sources.scratch import materialize, scratch_scope
 def publish_net_reports(database: Database, output_folder: str) -> dict[str, DataFrame]:
     """Purge incomplete sales, then write the four sorted reports to ``<output_folder>/<report>``.
 
-    The sales are summed once, to the finest grain, and all reports are made from those sums.
+    The pass that looks for incomplete sales also sums the others by shop, which gives the two small reports. The
+    two with items are made from one sum of the purged sales, to the finest grain.
     """
-    purge_incomplete_sales(database)
     data = RetailData(database.table)
-    sums = materialize(sum_net_sales(net_lines(data.sales), "shop_id", "item_id"))
-    writes = [partial(publish_parquet, net_report(data, name, sums), f"{output_folder}/{name}") for name in REPORTS]
-    return dict(zip(REPORTS, run_together(database.spark, writes), strict=True))
+    tallies = materialize(tally_shops(data.sales))
+    purge_incomplete_sales(database, tallies)
+
+    by_shop = tallies.where("sales IS NOT NULL").select(MONTH, "shop_id", "sales")
+    by_shop_item = materialize(sum_net_sales(net_lines(data.sales), "shop_id", "item_id"))
+    items = broadcast_if_small(data.items)
+    reports = {
+        "shop_item": net_report(data, "shop_item", by_shop_item, items),
+        "shop": net_report(data, "shop", by_shop),
+        "item": net_report(data, "item", by_shop_item, items),
+        "total": net_report(data, "total", by_shop),
+    }
+    writes = [partial(publish_parquet, report, f"{output_folder}/{name}") for name, report in reports.items()]
+    return dict(zip(reports, run_together(database.spark, writes), strict=True))
