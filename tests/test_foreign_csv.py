@@ -48,6 +48,13 @@ def test_training_lines_are_stored_once_and_reported_without_another_pass(spark,
     assert "item_cnt_day" not in plan_of(files.report)
 
 
+def test_training_lines_are_stored_without_any_text(spark, tmp_path, monkeypatch):
+    stored, store = [], delivery.materialize
+    monkeypatch.setattr(delivery, "materialize", lambda rows: stored.append(rows) or store(rows))
+    read_training_files(spark, write_files(tmp_path, TRAINING_FILES))
+    assert "string" not in dict(stored[0].dtypes).values()
+
+
 @pytest.mark.parametrize("route", ["spark", "no_broadcasts"])
 def test_odd_training_files_keep_their_numbers_and_report(spark, tmp_path, request, route):
     request.getfixturevalue(route)
